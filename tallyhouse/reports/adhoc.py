@@ -16,7 +16,7 @@ from tallyhouse.sources.schemas import CORE_TABLES, DERIVED_TABLES
 from tallyhouse.sources.shop import Shop
 
 # Plan nodes through which a query could run a shell command or call Java code.
-ESCAPES = ("logical.ScriptTransformation", "expressions.CallMethodViaReflection")
+ESCAPES = ("plans.logical.ScriptTransformation", "expressions.CallMethodViaReflection")
 
 LEADING_EXPLAIN = re.compile(r"\A\s*explain\s+(?:(extended|cost|formatted)\s+)?", re.IGNORECASE)
 TRAILING_SEMICOLON = re.compile(r";\s*(--[^\n'\"]*\s*)*\Z")

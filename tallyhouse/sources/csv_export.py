@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
@@ -38,24 +38,30 @@ def csv_record(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *[_field(name) for name in columns])
 
 
+def _file_lines(rows: DataFrame) -> DataFrame:
+    """The records, with the header put before the first one of each partition.
+
+    Spark writes a file for the first partition even if it is empty, so that one is a bare header.
+    """
+    header = _header(rows.columns)
+    positional = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
+    opens_file = F.monotonically_increasing_id() % POSITIONS_PER_PARTITION == 0
+    line = F.concat(F.when(opens_file, header + "\n").otherwise(""), csv_record(positional.columns))
+    bare_header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
+    return bare_header.union(positional.select(line))
+
+
 def export_csv(rows: DataFrame, export_dir: str) -> str:
     """Write ``rows`` as UTF-8 CSV files, each with a header, and return the folder they are in.
 
     Every export appears complete as the next numbered folder of ``export_dir`` and takes the place
     of the one before as its ``current_export``. Earlier exports are left for their readers.
     """
-    target = Folder(rows.sparkSession, export_dir)
-    draft = f"_draft-{uuid.uuid4().hex}"
-    header = _header(rows.columns) + "\n"
-    positional = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
-    opens_file = F.monotonically_increasing_id() % POSITIONS_PER_PARTITION == 0
-    line = F.concat(F.when(opens_file, header).otherwise(""), csv_record(positional.columns))
-    written = Observation()
-    lines = positional.select(line.alias("line")).observe(written, F.count("*").alias("rows"))
-    lines.write.option("maxRecordsPerFile", 0).text(f"{target.uri}/{draft}")
-    if written.get["rows"] == 0:
-        draft = f"_draft-{uuid.uuid4().hex}"
-        Folder(rows.sparkSession, f"{target.uri}/{draft}").publish_text("header.txt", header)
+    target, draft = Folder(rows.sparkSession, export_dir), f"_draft-{uuid.uuid4().hex}"
+    files = Folder(rows.sparkSession, f"{target.uri}/{draft}")
+    _file_lines(rows).write.option("maxRecordsPerFile", 0).text(files.uri)
+    for part in files.names():
+        files.publish(part, part.removesuffix(".txt") + ".csv")
     name = EXPORT_FOLDER.format(target.last_in_sequence(EXPORT_FOLDER) + 1)
     target.publish(draft, name)
     return f"{target.uri}/{name}"

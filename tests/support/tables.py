@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import CORE_TABLES, INPUT_TABLES, SCHEMAS
 
@@ -18,6 +20,13 @@ def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of tuples, with ``columns`` written as in CREATE TABLE."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def add_file(folder: Path | str, table: str, rows: Iterable[dict | tuple]) -> None:
     """Add one file to a table. A row is a tuple in column order, or a dict of its non-null cells."""
     schema = to_arrow_schema(SCHEMAS[table])
