@@ -5,13 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.rules import (
-    REQUEST_ORDER,
-    is_applied,
-    is_type,
-    outcome_of,
-    with_defaults,
-)
+from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded, with_defaults
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.admission import flag_taken
 from tallyhouse.operators.joins import flag_matches
@@ -31,7 +25,7 @@ class RequestBatch:
         self, spark: SparkSession, data_dir: str, store_dir: str | None, *request_types: str
     ) -> None:
         self.shop = Shop.for_update(spark, data_dir, store_dir)
-        self._wanted = is_type(*request_types) if request_types else F.lit(True)
+        self._wanted = is_type(*request_types)
         self._requests = Shop(spark, data_dir).read("requests")
 
     def pending(self) -> DataFrame:
@@ -73,7 +67,7 @@ def decide_first_wins(requests: DataFrame, request_type: str, key: str, taken: s
     """
     outcome = outcome_of(request_type)
     unopposed = materialize(requests.withColumn("outcome", outcome))
-    opposed = flag_taken(unopposed, key, REQUEST_ORDER, "_lost", among=is_applied())
+    opposed = flag_taken(unopposed, key, REQUEST_ORDER, "_lost", among=succeeded())
     return opposed.withColumn(taken, F.col(taken) | F.col("_lost")).withColumn("outcome", outcome)
 
 
@@ -86,5 +80,5 @@ def with_new_ids(decided: DataFrame, shop: Shop, **made_by: str) -> DataFrame:
     ids = {}
     for key, request_type in made_by.items():
         highest = shop.read(TABLE_OF_KEY[key]).select(or_zero(F.max(key))).scalar()
-        ids[key] = F.when(is_applied() & is_type(request_type), highest + F.col("_turn"))
+        ids[key] = F.when(succeeded(request_type), highest + F.col("_turn"))
     return materialize(numbered.withColumns(ids))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes import effects
 from tallyhouse.changes.batch import RequestBatch, with_existence, with_new_ids
-from tallyhouse.changes.rules import REQUEST_ORDER, is_applied, is_type, outcome_of, request_day
+from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded
 from tallyhouse.functions.money import money, or_zero
 from tallyhouse.operators.admission import with_available
 from tallyhouse.operators.joins import lookup, matching, stack
@@ -56,16 +56,16 @@ def batch_checkout(spark: SparkSession, data_dir: str, store_dir: str | None = N
     shop, quantity = batch.shop, F.col("quantity")
     checked = decide_checkouts(batch.pending(), shop).withColumns(
         {
-            "total_price": F.when(is_applied(), money(quantity * F.col("price"))),
-            "stock_left": F.when(is_applied(), F.col("available") - quantity),
-            "ships_order": is_applied(),
+            "total_price": F.when(succeeded(), money(quantity * F.col("price"))),
+            "stock_left": F.when(succeeded(), F.col("available") - quantity),
+            "ships_order": succeeded(),
         }
     )
     new_ids = {key_of(table): "place_order" for table in CHECKOUT_TABLES}
     decided = with_new_ids(materialize(checked), shop, **new_ids)
     writes = [
         *[effects.append_rows(decided, table) for table in CHECKOUT_TABLES],
-        take_sold_stock(shop, decided.where(is_applied()), request_day()),
+        take_sold_stock(shop, decided.where(succeeded())),
         effects.append_log(effects.insert_log(decided), effects.shipping_log(decided)),
         count_new_orders(shop, effects.new_rows(decided, "order_headers")),
         effects.append_ledger(decided),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes import effects
 from tallyhouse.changes.batch import RequestBatch, with_order_status
-from tallyhouse.changes.rules import REQUEST_ORDER, applied, is_applied, is_type, outcome_of, request_day
+from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.admission import flag_taken
 from tallyhouse.operators.joins import flag_matches, lookup, matching
@@ -27,17 +27,19 @@ def batch_cancellation(spark: SparkSession, data_dir: str, store_dir: str | None
     unopposed = materialize(requests.withColumn("outcome", outcome))
     status = F.when(F.col("cancelled_before"), "Cancelled").otherwise(F.col("current_status"))
     checked = materialize(
-        flag_taken(unopposed, "order_id", REQUEST_ORDER, "cancelled_before", is_applied())
+        flag_taken(unopposed, "order_id", REQUEST_ORDER, "cancelled_before", succeeded())
         .withColumn("current_status", status)
         .withColumn("outcome", outcome)
     )
-    restocks = checked.where(applied("cancel_and_restock")).select("order_id", *REQUEST_ORDER)
-    lines = shop.order_items.join(restocks, "order_id").select(*REQUEST_ORDER, "product_id", "quantity")
+    restocks = checked.where(succeeded("cancel_and_restock"))
+    lines = shop.order_items.select("order_id", "product_id", "quantity").join(
+        restocks.select("order_id", "request_id", "request_day"), "order_id"
+    )
     returned = materialize(matching(lines, shop.inventory, "product_id"))
     units = returned.groupBy("request_id").agg(F.sum("quantity").alias("units"))
     decided = checked.join(units, "request_id", "left").withColumn("units_returned", or_zero("units"))
-    cancelled = matching(shop.order_headers, checked.where(is_applied()), "order_id")
-    stock = materialize(moved_stock(shop.inventory, returned, F.col("quantity"), request_day()))
+    cancelled = matching(shop.order_headers, checked.where(succeeded()), "order_id")
+    stock = materialize(moved_stock(shop.inventory, returned, F.col("quantity")))
     writes = [
         Write("upsert", "order_headers", cancelled.withColumn("order_status", F.lit("Cancelled"))),
         Write("upsert", "inventory", effects.narrowed(stock, "inventory", "stock")),
@@ -49,7 +51,7 @@ def batch_cancellation(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def _last_returns(decided: DataFrame) -> DataFrame:
     last = F.max(F.struct(*REQUEST_ORDER, "return_date")).alias("last_return")
-    return decided.where(is_applied()).groupBy("order_id").agg(last)
+    return decided.where(succeeded()).groupBy("order_id").agg(last)
 
 
 def process_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -85,16 +87,16 @@ def restock_and_set_stock(
     shop, turn = batch.shop, F.struct(*REQUEST_ORDER)
     requests = flag_matches(batch.pending(), shop.inventory, "product_id", "stocked")
     decided = materialize(requests.withColumn("outcome", outcome_of(*types)))
-    counts = decided.where(applied("update_stock"))
+    counts = decided.where(succeeded("update_stock"))
     last_counts = counts.groupBy("product_id").agg(F.max(turn).alias("last_count"))
     net = (
-        lookup(decided.where(is_applied()), last_counts, "product_id")
+        lookup(decided.where(succeeded()), last_counts, "product_id")
         .where(F.col("last_count").isNull() | (turn >= F.col("last_count")))
         .groupBy("product_id")
         .agg(
             F.sum(F.when(is_type("update_stock"), F.col("quantity"))).alias("counted"),
             F.sum(F.when(is_type("restock_product"), F.col("quantity"))).alias("delivered"),
-            F.max(request_day()).alias("day"),
+            F.max("request_day").alias("day"),
         )
     )
     after = {
@@ -103,7 +105,7 @@ def restock_and_set_stock(
     }
     stock = materialize(lookup(shop.inventory, net, "product_id", "inner").withColumns(after))
     batch.publish(decided, [Write("upsert", "inventory", effects.narrowed(stock, "inventory", "stock"))])
-    changes = batch.outcomes().where(is_applied()).groupBy("product_id").count()
+    changes = batch.outcomes().where(succeeded()).groupBy("product_id").count()
     return lookup(shop.inventory, changes, "product_id").select(
         "inventory_id",
         "product_id",

@@ -10,7 +10,7 @@ from tallyhouse.changes.batch import (
     with_existence,
     with_order_status,
 )
-from tallyhouse.changes.rules import REQUEST_ORDER, is_applied, outcome_of
+from tallyhouse.changes.rules import REQUEST_ORDER, outcome_of, succeeded
 from tallyhouse.functions.money import money
 from tallyhouse.operators.admission import first_come, flag_taken
 from tallyhouse.operators.joins import flag_matches, matching
@@ -57,7 +57,7 @@ def append_order_items(spark: SparkSession, data_dir: str, store_dir: str | None
         .withColumn("outcome", outcome)
     )
     keys = {"order_item_id_exists": ["order_item_id"], "line_exists": LINE_KEY}
-    claims = unopposed.where(is_applied()).select(*REQUEST_ORDER, "order_item_id", *LINE_KEY)
+    claims = unopposed.where(succeeded()).select(*REQUEST_ORDER, "order_item_id", *LINE_KEY)
     granted = first_come(claims, list(keys.values()), REQUEST_ORDER)
     opposed, turn = unopposed, F.struct(*REQUEST_ORDER)
     for taken, key in keys.items():
@@ -66,7 +66,7 @@ def append_order_items(spark: SparkSession, data_dir: str, store_dir: str | None
             .withColumn(taken, F.col(taken) | (F.col("taken_at") < turn))
             .drop("taken_at")
         )
-    total = F.when(is_applied(), money(F.col("quantity") * F.col("price")))
+    total = F.when(succeeded(), money(F.col("quantity") * F.col("price")))
     decided = materialize(opposed.withColumn("outcome", outcome).withColumn("total_price", total))
     batch.publish(decided, [effects.append_rows(decided, "order_items"), effects.append_ledger(decided)])
     line_total = F.col("total_price").cast("decimal(12,2)")
@@ -79,7 +79,7 @@ def record_payments(spark: SparkSession, data_dir: str, store_dir: str | None =
     orders = batch.shop.order_headers
     requests = with_order_status(with_existence(batch.pending(), batch.shop, "payment_id"), orders)
     checked = decide_first_wins(requests, "process_payment", "payment_id", "payment_id_exists")
-    pays = is_applied() & (F.col("new_status") == "Completed")
+    pays = succeeded() & (F.col("new_status") == "Completed")
     ships = pays & (F.col("current_status") == "Pending") & ~F.col("paid_before")
     decided = materialize(
         flag_taken(checked, "order_id", REQUEST_ORDER, "paid_before", pays).withColumn(

@@ -1,6 +1,7 @@
 """What each type of request takes, which defaults it has and when it is refused.
 
-The refusals refer to facts about the tables at the request's turn, which the jobs supply as columns:
+Refusals are SQL conditions. Besides the request's arguments they refer to facts about the tables at
+the request's turn, which the jobs supply as columns:
 
 ``<id column>_exists``  the table of that id has the row
 ``name_taken``          another product has the requested name
@@ -12,7 +13,6 @@ The refusals refer to facts about the tables at the request's turn, which the jo
 ``last_shipped``        the latest shipping date of the order, null without shipments
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import domain
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.functions.logic import any_null, first_match
+from tallyhouse.functions.sql_text import any_null, case_when, is_in, quoted
 from tallyhouse.quality.rules import too_long
-from tallyhouse.sources.schemas import INPUT_TABLES
 
 # The order in which requests take effect.
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -30,232 +29,225 @@ REQUEST_ORDER = ("requested_at", "request_id")
 # The first total that an order line cannot hold.
 LINE_TOTAL_LIMIT = 10_000_000_000
 
-Refusals = list[tuple[Column, str]]
-
-
-def request_day() -> Column:
-    """The UTC day on which the request was made."""
-    return utc_day("requested_at")
-
-
-def is_type(*request_types: str) -> Column:
-    """Whether the request is of one of the types."""
-    return F.col("request_type").isin(*request_types)
-
-
-def exists(key: str) -> Column:
-    """Whether the row that the request names in ``key`` is there."""
-    return F.col(f"{key}_exists")
-
-
-def _unlisted(column: str, values: tuple[str, ...]) -> Column:
-    return ~F.col(column).isin(*values)
-
-
-def _quantity_below(least: int) -> Column:
-    return F.col("quantity").isNull() | (F.col("quantity") < least)
-
-
-def _negative_amount() -> Column:
-    return (F.col("price") < 0) | (F.col("cogs") < 0)
-
-
-def _add_customer() -> Refusals:
-    nameless = (F.col("first_name") == "") | (F.col("last_name") == "")
-    return [
-        (any_null("first_name", "last_name") | nameless, "missing_name"),
-        *[(too_long(name), "too_long") for name in ("first_name", "last_name", "state", "address")],
-    ]
-
-
-def _add_seller() -> Refusals:
-    return [(any_null("seller_name"), "missing_name"), (too_long("seller_name"), "too_long")]
-
-
-def _add_product() -> Refusals:
-    incomplete = any_null("product_name", "price", "cogs", "category_id")
-    return [
-        (incomplete | (F.col("product_name") == ""), "missing_field"),
-        (_negative_amount(), "negative_amount"),
-        (F.col("price") < F.col("cogs"), "below_cost"),
-        (too_long("product_name"), "name_too_long"),
-        (~exists("category_id"), "unknown_category"),
-        (F.col("name_taken"), "duplicate_name"),
-    ]
-
-
-def _update_product() -> Refusals:
-    return [
-        (any_null("product_id", "product_name", "price", "cogs", "category_id"), "missing_field"),
-        (_negative_amount(), "negative_amount"),
-        (too_long("product_name"), "name_too_long"),
-        (~exists("product_id"), "unknown_product"),
-        (~exists("category_id"), "unknown_category"),
-        (F.col("name_taken"), "duplicate_name"),
-    ]
-
-
-def _add_inventory() -> Refusals:
-    return [(_quantity_below(0), "bad_stock"), (~exists("product_id"), "unknown_product")]
-
-
-def _stock_change(least: int) -> Refusals:
-    return [
-        (any_null("product_id", "quantity"), "missing_field"),
-        (_quantity_below(least), "bad_quantity"),
-        (~F.col("stocked"), "no_inventory"),
-    ]
+# The rows that an order refers to.
+PARTIES = ("customer_id", "seller_id", "product_id")
 
+# The id column that each type of removal names.
+REMOVED_KEY = {
+    "remove_customer": "customer_id",
+    "remove_seller": "seller_id",
+    "remove_product": "product_id",
+    "remove_inventory": "inventory_id",
+}
 
-def _removal(key: str) -> Refusals:
-    return [(F.col("in_use"), "in_use"), (~exists(key), "not_found")]
 
+@dataclass(frozen=True)
+class RequestType:
+    """The ids that a request names, and its outcome: the first refusal that holds, else success."""
 
-def _add_order() -> Refusals:
-    known = exists("customer_id") & exists("seller_id") & exists("product_id")
-    return [
-        (_unlisted("new_status", domain.ORDER_STATUSES), "bad_status"),
-        (any_null("order_id", "customer_id", "seller_id", "product_id"), "missing_field"),
-        (F.col("on_date") > request_day(), "future_date"),
-        (~known, "unknown_reference"),
-        (exists("order_id"), "duplicate_id"),
-    ]
+    ids: tuple[str, ...]
+    success: str
+    refusals: dict[str, str]
 
 
-def _add_order_item() -> Refusals:
-    price = F.col("price")
-    return [
-        (any_null("order_item_id", "order_id", "product_id", "quantity", "price"), "missing_field"),
-        (_quantity_below(1), "bad_quantity"),
-        ((price < 0) | (F.col("quantity") * price >= LINE_TOTAL_LIMIT), "bad_price"),
-        (~(exists("order_id") & exists("product_id")), "unknown_reference"),
-        (exists("order_item_id"), "duplicate_id"),
-        (F.col("line_exists"), "duplicate_product"),
-    ]
+def _request_type(*ids: str, success: str, **refusals: str) -> RequestType:
+    return RequestType(ids, success, refusals)
 
 
-def _process_payment() -> Refusals:
-    return [
-        (_unlisted("new_status", domain.PAYMENT_STATUSES), "bad_value"),
-        (_unlisted("payment_mode", domain.PAYMENT_MODES), "bad_value"),
-        (any_null("payment_id", "order_id"), "missing_field"),
-        (~exists("order_id"), "unknown_order"),
-        (exists("payment_id"), "duplicate_id"),
-    ]
+REQUEST_TYPES = {
+    "add_customer": _request_type(
+        missing_name="coalesce(first_name, '') = '' OR coalesce(last_name, '') = ''",
+        too_long=too_long("first_name", "last_name", "state", "address"),
+        success="added",
+    ),
+    "add_seller": _request_type(
+        missing_name=any_null("seller_name"),
+        too_long=too_long("seller_name"),
+        success="added",
+    ),
+    "add_product": _request_type(
+        "category_id",
+        missing_field=any_null("nullif(product_name, '')", "price", "cogs", "category_id"),
+        negative_amount="price < 0 OR cogs < 0",
+        below_cost="price < cogs",
+        name_too_long=too_long("product_name"),
+        unknown_category="NOT category_id_exists",
+        duplicate_name="name_taken",
+        success="added",
+    ),
+    "update_product": _request_type(
+        "product_id",
+        "category_id",
+        missing_field=any_null("product_id", "product_name", "price", "cogs", "category_id"),
+        negative_amount="price < 0 OR cogs < 0",
+        name_too_long=too_long("product_name"),
+        unknown_product="NOT product_id_exists",
+        unknown_category="NOT category_id_exists",
+        duplicate_name="name_taken",
+        success="updated",
+    ),
+    "add_inventory": _request_type(
+        "product_id",
+        bad_stock="quantity IS NULL OR quantity < 0",
+        unknown_product="NOT product_id_exists",
+        success="added",
+    ),
+    "restock_product": _request_type(
+        "product_id",
+        missing_field=any_null("product_id", "quantity"),
+        bad_quantity="quantity < 1",
+        no_inventory="NOT stocked",
+        success="updated",
+    ),
+    "update_stock": _request_type(
+        "product_id",
+        missing_field=any_null("product_id", "quantity"),
+        bad_quantity="quantity < 0",
+        no_inventory="NOT stocked",
+        success="updated",
+    ),
+    **{
+        name: _request_type(key, in_use="in_use", not_found=f"NOT {key}_exists", success="removed")
+        for name, key in REMOVED_KEY.items()
+    },
+    "add_order": _request_type(
+        "order_id",
+        *PARTIES,
+        bad_status="NOT " + is_in("new_status", domain.ORDER_STATUSES),
+        missing_field=any_null("order_id", *PARTIES),
+        future_date="on_date > request_day",
+        unknown_reference="NOT (customer_id_exists AND seller_id_exists AND product_id_exists)",
+        duplicate_id="order_id_exists",
+        success="added",
+    ),
+    "add_order_item": _request_type(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        missing_field=any_null("order_item_id", "order_id", "product_id", "quantity", "price"),
+        bad_quantity="quantity < 1",
+        bad_price=f"price < 0 OR quantity * price >= {LINE_TOTAL_LIMIT}",
+        unknown_reference="NOT (order_id_exists AND product_id_exists)",
+        duplicate_id="order_item_id_exists",
+        duplicate_product="line_exists",
+        success="added",
+    ),
+    "process_payment": _request_type(
+        "payment_id",
+        "order_id",
+        bad_value=(
+            f"NOT {is_in('new_status', domain.PAYMENT_STATUSES)} "
+            f"OR NOT {is_in('payment_mode', domain.PAYMENT_MODES)}"
+        ),
+        missing_field=any_null("payment_id", "order_id"),
+        unknown_order="NOT order_id_exists",
+        duplicate_id="payment_id_exists",
+        success="added",
+    ),
+    "add_shipping": _request_type(
+        "shipping_id",
+        "order_id",
+        bad_status="NOT " + is_in("new_status", domain.DELIVERY_STATUSES),
+        return_before_shipping="return_date < on_date",
+        missing_field=any_null("shipping_id", "order_id"),
+        unknown_order="NOT order_id_exists",
+        duplicate_id="shipping_id_exists",
+        success="added",
+    ),
+    "place_order": _request_type(
+        *PARTIES,
+        bad_payment_mode="NOT " + is_in("payment_mode", domain.PAYMENT_MODES),
+        bad_quantity="quantity IS NULL OR quantity < 1",
+        unknown_product="NOT product_id_exists",
+        no_inventory="NOT stocked",
+        insufficient_stock="available < quantity",
+        unknown_customer="NOT customer_id_exists",
+        unknown_seller="NOT seller_id_exists",
+        success="placed",
+    ),
+    "cancel_order": _request_type(
+        "order_id",
+        unknown_order="NOT order_id_exists",
+        success="marked",
+    ),
+    "cancel_and_restock": _request_type(
+        "order_id",
+        unknown_order="NOT order_id_exists",
+        already_cancelled="current_status = 'Cancelled'",
+        already_delivered="current_status = 'Delivered'",
+        success="cancelled",
+    ),
+    "return_product": _request_type(
+        "order_id",
+        no_shipment=any_null("last_shipped"),
+        return_before_shipping="return_date < last_shipped",
+        success="returned",
+    ),
+}
 
+SUCCESSES = sorted({request_type.success for request_type in REQUEST_TYPES.values()})
 
-def _add_shipping() -> Refusals:
-    return [
-        (_unlisted("new_status", domain.DELIVERY_STATUSES), "bad_status"),
-        (F.col("return_date") < F.col("on_date"), "return_before_shipping"),
-        (any_null("shipping_id", "order_id"), "missing_field"),
-        (~exists("order_id"), "unknown_order"),
-        (exists("shipping_id"), "duplicate_id"),
-    ]
+# Per argument, the SQL value that it takes in each type of request that may leave it out.
+DEFAULTS = {
+    "new_status": {
+        "add_order": "'Pending'",
+        "add_shipping": "'Pending'",
+        "process_payment": "'Completed'",
+    },
+    "payment_mode": dict.fromkeys(
+        ("place_order", "process_payment"), quoted(domain.DEFAULT_PAYMENT_MODE)
+    ),
+    "on_date": dict.fromkeys(
+        ("add_inventory", "add_order", "process_payment", "add_shipping"), "request_day"
+    ),
+    "return_date": {"return_product": "request_day"},
+    "warehouse_id": {"add_inventory": str(domain.DEFAULT_WAREHOUSE_ID)},
+    "state": {"add_customer": quoted(domain.UNKNOWN)},
+    "address": {"add_customer": quoted(domain.UNKNOWN)},
+}
 
 
-def _place_order() -> Refusals:
-    return [
-        (_unlisted("payment_mode", domain.PAYMENT_MODES), "bad_payment_mode"),
-        (_quantity_below(1), "bad_quantity"),
-        (~exists("product_id"), "unknown_product"),
-        (~F.col("stocked"), "no_inventory"),
-        (F.col("available") < F.col("quantity"), "insufficient_stock"),
-        (~exists("customer_id"), "unknown_customer"),
-        (~exists("seller_id"), "unknown_seller"),
-    ]
+def types_naming(key: str) -> list[str]:
+    """The types of request that take the id column ``key`` as an argument."""
+    return [name for name, request_type in REQUEST_TYPES.items() if key in request_type.ids]
 
 
-def _cancel_order() -> Refusals:
-    return [(~exists("order_id"), "unknown_order")]
-
-
-def _cancel_and_restock() -> Refusals:
-    return [
-        (~exists("order_id"), "unknown_order"),
-        (F.col("current_status") == "Cancelled", "already_cancelled"),
-        (F.col("current_status") == "Delivered", "already_delivered"),
-    ]
-
-
-def _return_product() -> Refusals:
-    return [
-        (any_null("last_shipped"), "no_shipment"),
-        (F.col("return_date") < F.col("last_shipped"), "return_before_shipping"),
-    ]
+def of_type(*request_types: str) -> str:
+    """The SQL condition that the request is of one of the types; without any, of whatever type."""
+    return is_in("request_type", request_types) if request_types else "true"
 
 
-@dataclass(frozen=True)
-class RequestType:
-    """The ids that a request names, its refusals in order of precedence and its outcome otherwise."""
+def success_of(*request_types: str) -> str:
+    """The SQL condition that the request is ``of_type`` and its ``outcome`` is a success."""
+    return f"{of_type(*request_types)} AND {is_in('outcome', SUCCESSES)}"
 
-    ids: tuple[str, ...]
-    refusals: Callable[[], Refusals]
-    success: str
 
+def is_type(*request_types: str) -> Column:
+    """``of_type`` as a column."""
+    return F.expr(of_type(*request_types))
 
-_PARTIES = ("customer_id", "seller_id", "product_id")
 
-REQUEST_TYPES = {
-    "add_customer": RequestType((), _add_customer, "added"),
-    "add_seller": RequestType((), _add_seller, "added"),
-    "add_product": RequestType(("category_id",), _add_product, "added"),
-    "update_product": RequestType(("product_id", "category_id"), _update_product, "updated"),
-    "add_inventory": RequestType(("product_id",), _add_inventory, "added"),
-    "restock_product": RequestType(("product_id",), lambda: _stock_change(1), "updated"),
-    "update_stock": RequestType(("product_id",), lambda: _stock_change(0), "updated"),
-    "remove_customer": RequestType(("customer_id",), lambda: _removal("customer_id"), "removed"),
-    "remove_seller": RequestType(("seller_id",), lambda: _removal("seller_id"), "removed"),
-    "remove_product": RequestType(("product_id",), lambda: _removal("product_id"), "removed"),
-    "remove_inventory": RequestType(("inventory_id",), lambda: _removal("inventory_id"), "removed"),
-    "add_order": RequestType(("order_id", *_PARTIES), _add_order, "added"),
-    "add_order_item": RequestType(
-        ("order_item_id", "order_id", "product_id"), _add_order_item, "added"
-    ),
-    "process_payment": RequestType(("payment_id", "order_id"), _process_payment, "added"),
-    "add_shipping": RequestType(("shipping_id", "order_id"), _add_shipping, "added"),
-    "place_order": RequestType(_PARTIES, _place_order, "placed"),
-    "cancel_order": RequestType(("order_id",), _cancel_order, "marked"),
-    "cancel_and_restock": RequestType(("order_id",), _cancel_and_restock, "cancelled"),
-    "return_product": RequestType(("order_id",), _return_product, "returned"),
-}
+def succeeded(*request_types: str) -> Column:
+    """``success_of`` as a column."""
+    return F.expr(success_of(*request_types))
 
-SUCCESSES = sorted({request_type.success for request_type in REQUEST_TYPES.values()})
 
-# The id column that each type of removal names.
-REMOVED_KEY = {name: kind.ids[0] for name, kind in REQUEST_TYPES.items() if kind.success == "removed"}
+def _by_type(values: dict[str, str], otherwise: str = "NULL") -> str:
+    cases = [(f"request_type = {quoted(name)}", value) for name, value in values.items()]
+    return case_when(cases, otherwise)
 
 
 def outcome_of(*request_types: str) -> Column:
-    """The first refusal that applies to a request of one of the types, or else its success."""
-    kinds = {name: REQUEST_TYPES[name] for name in request_types}
-    chains = [(is_type(name), first_match(k.refusals(), k.success)) for name, k in kinds.items()]
-    return first_match(chains, "unknown_type")
-
-
-def is_applied() -> Column:
-    """Whether the request's ``outcome`` is a success."""
-    return F.col("outcome").isin(SUCCESSES)
-
-
-def applied(*request_types: str) -> Column:
-    """Whether the request is a successful one of one of the types."""
-    return is_applied() & is_type(*request_types)
+    """The outcome of a request of one of the types; 'unknown_type' for any other."""
+    outcomes = {}
+    for name in request_types:
+        rules = REQUEST_TYPES[name]
+        refusals = [(condition, quoted(refusal)) for refusal, condition in rules.refusals.items()]
+        outcomes[name] = case_when(refusals, quoted(rules.success))
+    return F.expr(_by_type(outcomes, "'unknown_type'"))
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
-    """Fill in the arguments that a request may leave out."""
-    paying, registering = is_type("place_order", "process_payment"), is_type("add_customer")
-    dated = is_type("add_inventory", "add_order", "process_payment", "add_shipping")
-    statuses = [(is_type("add_order", "add_shipping"), "Pending"), (paying, "Completed")]
-    defaults = {
-        "new_status": first_match(statuses),
-        "payment_mode": F.when(paying, domain.DEFAULT_PAYMENT_MODE),
-        "return_date": F.when(is_type("return_product"), request_day()),
-        "warehouse_id": F.when(is_type("add_inventory"), domain.DEFAULT_WAREHOUSE_ID),
-        "state": F.when(registering, domain.UNKNOWN),
-        "address": F.when(registering, domain.UNKNOWN),
-    }
-    filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
-    filled["on_date"] = F.coalesce(F.when(dated, F.col("on_date")), request_day())
-    return requests.select(INPUT_TABLES["requests"].names).withColumns(filled)
+    """Add ``request_day``, the UTC day of the request, and fill in the arguments left out."""
+    filled = {name: F.expr(f"coalesce({name}, {_by_type(DEFAULTS[name])})") for name in DEFAULTS}
+    return requests.withColumn("request_day", utc_day("requested_at")).withColumns(filled)

@@ -17,14 +17,6 @@ def first_match(
     return chain.otherwise(otherwise)
 
 
-def any_null(*columns: str) -> Column:
-    """Whether at least one of ``columns`` is null."""
-    missing = F.lit(False)
-    for column in columns:
-        missing = missing | F.col(column).isNull()
-    return missing
-
-
 def list_position(column: str, values: Sequence[str]) -> Column:
     """The place of the value in ``values``, from 1; null for an unlisted value."""
     return F.nullif(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0))

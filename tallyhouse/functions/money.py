@@ -1,9 +1,12 @@
 """Exact decimal arithmetic. Money never passes through a float."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(22,2)"
+CENT = Decimal("0.01")
 
 
 def _column(value: Column | str) -> Column:
@@ -17,7 +20,7 @@ def money(amount: Column | str) -> Column:
 
 def or_zero(value: Column | str) -> Column:
     """``value`` with null read as 0, in its own type."""
-    return F.coalesce(value, F.lit(0).cast("tinyint"))
+    return F.coalesce(value, F.expr("0Y"))
 
 
 def money_sum(amount: Column | str) -> Column:
@@ -25,6 +28,16 @@ def money_sum(amount: Column | str) -> Column:
     return money(or_zero(F.sum(amount)))
 
 
+def cents(amount: Column | str) -> Column:
+    """``amount`` in whole cents. Over many rows, bigints add up much faster than wide decimals."""
+    return (_column(amount) * 100).cast("bigint")
+
+
+def from_cents(amount: Column | str) -> Column:
+    """An amount of cents as money; 0 for null."""
+    return money(or_zero(amount).cast("decimal(20,0)") * F.lit(CENT))
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str, dtype: str = MONEY) -> Column:
     """The quotient to two places, halves away from zero; null when the denominator is 0.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import first_match
+from tallyhouse.functions.sql_text import any_null, case_when, quoted
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.quality.duplicates import repeated_values
 from tallyhouse.quality.rules import OPTIONAL, UNIQUE_KEYS, value_rules
@@ -23,13 +23,14 @@ def check_records(lines: DataFrame, table: str, today: date) -> DataFrame:
     breaks a value rule. Each record is judged alone, so this works on a stream too.
     """
     required = [name for name in CORE_TABLES[table].names if name not in OPTIONAL]
-    broken = [(F.col(name).isNull(), f"{name}: missing") for name in required]
-    broken += [(rule.broken, f"{rule.column}: {rule.name}") for rule in value_rules(table, today)]
-    outcomes = [(F.col("malformed").isNotNull(), "malformed"), (F.col("reason").isNotNull(), "invalid")]
+    broken = {any_null(name): f"{name}: missing" for name in required}
+    broken |= {rule.broken: f"{rule.column}: {rule.name}" for rule in value_rules(table, today)}
+    invalid = case_when((condition, quoted(reason)) for condition, reason in broken.items())
+    outcome = case_when([("malformed IS NOT NULL", "'malformed'"), ("reason IS NOT NULL", "'invalid'")])
     return (
         parse_records(lines, table)
-        .withColumn("reason", F.coalesce("malformed", first_match(broken)))
-        .withColumn("outcome", first_match(outcomes))
+        .withColumn("reason", F.coalesce("malformed", F.expr(invalid)))
+        .withColumn("outcome", F.expr(outcome))
         .drop("malformed")
     )
 

@@ -8,7 +8,7 @@ from tallyhouse.operators.cooccurrence import top_companions
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordered import first_rows_per_group, with_row_number
 from tallyhouse.plans.sales import paid_orders
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, write_and_read
 from tallyhouse.sources.shop import Shop
 
 # A customer's own taste outweighs everybody's once they have bought more products than this.
@@ -17,7 +17,7 @@ PRIOR_PURCHASES = 20
 
 def _purchases(shop: Shop) -> DataFrame:
     paid = paid_orders(shop).select("order_id", "customer_id")
-    return lookup(shop.order_items.select("order_id", "product_id"), paid, "order_id", "inner")
+    return lookup(shop.order_items.select("order_id", "product_id"), paid.hint("merge"), "order_id", "inner")
 
 
 def bought_together(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
@@ -31,6 +31,20 @@ def bought_together(spark: SparkSession, data_dir: str, count: int = 4) -> DataF
     )
 
 
+def _best_sellers(owned: DataFrame) -> DataFrame:
+    """Each product's share of all purchases and of its category's, and its place in both."""
+    by_buyers = [F.desc("buyers"), "product_id"]
+    ranked = owned.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
+    ranked = with_row_number(ranked, by_buyers, "overall_place")
+    ranked = with_row_number(ranked, by_buyers, "category_place", by="category_id")
+    categories = owned.groupBy("category_id").agg(F.count("*").alias("category_buyers"))
+    shares = {
+        "overall_share": F.col("buyers") / owned.select(F.count("*")).scalar(),
+        "category_share": F.col("buyers") / F.col("category_buyers"),
+    }
+    return write_and_read(lookup(ranked, categories, "category_id").withColumns(shares))
+
+
 def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The ``count`` likeliest next products that each customer in ``purchases`` does not have yet.
 
@@ -45,33 +59,27 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     owned = materialize(
         purchases.select("customer_id", "product_id").distinct().join(catalog, "product_id")
     )
-    by_buyers = [F.desc("buyers"), "product_id"]
-    ranked = owned.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
-    ranked = with_row_number(ranked, by_buyers, "overall_place")
-    ranked = materialize(with_row_number(ranked, by_buyers, "category_place", by="category_id"))
+    ranked = _best_sellers(owned)
     tastes = materialize(owned.groupBy("customer_id", "category_id").agg(F.count("*").alias("own")))
     customers = tastes.groupBy("customer_id").agg(F.sum("own").alias("all_own"))
-    categories = ranked.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers"))
 
     def places(owned_count: str) -> Column:
         return F.explode(F.sequence(F.lit(1), F.col(owned_count) + count))
 
-    from_all = customers.withColumn("overall_place", places("all_own")).join(ranked, "overall_place")
-    from_tastes = tastes.withColumn("category_place", places("own")).join(
-        ranked, ["category_id", "category_place"]
-    )
-    candidates = (
-        stack([from_all, from_tastes])
-        .select("customer_id", "product_id", "category_id", "buyers")
-        .distinct()
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(tastes, ["customer_id", "category_id"], "left")
+    familiar = (
+        lookup(tastes, customers, "customer_id")
+        .withColumn("category_place", places("own"))
+        .join(ranked, ["category_id", "category_place"])
+        .join(owned.hint("merge"), ["customer_id", "product_id"], "left_anti")
     )
-    everybody = F.col("category_buyers") / ranked.select(F.sum("buyers")).scalar()
-    taste = (or_zero("own") + PRIOR_PURCHASES * everybody) / (F.col("all_own") + PRIOR_PURCHASES)
-    scored = lookup(lookup(candidates, categories, "category_id"), customers, "customer_id").select(
-        "customer_id", "product_id", (taste * F.col("buyers") / F.col("category_buyers")).alias("score")
+    unfamiliar = (
+        customers.withColumn("overall_place", places("all_own"))
+        .join(ranked, "overall_place")
+        .join(tastes.hint("merge"), ["customer_id", "category_id"], "left_anti")
     )
+    evidence = or_zero("own") * F.col("category_share") + PRIOR_PURCHASES * F.col("overall_share")
+    score = (evidence / (F.col("all_own") + PRIOR_PURCHASES)).alias("score")
+    scored = stack([familiar, unfamiliar]).select("customer_id", "product_id", score)
     best = first_rows_per_group(scored, "customer_id", [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_DATE
-from tallyhouse.functions.money import money, money_sum
+from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.kmeans import fit_clusters
-from tallyhouse.plans.sales import order_totals
+from tallyhouse.plans.sales import ordered_sales
 from tallyhouse.session import materialize
 from tallyhouse.sources.shop import Shop
 
@@ -18,12 +18,12 @@ MEASURES = ("recency_days", "order_count", "spend")
 
 def _buying_habits(shop: Shop, today: date) -> DataFrame:
     return (
-        shop.order_headers.join(order_totals(shop.order_items), "order_id", "left")
+        ordered_sales(shop, "left")
         .groupBy("customer_id")
         .agg(
             F.greatest(F.datediff(F.lit(today), F.max("order_date")), F.lit(0)).alias("recency_days"),
             F.count("*").alias("order_count"),
-            money(F.greatest(money_sum("revenue"), F.lit(0))).alias("spend"),
+            from_cents(F.greatest(F.sum("cents"), F.lit(0))).alias("spend"),
         )
         .join(shop.customers.select("customer_id"), "customer_id")
     )

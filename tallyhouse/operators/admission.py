@@ -8,10 +8,10 @@ bounded remainders to an ordered walk inside a task.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import walks
 from tallyhouse.operators.joins import Keys, key_list, lookup, not_matching, stack
 from tallyhouse.operators.ordered import running_sum, with_running
@@ -37,36 +37,58 @@ def with_available(
     A claim is served whole if ``amount`` is at most that, and otherwise takes nothing. ``amount``
     and ``budget`` are non-negative bigints, and ``budget`` is the same throughout a group.
     ``claims`` is read more than once; materialize it first if it is expensive.
+
+    The method is to assume that claims of up to half the budget are served and larger ones are not,
+    which makes ``available`` a running sum. That holds until a *surprise*: a small claim that does
+    not fit or a large one that does. Both leave less than half the budget, so a group of any size
+    has no more surprises than its budget has bits.
     """
     limit = max_rows_per_group(claims.sparkSession)
     waiting = claims.withColumn("_left", F.col(budget))
     settled = []
-    while True:
-        large = materialize(waiting.groupBy(group).count().where(F.col("count") > limit))
-        if large.isEmpty():
-            settled.append(_walk(waiting, group, order, amount))
-            return stack(settled).select(*claims.columns, "available")
-        settled.append(_walk(waiting.join(large, group, "left_anti"), group, order, amount))
-        done, waiting = _halve_budgets(waiting.join(large, group, "left_semi"), group, order, amount)
+    while not (large := waiting.groupBy(group).count().where(F.col("count") > limit)).isEmpty():
+        settled.append(_settle_small(waiting.join(large, group, "left_anti"), group, order, amount))
+        done, waiting = _until_surprise(waiting.join(large, group, "left_semi"), group, order, amount)
         settled.append(done)
+    settled.append(_settle_small(waiting, group, order, amount))
+    return stack(settled).select(*claims.columns, "available")
+
 
+def _settle_small(claims: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
+    """Settle groups of bounded size: one fold finds a group's surprises, and they decide the rest."""
 
-def _walk(claims: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
-    spend = partial(walks.spend_budgets, group=group, amount=amount, budget="_left")
-    schema = T.StructType([*claims.schema]).add("available", "long")
-    return claims.repartition(group).sortWithinPartitions(group, *order).mapInArrow(spend, schema)
+    def note_surprise(state: Column, claim: Column) -> Column:
+        fits = claim["amount"] <= state["left"]
+        small = claim["amount"] <= F.shiftright(F.element_at(state["marks"], -1)["budget"], 1)
+        left = state["left"] - F.when(fits, claim["amount"]).otherwise(0)
+        marks = F.array_append(state["marks"], mark(claim["_turn"], left))
+        return progress(left, F.when(fits == small, state["marks"]).otherwise(marks))
 
+    def mark(turn: Column, budget: Column) -> Column:
+        return F.struct(turn.alias("turn"), budget.alias("budget"))
 
-def _halve_budgets(
+    def progress(left: Column, marks: Column) -> Column:
+        return F.struct(left.alias("left"), marks.alias("marks"))
+
+    wanted, turn, opening = F.col(amount), F.col("_turn"), F.col("_left")
+    in_turn = Window.partitionBy(group).orderBy(*order)
+    numbered = claims.withColumn("_turn", F.row_number().over(in_turn))
+    queue = F.sort_array(F.collect_list(F.struct(turn, wanted.alias("amount"))))
+    start = progress(opening, F.array(mark(F.lit(0), opening)))
+    surprises = numbered.groupBy(group, opening).agg(
+        F.aggregate(queue, start, note_surprise)["marks"].alias("_marks")
+    )
+    budget = F.element_at(F.filter("_marks", lambda each: each["turn"] < turn), -1)["budget"]
+    served = (wanted <= F.shiftright(budget, 1)) != F.array_contains("_marks.turn", turn)
+    spent = F.sum(F.when(served, wanted)).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    marked = numbered.join(surprises.drop("_left").hint("merge"), group)
+    return marked.withColumn("available", opening - or_zero(spent)).drop("_turn", "_marks")
+
+
+def _until_surprise(
     claims: DataFrame, group: str, order: Sequence[str], amount: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the claims into a settled start and a rest that has at most half the budget.
-
-    Assume that claims of up to half the budget are served and larger ones are not; a running sum
-    then gives what each claim finds. That is right up to the first claim that proves the assumption
-    wrong, either a small one that does not fit or a large one that does, and both leave less than
-    half. A group of any size is therefore settled in as many passes as its budget has bits.
-    """
+    """Settle large groups up to their next surprise; also return the claims after it."""
     wanted, available, turn = F.col(amount), F.col("available"), F.struct(*order)
     small = wanted <= F.shiftright("_left", 1)
     spent = {"_spent": running_sum(F.when(small, wanted))}

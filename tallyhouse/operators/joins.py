@@ -1,11 +1,12 @@
 """Joins whose hot keys Spark can split over many tasks."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql_text import quoted
+
 Keys = str | Sequence[str]
 
 
@@ -67,4 +68,18 @@ def flag_matches(
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Every union analyses its whole plan again, so halving is far quicker than adding one by one.
+    middle = len(frames) // 2
+    return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
+    """One row per entry of ``frames``, with its name in ``label`` and its size in ``count``."""
+    spark = next(iter(frames.values())).sparkSession
+    names = F.explode(F.lit(list(frames))).alias(label)
+    zeros = spark.range(1, numPartitions=1).select(names, F.lit(0).alias(count))
+    ones = [rows.selectExpr(f"{quoted(name)} {label}", f"1 {count}") for name, rows in frames.items()]
+    return stack([zeros, *ones]).groupBy(label).agg(F.sum(count).alias(count))

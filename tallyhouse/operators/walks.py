@@ -18,20 +18,6 @@ def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(batch.column(name).to_pylist() for name in names))
 
 
-def spend_budgets(batches: Batches, group: str, amount: str, budget: str) -> Batches:
-    """Append ``available`` to claims sorted by group and turn; a claim that fits is spent."""
-    current = left = None
-    for batch in batches:
-        available = []
-        for key, wanted, opening in _rows(batch, group, amount, budget):
-            if key != current:
-                current, left = key, opening
-            available.append(left)
-            if wanted <= left:
-                left -= wanted
-        yield batch.append_column("available", pa.array(available, pa.int64()))
-
-
 def grant_free_keys(batches: Batches, keys: list[list[str]]) -> Batches:
     """Keep the claims, sorted by turn, none of whose keys a kept earlier claim holds."""
     held: set[tuple] = set()

@@ -81,14 +81,17 @@ def sellable_stock(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy("product_id").agg(lowest.alias("sellable"))
 
 
-def moved_stock(inventory: DataFrame, moves: DataFrame, units: Column, day: Column) -> DataFrame:
-    """The stock rows of the products in ``moves``, after each move's ``units`` is added to all."""
-    net = moves.groupBy("product_id").agg(F.sum(units).alias("_units"), F.max(day).alias("_day"))
+def moved_stock(inventory: DataFrame, requests: DataFrame, units: Column) -> DataFrame:
+    """The stock rows of the requests' products, after each request has added its ``units`` to all."""
+    net = requests.groupBy("product_id").agg(
+        F.sum(units).alias("_units"), F.max("request_day").alias("_day")
+    )
     after = {"stock": F.col("stock") + F.col("_units"), "last_stock_date": F.col("_day")}
-    return lookup(inventory, net, "product_id", "inner").withColumns(after).select(inventory.columns)
+    moved = lookup(inventory, net, "product_id", "inner").withColumns(after)
+    return moved.select(inventory.columns)
 
 
-def take_sold_stock(shop: Shop, sales: DataFrame, day: Column) -> Write:
+def take_sold_stock(shop: Shop, sales: DataFrame) -> Write:
     """Take the ``quantity`` of each of ``sales`` from every stock row of its product."""
-    remaining = moved_stock(shop.inventory, sales, -F.col("quantity"), day)
+    remaining = moved_stock(shop.inventory, sales, -F.col("quantity"))
     return Write("upsert", "inventory", remaining.to(shop.inventory.schema))

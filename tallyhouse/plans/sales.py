@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DISPATCHED_STATUSES
-from tallyhouse.functions.money import money, money_sum, or_zero
+from tallyhouse.functions.money import cents, from_cents, or_zero
 from tallyhouse.operators.joins import lookup, not_matching
 from tallyhouse.sources.shop import Shop
 
@@ -32,63 +32,70 @@ def times_paid(payments: DataFrame, count_once: bool = False) -> DataFrame:
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """``lines``, ``units`` and ``revenue`` for each order id with a line, each line once."""
+    """``lines``, ``units`` and ``cents`` for each order id with a line, each line once."""
     return lines.groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.sum("quantity").alias("units"),
-        F.sum("total_price").alias("revenue"),
+        F.sum(cents("total_price")).alias("cents"),
     )
 
 
+def join_on_order(orders: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two sides that each have a row for most orders.
+
+    Neither is ever worth broadcasting, however small Spark guesses a narrow, compressed table to be.
+    """
+    return orders.join(per_order.hint("merge"), "order_id", how)
+
+
 def _weighted(orders: DataFrame, weight: Column) -> DataFrame:
-    return orders.withColumns(
-        {
-            "lines": or_zero("lines") * weight,
-            "units": or_zero("units") * weight,
-            "revenue": money(or_zero("revenue") * weight),
-        }
-    )
+    return orders.withColumns({name: or_zero(name) * weight for name in ("lines", "units", "cents")})
 
 
-def paid_orders(shop: Shop, count_once: bool = False) -> DataFrame:
-    """The orders with a completed payment, with ``times_paid``."""
-    return shop.order_headers.join(times_paid(shop.payments, count_once), "order_id")
+def ordered_sales(shop: Shop, how: str = "inner") -> DataFrame:
+    """The orders with the totals of their lines, paid or not; a left join keeps lineless ones."""
+    return join_on_order(shop.order_headers, order_totals(shop.order_items), how)
 
 
-def with_paid_totals(paid: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders of ``paid`` that have lines, with their totals weighted by ``times_paid``."""
-    return _weighted(paid.join(order_totals(lines), "order_id"), F.col("times_paid"))
+def paid_orders(shop: Shop, count_once: bool = False) -> DataFrame:
+    """The orders with a completed payment, with ``times_paid``."""
+    return join_on_order(shop.order_headers, times_paid(shop.payments, count_once))
 
 
 def paid_sales(shop: Shop, count_once: bool = False) -> DataFrame:
-    """One row per paid order with lines: its header and its paid lines, units and revenue."""
-    return with_paid_totals(paid_orders(shop, count_once), shop.order_items)
+    """One row per paid order with lines: its header and its paid lines, units and cents."""
+    orders = join_on_order(paid_orders(shop, count_once), order_totals(shop.order_items))
+    return _weighted(orders, F.col("times_paid"))
 
 
 def booked_sales(shop: Shop, count_once: bool = False, paid_only: bool = False) -> DataFrame:
-    """One row per order with its booked lines, units and revenue.
+    """One row per order with its booked lines, units and cents.
 
     With ``paid_only`` an unpaid order keeps its row but has totals of 0.
     """
-    orders = shop.order_headers.join(order_totals(shop.order_items), "order_id", "left").join(
-        times_paid(shop.payments, count_once), "order_id", "left"
-    )
+    orders = join_on_order(ordered_sales(shop, "left"), times_paid(shop.payments, count_once), "left")
     return _weighted(orders, F.coalesce("times_paid", F.lit(0 if paid_only else 1)))
 
 
 def paid_lines(shop: Shop, count_once: bool = False) -> DataFrame:
-    """The lines of paid orders with ``order_date``, ``times_paid``, ``units`` and ``revenue``."""
+    """The lines of paid orders with ``order_date``, ``times_paid`` and paid ``units`` and ``cents``."""
     paid = paid_orders(shop, count_once).select("order_id", "order_date", "times_paid")
-    return lookup(shop.order_items, paid, "order_id", "inner").withColumns(
+    return lookup(shop.order_items, paid.hint("merge"), "order_id", "inner").withColumns(
         {
             "units": F.col("quantity") * F.col("times_paid"),
-            "revenue": F.col("total_price") * F.col("times_paid"),
+            "cents": cents("total_price") * F.col("times_paid"),
         }
     )
 
 
+def revenue_sum(name: str = "revenue") -> Column:
+    """The aggregate of ``cents`` as money; 0 if there is nothing to add."""
+    return from_cents(F.sum("cents")).alias(name)
+
+
 def product_sales(shop: Shop, count_once: bool = False) -> DataFrame:
     """Paid sales per product id: orders, lines, units, revenue and the sum of unit prices."""
+    unit_prices = from_cents(F.sum(cents("price_per_unit") * F.col("times_paid")))
     return (
         paid_lines(shop, count_once)
         .groupBy("product_id")
@@ -96,23 +103,21 @@ def product_sales(shop: Shop, count_once: bool = False) -> DataFrame:
             F.countDistinct("order_id").alias("orders"),
             F.sum("times_paid").alias("lines"),
             F.sum("units").alias("units_sold"),
-            money_sum("revenue").alias("revenue"),
-            F.sum(F.col("price_per_unit") * F.col("times_paid")).alias("unit_price_sum"),
+            revenue_sum(),
+            unit_prices.alias("unit_price_sum"),
         )
     )
 
 
 def ordered_revenue_by_product(shop: Shop) -> DataFrame:
     """The products that have a line, with the ``revenue`` of all their lines, paid or not."""
-    revenue = shop.order_items.groupBy("product_id").agg(money_sum("total_price").alias("revenue"))
-    return shop.products.join(revenue, "product_id")
+    lines = shop.order_items.withColumn("cents", cents("total_price"))
+    return shop.products.join(lines.groupBy("product_id").agg(revenue_sum()), "product_id")
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """``orders`` and ``revenue`` per ``order_date`` from one row per order."""
-    return sales.groupBy("order_date").agg(
-        F.count("*").alias("orders"), money_sum("revenue").alias("revenue")
-    )
+    return sales.groupBy("order_date").agg(F.count("*").alias("orders"), revenue_sum())
 
 
 def unpaid(orders: DataFrame, payments: DataFrame) -> DataFrame:

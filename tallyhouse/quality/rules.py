@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import domain
 from tallyhouse.functions.money import money
+from tallyhouse.functions.sql_text import is_in
 from tallyhouse.sources.schemas import CORE_TABLES, TABLE_OF_KEY
 from tallyhouse.sources.shop import Shop
 
@@ -35,31 +36,31 @@ LINE_TOTAL_TOLERANCE = Decimal("0.01")
 
 @dataclass(frozen=True)
 class ValueRule:
-    """A rule on one column, with the condition under which a row breaks it."""
+    """A rule on one column, with the SQL condition under which a row breaks it."""
 
     name: str
     column: str
-    broken: Column
+    broken: str
 
 
-def too_long(column: str) -> Column:
-    """Whether the text has more code points than the column allows."""
-    return F.length(column) > domain.MAX_LENGTH[column]
+def too_long(*columns: str) -> str:
+    """The condition that one of ``columns`` has more code points than it allows."""
+    return " OR ".join(f"length({name}) > {domain.MAX_LENGTH[name]}" for name in columns)
 
 
 def value_rules(table: str, today: date) -> list[ValueRule]:
     """The rules that each row of ``table`` must keep on its own."""
     rules = [
-        *[ValueRule("negative", name, F.col(name) < 0) for name in NOT_NEGATIVE],
-        ValueRule("not_positive", "quantity", F.col("quantity") < 1),
-        *[ValueRule("empty", name, F.col(name) == "") for name in NOT_EMPTY],
+        *[ValueRule("negative", name, f"{name} < 0") for name in NOT_NEGATIVE],
+        ValueRule("not_positive", "quantity", "quantity < 1"),
+        *[ValueRule("empty", name, f"{name} = ''") for name in NOT_EMPTY],
         *[ValueRule("too_long", name, too_long(name)) for name in domain.MAX_LENGTH],
         *[
-            ValueRule("not_listed", name, ~F.col(name).isin(*values))
+            ValueRule("not_listed", name, f"NOT {is_in(name, values)}")
             for name, values in LISTED_VALUES.items()
         ],
-        ValueRule("future", "order_date", F.col("order_date") > today),
-        ValueRule("before_shipping", "return_date", F.col("return_date") < F.col("shipping_date")),
+        ValueRule("future", "order_date", f"order_date > DATE '{today.isoformat()}'"),
+        ValueRule("before_shipping", "return_date", "return_date < shipping_date"),
     ]
     return [rule for rule in rules if rule.column in CORE_TABLES[table].names]
 

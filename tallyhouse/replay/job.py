@@ -19,10 +19,10 @@ from tallyhouse.changes.rules import (
     REMOVED_KEY,
     REQUEST_ORDER,
     REQUEST_TYPES,
-    applied,
-    is_applied,
     is_type,
     outcome_of,
+    succeeded,
+    types_naming,
 )
 from tallyhouse.functions.logic import first_match
 from tallyhouse.functions.money import money, or_zero
@@ -63,10 +63,7 @@ class _Opening:
 
 def _undecided(requests: DataFrame) -> DataFrame:
     """The requests with an empty decision, and without the ids that their type does not take."""
-    own_ids = {
-        key: F.when(is_type(*[n for n, kind in REQUEST_TYPES.items() if key in kind.ids]), F.col(key))
-        for key in TABLE_OF_KEY
-    }
+    own_ids = {key: F.when(is_type(*types_naming(key)), F.col(key)) for key in TABLE_OF_KEY}
     nothing = F.lit(None).cast("string")
     decision = {"outcome": F.lit("undecided"), "ships_order": F.lit(False), "old_name": nothing}
     return requests.withColumns(own_ids | decision)
@@ -75,43 +72,44 @@ def _undecided(requests: DataFrame) -> DataFrame:
 def _consequences() -> dict[str, Column]:
     """What a decided request takes over from the rows that it found."""
     product = F.col("product")
-    paid = applied("process_payment") & (F.col("new_status") == "Completed")
+    paid = succeeded("process_payment") & (F.col("new_status") == "Completed")
 
     def taken(name: str, value: Column, *by_types: str) -> Column:
-        return F.when(applied(*by_types), value).when(~is_type(*by_types), F.col(name))
+        return F.when(succeeded(*by_types), value).when(~is_type(*by_types), F.col(name))
 
     return {
         "product_id": taken("product_id", F.col("stocks_product"), "remove_inventory"),
         "price": taken("price", product["price"], "place_order"),
         "category_id": taken("category_id", product["category_id"], "place_order", "add_order_item"),
-        "old_name": F.when(applied("update_product", "remove_product"), product["product_name"]),
-        "ships_order": applied("place_order") | (paid & F.col("current_status").eqNullSafe("Pending")),
+        "old_name": F.when(succeeded("update_product", "remove_product"), product["product_name"]),
+        "ships_order": succeeded("place_order") | (paid & F.col("current_status").eqNullSafe("Pending")),
     }
 
 
 def _settle(requests: DataFrame, opening: _Opening) -> DataFrame:
     """Decide the requests again and again, until a pass changes no decision."""
-    outcome, facts, consequences = outcome_of(*REQUEST_TYPES), timeline.facts(), _consequences()
+    outcome, consequences = outcome_of(*REQUEST_TYPES), _consequences()
+    name_taken = F.expr("name_used AND NOT product.product_name <=> product_name")
     checkout = F.when(is_type("place_order"), outcome_of("place_order")).otherwise(F.col("outcome"))
     decision = F.struct(*DECISION)
     decided = requests
     while True:
         with_ample_stock = materialize(
             decided.select(*requests.columns, decision.alias("before"))
-            .join(timeline.states_found(decided, opening.entries), "turn", "left")
-            .withColumns({**facts, "available": F.col("quantity")})
+            .join(timeline.facts_found(decided, opening.entries).hint("merge"), "turn", "left")
+            .withColumns({"name_taken": name_taken, "available": F.col("quantity")})
             .withColumn("outcome", outcome)
             .withColumn("product_id", consequences["product_id"])
-            .drop("found", "available")
+            .drop("available")
         )
         steps = stock.stock_steps(with_ample_stock, opening.lines)
         checked = (
-            with_ample_stock.join(stock.stock_found(steps, opening.stock), "turn", "left")
+            with_ample_stock.join(stock.stock_found(steps, opening.stock).hint("merge"), "turn", "left")
             .withColumn("outcome", checkout)
             .withColumns(consequences)
             .select(*requests.columns, "current_status", "before")
         )
-        decided = write_and_read(ids.with_generated_ids(checked, opening.highest_ids))
+        decided = materialize(ids.with_generated_ids(checked, opening.highest_ids))
         if decided.where(decision != F.col("before")).isEmpty():
             return decided
 
@@ -126,7 +124,7 @@ def _master_data_writes(shop: Shop, decided: DataFrame, steps: DataFrame) -> lis
     }
     writes = []
     for removal, key in REMOVED_KEY.items():
-        (mode, rows), removed = written[key], decided.where(applied(removal)).select(key)
+        (mode, rows), removed = written[key], decided.where(succeeded(removal)).select(key)
         writes.append(Write(mode, TABLE_OF_KEY[key], rows.join(removed, key, "left_anti")))
         writes.append(Write("delete", TABLE_OF_KEY[key], removed))
     return writes
@@ -134,7 +132,7 @@ def _master_data_writes(shop: Shop, decided: DataFrame, steps: DataFrame) -> lis
 
 def _order_write(shop: Shop, decided: DataFrame) -> Write:
     """The new orders and those whose status changed, each with its last status."""
-    cancels = applied("cancel_order", "cancel_and_restock")
+    cancels = succeeded("cancel_order", "cancel_and_restock")
     status = first_match([(cancels, "Cancelled"), (F.col("ships_order"), "Shipped")])
     last = (
         decided.where(status.isNotNull())
@@ -150,7 +148,7 @@ def _order_write(shop: Shop, decided: DataFrame) -> Write:
 def _shipment_write(shop: Shop, decided: DataFrame) -> Write:
     """The new and the returned shipments. A return touches only shipments made before it."""
     returns = (
-        decided.where(applied("return_product"))
+        decided.where(succeeded("return_product"))
         .groupBy("order_id")
         .agg(F.max(F.struct("turn", "return_date")).alias("last_return"))
     )
@@ -167,7 +165,7 @@ def _apply_slice(batch: RequestBatch, requests: DataFrame) -> None:
     opening = _Opening.of(shop, requests)
     line_total = money(F.col("quantity") * F.col("price"))
     decided = _settle(requests, opening).withColumn(
-        "total_price", F.when(applied(*effects.ADDED_BY["order_items"]), line_total)
+        "total_price", F.when(succeeded(*effects.ADDED_BY["order_items"]), line_total)
     )
     steps = materialize(stock.stock_steps(decided, opening.lines))
     logs = (effects.insert_log, effects.shipping_log, effects.cancellation_log)
@@ -204,7 +202,7 @@ def request_log_replay(
         "requested_at",
         "request_type",
         "outcome",
-        is_applied().alias("applied"),
+        succeeded().alias("applied"),
         *ids.GENERATED_FOR,
         "total_price",
     )

@@ -4,9 +4,8 @@ import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import row_counts
 from tallyhouse.quality import audit, duplicates, findings
 from tallyhouse.reports import (
     catalog,
@@ -112,7 +111,7 @@ def report_library_run(
     store_dir: str | None = None,
     reports: Mapping[str, Report] = REPORTS,
 ) -> DataFrame:
-    """Run all reports, keep each as a table of its name, and return their row and column counts.
+    """Run all reports, keep each as a table of its name, and return their numbers of rows.
 
     A failing report does not stop the others. Their results are published, and then
     ``ReportsFailed`` is raised.
@@ -130,11 +129,4 @@ def report_library_run(
     store.publish(result for result in results.values() if isinstance(result, Staged))
     if errors := {name: error for name, error in results.items() if isinstance(error, Exception)}:
         raise ReportsFailed(errors)
-    return stack(
-        store.read(name).agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_total"),
-            F.lit(len(result.schema)).alias("column_total"),
-        )
-        for name, result in results.items()
-    )
+    return row_counts({name: store.read(name) for name in reports}, "report", "row_total")

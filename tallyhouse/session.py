@@ -13,7 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 TASK_ROWS_SETTING = "spark.tallyhouse.maxRowsPerGroup"
-DEFAULT_TASK_ROWS = 200_000
+DEFAULT_TASK_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
 
 # Runtime settings that the jobs' handling of hot keys relies on.

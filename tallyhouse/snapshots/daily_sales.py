@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_DATE
-from tallyhouse.functions.money import money, or_zero, rounded_ratio
+from tallyhouse.functions.money import cents, or_zero, rounded_ratio
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import first_rows_per_group
 from tallyhouse.plans.calendar import days_between, trading_days
-from tallyhouse.plans.sales import order_totals
+from tallyhouse.plans.sales import order_totals, revenue_sum
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
 
@@ -23,7 +23,7 @@ def _top_categories(shop: Shop, orders: DataFrame) -> DataFrame:
         .join(shop.products, "product_id")
         .join(shop.categories, "category_id")
         .groupBy("order_date", F.col("category_name").alias("top_category"))
-        .agg(F.sum("total_price").alias("revenue"))
+        .agg(F.sum(cents("total_price")).alias("revenue"))
     )
     best = first_rows_per_group(revenue, "order_date", [F.desc("revenue"), "top_category"], 1)
     return best.select("order_date", "top_category")
@@ -44,7 +44,7 @@ def _store_days(shop: Shop, days: DataFrame, orders: DataFrame) -> DataFrame:
     totals = (
         orders.join(order_totals(shop.order_items), "order_id")
         .groupBy("order_date")
-        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in ("revenue", "units")])
+        .agg(F.count("*").alias("orders"), revenue_sum(), F.sum("units").alias("units"))
     )
     rows = (
         days.join(totals, "order_date", "left")
@@ -53,7 +53,7 @@ def _store_days(shop: Shop, days: DataFrame, orders: DataFrame) -> DataFrame:
         .select(
             F.col("order_date").alias("snapshot_date"),
             or_zero("orders").alias("total_orders"),
-            money(or_zero("revenue")).alias("total_revenue"),
+            or_zero("revenue").alias("total_revenue"),
             or_zero("units").alias("units_sold"),
             or_zero(rounded_ratio("revenue", "orders")).alias("avg_order_value"),
             or_zero("new_customers").alias("new_customers"),

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.domain import UNKNOWN
 from tallyhouse.functions.logic import first_match
+from tallyhouse.functions.sql_text import case_when, quoted
 from tallyhouse.session import write_and_read
 from tallyhouse.sources.schemas import CORE_TABLES, INPUT_TABLES
 
@@ -92,39 +93,34 @@ def _raw_fields(line: Column) -> Column:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return case_when([(f"""startswith({field}, '"')""", inner), (f"{field} <> ''", field)])
 
 
-def _typed(text: Column, dtype: T.DataType) -> Column:
+def _typed(text: str, dtype: T.DataType) -> str:
     """The value of ``text``; null if it is not in the form of its type or does not fit."""
-    form = FIELD_FORMS.get(type(dtype))
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(dtype)) if form else text
+    if isinstance(dtype, T.StringType):
+        return text
+    form = quoted(rf"\A{FIELD_FORMS[type(dtype)]}\z")
+    return case_when([(f"{text} RLIKE {form}", f"try_cast({text} AS {dtype.simpleString()})")])
 
 
 def parse_records(lines: DataFrame, table: str) -> DataFrame:
     """The records of ``table`` among ``lines``: their line, the table's columns and ``malformed``.
 
-    ``malformed`` says what is wrong with the quoting, the field count or a field's form, or is null.
+    ``malformed`` is null, or says what is wrong with the quoting, the field count or a field.
     """
     layout, schema = FILE_LAYOUTS[table], CORE_TABLES[table]
-    fields = F.col("fields")
-    texts = {f"{name}_text": _unquoted(F.get(fields, at)) for at, name in enumerate(layout)}
-    values = {name: _typed(F.col(f"{name}_text"), schema[name].dataType) for name in layout}
-    values |= {name: F.lit(COLUMN_DEFAULTS[name]) for name in schema.names if name not in layout}
-    faults = [
-        (fields.isNull(), "wrong quoting"),
-        (F.size(fields) != len(layout), f"not {len(layout)} fields"),
-        *[
-            (F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"{name}: wrong form")
-            for name in layout
-        ],
-    ]
+    texts = {name: quoted(text) for name, text in COLUMN_DEFAULTS.items()}
+    texts |= {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(layout)}
+    faults = {"fields IS NULL": "wrong quoting", f"size(fields) <> {len(layout)}": "wrong field count"}
+    faults |= {f"{name}_text IS NOT NULL AND {name} IS NULL": f"{name}: wrong form" for name in layout}
+    malformed = case_when((fault, quoted(reason)) for fault, reason in faults.items())
     return (
-        lines.where((F.col("entity") == table) & (F.col("line_no") != 1))
+        lines.where(f"entity = {quoted(table)} AND line_no <> 1")
         .withColumn("fields", _raw_fields(F.col("raw_line")))
-        .withColumns(texts)
-        .withColumns(values)
-        .select(*LINE_COLUMNS, *schema.names, first_match(faults).alias("malformed"))
+        .selectExpr("*", *[f"{texts[name]} AS {name}_text" for name in schema.names])
+        .selectExpr("*", *[f"{_typed(f'{c.name}_text', c.dataType)} AS {c.name}" for c in schema])
+        .selectExpr(*LINE_COLUMNS, *schema.names, f"{malformed} AS malformed")
     )

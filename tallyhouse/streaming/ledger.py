@@ -1,7 +1,6 @@
 """The category sales ledger, fed by the changes to order lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import or_zero

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.joins import flag_matches, stack
 from tallyhouse.plans.bookkeeping import add_to_totals, shipped_on_payment_log
-from tallyhouse.plans.sales import is_completed, times_paid, with_paid_totals
+from tallyhouse.plans.sales import is_completed, order_totals, revenue_sum, times_paid
 from tallyhouse.session import materialize
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
@@ -61,13 +60,16 @@ def daily_revenue_stream(
     def writes_for(batch: DataFrame) -> list[Write]:
         paid = times_paid(batch)
         lines = shop.order_items.join(paid, "order_id", "left_semi")
-        sales = with_paid_totals(shop.order_headers.join(paid, "order_id"), lines)
-        sales = sales.select("order_id", "order_date", "revenue")
+        sales = (
+            shop.order_headers.join(paid, "order_id")
+            .join(order_totals(lines), "order_id")
+            .select("order_id", "order_date", (F.col("cents") * F.col("times_paid")).alias("cents"))
+        )
         counted = shop.read("counted_orders")
         sales = materialize(flag_matches(sales, counted, "order_id", "counted", unique=True))
         first_paid = ~F.col("counted")
         days = sales.groupBy("order_date").agg(
-            F.count_if(first_paid).alias("orders"), money_sum("revenue").alias("revenue")
+            F.count_if(first_paid).alias("orders"), revenue_sum()
         )
         if stream.has_started():
             revenue = add_to_totals(shop, "daily_revenue", days)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.checkout import decide_checkouts
-from tallyhouse.changes.rules import is_applied, is_type, request_day, with_defaults
+from tallyhouse.changes.rules import is_type, succeeded, with_defaults
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import or_zero
 from tallyhouse.plans.bookkeeping import take_sold_stock
@@ -75,15 +75,16 @@ def checkout_stream(
     stream = Stream("checkout", shop, data_dir, pace)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        decided = materialize(decide_checkouts(batch, shop).withColumn("placed", is_applied()))
+        decided = materialize(decide_checkouts(batch, shop).withColumn("placed", succeeded()))
         return [
             Write("append", "checkout_decisions", decided),
-            take_sold_stock(shop, decided.where("placed"), request_day()),
+            take_sold_stock(shop, decided.where("placed")),
         ]
 
     requests = with_defaults(stream.read("requests").where(is_type("place_order"))).select(
         "request_id",
         "requested_at",
+        "request_day",
         "request_type",
         "customer_id",
         "seller_id",

@@ -164,7 +164,7 @@ def test_replay_lets_each_request_see_earlier_effects(spark, tmp_path, store_dir
     assert_store_equals(spark, store_dir, OneByOne(folder))
 
 
-def test_replay_of_tangled_requests_equals_single_requests(spark, tmp_path, store_dir):
+def test_replay_of_tangled_requests_equals_single_requests(spark, tmp_path, store_dir, as_if_large):
     folder = write_tables(tmp_path, **Marketplace(seed=2).tables())
     request_log_replay(spark, folder, store_dir)
     assert_store_equals(spark, store_dir, OneByOne(folder))

@@ -73,7 +73,7 @@ def test_library_run_keeps_each_result_and_fails_if_one_report_does(spark, sampl
     bands = run_sql(DEFINITIONS["price_bands"], sample_dir)
     assert_same_rows(Shop(spark, store_dir).read("bands"), bands)
     summary = library.report_library_run(spark, sample_dir, store_dir, {"bands": price_bands})
-    assert_same_rows(summary, [("bands", len(bands), 4)])
+    assert_same_rows(summary, [("bands", len(bands))])
 
 
 def test_index_finds_what_a_scan_finds_and_a_rebuild_replaces_it(spark, awkward_dir, store_dir):
