@@ -48,7 +48,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     wanted = list(inspect.signature(job).parameters)[2:]
     arguments = {name: value for name, value in vars(options).items() if name in wanted}
     if "pace" in wanted:
-        arguments["pace"] = Pace(options.interval, options.files_per_batch)
+        arguments["pace"] = Pace(options.interval, options.files_per_batch, options.forget_after)
     return _deliver(job(spark, options.folder, **arguments), options)
 
 
@@ -111,6 +111,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if kind is Pace:
             parser.add_argument("--interval", help='keep running, with a batch every "1 minute"')
             parser.add_argument("--files-per-batch", type=int)
+            parser.add_argument("--forget-after", help='remember ids for only "30 days"')
             continue
         required = parameter.default is parameter.empty
         settings = {"default": argparse.SUPPRESS, "required": required}

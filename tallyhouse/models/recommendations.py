@@ -1,12 +1,12 @@
 """Which products to show: next to another product, and to each customer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.cooccurrence import top_companions
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.ordered import first_rows_per_group, with_row_number
+from tallyhouse.operators.ordered import first_rows_per_group, with_row_number, with_series
 from tallyhouse.plans.sales import paid_orders
 from tallyhouse.session import materialize, write_and_read
 from tallyhouse.sources.shop import Shop
@@ -59,26 +59,21 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     owned = materialize(
         purchases.select("customer_id", "product_id").distinct().join(catalog, "product_id")
     )
-    ranked = _best_sellers(owned)
+    ranked, own, all_own = _best_sellers(owned), F.col("own"), F.col("all_own")
     tastes = materialize(owned.groupBy("customer_id", "category_id").agg(F.count("*").alias("own")))
     customers = tastes.groupBy("customer_id").agg(F.sum("own").alias("all_own"))
-
-    def places(owned_count: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.col(owned_count) + count))
-
     familiar = (
-        lookup(tastes, customers, "customer_id")
-        .withColumn("category_place", places("own"))
+        with_series(lookup(tastes, customers, "customer_id"), own + count, "category_place")
         .join(ranked, ["category_id", "category_place"])
         .join(owned.hint("merge"), ["customer_id", "product_id"], "left_anti")
     )
     unfamiliar = (
-        customers.withColumn("overall_place", places("all_own"))
+        with_series(customers, all_own + count, "overall_place")
         .join(ranked, "overall_place")
         .join(tastes.hint("merge"), ["customer_id", "category_id"], "left_anti")
     )
-    evidence = or_zero("own") * F.col("category_share") + PRIOR_PURCHASES * F.col("overall_share")
-    score = (evidence / (F.col("all_own") + PRIOR_PURCHASES)).alias("score")
+    evidence = or_zero(own) * F.col("category_share") + PRIOR_PURCHASES * F.col("overall_share")
+    score = (evidence / (all_own + PRIOR_PURCHASES)).alias("score")
     scored = stack([familiar, unfamiliar]).select("customer_id", "product_id", score)
     best = first_rows_per_group(scored, "customer_id", [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "place", "product_id", "score")

@@ -47,9 +47,10 @@ def with_available(
     waiting = claims.withColumn("_left", F.col(budget))
     settled = []
     while not (large := waiting.groupBy(group).count().where(F.col("count") > limit)).isEmpty():
-        settled.append(_settle_small(waiting.join(large, group, "left_anti"), group, order, amount))
-        done, waiting = _until_surprise(waiting.join(large, group, "left_semi"), group, order, amount)
-        settled.append(done)
+        large = materialize(large)
+        small = waiting.join(large, group, "left_anti")
+        done, waiting = _until_surprise(waiting.join(large, group, "semi"), group, order, amount)
+        settled += [_settle_small(small, group, order, amount), done]
     settled.append(_settle_small(waiting, group, order, amount))
     return stack(settled).select(*claims.columns, "available")
 

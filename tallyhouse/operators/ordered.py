@@ -20,6 +20,9 @@ Order = Sequence[Column | str]
 RANGE = "_range"
 SLOT = "_slot"
 
+# The most numbers that one row unfolds into without a shuffle.
+SERIES_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -160,3 +163,19 @@ def one_page(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFr
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size count from 1.")
     return rows.orderBy(*order).offset((page - 1) * page_size).limit(page_size)
+
+
+def with_series(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row once for every number from 1 to ``last``, which goes into ``name``.
+
+    A long series is first cut into blocks, and those are spread over the tasks.
+    """
+    first = F.col("_first")
+    blocks = (
+        rows.withColumn("_last", last)
+        .where(F.col("_last") >= 1)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_last", F.lit(SERIES_BLOCK))))
+        .hint("rebalance")
+    )
+    numbers = F.sequence(first, F.least(first + SERIES_BLOCK - 1, "_last"))
+    return blocks.select(*rows.columns, F.explode(numbers).alias(name))

@@ -39,11 +39,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
-    """Set each of ``defaults`` that the session's owner has not set."""
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> list[str]:
+    """Set each of ``defaults`` that the session's owner has not set, and name those."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def sibling_session(spark: SparkSession) -> SparkSession:
@@ -61,6 +62,11 @@ def max_rows_per_group(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, named by ``spark.checkpoint.dir``.
 
@@ -70,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

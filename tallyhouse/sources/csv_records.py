@@ -82,7 +82,9 @@ def read_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
         }
     )
     numbers = {name: F.col(name) + F.col("slot") for name in ("line_no", "line_id")}
-    return lines.join(shifts, ["file_name", "split"]).withColumns(numbers).select(LINE_COLUMNS)
+    # One row per split is less than Spark has already listed to plan the scan.
+    numbered = lines.join(F.broadcast(shifts), ["file_name", "split"]).withColumns(numbers)
+    return numbered.select(LINE_COLUMNS)
 
 
 def _raw_fields(line: Column) -> Column:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep logs, counters, ledgers, stock and revenue current.
 
-A feed may be days late and may deliver a row twice, and no job may drop a row for that. So none sets
-a watermark: state lives in RocksDB or in the stored tables, and the result is the same wherever the
-batch boundaries fall.
+A feed may be days late and may deliver a row twice, and no job may lose a row for that. So none has
+a watermark on event time: state lives in RocksDB or in the stored tables, and the result is the
+same wherever the batch boundaries fall.
 """

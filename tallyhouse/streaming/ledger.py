@@ -37,5 +37,5 @@ def category_ledger_stream(
         (or_zero("quantity").cast("bigint") - or_zero("old_quantity")).alias("quantity"),
         (or_zero("total_price") - or_zero("old_total_price")).alias("total_price"),
     )
-    stream.run(deltas.dropDuplicates(["change_id"]), writes_for)
+    stream.run(stream.once(deltas, "change_id"), writes_for)
     return shop.read("category_ledger")

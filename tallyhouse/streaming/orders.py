@@ -69,9 +69,8 @@ def customer_counters_stream(
         changes_of(stream.read("row_changes"), "order_headers")
         .where((F.col("change_type") == "INSERT") & F.col("customer_id").isNotNull())
         .select("change_id", "customer_id", "order_date")
-        .dropDuplicates(["change_id"])
     )
-    stream.run(inserts, lambda batch: [count_new_orders(shop, batch)])
+    stream.run(stream.once(inserts, "change_id"), lambda batch: [count_new_orders(shop, batch)])
     return shop.read("customer_counters")
 
 
@@ -103,5 +102,5 @@ def daily_order_activity_stream(
     changes = changes_of(stream.read("row_changes"), "order_headers").select(
         *CHANGE_ORDER, "published_at", "change_type", *CORE_TABLES["order_headers"].names
     )
-    stream.run(changes.dropDuplicates(["change_id"]), writes_for)
+    stream.run(stream.once(changes, "change_id"), writes_for)
     return shop.read("daily_order_activity")

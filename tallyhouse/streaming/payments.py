@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_matches, stack
+from tallyhouse.operators.joins import flag_matches, matching, stack
 from tallyhouse.plans.bookkeeping import add_to_totals, shipped_on_payment_log
 from tallyhouse.plans.sales import is_completed, order_totals, revenue_sum, times_paid
 from tallyhouse.session import materialize
@@ -59,7 +59,7 @@ def daily_revenue_stream(
 
     def writes_for(batch: DataFrame) -> list[Write]:
         paid = times_paid(batch)
-        lines = shop.order_items.join(paid, "order_id", "left_semi")
+        lines = matching(shop.order_items, batch, "order_id")
         sales = (
             shop.order_headers.join(paid, "order_id")
             .join(order_totals(lines), "order_id")

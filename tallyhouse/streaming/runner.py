@@ -1,11 +1,14 @@
 """Running a stream into a store with every micro-batch applied exactly once."""
 
+import threading
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.session import apply_defaults, sibling_session
+from tallyhouse.session import apply_defaults, is_local
 from tallyhouse.sources.files import scratch_folder
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.shop import Shop
@@ -18,17 +21,22 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs.
 
-    Without an ``interval``, such as "1 minute", it handles what has arrived and then stops. A table
-    is compacted once the batches have spread it over more than ``max_folders`` folders.
+    Without an ``interval``, such as "1 minute", it handles what has arrived and then stops. Ids are
+    remembered for good to recognise redeliveries; ``forget_after``, such as "30 days", bounds that
+    state for a feed that promises not to repeat a row any later. A table is compacted once the
+    batches have spread it over more than ``max_folders`` folders.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    forget_after: str | None = None
     max_folders: int = 100
 
 
@@ -41,16 +49,23 @@ class Stream:
 
     def __init__(self, name: str, shop: Shop, data_dir: str, pace: Pace) -> None:
         self._name, self._shop, self._data_dir, self._pace = name, shop, data_dir, pace
-        self._session = _streaming_session(shop.spark)
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``<table>.parquet``, a file or a growing folder, in the declared schema."""
-        reader = self._session.readStream.schema(SCHEMAS[table])
+        reader = self._shop.spark.readStream.schema(SCHEMAS[table])
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # The braces make the path a pattern, which unlike a plain path may name a single file.
         return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
 
+    def once(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` without redeliveries. Any watermark is on arrival time, so no row is late."""
+        if self._pace.forget_after is None:
+            return rows.dropDuplicates([key])
+        stamped = rows.withColumn("arrived_at", F.current_timestamp())
+        watched = stamped.withWatermark("arrived_at", self._pace.forget_after)
+        return watched.dropDuplicatesWithinWatermark([key]).drop("arrived_at")
+
     def has_started(self) -> bool:
         """Whether the store holds a batch of this stream."""
         return self._name in self._shop.progress
@@ -72,12 +87,12 @@ class Stream:
             shop.compact(self._pace.max_folders)
 
         interval = self._pace.interval
-        query = (
+        query = _start(
+            shop.spark,
             rows.writeStream.outputMode(mode)
             .foreachBatch(commit)
             .option("checkpointLocation", f"{shop.root}/_checkpoints/{self._name}")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True})),
         )
         try:
             query.awaitTermination()
@@ -85,9 +100,19 @@ class Stream:
             query.stop()
 
 
-def _streaming_session(spark: SparkSession) -> SparkSession:
-    """State is on disk and, unless the caller chose a number, in one partition per core."""
-    session = sibling_session(spark)
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    apply_defaults(session, STATE_DEFAULTS | partitions)
-    return session
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with the state on disk, unless the caller chose otherwise.
+
+    A query copies the session's settings as it starts, so they are needed only for that moment.
+    Adaptive execution cannot merge state partitions, so on one machine there is one per core.
+    """
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        borrowed = apply_defaults(spark, defaults)
+        try:
+            return writer.start()
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)

@@ -56,7 +56,7 @@ def stock_guard_stream(
         .where(F.col("inventory_id").isNotNull())
         .select(*CHANGE_ORDER, "change_type", "inventory_id", *STOCK_COLUMNS)
     )
-    stream.run(changes.dropDuplicates(["change_id"]), writes_for)
+    stream.run(stream.once(changes, "change_id"), writes_for)
     refusals = shop.read("stock_quarantine").groupBy("inventory_id").count()
     return shop.inventory.join(refusals, "inventory_id", "left").select(
         "inventory_id", *STOCK_COLUMNS, "last_stock_date", or_zero("count").alias("refused_changes")
@@ -92,5 +92,5 @@ def checkout_stream(
         "quantity",
         "payment_mode",
     )
-    stream.run(requests.dropDuplicates(["request_id"]), writes_for)
+    stream.run(stream.once(requests, "request_id"), writes_for)
     return shop.read("checkout_decisions")

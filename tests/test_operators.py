@@ -74,6 +74,12 @@ def test_running_aggregates_equal_window_functions(skewed, by, include_current):
     )
 
 
+def test_series_are_whole_across_their_blocks(spark):
+    lengths = [0, 1, ordered.SERIES_BLOCK, 2 * ordered.SERIES_BLOCK + 1]
+    series = ordered.with_series(frame(spark, zip(lengths), "last long"), F.col("last"), "n")
+    assert_same_rows(series, [(last, n) for last in lengths for n in range(1, last + 1)])
+
+
 def test_hot_key_of_a_lookup_is_split_where_a_plain_join_keeps_it_whole(spark, skewed):
     totals = skewed.groupBy("group").count()
     with settings(spark, SENSITIVE_TO_SKEW):

@@ -63,7 +63,7 @@ SIDE_OUTPUTS = {
 def run_roughly(spark, awkward_dir, tmp_path, store_dir, monkeypatch):
     """Run a stream over shuffled thirds of its input, with a crash before and one after a commit."""
 
-    def crash_in(name, folder, after_publishing):
+    def crash_in(name, folder, pace, after_publishing):
         publish = Shop.publish
 
         def crash(shop, *arguments):
@@ -74,21 +74,22 @@ def run_roughly(spark, awkward_dir, tmp_path, store_dir, monkeypatch):
         with monkeypatch.context() as patch:
             patch.setattr(Shop, "publish", crash)
             with pytest.raises(StreamingQueryException, match="cluster lost"):
-                JOBS[name](spark, folder, store_dir)
+                JOBS[name](spark, folder, store_dir, pace)
 
-    def run(name):
+    def run(name, forget_after=None):
+        pace = Pace(files_per_batch=1, forget_after=forget_after, max_folders=2)
         streamed = {table: read_table(awkward_dir, table) for table in STREAMED_TABLES[name]}
         for rows in streamed.values():
             random.Random(3).shuffle(rows)
         static = {table: read_table(awkward_dir, table) for table in CORE_TABLES}
         first = {table: rows[0::3] for table, rows in streamed.items()}
         folder = write_tables(tmp_path / "tables", **(static | first))
-        crash_in(name, folder, after_publishing=False)
-        crash_in(name, folder, after_publishing=True)
+        crash_in(name, folder, pace, after_publishing=False)
+        crash_in(name, folder, pace, after_publishing=True)
         for third in (1, 2):
             for table, rows in streamed.items():
                 add_file(folder, table, rows[third::3])
-        return JOBS[name](spark, folder, store_dir, Pace(files_per_batch=1, max_folders=2))
+        return JOBS[name](spark, folder, store_dir, pace)
 
     return run
 
@@ -101,6 +102,12 @@ def test_stream_survives_disorder_and_crashes(spark, awkward_dir, store_dir, run
         assert_same_rows(Shop(spark, store_dir).read(table).select(key), run_sql(sql, awkward_dir))
 
 
+def test_bounded_state_drops_redeliveries_but_no_late_change(awkward_dir, run_roughly):
+    name = "customer_counters_stream"
+    counters = run_roughly(name, forget_after="1 hour")
+    assert_same_rows(counters, run_sql(DEFINITIONS[name], awkward_dir))
+
+
 def test_shipment_stream_keeps_the_lowest_line_of_each_id(spark, awkward_dir, store_dir, run_roughly):
     lines = read_table(awkward_dir, "csv_lines")
     assert_same_rows(run_roughly("shippings_csv_stream"), loaded_rows(lines, "shippings"))
