@@ -28,7 +28,9 @@ def decide_checkouts(requests: DataFrame, shop: Shop) -> DataFrame:
     catalog = shop.products.select("product_id", "price", "category_id").join(
         sellable_stock(shop.inventory), "product_id", "left"
     )
-    parties = with_existence(requests.drop("price", "category_id"), shop, "customer_id", "seller_id")
+    parties = with_existence(
+        requests.drop("price", "category_id"), shop, "customer_id", "seller_id"
+    )
     with_ample_stock = {
         "product_id_exists": F.col("price").isNotNull(),
         "stocked": F.col("sellable").isNotNull(),
@@ -41,7 +43,9 @@ def decide_checkouts(requests: DataFrame, shop: Shop) -> DataFrame:
         .withColumn("claim", or_zero(F.when(F.col("eligible"), F.col("quantity"))).cast("bigint"))
         .drop("available")
     )
-    queued = with_available(checked.where("stocked"), "product_id", REQUEST_ORDER, "claim", "sellable")
+    queued = with_available(
+        checked.where("stocked"), "product_id", REQUEST_ORDER, "claim", "sellable"
+    )
     return stack([queued, checked.where(~F.col("stocked"))]).withColumn("outcome", outcome)
 
 

@@ -14,7 +14,9 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.store import Write
 
 
-def batch_cancellation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def batch_cancellation(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Cancel orders, each request seeing the status that earlier ones left.
 
     'cancel_order' only marks the order, whatever its status. 'cancel_and_restock' is refused for a
@@ -37,7 +39,9 @@ def batch_cancellation(spark: SparkSession, data_dir: str, store_dir: str | None
     )
     returned = materialize(matching(lines, shop.inventory, "product_id"))
     units = returned.groupBy("request_id").agg(F.sum("quantity").alias("units"))
-    decided = checked.join(units, "request_id", "left").withColumn("units_returned", or_zero("units"))
+    decided = checked.join(units, "request_id", "left").withColumn(
+        "units_returned", or_zero("units")
+    )
     cancelled = matching(shop.order_headers, checked.where(succeeded()), "order_id")
     stock = materialize(moved_stock(shop.inventory, returned, F.col("quantity")))
     writes = [
@@ -104,7 +108,9 @@ def restock_and_set_stock(
         "last_stock_date": F.col("day"),
     }
     stock = materialize(lookup(shop.inventory, net, "product_id", "inner").withColumns(after))
-    batch.publish(decided, [Write("upsert", "inventory", effects.narrowed(stock, "inventory", "stock"))])
+    batch.publish(
+        decided, [Write("upsert", "inventory", effects.narrowed(stock, "inventory", "stock"))]
+    )
     changes = batch.outcomes().where(succeeded()).groupBy("product_id").count()
     return lookup(shop.inventory, changes, "product_id").select(
         "inventory_id",

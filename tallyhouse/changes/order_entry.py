@@ -42,7 +42,9 @@ def append_orders(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
-def append_order_items(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def append_order_items(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Append the valid lines with their computed totals, and a ledger entry for each.
 
     A line needs both a free id and a product that is new to its order. One that is refused for
@@ -50,9 +52,13 @@ def append_order_items(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     batch = RequestBatch(spark, data_dir, store_dir, "add_order_item")
     shop, pending, outcome = batch.shop, batch.pending(), outcome_of("add_order_item")
-    requests = with_category(with_existence(pending, shop, "order_item_id", "order_id"), shop, "left")
+    requests = with_category(
+        with_existence(pending, shop, "order_item_id", "order_id"), shop, "left"
+    )
     unopposed = materialize(
-        flag_matches(requests, matching(shop.order_items, pending, LINE_KEY), LINE_KEY, "line_exists")
+        flag_matches(
+            requests, matching(shop.order_items, pending, LINE_KEY), LINE_KEY, "line_exists"
+        )
         .withColumn("product_id_exists", F.col("category_id").isNotNull())
         .withColumn("outcome", outcome)
     )
@@ -68,7 +74,9 @@ def append_order_items(spark: SparkSession, data_dir: str, store_dir: str | None
         )
     total = F.when(succeeded(), money(F.col("quantity") * F.col("price")))
     decided = materialize(opposed.withColumn("outcome", outcome).withColumn("total_price", total))
-    batch.publish(decided, [effects.append_rows(decided, "order_items"), effects.append_ledger(decided)])
+    batch.publish(
+        decided, [effects.append_rows(decided, "order_items"), effects.append_ledger(decided)]
+    )
     line_total = F.col("total_price").cast("decimal(12,2)")
     return batch.outcomes().select("request_id", "outcome", "order_item_id", line_total)
 

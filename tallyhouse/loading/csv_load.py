@@ -62,7 +62,9 @@ def load_lines(lines: DataFrame, store_dir: str | None, today: date = BUSINESS_D
 
     counted = [_load_steps(shop.spark), shop.read("csv_quarantine")]
     counted += [_marked(shop.read(table), table, "loaded") for table in LOAD_ORDER]
-    counted += [_marked(orphans(shop, name, "order_id"), name, "orphans") for name in ORDER_CHILDREN]
+    counted += [
+        _marked(orphans(shop, name, "order_id"), name, "orphans") for name in ORDER_CHILDREN
+    ]
     outcome = F.col("outcome")
     return (
         stack(counted)
@@ -156,7 +158,9 @@ def csv_strict_load(
         return stop.report
 
 
-def load_customers_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_customers_csv(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Load the customer files of ``csv_lines``; the files have no address, so it is 'Unknown'."""
     return load_table(_delivery(spark, data_dir), "customers", store_dir)
 

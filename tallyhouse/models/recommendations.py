@@ -17,7 +17,9 @@ PRIOR_PURCHASES = 20
 
 def _purchases(shop: Shop) -> DataFrame:
     paid = paid_orders(shop).select("order_id", "customer_id")
-    return lookup(shop.order_items.select("order_id", "product_id"), paid.hint("merge"), "order_id", "inner")
+    return lookup(
+        shop.order_items.select("order_id", "product_id"), paid.hint("merge"), "order_id", "inner"
+    )
 
 
 def bought_together(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:

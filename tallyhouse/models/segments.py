@@ -44,9 +44,13 @@ def customer_value_segments(
     ).first()
     if scales.customers == 0:
         return customers.withColumn("segment", F.lit(None).cast("int"))
-    scores = {name: (log - scales[name][0]) / (scales[name][1] or 1.0) for name, log in logs.items()}
+    scores = {
+        name: (log - scales[name][0]) / (scales[name][1] or 1.0) for name, log in logs.items()
+    }
     points = customers.withColumns(scores)
     clustering = fit_clusters(points, list(scores), segments)
     by_spend = np.argsort(clustering.means[:, MEASURES.index("spend")], kind="stable")
     numbers = (np.argsort(by_spend) + 1).tolist()
-    return points.select(*customers.columns, F.get(F.lit(numbers), clustering.cluster).alias("segment"))
+    return points.select(
+        *customers.columns, F.get(F.lit(numbers), clustering.cluster).alias("segment")
+    )

@@ -41,7 +41,9 @@ def _summed(meetings: DataFrame) -> DataFrame:
 def _small_basket_counts(members: DataFrame) -> DataFrame:
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
     items = baskets.where(F.size("items") > 1).select(F.explode("items").alias("item"), "items")
-    return _summed(items.select("item", F.explode("items").alias("other"), F.lit(1).alias("shared")))
+    return _summed(
+        items.select("item", F.explode("items").alias("other"), F.lit(1).alias("shared"))
+    )
 
 
 def _with_large_baskets(counts: DataFrame, members: DataFrame, count: int, tile: int) -> DataFrame:

@@ -81,5 +81,7 @@ def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
     spark = next(iter(frames.values())).sparkSession
     names = F.explode(F.lit(list(frames))).alias(label)
     zeros = spark.range(1, numPartitions=1).select(names, F.lit(0).alias(count))
-    ones = [rows.selectExpr(f"{quoted(name)} {label}", f"1 {count}") for name, rows in frames.items()]
+    ones = [
+        rows.selectExpr(f"{quoted(name)} {label}", f"1 {count}") for name, rows in frames.items()
+    ]
     return stack([zeros, *ones]).groupBy(label).agg(F.sum(count).alias(count))

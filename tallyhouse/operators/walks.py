@@ -95,7 +95,9 @@ def follow_stock(batches: Batches) -> Batches:
     current = stock = None
     for batch in batches:
         available = []
-        for product, step, row, units in _rows(batch, "product_id", "step", "inventory_id", "units"):
+        for product, step, row, units in _rows(
+            batch, "product_id", "step", "inventory_id", "units"
+        ):
             if product != current:
                 current, stock = product, _StockRows()
             available.append(stock.lowest())

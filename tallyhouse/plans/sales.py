@@ -49,7 +49,9 @@ def join_on_order(orders: DataFrame, per_order: DataFrame, how: str = "inner") -
 
 
 def _weighted(orders: DataFrame, weight: Column) -> DataFrame:
-    return orders.withColumns({name: or_zero(name) * weight for name in ("lines", "units", "cents")})
+    return orders.withColumns(
+        {name: or_zero(name) * weight for name in ("lines", "units", "cents")}
+    )
 
 
 def ordered_sales(shop: Shop, how: str = "inner") -> DataFrame:
@@ -73,7 +75,9 @@ def booked_sales(shop: Shop, count_once: bool = False, paid_only: bool = False)
 
     With ``paid_only`` an unpaid order keeps its row but has totals of 0.
     """
-    orders = join_on_order(ordered_sales(shop, "left"), times_paid(shop.payments, count_once), "left")
+    orders = join_on_order(
+        ordered_sales(shop, "left"), times_paid(shop.payments, count_once), "left"
+    )
     return _weighted(orders, F.coalesce("times_paid", F.lit(0 if paid_only else 1)))
 
 

@@ -80,9 +80,13 @@ def _consequences() -> dict[str, Column]:
     return {
         "product_id": taken("product_id", F.col("stocks_product"), "remove_inventory"),
         "price": taken("price", product["price"], "place_order"),
-        "category_id": taken("category_id", product["category_id"], "place_order", "add_order_item"),
+        "category_id": taken(
+            "category_id", product["category_id"], "place_order", "add_order_item"
+        ),
         "old_name": F.when(succeeded("update_product", "remove_product"), product["product_name"]),
-        "ships_order": succeeded("place_order") | (paid & F.col("current_status").eqNullSafe("Pending")),
+        "ships_order": succeeded("place_order") | (
+            paid & F.col("current_status").eqNullSafe("Pending")
+        ),
     }
 
 
@@ -104,7 +108,9 @@ def _settle(requests: DataFrame, opening: _Opening) -> DataFrame:
         )
         steps = stock.stock_steps(with_ample_stock, opening.lines)
         checked = (
-            with_ample_stock.join(stock.stock_found(steps, opening.stock).hint("merge"), "turn", "left")
+            with_ample_stock.join(
+                stock.stock_found(steps, opening.stock).hint("merge"), "turn", "left"
+            )
             .withColumn("outcome", checkout)
             .withColumns(consequences)
             .select(*requests.columns, "current_status", "before")

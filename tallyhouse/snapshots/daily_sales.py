@@ -87,7 +87,9 @@ def roll_up_days(
     return stored.where(F.col("snapshot_date").between(first_day, last_day))
 
 
-def daily_sales_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def daily_sales_rollup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store the snapshot of every day from the first order to the last, and return its figures."""
     shop = Shop.for_update(spark, data_dir, store_dir)
     days = trading_days(shop.order_headers, "order_date")

@@ -32,7 +32,9 @@ def order_snapshot_diff(
     no differences and leaves the table as it is.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
-    images = materialize(last_row_images(Shop(spark, data_dir).read("row_changes"), "order_headers"))
+    images = materialize(
+        last_row_images(Shop(spark, data_dir).read("row_changes"), "order_headers")
+    )
     before = shop.order_headers.join(images, "order_id", "left_semi")
     shop.commit(merge_writes("order_headers", images))
     return snapshot_diff(before, images.where(~is_delete()), "order_id").select(

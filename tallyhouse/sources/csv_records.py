@@ -59,7 +59,9 @@ def read_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
     sizes of the splits before, so only one row per split passes through a window.
     """
     name = F.lower("_metadata.file_name")
-    entity = first_match([(name.startswith(start), table) for start, table in FILE_PREFIXES.items()])
+    entity = first_match(
+        [(name.startswith(start), table) for start, table in FILE_PREFIXES.items()]
+    )
     lines = write_and_read(
         spark.read.text(csv_dir, pathGlobFilter="*.csv").select(
             F.coalesce(entity, F.lit("unknown")).alias("entity"),
@@ -116,8 +118,12 @@ def parse_records(lines: DataFrame, table: str) -> DataFrame:
     layout, schema = FILE_LAYOUTS[table], CORE_TABLES[table]
     texts = {name: quoted(text) for name, text in COLUMN_DEFAULTS.items()}
     texts |= {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(layout)}
-    faults = {"fields IS NULL": "wrong quoting", f"size(fields) <> {len(layout)}": "wrong field count"}
-    faults |= {f"{name}_text IS NOT NULL AND {name} IS NULL": f"{name}: wrong form" for name in layout}
+    faults = {
+        "fields IS NULL": "wrong quoting", f"size(fields) <> {len(layout)}": "wrong field count"
+    }
+    faults |= {
+        f"{name}_text IS NOT NULL AND {name} IS NULL": f"{name}: wrong form" for name in layout
+    }
     malformed = case_when((fault, quoted(reason)) for fault, reason in faults.items())
     return (
         lines.where(f"entity = {quoted(table)} AND line_no <> 1")

@@ -45,7 +45,9 @@ def order_audit_log_stream(
             .otherwise(F.col("previous.new_status"))
         )
         rows = history.join(opening, "order_id", "left").where(
-            F.col("unseen") | (F.col("previous").isNotNull() & ~found.eqNullSafe(F.col("old_status")))
+            F.col("unseen") | (
+                F.col("previous").isNotNull() & ~found.eqNullSafe(F.col("old_status"))
+            )
         )
         return [Write("upsert", "order_change_log", rows.withColumn("old_status", found))]
 

@@ -114,7 +114,9 @@ class Marketplace:
         return {first: key or self._value(first), **{name: self._value(name) for name in others}}
 
     def _with_gaps(self, cells: dict) -> dict:
-        return {name: None if self._random.random() < 0.05 else cell for name, cell in cells.items()}
+        return {
+            name: None if self._random.random() < 0.05 else cell for name, cell in cells.items()
+        }
 
     def _redelivered(self, rows: list[dict]) -> list[dict]:
         rows = rows + self._random.choices(rows, k=len(rows) // 8)
@@ -131,7 +133,9 @@ class Marketplace:
             arguments[names[0]] = ROW_COUNTS[TABLE_OF_KEY[names[0]]] + draw.randint(1, 12) * (
                 9 if own_id else 1
             )
-        header = {"request_id": number, "requested_at": at(draw.randint(0, 70)), "request_type": kind}
+        header = {
+            "request_id": number, "requested_at": at(draw.randint(0, 70)), "request_type": kind
+        }
         return header | self._with_gaps(arguments)
 
     def _change(self, number: int) -> dict:
@@ -169,6 +173,8 @@ class Marketplace:
         return [dict(zip(names, (number, *line))) for number, line in enumerate(lines, start=1)]
 
     def _document(self, number: int) -> dict:
-        words = ["License", "rights_reserved", "RIGHTS", "tion", "thre", "licensed", "été", "42", "—"]
+        words = [
+            "License", "rights_reserved", "RIGHTS", "tion", "thre", "licensed", "été", "42", "—"
+        ]
         text = " ".join(self._random.choices(words, k=self._random.randint(0, 14)))
         return {"doc_id": number, "text": None if number % 17 == 0 else text}

@@ -70,7 +70,9 @@ class OneByOne:
             row.update(stock=row["stock"] + units, last_stock_date=r.day)
 
     def new_order(self, r, key, day, status):
-        key = self.insert("order_headers", key, day, r.customer_id, r.seller_id, r.product_id, status)
+        key = self.insert(
+            "order_headers", key, day, r.customer_id, r.seller_id, r.product_id, status
+        )
         self.order_logs.append((key, "INSERT", None, status, r.requested_at))
         orders, last_day = self.counters.get(r.customer_id, (0, day))
         self.counters[r.customer_id] = (orders + 1, max(day, last_day))

@@ -54,11 +54,15 @@ def test_everything_else_is_refused(spark, awkward_dir, tmp_path, statement):
 
 def test_files_cannot_be_read_by_path(spark, awkward_dir):
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
-        read_only_query(spark, awkward_dir, f"SELECT * FROM parquet.`{awkward_dir}/requests.parquet`")
+        read_only_query(
+            spark, awkward_dir, f"SELECT * FROM parquet.`{awkward_dir}/requests.parquet`"
+        )
 
 
 def test_runaway_query_is_cancelled(spark, awkward_dir):
-    endless = read_only_query(spark, awkward_dir, "SELECT max(xxhash64(id)) FROM range(1000000000000)")
+    endless = read_only_query(
+        spark, awkward_dir, "SELECT max(xxhash64(id)) FROM range(1000000000000)"
+    )
     with pytest.raises(TimeoutError), time_limit(spark, 0.5):
         endless.collect()
     assert spark.range(3).count() == 3

@@ -84,7 +84,9 @@ def test_job_writes_what_single_requests_would(spark, awkward_dir, store_dir, na
 
 
 def test_refused_checkout_leaves_its_units_to_a_smaller_one(spark, tmp_path, store_dir):
-    requests = numbered_requests(buy(3), buy(3), buy(1, customer_id=7), buy(2), buy(1, customer_id=7))
+    requests = numbered_requests(
+        buy(3), buy(3), buy(1, customer_id=7), buy(2), buy(1, customer_id=7)
+    )
     folder = write_tables(tmp_path, **CORNER_SHOP, requests=requests)
     assert outcomes(batch_checkout(spark, folder, store_dir)) == [
         "placed",

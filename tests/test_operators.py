@@ -103,7 +103,9 @@ def test_claims_find_what_earlier_served_claims_left(spark):
     draw = random.Random(5)
     budgets = {1: 900, 2: 0, 3: 10**12, 4: 37, 5: 6}
     groups = draw.choices(list(budgets), weights=[40, 4, 4, 10, 1], k=500)
-    claims = [(g, turn, draw.choice([0, 1, 2, 7, 40, 600]), budgets[g]) for turn, g in enumerate(groups)]
+    claims = [
+        (g, turn, draw.choice([0, 1, 2, 7, 40, 600]), budgets[g]) for turn, g in enumerate(groups)
+    ]
     left, expected = dict(budgets), []
     for group, turn, amount, _ in claims:
         expected.append((turn, left[group]))
@@ -132,7 +134,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 def test_companions_equal_counting_every_pair(spark, small_basket):
     draw = random.Random(11)
     sizes = [70, 45, 45, 12, *draw.choices(range(1, 6), k=80)]
-    members = [(basket, draw.randrange(90)) for basket, size in enumerate(sizes) for _ in range(size)]
+    members = [
+        (basket, draw.randrange(90)) for basket, size in enumerate(sizes) for _ in range(size)
+    ]
     shared = defaultdict(Counter)
     for basket in range(len(sizes)):
         for item, other in permutations({item for of, item in members if of == basket}, 2):

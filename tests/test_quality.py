@@ -35,8 +35,12 @@ def test_verdicts_ignore_form_but_not_content(spark):
     as_floats = [(" Mug\t", 19.899999999, at(23.5)), (None, -0.0, at(0))]
     as_text = [("Mug", " 19.9", "2025-07-01"), (None, "-0.001", "2025-07-01")]
     cases = {
-        "reordered": (frame(spark, [cup, mug], columns).select("DAY", "Price", "name"), "", "", 0, 0),
-        "floats": (frame(spark, as_floats, "name string, price double, day timestamp"), "", "", 0, 0),
+        "reordered": (
+            frame(spark, [cup, mug], columns).select("DAY", "Price", "name"), "", "", 0, 0
+        ),
+        "floats": (
+            frame(spark, as_floats, "name string, price double, day timestamp"), "", "", 0, 0
+        ),
         "text": (frame(spark, as_text, "name string, price string, day string"), "", "", 0, 0),
         "other case": (frame(spark, [("mug", *mug[1:]), cup], columns), "", "", 1, 1),
         "empty for null": (frame(spark, [mug, ("", *cup[1:])], columns), "", "", 1, 1),
@@ -61,7 +65,9 @@ def test_two_empty_results_are_equal(spark):
 
 
 def test_differences_count_copies_and_keep_unusual_numbers_apart(spark):
-    expected = frame(spark, [(1, float("inf")), (2, None), (2, None), (3, 1e300)], "z int, a double")
+    expected = frame(
+        spark, [(1, float("inf")), (2, None), (2, None), (3, 1e300)], "z int, a double"
+    )
     actual = frame(spark, [(1, None), (2, None), (3, 1e300)], "Z long, A double")
     differences = row_differences(expected, actual)
     assert differences.columns == ["z", "a", "expected_count", "actual_count"]

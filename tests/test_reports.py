@@ -69,7 +69,9 @@ def test_library_run_keeps_each_result_and_fails_if_one_report_does(spark, sampl
         return spark.range(1).selectExpr("1 / id AS ratio")
 
     with pytest.raises(library.ReportsFailed, match="1 report.* failed: broken"):
-        library.report_library_run(spark, sample_dir, store_dir, {"broken": broken, "bands": price_bands})
+        library.report_library_run(
+            spark, sample_dir, store_dir, {"broken": broken, "bands": price_bands}
+        )
     bands = run_sql(DEFINITIONS["price_bands"], sample_dir)
     assert_same_rows(Shop(spark, store_dir).read("bands"), bands)
     summary = library.report_library_run(spark, sample_dir, store_dir, {"bands": price_bands})
@@ -89,7 +91,9 @@ def test_index_finds_what_a_scan_finds_and_a_rebuild_replaces_it(spark, awkward_
 
 def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThanOrEqual(price,50.00)" in final_plan(mid_price_name_match(spark, sample_dir))
+        assert "GreaterThanOrEqual(price,50.00)" in final_plan(
+            mid_price_name_match(spark, sample_dir)
+        )
         plan = final_plan(revenue.revenue_monthly_growth(spark, sample_dir))
     assert "EqualTo(payment_status,Completed)" in plan
     assert "ReadSchema: struct<order_id:bigint,total_price:decimal(12,2)>" in plan

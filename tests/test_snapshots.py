@@ -22,7 +22,9 @@ def test_rollup_of_some_days_leaves_the_others_untouched(spark, awkward_dir, sto
 
     daily_sales_rollup(spark, awkward_dir, store_dir)
     before = capture_times()
-    assert_same_rows(roll_up_days(spark, awkward_dir, store_dir).select("snapshot_date"), [(date(2025, 6, 29),)])
+    assert_same_rows(
+        roll_up_days(spark, awkward_dir, store_dir).select("snapshot_date"), [(date(2025, 6, 29),)]
+    )
     roll_up_days(spark, awkward_dir, store_dir, date(2025, 6, 30), date(2025, 7, 1))
     rewritten = {day for day, moment in capture_times().items() if moment != before[day]}
     assert rewritten == {date(2025, 6, 29), date(2025, 6, 30), date(2025, 7, 1)}
@@ -35,7 +37,9 @@ def test_day_without_sales_gets_a_row_of_zeros(spark, empty_dir):
     assert_same_rows(day, [(date(2020, 2, 29), 0, 0, 0, 0, 0, None)])
 
 
-def test_stopped_refresh_leaves_the_old_revenue_and_orders(spark, awkward_dir, store_dir, monkeypatch):
+def test_stopped_refresh_leaves_the_old_revenue_and_orders(
+    spark, awkward_dir, store_dir, monkeypatch
+):
     stage = Shop.stage
 
     def fail_on_refresh(shop, write):

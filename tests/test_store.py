@@ -26,9 +26,13 @@ def sellers(store, mode, *rows):
 
 
 def test_appends_upserts_and_deletes_stack_up_and_survive_compaction(spark, store):
-    store.commit([sellers(store, "upsert", (1, "a2"), (4, "d")), sellers(store, "delete", (2, None))])
+    store.commit(
+        [sellers(store, "upsert", (1, "a2"), (4, "d")), sellers(store, "delete", (2, None))]
+    )
     store.commit([sellers(store, "append", (2, "b2"), (5, "e"))])
-    store.commit([sellers(store, "upsert", (1, "a3"), (5, "e2")), sellers(store, "delete", (4, None))])
+    store.commit(
+        [sellers(store, "upsert", (1, "a3"), (5, "e2")), sellers(store, "delete", (4, None))]
+    )
     expected = [(1, "a3"), (2, "b2"), (3, "c"), (5, "e2")]
     assert_same_rows(TableStore(spark, store.root).read("sellers"), expected)
 

@@ -108,14 +108,22 @@ def test_bounded_state_drops_redeliveries_but_no_late_change(awkward_dir, run_ro
     assert_same_rows(counters, run_sql(DEFINITIONS[name], awkward_dir))
 
 
-def test_shipment_stream_keeps_the_lowest_line_of_each_id(spark, awkward_dir, store_dir, run_roughly):
+def test_shipment_stream_keeps_the_lowest_line_of_each_id(
+    spark, awkward_dir, store_dir, run_roughly
+):
     lines = read_table(awkward_dir, "csv_lines")
     assert_same_rows(run_roughly("shippings_csv_stream"), loaded_rows(lines, "shippings"))
-    bad = [line[:2] for line in judge_lines(lines, "shippings") if line[1] in ("malformed", "invalid")]
-    assert_same_rows(Shop(spark, store_dir).read("csv_quarantine").select("line_id", "outcome"), bad)
+    bad = [
+        line[:2] for line in judge_lines(lines, "shippings") if line[1] in ("malformed", "invalid")
+    ]
+    assert_same_rows(
+        Shop(spark, store_dir).read("csv_quarantine").select("line_id", "outcome"), bad
+    )
 
 
-def test_checkout_stream_neither_oversells_nor_holds_back(spark, awkward_dir, store_dir, run_roughly):
+def test_checkout_stream_neither_oversells_nor_holds_back(
+    spark, awkward_dir, store_dir, run_roughly
+):
     decisions = records(run_roughly("checkout_stream"))
     before = OneByOne(awkward_dir, types=[])
     eligible = {
@@ -135,10 +143,14 @@ def test_checkout_stream_neither_oversells_nor_holds_back(spark, awkward_dir, st
             sold[row["product_id"]] += row["quantity"]
     for row in decisions:
         if row["eligible"]:
-            stock = min(held["stock"] for held in before.rows("inventory", product_id=row["product_id"]))
+            stock = min(
+                held["stock"] for held in before.rows("inventory", product_id=row["product_id"])
+            )
             left = max(stock, 0) - sold[row["product_id"]]
             assert left >= 0 and (row["placed"] or row["quantity"] > left)
-    remaining = [(r["inventory_id"], r["stock"] - sold[r["product_id"]]) for r in before.rows("inventory")]
+    remaining = [
+        (r["inventory_id"], r["stock"] - sold[r["product_id"]]) for r in before.rows("inventory")
+    ]
     assert sold
     assert_same_rows(Shop(spark, store_dir).inventory.select("inventory_id", "stock"), remaining)
 
@@ -146,7 +158,9 @@ def test_checkout_stream_neither_oversells_nor_holds_back(spark, awkward_dir, st
 def test_late_stock_write_does_not_bring_a_deleted_row_back(spark, tmp_path, store_dir):
     def change(hour, change_type, stock=None):
         times = {"change_id": hour, "changed_at": at(hour), "published_at": at(9)}
-        return times | {"entity": "inventory", "change_type": change_type, "inventory_id": 1, "stock": stock}
+        return times | {
+            "entity": "inventory", "change_type": change_type, "inventory_id": 1, "stock": stock
+        }
 
     stored = [(1, 1, 5, 1, date(2025, 6, 1))]
     folder = write_tables(tmp_path, inventory=stored, row_changes=[change(5, "DELETE")])
