@@ -53,7 +53,9 @@ def with_existence(requests: DataFrame, shop: Shop, *keys: str) -> DataFrame:
 def with_order_status(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``order_id_exists`` and ``current_status`` as they are before the batch."""
     statuses = orders.select(
-        "order_id", F.lit(True).alias("order_id_exists"), F.col("order_status").alias("current_status")
+        "order_id",
+        F.lit(True).alias("order_id_exists"),
+        F.col("order_status").alias("current_status"),
     )
     found = F.col("order_id_exists").isNotNull()
     return requests.join(statuses, "order_id", "left").withColumn("order_id_exists", found)

@@ -28,24 +28,21 @@ def decide_checkouts(requests: DataFrame, shop: Shop) -> DataFrame:
     catalog = shop.products.select("product_id", "price", "category_id").join(
         sellable_stock(shop.inventory), "product_id", "left"
     )
-    parties = with_existence(
-        requests.drop("price", "category_id"), shop, "customer_id", "seller_id"
-    )
+    parties = with_existence(requests, shop, "customer_id", "seller_id")
     with_ample_stock = {
         "product_id_exists": F.col("price").isNotNull(),
         "stocked": F.col("sellable").isNotNull(),
         "available": F.col("quantity"),
     }
     checked = materialize(
-        lookup(parties, catalog, "product_id")
+        lookup(parties.drop("price", "category_id"), catalog, "product_id")
         .withColumns(with_ample_stock)
         .withColumn("eligible", outcome == "placed")
         .withColumn("claim", or_zero(F.when(F.col("eligible"), F.col("quantity"))).cast("bigint"))
         .drop("available")
     )
-    queued = with_available(
-        checked.where("stocked"), "product_id", REQUEST_ORDER, "claim", "sellable"
-    )
+    claims = checked.where("stocked")
+    queued = with_available(claims, "product_id", REQUEST_ORDER, "claim", "sellable")
     return stack([queued, checked.where(~F.col("stocked"))]).withColumn("outcome", outcome)
 
 
@@ -112,7 +109,8 @@ def warehouse_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
             by="product_id",
         )
         .withColumn("start", F.col("end") - F.col("stock"))
-        .select("product_id", "end", F.struct("end", "start", "inventory_id", "warehouse_id").alias("row"))
+        .withColumn("row", F.struct("end", "start", "inventory_id", "warehouse_id"))
+        .select("product_id", "end", "row")
     )
     deliveries = with_running(
         request_ends.join(row_ends, ["product_id", "end"], "full"),

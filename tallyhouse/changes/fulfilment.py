@@ -38,15 +38,12 @@ def batch_cancellation(
         restocks.select("order_id", "request_id", "request_day"), "order_id"
     )
     returned = materialize(matching(lines, shop.inventory, "product_id"))
-    units = returned.groupBy("request_id").agg(F.sum("quantity").alias("units"))
-    decided = checked.join(units, "request_id", "left").withColumn(
-        "units_returned", or_zero("units")
-    )
+    units = returned.groupBy("request_id").agg(F.sum("quantity").alias("units_returned"))
+    decided = checked.join(units, "request_id", "left").fillna({"units_returned": 0})
     cancelled = matching(shop.order_headers, checked.where(succeeded()), "order_id")
-    stock = materialize(moved_stock(shop.inventory, returned, F.col("quantity")))
     writes = [
         Write("upsert", "order_headers", cancelled.withColumn("order_status", F.lit("Cancelled"))),
-        Write("upsert", "inventory", effects.narrowed(stock, "inventory", "stock")),
+        effects.upsert_stock(moved_stock(shop.inventory, returned, F.col("quantity"))),
         effects.append_log(effects.cancellation_log(checked)),
     ]
     batch.publish(decided, writes)
@@ -107,10 +104,8 @@ def restock_and_set_stock(
         "stock": F.coalesce("counted", "stock") + or_zero("delivered"),
         "last_stock_date": F.col("day"),
     }
-    stock = materialize(lookup(shop.inventory, net, "product_id", "inner").withColumns(after))
-    batch.publish(
-        decided, [Write("upsert", "inventory", effects.narrowed(stock, "inventory", "stock"))]
-    )
+    stock = lookup(shop.inventory, net, "product_id", "inner").withColumns(after)
+    batch.publish(decided, [effects.upsert_stock(stock)])
     changes = batch.outcomes().where(succeeded()).groupBy("product_id").count()
     return lookup(shop.inventory, changes, "product_id").select(
         "inventory_id",

@@ -52,13 +52,10 @@ def append_order_items(
     """
     batch = RequestBatch(spark, data_dir, store_dir, "add_order_item")
     shop, pending, outcome = batch.shop, batch.pending(), outcome_of("add_order_item")
-    requests = with_category(
-        with_existence(pending, shop, "order_item_id", "order_id"), shop, "left"
-    )
+    requests = with_existence(pending, shop, "order_item_id", "order_id")
+    stored_lines = matching(shop.order_items, pending, LINE_KEY)
     unopposed = materialize(
-        flag_matches(
-            requests, matching(shop.order_items, pending, LINE_KEY), LINE_KEY, "line_exists"
-        )
+        flag_matches(with_category(requests, shop, "left"), stored_lines, LINE_KEY, "line_exists")
         .withColumn("product_id_exists", F.col("category_id").isNotNull())
         .withColumn("outcome", outcome)
     )
@@ -74,9 +71,8 @@ def append_order_items(
         )
     total = F.when(succeeded(), money(F.col("quantity") * F.col("price")))
     decided = materialize(opposed.withColumn("outcome", outcome).withColumn("total_price", total))
-    batch.publish(
-        decided, [effects.append_rows(decided, "order_items"), effects.append_ledger(decided)]
-    )
+    writes = [effects.append_rows(decided, "order_items"), effects.append_ledger(decided)]
+    batch.publish(decided, writes)
     line_total = F.col("total_price").cast("decimal(12,2)")
     return batch.outcomes().select("request_id", "outcome", "order_item_id", line_total)
 
@@ -89,11 +85,8 @@ def record_payments(spark: SparkSession, data_dir: str, store_dir: str | None =
     checked = decide_first_wins(requests, "process_payment", "payment_id", "payment_id_exists")
     pays = succeeded() & (F.col("new_status") == "Completed")
     ships = pays & (F.col("current_status") == "Pending") & ~F.col("paid_before")
-    decided = materialize(
-        flag_taken(checked, "order_id", REQUEST_ORDER, "paid_before", pays).withColumn(
-            "ships_order", ships
-        )
-    )
+    in_turn = flag_taken(checked, "order_id", REQUEST_ORDER, "paid_before", pays)
+    decided = materialize(in_turn.withColumn("ships_order", ships))
     shipped = orders.join(decided.where("ships_order"), "order_id", "left_semi")
     writes = [
         effects.append_rows(decided, "payments"),

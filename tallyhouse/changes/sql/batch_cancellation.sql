@@ -2,7 +2,8 @@ WITH decided AS (
     SELECT request_id, order_id,
            CASE WHEN order_status IS NULL THEN 'unknown_order'
                 WHEN request_type = 'cancel_order' THEN 'marked'
-                WHEN order_status = 'Cancelled' OR bool_or(request_type = 'cancel_order') OVER so_far
+                WHEN order_status = 'Cancelled'
+                    OR bool_or(request_type = 'cancel_order') OVER so_far
                     THEN 'already_cancelled'
                 WHEN order_status = 'Delivered' THEN 'already_delivered'
                 WHEN row_number() OVER so_far > 1 THEN 'already_cancelled'

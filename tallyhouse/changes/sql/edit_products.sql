@@ -10,7 +10,8 @@ WITH valid AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS edits
     FROM valid v
     WHERE if(product_name IN (SELECT product_name FROM products),
-             EXISTS (FROM products WHERE product_id = v.product_id AND product_name = v.product_name),
+             EXISTS (FROM products
+                     WHERE product_id = v.product_id AND product_name = v.product_name),
              product_id = first_to_ask)
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY requested_at, request_id) = edits
 )

@@ -32,9 +32,8 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
     if options.where:
         rows = rows.where(options.where)
     if options.order_by:
-        rows = rows.sparkSession.sql(
-            f"SELECT * FROM {{rows}} ORDER BY {options.order_by}", rows=rows
-        )
+        sorting = "SELECT * FROM {rows} ORDER BY " + options.order_by
+        rows = rows.sparkSession.sql(sorting, rows=rows)
     if options.csv:
         print(export_csv(rows, options.csv))
     elif options.parquet:

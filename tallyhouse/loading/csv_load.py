@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import BUSINESS_DATE
 from tallyhouse.loading.screening import Screening
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.sales import daily_revenue, paid_sales
 from tallyhouse.quality.audit import ORDER_CHILDREN
 from tallyhouse.quality.rules import orphans
+from tallyhouse.snapshots.feed_merge import daily_revenue_write
 from tallyhouse.sources.csv_records import read_csv_folder
 from tallyhouse.sources.schemas import CORE_TABLES
 from tallyhouse.sources.shop import Shop
@@ -57,8 +57,7 @@ def load_lines(lines: DataFrame, store_dir: str | None, today: date = BUSINESS_D
     screening = Screening.of(lines, LOAD_ORDER, today)
     writes = [Write("replace", table, screening.loaded(table)) for table in LOAD_ORDER]
     staged = shop.stage_all([*writes, Write("replace", "csv_quarantine", screening.rejected())])
-    revenue = daily_revenue(paid_sales(shop.preview(staged)))
-    shop.publish([*staged, shop.stage(Write("replace", "daily_revenue", revenue))])
+    shop.publish([*staged, shop.stage(daily_revenue_write(shop.preview(staged)))])
 
     counted = [_load_steps(shop.spark), shop.read("csv_quarantine")]
     counted += [_marked(shop.read(table), table, "loaded") for table in LOAD_ORDER]

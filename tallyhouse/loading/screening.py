@@ -26,20 +26,18 @@ def check_records(lines: DataFrame, table: str, today: date) -> DataFrame:
     broken = {any_null(name): f"{name}: missing" for name in required}
     broken |= {rule.broken: f"{rule.column}: {rule.name}" for rule in value_rules(table, today)}
     invalid = case_when((condition, quoted(reason)) for condition, reason in broken.items())
-    outcome = case_when(
-        [("malformed IS NOT NULL", "'malformed'"), ("reason IS NOT NULL", "'invalid'")]
-    )
+    outcomes = [("malformed IS NOT NULL", "'malformed'"), ("reason IS NOT NULL", "'invalid'")]
     return (
         parse_records(lines, table)
         .withColumn("reason", F.coalesce("malformed", F.expr(invalid)))
-        .withColumn("outcome", F.expr(outcome))
+        .withColumn("outcome", F.expr(case_when(outcomes)))
         .drop("malformed")
     )
 
 
 @dataclass(frozen=True)
 class Screening:
-    """The checked records of a delivery, and the lines that repeat a key of an earlier valid one."""
+    """A delivery's checked records, and the lines that repeat a key of an earlier valid one."""
 
     records: DataFrame
     repeats: DataFrame
@@ -51,9 +49,8 @@ class Screening:
         records = write_and_read(checked, partition_by="entity")
         valid = records.where(F.col("outcome").isNull())
         repeats = stack(_later_copies(valid, key) for key in ("row_id", "unique_key"))
-        return cls(
-            records, materialize(repeats.groupBy("line_id").agg(F.min("first").alias("first")))
-        )
+        earliest = repeats.groupBy("line_id").agg(F.min("first").alias("first"))
+        return cls(records, materialize(earliest))
 
     def loaded(self, table: str) -> DataFrame:
         """The rows of ``table`` that load, with their ``line_id``."""

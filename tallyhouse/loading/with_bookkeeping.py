@@ -26,9 +26,8 @@ def load_with_triggers(
     source = Shop(spark, data_dir)
     target = Shop.for_update(spark, data_dir, store_dir)
     orders, status = source.order_headers, F.col("order_status")
-    paid = matching(
-        orders.where(status == "Pending"), source.payments.where(is_completed()), "order_id"
-    )
+    completed = source.payments.where(is_completed())
+    paid = matching(orders.where(status == "Pending"), completed, "order_id")
     moved = materialize(paid.select("order_id", F.lit("Shipped").alias("moved_to")))
     current = orders.join(moved, "order_id", "left").withColumn(
         "order_status", F.coalesce("moved_to", status)

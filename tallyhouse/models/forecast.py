@@ -21,7 +21,7 @@ def revenue_forecast(
     """Predicted paid revenue for the days after ``today``; no rows if the history is too short.
 
     The model has one level per weekday and one common slope, fitted by least squares to every day
-    up to today. Its slope is the pooled within-weekday covariance over the pooled variance, and each
+    up to today. Its slope is the pooled within-weekday covariance over the pooled variance. Each
     weekday's line passes through that weekday's mean.
     """
     shop = Shop(spark, data_dir)

@@ -7,7 +7,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.cooccurrence import top_companions
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordered import first_rows_per_group, with_row_number, with_series
-from tallyhouse.plans.sales import paid_orders
+from tallyhouse.plans.sales import paid_lines
 from tallyhouse.session import materialize, write_and_read
 from tallyhouse.sources.shop import Shop
 
@@ -15,16 +15,9 @@ from tallyhouse.sources.shop import Shop
 PRIOR_PURCHASES = 20
 
 
-def _purchases(shop: Shop) -> DataFrame:
-    paid = paid_orders(shop).select("order_id", "customer_id")
-    return lookup(
-        shop.order_items.select("order_id", "product_id"), paid.hint("merge"), "order_id", "inner"
-    )
-
-
 def bought_together(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """For each product, the ``count`` others that share the most paid orders with it."""
-    baskets = _purchases(Shop(spark, data_dir)).select("order_id", "product_id")
+    baskets = paid_lines(Shop(spark, data_dir)).select("order_id", "product_id")
     return top_companions(baskets.toDF("basket", "item"), count).select(
         F.col("item").alias("product_id"),
         F.col("other").alias("related_product_id"),
@@ -87,4 +80,4 @@ def product_recommendations(spark: SparkSession, data_dir: str, count: int = 8)
     Customers without one have no rows and keep the common list of ``featured_products``.
     """
     shop = Shop(spark, data_dir)
-    return recommend(_purchases(shop), shop.products, count)
+    return recommend(paid_lines(shop), shop.products, count)

@@ -17,11 +17,12 @@ MEASURES = ("recency_days", "order_count", "spend")
 
 
 def _buying_habits(shop: Shop, today: date) -> DataFrame:
+    last_order = F.max("order_date")
     return (
         ordered_sales(shop, "left")
         .groupBy("customer_id")
         .agg(
-            F.greatest(F.datediff(F.lit(today), F.max("order_date")), F.lit(0)).alias("recency_days"),
+            F.greatest(F.datediff(F.lit(today), last_order), F.lit(0)).alias("recency_days"),
             F.count("*").alias("order_count"),
             from_cents(F.greatest(F.sum("cents"), F.lit(0))).alias("spend"),
         )

@@ -56,7 +56,7 @@ def with_available(
 
 
 def _settle_small(claims: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
-    """Settle groups of bounded size: one fold finds a group's surprises, and they decide the rest."""
+    """Settle groups of bounded size: a fold finds a group's surprises, which decide the rest."""
 
     def note_surprise(state: Column, claim: Column) -> Column:
         fits = claim["amount"] <= state["left"]

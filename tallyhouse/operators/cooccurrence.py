@@ -14,7 +14,7 @@ SMALL_BASKET = 256
 def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """``item``, ``other``, ``shared`` baskets and ``place`` for each item's ``count`` companions.
 
-    ``members`` has the columns ``basket`` and ``item``; repeats do not matter. Companions are placed
+    ``members`` has the columns ``basket`` and ``item``; repeats are ignored. Companions are placed
     by ``shared`` descending, then by id. Small baskets are counted inside their task and summed
     before the shuffle. Larger ones take the way of ``_with_large_baskets``; none is cut or skipped.
     """

@@ -1,7 +1,7 @@
 """k-means for many rows with few features.
 
-Restarts are what make k-means reliable, and each would cost dozens of passes over the data. Here one
-pass condenses the rows into a grid of bounded size, the restarts run on that grid, and only the best
+Restarts make k-means reliable, but each would cost dozens of passes over the data. Here a single
+pass condenses the rows into a grid of bounded size, the restarts run on that, and only the best
 start is refined by passes over all rows.
 """
 
@@ -37,19 +37,25 @@ def fit_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int =
     random = np.random.default_rng(seed)
     starts = [_weighted_lloyd(cells, weights, k, random) for _ in range(RESTARTS)]
     _, centers = min(starts, key=lambda start: start[0])
-    previous = None
+    assigning = None
     for _ in range(MAX_PASSES):
-        means, misplaced, reseeded = _lloyd_pass(points, features, centers, previous)
-        if previous is not None and misplaced <= MISPLACED_SHARE:
+        means, misplaced = _lloyd_pass(points, features, centers, assigning)
+        empty = [cluster for cluster in range(k) if cluster not in means]
+        if empty and (outlier := _farthest_point(points, features, centers)):
+            centers[empty[0]], assigning = outlier, None
+        elif misplaced <= MISPLACED_SHARE:
             break
-        previous, centers = None if reseeded else centers, means
-    return Clustering(_nearest(features, centers if previous is None else previous)["at"], centers)
+        else:
+            assigning, centers = centers, np.array([means.get(at, centers[at]) for at in range(k)])
+    nearest = _nearest(features, centers if assigning is None else assigning)
+    return Clustering(nearest["at"], centers)
 
 
 def _grid(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of points of every occupied grid cell."""
     steps = max(1, round(MAX_GRID_CELLS ** (1 / len(features))) - 1)
-    spans = points.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in features]).first()
+    extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in features]
+    spans = points.agg(*extremes).first()
     cell = [
         F.width_bucket(name, F.lit(spans[name][0]), F.lit(spans[name][1]), steps)
         for name in features
@@ -87,40 +93,32 @@ def _weighted_lloyd(
 def _nearest(features: Sequence[str], centers: np.ndarray) -> Column:
     """The squared ``distance`` to the nearest center and its position ``at``."""
     options = []
-    for position, center in enumerate(centers):
-        gaps = [F.col(name) - float(value) for name, value in zip(features, center)]
-        distance = sum(gap * gap for gap in gaps)
-        options.append(F.struct(distance.alias("distance"), F.lit(position).alias("at")))
-    return F.array_min(F.array(*options))
+    for position, center in enumerate(centers.tolist()):
+        gaps = [f"({name} - {value!r}D)" for name, value in zip(features, center)]
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        options.append(f"struct({distance} AS distance, {position} AS at)")
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
 def _lloyd_pass(
     points: DataFrame, features: Sequence[str], centers: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, float, bool]:
-    """The clusters' means, the share of rows that changed cluster, and whether one was restarted.
-
-    An empty cluster restarts at the point that is farthest from its own center.
-    """
-    nearest = _nearest(features, centers)
-    moved = F.lit(True) if previous is None else _nearest(features, previous)["at"] != nearest["at"]
-    point = F.array(*features)
-    clusters = (
-        points.groupBy(nearest["at"].alias("at"))
-        .agg(
-            F.array(*[F.avg(name) for name in features]).alias("mean"),
-            F.count("*").alias("rows"),
-            F.count_if(moved).alias("moved"),
-            (F.min(point) != F.max(point)).alias("divisible"),
-            F.max(F.struct(nearest["distance"], point.alias("point"))).alias("farthest"),
-        )
-        .collect()
+) -> tuple[dict[int, list[float]], float]:
+    """The mean of each cluster that has rows, and the share of rows that changed cluster."""
+    nearest = _nearest(features, centers)["at"]
+    moved = F.lit(True) if previous is None else _nearest(features, previous)["at"] != nearest
+    mean = F.array(*[F.avg(name) for name in features])
+    clusters = points.groupBy(nearest).agg(mean, F.count("*"), F.count_if(moved)).collect()
+    positions, means, rows, moves = zip(*clusters)
+    return dict(zip(positions, means)), sum(moves) / sum(rows)
+
+
+def _farthest_point(
+    points: DataFrame, features: Sequence[str], centers: np.ndarray
+) -> list[float] | None:
+    """Where to restart an empty cluster: the worst-served point of any that can be divided."""
+    nearest, point = _nearest(features, centers), F.array(*features)
+    clusters = points.groupBy(nearest["at"]).agg(
+        (F.min(point) != F.max(point)).alias("divisible"),
+        F.max(F.struct(nearest["distance"], point.alias("point"))).alias("farthest"),
     )
-    means = centers.copy()
-    for cluster in clusters:
-        means[cluster.at] = cluster.mean
-    empty = sorted(set(range(len(centers))) - {cluster.at for cluster in clusters})
-    outliers = [cluster.farthest for cluster in clusters if cluster.divisible]
-    if empty and outliers:
-        means[empty[0]] = max(outliers).point
-    moved_share = sum(cluster.moved for cluster in clusters) / sum(c.rows for c in clusters)
-    return means, moved_share, bool(empty and outliers)
+    return clusters.where("divisible").select(F.max("farthest")["point"]).first()[0]

@@ -91,13 +91,12 @@ class _StockRows:
 
 
 def follow_stock(batches: Batches) -> Batches:
-    """Append ``available``, the lowest stock before the step, to steps sorted by product and turn."""
+    """Append ``available``, the lowest stock found, to steps sorted by product and turn."""
     current = stock = None
     for batch in batches:
         available = []
-        for product, step, row, units in _rows(
-            batch, "product_id", "step", "inventory_id", "units"
-        ):
+        steps = _rows(batch, "product_id", "step", "inventory_id", "units")
+        for product, step, row, units in steps:
             if product != current:
                 current, stock = product, _StockRows()
             available.append(stock.lowest())

@@ -45,7 +45,7 @@ def order_counters(orders: DataFrame) -> DataFrame:
 
 
 def add_to_totals(shop: Shop, table: str, added: DataFrame, greatest: Sequence[str] = ()) -> Write:
-    """Add one row per key onto ``table``. Columns in ``greatest`` keep the greater value instead."""
+    """Add one row per key onto ``table``; columns in ``greatest`` keep the greater value."""
     stored = shop.read(table)
     key, *measures = stored.columns
     totals = (
@@ -82,7 +82,7 @@ def sellable_stock(inventory: DataFrame) -> DataFrame:
 
 
 def moved_stock(inventory: DataFrame, requests: DataFrame, units: Column) -> DataFrame:
-    """The stock rows of the requests' products, after each request has added its ``units`` to all."""
+    """The stock rows of the requests' products, after each request has added ``units`` to all."""
     net = requests.groupBy("product_id").agg(
         F.sum(units).alias("_units"), F.max("request_day").alias("_day")
     )

@@ -43,15 +43,14 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def join_on_order(orders: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
     """Join two sides that each have a row for most orders.
 
-    Neither is ever worth broadcasting, however small Spark guesses a narrow, compressed table to be.
+    Neither is worth broadcasting, however small Spark guesses a narrow, compressed table to be.
     """
     return orders.join(per_order.hint("merge"), "order_id", how)
 
 
 def _weighted(orders: DataFrame, weight: Column) -> DataFrame:
-    return orders.withColumns(
-        {name: or_zero(name) * weight for name in ("lines", "units", "cents")}
-    )
+    totals = ("lines", "units", "cents")
+    return orders.withColumns({name: or_zero(name) * weight for name in totals})
 
 
 def ordered_sales(shop: Shop, how: str = "inner") -> DataFrame:
@@ -75,15 +74,14 @@ def booked_sales(shop: Shop, count_once: bool = False, paid_only: bool = False)
 
     With ``paid_only`` an unpaid order keeps its row but has totals of 0.
     """
-    orders = join_on_order(
-        ordered_sales(shop, "left"), times_paid(shop.payments, count_once), "left"
-    )
+    payments = times_paid(shop.payments, count_once)
+    orders = join_on_order(ordered_sales(shop, "left"), payments, "left")
     return _weighted(orders, F.coalesce("times_paid", F.lit(0 if paid_only else 1)))
 
 
 def paid_lines(shop: Shop, count_once: bool = False) -> DataFrame:
-    """The lines of paid orders with ``order_date``, ``times_paid`` and paid ``units`` and ``cents``."""
-    paid = paid_orders(shop, count_once).select("order_id", "order_date", "times_paid")
+    """The lines of paid orders, with the order's header and the paid ``units`` and ``cents``."""
+    paid = paid_orders(shop, count_once).drop("product_id")
     return lookup(shop.order_items, paid.hint("merge"), "order_id", "inner").withColumns(
         {
             "units": F.col("quantity") * F.col("times_paid"),

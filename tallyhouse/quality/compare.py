@@ -135,5 +135,5 @@ def _complaints() -> Column:
     ]
     return F.concat_ws(
         " ",
-        *[F.when(F.col(name) != fine, F.format_string(text, name)) for name, fine, text in sentences],
+        *[F.when(F.col(name) != ok, F.format_string(text, name)) for name, ok, text in sentences],
     )

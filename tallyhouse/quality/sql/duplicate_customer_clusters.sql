@@ -1,6 +1,7 @@
 WITH RECURSIVE traits AS (
     SELECT customer_id, [lower(trim(part, ' ')) FOR part IN parts] AS trait
-    FROM (SELECT customer_id, unnest([[first_name, last_name, state], [last_name, address]]) AS parts
+    FROM (SELECT customer_id,
+                 unnest([[first_name, last_name, state], [last_name, address]]) AS parts
           FROM customers)
     WHERE NOT list_has_any(trait, ['', 'unknown'])
 ), links AS (

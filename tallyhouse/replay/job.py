@@ -2,7 +2,7 @@
 
 A request's outcome depends only on the outcomes before it. So the job decides all requests against
 the stored tables, decides them all again against the effects of those decisions, and repeats until
-nothing changes. That fixed point is exactly the result of handling the requests one by one. It takes
+nothing changes. That fixed point is exactly what handling the requests one by one gives. It takes
 as many passes as the longest chain of requests that overturn one another, however many requests
 there are; competition for stock, the one common long chain, is settled within a pass.
 """
@@ -20,12 +20,15 @@ from tallyhouse.changes.rules import (
     REQUEST_ORDER,
     REQUEST_TYPES,
     is_type,
+    of_type,
     outcome_of,
     succeeded,
+    success_of,
     types_naming,
 )
 from tallyhouse.functions.logic import first_match
 from tallyhouse.functions.money import money, or_zero
+from tallyhouse.functions.sql_text import case_when
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.plans.bookkeeping import count_new_orders
@@ -69,71 +72,72 @@ def _undecided(requests: DataFrame) -> DataFrame:
     return requests.withColumns(own_ids | decision)
 
 
-def _consequences() -> dict[str, Column]:
-    """What a decided request takes over from the rows that it found."""
-    product = F.col("product")
-    paid = succeeded("process_payment") & (F.col("new_status") == "Completed")
-
-    def taken(name: str, value: Column, *by_types: str) -> Column:
-        return F.when(succeeded(*by_types), value).when(~is_type(*by_types), F.col(name))
-
-    return {
-        "product_id": taken("product_id", F.col("stocks_product"), "remove_inventory"),
-        "price": taken("price", product["price"], "place_order"),
-        "category_id": taken(
-            "category_id", product["category_id"], "place_order", "add_order_item"
-        ),
-        "old_name": F.when(succeeded("update_product", "remove_product"), product["product_name"]),
-        "ships_order": succeeded("place_order") | (
-            paid & F.col("current_status").eqNullSafe("Pending")
-        ),
+def _taken_over(column: str, found: str, *request_types: str) -> Column:
+    """``column``, which a request of these types takes from ``found`` if it succeeds."""
+    cases = [(success_of(*request_types), found), (of_type(*request_types), "NULL")]
+    return F.expr(case_when(cases, otherwise=column))
+
+
+def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame:
+    """Decide every request against the effects of ``decided``, as if stock never ran out."""
+    facts = timeline.facts_found(decided, opening.entries).hint("merge")
+    return (
+        decided.withColumn("before", F.struct(*DECISION))
+        .join(facts, "turn", "left")
+        .fillna(False)
+        .withColumn("name_taken", F.expr("name_used AND NOT product.product_name <=> product_name"))
+        .withColumn("available", F.col("quantity"))
+        .withColumn("outcome", outcome_of(*REQUEST_TYPES))
+        .withColumn("product_id", _taken_over("product_id", "stocks_product", "remove_inventory"))
+        .drop("available")
+    )
+
+
+def _decide_again(decided: DataFrame, opening: _Opening) -> DataFrame:
+    """One pass. It adds the previous decision as ``before``, and the ``current_status`` found."""
+    hopeful = materialize(_decide_apart_from_stock(decided, opening))
+    available = stock.stock_found(stock.stock_steps(hopeful, opening.lines), opening.stock)
+    outcome = F.when(is_type("place_order"), outcome_of("place_order")).otherwise(F.col("outcome"))
+    pays_pending = F.expr("new_status <=> 'Completed' AND current_status <=> 'Pending'")
+    selling, renaming = effects.ADDED_BY["order_items"], ("update_product", "remove_product")
+    consequences = {
+        "price": _taken_over("price", "product.price", "place_order"),
+        "category_id": _taken_over("category_id", "product.category_id", *selling),
+        "old_name": _taken_over("old_name", "product.product_name", *renaming),
+        "ships_order": succeeded("place_order") | (succeeded("process_payment") & pays_pending),
     }
+    checked = (
+        hopeful.join(available.hint("merge"), "turn", "left")
+        .withColumn("outcome", outcome)
+        .withColumns(consequences)
+        .select(*decided.columns, "before", "current_status")
+    )
+    return materialize(ids.with_generated_ids(checked, opening.highest_ids))
 
 
 def _settle(requests: DataFrame, opening: _Opening) -> DataFrame:
     """Decide the requests again and again, until a pass changes no decision."""
-    outcome, consequences = outcome_of(*REQUEST_TYPES), _consequences()
-    name_taken = F.expr("name_used AND NOT product.product_name <=> product_name")
-    checkout = F.when(is_type("place_order"), outcome_of("place_order")).otherwise(F.col("outcome"))
-    decision = F.struct(*DECISION)
-    decided = requests
-    while True:
-        with_ample_stock = materialize(
-            decided.select(*requests.columns, decision.alias("before"))
-            .join(timeline.facts_found(decided, opening.entries).hint("merge"), "turn", "left")
-            .withColumns({"name_taken": name_taken, "available": F.col("quantity")})
-            .withColumn("outcome", outcome)
-            .withColumn("product_id", consequences["product_id"])
-            .drop("available")
-        )
-        steps = stock.stock_steps(with_ample_stock, opening.lines)
-        checked = (
-            with_ample_stock.join(
-                stock.stock_found(steps, opening.stock).hint("merge"), "turn", "left"
-            )
-            .withColumn("outcome", checkout)
-            .withColumns(consequences)
-            .select(*requests.columns, "current_status", "before")
-        )
-        decided = materialize(ids.with_generated_ids(checked, opening.highest_ids))
-        if decided.where(decision != F.col("before")).isEmpty():
-            return decided
+    decided = _decide_again(requests, opening)
+    while not decided.where(F.struct(*DECISION) != F.col("before")).isEmpty():
+        decided = _decide_again(decided.select(requests.columns), opening)
+    return decided
 
 
 def _master_data_writes(shop: Shop, decided: DataFrame, steps: DataFrame) -> list[Write]:
-    stock_rows = materialize(stock.final_stock(shop, decided, steps))
-    written = {
-        "customer_id": ("append", effects.new_rows(decided, "customers")),
-        "seller_id": ("append", effects.new_rows(decided, "sellers")),
-        "product_id": ("upsert", last_product_versions(decided)),
-        "inventory_id": ("upsert", effects.narrowed(stock_rows, "inventory", "stock")),
-    }
-    writes = []
-    for removal, key in REMOVED_KEY.items():
-        (mode, rows), removed = written[key], decided.where(succeeded(removal)).select(key)
-        writes.append(Write(mode, TABLE_OF_KEY[key], rows.join(removed, key, "left_anti")))
-        writes.append(Write("delete", TABLE_OF_KEY[key], removed))
-    return writes
+    """Delete the removed rows, and write the new and changed rows that were not removed."""
+    removed = {key: decided.where(succeeded(name)).select(key) for name, key in REMOVED_KEY.items()}
+
+    def kept(rows: DataFrame) -> DataFrame:
+        key = rows.columns[0]
+        return rows.join(removed[key], key, "left_anti")
+
+    return [
+        *[Write("delete", TABLE_OF_KEY[key], keys) for key, keys in removed.items()],
+        Write("append", "customers", kept(effects.new_rows(decided, "customers"))),
+        Write("append", "sellers", kept(effects.new_rows(decided, "sellers"))),
+        Write("upsert", "products", kept(last_product_versions(decided))),
+        effects.upsert_stock(kept(stock.final_stock(shop, decided, steps))),
+    ]
 
 
 def _order_write(shop: Shop, decided: DataFrame) -> Write:

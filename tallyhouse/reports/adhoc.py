@@ -104,7 +104,7 @@ def adhoc_sql_run(
 ) -> DataFrame:
     """The rows of a read-only ``statement``, also exported as CSV if ``export_dir`` is given.
 
-    The default statement, which joins a report to a table, finds the best customers' pending orders.
+    The default statement joins a report to a table to find the best customers' pending orders.
     """
     rows = read_only_query(spark, data_dir, statement)
     if export_dir:

@@ -21,7 +21,7 @@ from tallyhouse.reports import (
 )
 from tallyhouse.search.products import product_text_search
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.shop import Shop
+from tallyhouse.sources.shop import Shop, frozen_copy
 from tallyhouse.sources.store import Staged, Write
 
 logger = logging.getLogger(__name__)
@@ -117,10 +117,11 @@ def report_library_run(
     ``ReportsFailed`` is raised.
     """
     store = Shop.for_update(spark, data_dir, store_dir)
+    tables = frozen_copy(spark, data_dir)
 
     def run(name: str) -> Staged | Exception:
         try:
-            return store.stage(Write("replace", name, reports[name](spark, data_dir)))
+            return store.stage(Write("replace", name, reports[name](spark, tables)))
         except Exception as error:
             logger.exception("Report %s failed", name)
             return error

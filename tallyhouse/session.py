@@ -97,7 +97,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_and_read(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for rows that are read again a few columns at a time."""
+    """Like ``materialize``, but as Parquet, for rows of which each reader needs only a part."""
     folder = new_work_folder(rows.sparkSession)
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,23 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_DATE
 from tallyhouse.functions.money import cents, or_zero, rounded_ratio
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import first_rows_per_group
 from tallyhouse.plans.calendar import days_between, trading_days
-from tallyhouse.plans.sales import order_totals, revenue_sum
+from tallyhouse.plans.sales import revenue_sum
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
 
 TABLE = "daily_sales_snapshot"
 
 
-def _top_categories(shop: Shop, orders: DataFrame) -> DataFrame:
+def _top_categories(shop: Shop, lines: DataFrame) -> DataFrame:
     revenue = (
-        lookup(shop.order_items, orders.select("order_id", "order_date"), "order_id", "inner")
-        .join(shop.products, "product_id")
+        lines.join(shop.products, "product_id")
         .join(shop.categories, "category_id")
         .groupBy("order_date", F.col("category_name").alias("top_category"))
-        .agg(F.sum(cents("total_price")).alias("revenue"))
+        .agg(revenue_sum())
     )
     best = first_rows_per_group(revenue, "order_date", [F.desc("revenue"), "top_category"], 1)
     return best.select("order_date", "top_category")
@@ -39,17 +37,18 @@ def _new_customers(shop: Shop) -> DataFrame:
     )
 
 
-def _store_days(shop: Shop, days: DataFrame, orders: DataFrame) -> DataFrame:
-    """Upsert a row for each of ``days`` from ``orders``, and return the whole stored table."""
-    totals = (
-        orders.join(order_totals(shop.order_items), "order_id")
-        .groupBy("order_date")
-        .agg(F.count("*").alias("orders"), revenue_sum(), F.sum("units").alias("units"))
+def _snapshot_write(shop: Shop, days: DataFrame, orders: DataFrame) -> Write:
+    """Upsert a row for each of ``days``; ``orders`` holds at least the orders of those days."""
+    lines = shop.order_items.join(orders.select("order_id", "order_date"), "order_id").withColumn(
+        "cents", cents("total_price")
+    )
+    totals = lines.groupBy("order_date").agg(
+        F.countDistinct("order_id").alias("orders"), revenue_sum(), F.sum("quantity").alias("units")
     )
     rows = (
         days.join(totals, "order_date", "left")
         .join(_new_customers(shop), "order_date", "left")
-        .join(_top_categories(shop, orders), "order_date", "left")
+        .join(_top_categories(shop, lines), "order_date", "left")
         .select(
             F.col("order_date").alias("snapshot_date"),
             or_zero("orders").alias("total_orders"),
@@ -61,8 +60,7 @@ def _store_days(shop: Shop, days: DataFrame, orders: DataFrame) -> DataFrame:
             F.current_timestamp().alias("captured_at"),
         )
     )
-    shop.commit([Write("upsert", TABLE, rows)])
-    return shop.read(TABLE)
+    return Write("upsert", TABLE, rows)
 
 
 def roll_up_days(
@@ -81,16 +79,18 @@ def roll_up_days(
     last_day = last_day or first_day
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before its start on {first_day}.")
-    shop = Shop.for_update(spark, data_dir, store_dir)
+    shop, store = Shop(spark, data_dir), Shop.for_update(spark, data_dir, store_dir)
     orders = shop.order_headers.where(F.col("order_date").between(first_day, last_day))
-    stored = _store_days(shop, days_between(spark, first_day, last_day, "order_date"), orders)
-    return stored.where(F.col("snapshot_date").between(first_day, last_day))
+    days = days_between(spark, first_day, last_day, "order_date")
+    store.commit([_snapshot_write(shop, days, orders)])
+    return store.read(TABLE).where(F.col("snapshot_date").between(first_day, last_day))
 
 
 def daily_sales_rollup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store the snapshot of every day from the first order to the last, and return its figures."""
-    shop = Shop.for_update(spark, data_dir, store_dir)
+    shop, store = Shop(spark, data_dir), Shop.for_update(spark, data_dir, store_dir)
     days = trading_days(shop.order_headers, "order_date")
-    return _store_days(shop, days, shop.order_headers).drop("captured_at")
+    store.commit([_snapshot_write(shop, days, shop.order_headers)])
+    return store.read(TABLE).drop("captured_at")

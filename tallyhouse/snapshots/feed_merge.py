@@ -12,7 +12,7 @@ from tallyhouse.sources.store import Write
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The keys whose row differs between two snapshots: ``action`` and the rows ``old`` and ``new``.
+    """The keys whose row differs in two snapshots: ``action`` and the rows ``old`` and ``new``.
 
     Rows are compared on the columns of ``old``, and null differs from every value.
     """
@@ -32,9 +32,8 @@ def order_snapshot_diff(
     no differences and leaves the table as it is.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
-    images = materialize(
-        last_row_images(Shop(spark, data_dir).read("row_changes"), "order_headers")
-    )
+    feed = Shop(spark, data_dir).read("row_changes")
+    images = materialize(last_row_images(feed, "order_headers"))
     before = shop.order_headers.join(images, "order_id", "left_semi")
     shop.commit(merge_writes("order_headers", images))
     return snapshot_diff(before, images.where(~is_delete()), "order_id").select(
@@ -45,7 +44,8 @@ def order_snapshot_diff(
     )
 
 
-def _daily_revenue_write(shop: Shop) -> Write:
+def daily_revenue_write(shop: Shop) -> Write:
+    """Replace the stored daily revenue with that of ``shop``."""
     dated = paid_sales(shop).where(F.col("order_date").isNotNull())
     return Write("replace", "daily_revenue", daily_revenue(dated))
 
@@ -54,9 +54,9 @@ def refresh_daily_revenue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Recompute the stored daily revenue table. Readers keep the old one until the new is whole."""
-    shop = Shop.for_update(spark, data_dir, store_dir)
-    shop.commit([_daily_revenue_write(shop)])
-    return shop.read("daily_revenue")
+    store = Shop.for_update(spark, data_dir, store_dir)
+    store.commit([daily_revenue_write(Shop(spark, data_dir))])
+    return store.read("daily_revenue")
 
 
 def daily_revenue_refresh(
@@ -68,7 +68,7 @@ def daily_revenue_refresh(
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
     if "daily_revenue" not in shop.written_tables():
-        shop.commit([_daily_revenue_write(shop)])
+        shop.commit([daily_revenue_write(shop)])
     feed = Shop(spark, data_dir).read("row_changes")
     merges = map_concurrently(
         spark,
@@ -76,5 +76,5 @@ def daily_revenue_refresh(
         ["order_headers", "order_items"],
     )
     staged = shop.stage_all(write for writes in merges for write in writes)
-    shop.publish([*staged, shop.stage(_daily_revenue_write(shop.preview(staged)))])
+    shop.publish([*staged, shop.stage(daily_revenue_write(shop.preview(staged)))])
     return shop.read("daily_revenue")

@@ -2,7 +2,7 @@
 
 Spark's CSV reader forgives too much for a load that must account for every record: it accepts stray
 quotes, signs, exponents and loose dates, and it loses line numbers. So the lines are read as text
-and cut by expressions. A record is one line. A field holds no double quote, or is wholly quoted with
+and cut by expressions. A record is one line. A field has no double quote, or is wholly quoted with
 inner quotes doubled. An empty unquoted field is null, and nothing is trimmed.
 """
 
@@ -119,7 +119,8 @@ def parse_records(lines: DataFrame, table: str) -> DataFrame:
     texts = {name: quoted(text) for name, text in COLUMN_DEFAULTS.items()}
     texts |= {name: _unquoted(f"get(fields, {place})") for place, name in enumerate(layout)}
     faults = {
-        "fields IS NULL": "wrong quoting", f"size(fields) <> {len(layout)}": "wrong field count"
+        "fields IS NULL": "wrong quoting",
+        f"size(fields) <> {len(layout)}": "wrong field count",
     }
     faults |= {
         f"{name}_text IS NOT NULL AND {name} IS NULL": f"{name}: wrong form" for name in layout

@@ -48,3 +48,13 @@ class Shop(TableStore):
         if shop.version == 0:
             shop.base = None
         return shop
+
+
+def frozen_copy(spark: SparkSession, data_dir: str) -> str:
+    """A folder that keeps reading as ``data_dir`` does now, for reports that must agree.
+
+    Only a manifest is written; no rows are copied.
+    """
+    copy = Shop.for_update(spark, data_dir, None)
+    copy.publish([])
+    return copy.root

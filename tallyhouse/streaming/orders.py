@@ -44,11 +44,8 @@ def order_audit_log_stream(
             .when(F.col("previous").isNull(), F.col("opening_status"))
             .otherwise(F.col("previous.new_status"))
         )
-        rows = history.join(opening, "order_id", "left").where(
-            F.col("unseen") | (
-                F.col("previous").isNotNull() & ~found.eqNullSafe(F.col("old_status"))
-            )
-        )
+        revised = F.col("previous").isNotNull() & ~found.eqNullSafe(F.col("old_status"))
+        rows = history.join(opening, "order_id", "left").where(F.col("unseen") | revised)
         return [Write("upsert", "order_change_log", rows.withColumn("old_status", found))]
 
     changes = changes_of(stream.read("row_changes"), "order_headers").select(

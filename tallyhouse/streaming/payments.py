@@ -49,9 +49,9 @@ def payment_ships_order_stream(
 def daily_revenue_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``daily_revenue`` fresh: each completed payment adds its order's lines to the order's day.
+    """Keep ``daily_revenue`` fresh: a completed payment adds its order's lines to the order's day.
 
-    ``counted_orders`` remembers which orders were paid before, so that the order count is exact. The
+    ``counted_orders`` remembers which orders were paid before, so the order count is exact. The
     stream reads all payments from the start, so its first batch replaces any older revenue table.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
@@ -65,17 +65,19 @@ def daily_revenue_stream(
             .join(order_totals(lines), "order_id")
             .select("order_id", "order_date", (F.col("cents") * F.col("times_paid")).alias("cents"))
         )
-        counted = shop.read("counted_orders")
+        counted = shop.read("counted_orders").where(F.lit(stream.has_started()))
         sales = materialize(flag_matches(sales, counted, "order_id", "counted", unique=True))
         first_paid = ~F.col("counted")
         days = sales.groupBy("order_date").agg(
             F.count_if(first_paid).alias("orders"), revenue_sum()
         )
-        if stream.has_started():
-            revenue = add_to_totals(shop, "daily_revenue", days)
-        else:
-            revenue = Write("replace", "daily_revenue", days)
-        return [revenue, Write("append", "counted_orders", sales.where(first_paid))]
+        tables = {"daily_revenue": days, "counted_orders": sales.where(first_paid)}
+        if not stream.has_started():
+            return [Write("replace", table, rows) for table, rows in tables.items()]
+        return [
+            add_to_totals(shop, "daily_revenue", days),
+            Write("append", "counted_orders", tables["counted_orders"]),
+        ]
 
     payments = stream.read("payments").where(is_completed()).select("order_id", "payment_status")
     stream.run(payments, writes_for)

@@ -71,7 +71,10 @@ class Stream:
         return self._name in self._shop.progress
 
     def run(
-        self, rows: DataFrame, writes_for: Callable[[DataFrame], Iterable[Write]], mode: str = "append"
+        self,
+        rows: DataFrame,
+        writes_for: Callable[[DataFrame], Iterable[Write]],
+        mode: str = "append",
     ) -> None:
         """Commit the writes for each micro-batch of ``rows`` until the stream ends."""
         shop = self._shop

@@ -31,9 +31,7 @@ def shippings_csv_stream(
             .groupBy(key)
             .agg(F.min(F.struct("line_id", *columns)).alias("first"))
             .join(held, key, "left")
-            .where(
-                F.col("held_line_id").isNull() | (F.col("first.line_id") < F.col("held_line_id"))
-            )
+            .where("held_line_id IS NULL OR first.line_id < held_line_id")
             .select(key, "first.*")
         )
         return [

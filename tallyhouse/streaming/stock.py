@@ -27,7 +27,7 @@ def stock_guard_stream(
     """Apply streamed writes to ``inventory``, refusing any without stock or with negative stock.
 
     Refused writes go to ``stock_quarantine``, or stop the stream if it is ``strict``.
-    ``last_stock_writes`` keeps the time of each row's latest write, deletes included, so that a late
+    ``last_stock_writes`` keeps the time of each row's latest write, deletes included, so a late
     write never undoes a newer one. Returns the inventory with each row's number of refusals.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)

@@ -140,7 +140,8 @@ class Marketplace:
 
     def _change(self, number: int) -> dict:
         draw = self._random
-        table, hour = draw.choice(["order_headers", "order_items", "inventory"]), draw.randint(0, 70)
+        table = draw.choice(["order_headers", "order_items", "inventory"])
+        hour = draw.randint(0, 70)
         cells = self._row(table)
         if table == "order_items":
             unchanged = draw.random() < 0.2

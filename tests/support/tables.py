@@ -28,7 +28,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable[dict | tuple]) -> None:
-    """Add one file to a table. A row is a tuple in column order, or a dict of its non-null cells."""
+    """Add one file to a table. A row is a tuple in column order or a dict of its non-null cells."""
     schema = to_arrow_schema(SCHEMAS[table])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     files = Path(folder) / f"{table}.parquet"

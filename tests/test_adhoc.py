@@ -13,7 +13,8 @@ from tests.support.results import assert_same_rows
         "SELECT count(*) FROM sellers;",
         "/* drop table sellers */ select count(*) from SELLERS where 'a;' <> 'DELETE' -- update",
         "WITH named AS (SELECT * FROM seller_display_names) SELECT count(*) FROM named; -- done",
-        "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 9) SELECT max(i) FROM n",
+        """WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 9)
+           SELECT max(i) FROM n""",
     ],
 )
 def test_queries_run(spark, awkward_dir, statement):

@@ -44,7 +44,7 @@ def test_days_and_weeks_ignore_the_session_time_zone(spark):
     monday, tuesday = date(2025, 6, 30), date(2025, 7, 1)
     assert_same_rows(
         moments.select(utc_day("moment"), week_start(utc_day("moment"))),
-        [(monday, monday), (tuesday, monday), (tuesday, monday), (date(2025, 6, 29), date(2025, 6, 23))],
+        [(monday, monday), *[(tuesday, monday)] * 2, (date(2025, 6, 29), date(2025, 6, 23))],
     )
 
 

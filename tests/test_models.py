@@ -48,7 +48,8 @@ def test_no_data_gives_no_rows(spark, empty_dir, job):
 
 
 def test_paying_customers_are_within_five_percent(spark, folder):
-    sql = """SELECT coalesce(day, month, '(all)'), count(DISTINCT order_id), count(DISTINCT customer_id)
+    sql = """SELECT coalesce(day, month, '(all)'),
+                    count(DISTINCT order_id), count(DISTINCT customer_id)
              FROM (SELECT *, order_date::TEXT AS day, day[:7] AS month FROM order_headers)
              JOIN order_items USING (order_id) JOIN payments USING (order_id)
              WHERE payment_status = 'Completed' GROUP BY ROLLUP (month, day)"""
@@ -72,7 +73,8 @@ def test_quartile_cuts_are_within_their_rank_error(spark, folder):
 
 
 def test_forecast_equals_a_least_squares_fit(spark, folder):
-    revenue = {day: float(total) for day, _, total in bag(run_sql(DEFINITIONS["daily_revenue_stream"], folder))}
+    paid_days = bag(run_sql(DEFINITIONS["daily_revenue_stream"], folder))
+    revenue = {day: float(total) for day, _, total in paid_days}
     [(first,)] = bag(run_sql("SELECT min(order_date) FROM order_headers", folder))
     days = [first + timedelta(offset) for offset in range((TODAY - first).days + 29)]
     design = np.array([[*np.eye(7)[day.weekday()], number] for number, day in enumerate(days)])
@@ -84,7 +86,8 @@ def test_forecast_equals_a_least_squares_fit(spark, folder):
 @pytest.mark.parametrize("history_days, rows", [(13, 0), (14, 28), (-3, 0)])
 def test_forecast_needs_two_weeks_of_history(spark, tmp_path, history_days, rows):
     order = (1, TODAY - timedelta(history_days - 1), 1, 1, 1, "Pending")
-    assert len(revenue_forecast(spark, write_tables(tmp_path, order_headers=[order])).collect()) == rows
+    folder = write_tables(tmp_path, order_headers=[order])
+    assert len(revenue_forecast(spark, folder).collect()) == rows
 
 
 def squared_distances(points, centers):

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.session import shared_folder
 from tallyhouse.sources.csv_export import current_export, export_csv
+from tallyhouse.sources.shop import frozen_copy
 from tallyhouse.sources.store import TableStore, Write
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame, write_tables
@@ -68,6 +69,13 @@ def test_store_can_start_from_another_without_changing_it(spark, store, tmp_path
     assert_same_rows(TableStore(spark, store.root).read("sellers"), [(2, "b"), (3, "c")])
 
 
+def test_frozen_copy_ignores_later_commits(spark, store):
+    store.commit([sellers(store, "replace", (7, "old"))])
+    frozen = frozen_copy(spark, store.root)
+    store.commit([sellers(store, "append", (8, "new"))])
+    assert_same_rows(TableStore(spark, frozen).read("sellers"), [(7, "old")])
+
+
 def test_unknown_table_is_an_error(store):
     with pytest.raises(KeyError, match="no table 'nothing'"):
         store.read("nothing")

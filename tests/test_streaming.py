@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.changes.rules import PARTIES
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
-from tallyhouse.sources.schemas import CORE_TABLES
+from tallyhouse.sources.schemas import CORE_TABLES, TABLE_OF_KEY
 from tallyhouse.sources.shop import Shop
 from tallyhouse.streaming.runner import Pace
 from tests.support.line_by_line import judge_lines, loaded_rows
@@ -61,7 +62,7 @@ SIDE_OUTPUTS = {
 
 @pytest.fixture
 def run_roughly(spark, awkward_dir, tmp_path, store_dir, monkeypatch):
-    """Run a stream over shuffled thirds of its input, with a crash before and one after a commit."""
+    """Run a stream over shuffled thirds of its input, crashing before and after a commit."""
 
     def crash_in(name, folder, pace, after_publishing):
         publish = Shop.publish
@@ -129,7 +130,7 @@ def test_checkout_stream_neither_oversells_nor_holds_back(
     eligible = {
         row["request_id"]: (row["quantity"] or 0) >= 1
         and row["payment_mode"] in (None, *MODES)
-        and all(before.has(f"{party}s", row[f"{party}_id"]) for party in ("customer", "seller", "product"))
+        and all(before.has(TABLE_OF_KEY[key], row[key]) for key in PARTIES)
         and bool(before.rows("inventory", product_id=row["product_id"]))
         for row in read_table(awkward_dir, "requests")
         if row["request_type"] == "place_order"
