@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import walks
-from tallyhouse.operators.joins import Keys, key_list, lookup, not_matching, stack
+from tallyhouse.operators.joins import Keys, key_list, large_groups, lookup, not_matching, stack
 from tallyhouse.operators.ordered import running_sum, with_running
 from tallyhouse.session import materialize, max_rows_per_group
 
@@ -43,10 +43,9 @@ def with_available(
     not fit or a large one that does. Both leave less than half the budget, so a group of any size
     has no more surprises than its budget has bits.
     """
-    limit = max_rows_per_group(claims.sparkSession)
     waiting = claims.withColumn("_left", F.col(budget))
     settled = []
-    while not (large := waiting.groupBy(group).count().where(F.col("count") > limit)).isEmpty():
+    while not (large := large_groups(waiting, group)).isEmpty():
         large = materialize(large)
         small = waiting.join(large, group, "left_anti")
         done, waiting = _until_surprise(waiting.join(large, group, "semi"), group, order, amount)

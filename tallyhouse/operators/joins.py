@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import quoted
+from tallyhouse.session import max_rows_per_group
 
 Keys = str | Sequence[str]
 
@@ -27,6 +28,21 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Keys, how: str = "left") ->
     return rows.join(values.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def large_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that have more rows than one task should be given."""
+    sizes = rows.groupBy(key).count()
+    return sizes.where(F.col("count") > max_rows_per_group(rows.sparkSession)).select(key)
+
+
+def key_span(batch: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies between the lowest and the highest in ``batch``.
+
+    Ids rise with time, so put on a large table this lets its scan skip most row groups.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(lowest, highest)
+
+
 def with_children(
     parents: DataFrame, children: DataFrame, key: str, parent_keys: DataFrame | None = None
 ) -> DataFrame:

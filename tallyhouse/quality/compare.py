@@ -6,7 +6,7 @@ are rounded to two places, times are cut to their UTC day, and null equals only
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +25,29 @@ def _day(cell: Column, dtype: T.DataType) -> Column:
     return utc_day(cell) if isinstance(dtype, T.TimestampType) else cell.cast("date")
 
 
-def _text(cell: Column, dtype: T.DataType) -> Column:
-    """The one spelling that all equal values share, whatever their type."""
-    if isinstance(dtype, TIME_TYPES):
-        return _day(cell, dtype).cast("string")
+def _number_and_text(cell: Column, dtype: T.DataType) -> list[Column]:
+    """The cell as a compact number if it is one, and else as the text that all its equals share."""
+    text = (_day(cell, dtype) if isinstance(dtype, TIME_TYPES) else cell).cast("string")
     if isinstance(dtype, T.NumericType):
-        return F.coalesce(cell.try_cast("decimal(38,2)").cast("string"), cell.cast("string"))
-    if isinstance(dtype, T.BinaryType):
-        return F.hex(cell)
-    trimmed = F.btrim(cell.cast("string"), F.lit(WHITESPACE))
-    number = F.when(trimmed.rlike(NUMERIC_TEXT), trimmed.try_cast("decimal(38,2)"))
-    return F.coalesce(number.cast("string"), trimmed)
-
-
-def _normalized(cell: Column, dtype: T.DataType, peers: Sequence[T.DataType]) -> Column:
-    """The cell in a type that it shares with the cells it is compared to."""
+        number = cell
+    elif isinstance(dtype, T.StringType):
+        text = F.btrim(text, F.lit(WHITESPACE))
+        number = F.when(text.rlike(NUMERIC_TEXT), text)
+    else:
+        number = F.lit(None)
+    compact, wide = number.try_cast("decimal(18,2)"), number.try_cast("decimal(38,2)")
+    return [compact, F.when(compact.isNull(), F.coalesce(wide.cast("string"), text))]
+
+
+def _normalized(column: T.StructField, peers: Sequence[T.DataType]) -> list[Column]:
+    """The cell in a form that it shares with its ``peers``: one column, or a number and a text."""
+    name, cell = column.name, F.col(column.name)
     if all(isinstance(peer, T.IntegralType) for peer in peers):
-        return cell.cast("bigint")
+        return [cell.cast("bigint").alias(name)]
     if all(isinstance(peer, TIME_TYPES) for peer in peers):
-        return _day(cell, dtype)
-    return _text(cell, dtype)
+        return [_day(cell, column.dataType).alias(name)]
+    number, text = _number_and_text(cell, column.dataType)
+    return [number.alias(name), text.alias(f"{name}_text")]
 
 
 def _cell_names(result: DataFrame) -> list[str]:
@@ -66,10 +69,7 @@ def _row_counts(results: Sequence[DataFrame]) -> DataFrame:
         result.select(
             F.lit(number).alias("result"),
             F.lit(len(result.columns)).alias("width"),
-            *[
-                _normalized(F.col(column.name), column.dataType, peers[place]).alias(column.name)
-                for place, column in enumerate(result.schema)
-            ],
+            *chain.from_iterable(map(_normalized, result.schema, peers)),
         )
         for number, result in enumerate(cells)
     )
@@ -90,9 +90,12 @@ def row_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """
     widest = max(expected, actual, key=lambda rows: len(rows.columns))
     different = _row_counts([expected, actual]).where(F.col("count_0") != F.col("count_1"))
-    return different.select(*_cell_names(widest), "count_0", "count_1").toDF(
-        *widest.columns, "expected_count", "actual_count"
-    )
+    cells = [
+        f"coalesce(string({name}), {name}_text)" if f"{name}_text" in different.columns else name
+        for name in _cell_names(widest)
+    ]
+    names = [*widest.columns, "expected_count", "actual_count"]
+    return different.selectExpr(*cells, "count_0", "count_1").toDF(*names)
 
 
 def judge(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:

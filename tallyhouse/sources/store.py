@@ -164,9 +164,14 @@ class TableStore:
         """Rewrite the tables spread over more than ``max_folders`` folders, and name them."""
         crowded = [name for name, files in self._tables.items() if len(files.folders) > max_folders]
         if crowded:
-            self.commit(Write("replace", table, self.read(table)) for table in crowded)
+            self.commit(Write("replace", table, self._in_key_order(table)) for table in crowded)
         return crowded
 
+    def _in_key_order(self, table: str) -> DataFrame:
+        """A patched table sorted by key, so that reads of a range of keys can skip the rest."""
+        rows = self.read(table)
+        return rows.orderBy(key_of(table)) if self.files(table).patches else rows
+
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.operators.joins import matching, stack
+from tallyhouse.operators.joins import key_span, matching, stack
 from tallyhouse.operators.ordered import running_max, with_running
 from tallyhouse.plans.bookkeeping import add_to_totals, count_new_orders
 from tallyhouse.plans.feed import CHANGE_ORDER, changes_of, is_delete
@@ -27,10 +27,11 @@ def order_audit_log_stream(
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
     stream = Stream("order_audit_log", shop, data_dir, pace)
-    opening = shop.order_headers.select("order_id", F.col("order_status").alias("opening_status"))
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        logged = matching(shop.read("order_change_log"), batch, "order_id")
+        nearby = key_span(batch, "order_id")
+        opening = shop.order_headers.where(nearby).select("order_id", "order_status")
+        logged = matching(shop.read("order_change_log").where(nearby), batch, "order_id")
         unseen = batch.distinct().join(logged, "change_id", "left_anti")
         history = with_running(
             stack([unseen.withColumn("unseen", F.lit(True)), logged]),
@@ -41,7 +42,7 @@ def order_audit_log_stream(
         )
         found = (
             F.when(F.col("action") == "INSERT", None)
-            .when(F.col("previous").isNull(), F.col("opening_status"))
+            .when(F.col("previous").isNull(), F.col("order_status"))
             .otherwise(F.col("previous.new_status"))
         )
         revised = F.col("previous").isNotNull() & ~found.eqNullSafe(F.col("old_status"))

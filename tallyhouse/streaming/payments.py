@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_matches, matching, stack
+from tallyhouse.operators.joins import flag_matches, key_span, matching, stack
 from tallyhouse.plans.bookkeeping import add_to_totals, shipped_on_payment_log
 from tallyhouse.plans.sales import is_completed, order_totals, revenue_sum, times_paid
 from tallyhouse.session import materialize
@@ -24,7 +24,7 @@ def payment_ships_order_stream(
     stream = Stream("payment_ships_order", shop, data_dir, pace)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        moved_before = shop.read("order_statuses").where("moved")
+        moved_before = shop.read("order_statuses").where(key_span(batch, "order_id")).where("moved")
         moved_now = batch.where("moved").join(moved_before, "order_id", "left_anti")
         return [
             Write("upsert", "order_statuses", batch),
@@ -58,14 +58,15 @@ def daily_revenue_stream(
     stream = Stream("daily_revenue", shop, data_dir, pace)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        paid = times_paid(batch)
-        lines = matching(shop.order_items, batch, "order_id")
+        nearby = key_span(batch, "order_id")
+        lines = matching(shop.order_items.where(nearby), batch, "order_id")
         sales = (
-            shop.order_headers.join(paid, "order_id")
+            shop.order_headers.where(nearby)
+            .join(times_paid(batch), "order_id")
             .join(order_totals(lines), "order_id")
             .select("order_id", "order_date", (F.col("cents") * F.col("times_paid")).alias("cents"))
         )
-        counted = shop.read("counted_orders").where(F.lit(stream.has_started()))
+        counted = shop.read("counted_orders").where(nearby & F.lit(stream.has_started()))
         sales = materialize(flag_matches(sales, counted, "order_id", "counted", unique=True))
         first_paid = ~F.col("counted")
         days = sales.groupBy("order_date").agg(

@@ -59,6 +59,14 @@ def test_verdicts_ignore_form_but_not_content(spark):
     assert messages["renamed"] == "Missing columns: price. Unexpected columns: total."
 
 
+def test_numbers_too_long_for_the_compact_form_still_compare_by_value(spark):
+    expected = frame(spark, [(2**62,), (2**62 + 1,)], "id long")
+    actual = frame(spark, [(f" {2**62}.001",), (str(2**62),)], "id string")
+    assert_same_rows(
+        row_differences(expected, actual), [(f"{2**62}.00", 1, 2), (f"{2**62 + 1}.00", 1, 0)]
+    )
+
+
 def test_two_empty_results_are_equal(spark):
     verdict = judge(spark.range(0), {"empty": spark.range(0)}).first()
     assert (verdict.verdict, verdict.expected_rows, verdict.actual_rows) == ("correct", 0, 0)
