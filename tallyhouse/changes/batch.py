@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded, with_defaults
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.admission import flag_taken
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import TABLE_OF_KEY
@@ -31,7 +31,7 @@ class RequestBatch:
     def pending(self) -> DataFrame:
         """The requests that the store has not decided yet, each once and with its defaults."""
         unseen = self._requests.where(self._wanted).join(self.outcomes(), "request_id", "left_anti")
-        return with_defaults(unseen.distinct())
+        return materialize(with_defaults(unseen.distinct()))
 
     def publish(self, decided: DataFrame, writes: Iterable[Write]) -> None:
         """Commit the decisions together with their effects."""
@@ -42,23 +42,28 @@ class RequestBatch:
         return self.shop.read(OUTCOMES).where(self._wanted)
 
 
+def _rows_named(shop: Shop, requests: DataFrame, key: str) -> DataFrame:
+    """The table of ``key``, or of a table that grows with every order just the rows named.
+
+    An outer join from the requests would shuffle the whole table. A semi join towards them lets
+    Spark broadcast the keys of a small batch instead.
+    """
+    table = shop.read(TABLE_OF_KEY[key])
+    return matching(table, requests, key) if "order_id" in table.columns else table
+
+
 def with_existence(requests: DataFrame, shop: Shop, *keys: str) -> DataFrame:
-    """Add ``<key>_exists`` for each key: whether its table holds the row before the batch."""
+    """Add ``<key>_exists`` for each key: whether its table holds the row before the batch.
+
+    For ``order_id`` this also adds the order's ``current_status``.
+    """
+    checked = requests
     for key in keys:
-        table = shop.read(TABLE_OF_KEY[key])
-        requests = flag_matches(requests, table, key, f"{key}_exists", unique=True)
-    return requests
-
-
-def with_order_status(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``order_id_exists`` and ``current_status`` as they are before the batch."""
-    statuses = orders.select(
-        "order_id",
-        F.lit(True).alias("order_id_exists"),
-        F.col("order_status").alias("current_status"),
-    )
-    found = F.col("order_id_exists").isNotNull()
-    return requests.join(statuses, "order_id", "left").withColumn("order_id_exists", found)
+        flag = f"{key}_exists"
+        details = ["order_status AS current_status"] if key == "order_id" else []
+        found = _rows_named(shop, requests, key).selectExpr(key, f"true AS {flag}", *details)
+        checked = lookup(checked, found, key).withColumn(flag, F.col(flag).isNotNull())
+    return checked
 
 
 def decide_first_wins(requests: DataFrame, request_type: str, key: str, taken: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import effects
-from tallyhouse.changes.batch import RequestBatch, with_order_status
+from tallyhouse.changes.batch import RequestBatch, with_existence
 from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.admission import flag_taken
@@ -25,7 +25,7 @@ def batch_cancellation(
     types = ("cancel_order", "cancel_and_restock")
     batch = RequestBatch(spark, data_dir, store_dir, *types)
     shop, outcome = batch.shop, outcome_of(*types)
-    requests = with_order_status(batch.pending(), shop.order_headers)
+    requests = with_existence(batch.pending(), shop, "order_id")
     unopposed = materialize(requests.withColumn("outcome", outcome))
     status = F.when(F.col("cancelled_before"), "Cancelled").otherwise(F.col("current_status"))
     checked = materialize(

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import effects
-from tallyhouse.changes.batch import (
-    RequestBatch,
-    decide_first_wins,
-    with_existence,
-    with_order_status,
-)
+from tallyhouse.changes.batch import RequestBatch, decide_first_wins, with_existence
 from tallyhouse.changes.rules import REQUEST_ORDER, outcome_of, succeeded
 from tallyhouse.functions.money import money
 from tallyhouse.operators.admission import first_come, flag_taken
@@ -81,7 +76,7 @@ def record_payments(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Append the valid payments. The first completed one of a pending order ships that order."""
     batch = RequestBatch(spark, data_dir, store_dir, "process_payment")
     orders = batch.shop.order_headers
-    requests = with_order_status(with_existence(batch.pending(), batch.shop, "payment_id"), orders)
+    requests = with_existence(batch.pending(), batch.shop, "payment_id", "order_id")
     checked = decide_first_wins(requests, "process_payment", "payment_id", "payment_id_exists")
     pays = succeeded() & (F.col("new_status") == "Completed")
     ships = pays & (F.col("current_status") == "Pending") & ~F.col("paid_before")

@@ -164,6 +164,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (LoadStopped, ReportsFailed, SchemaMismatch, TimeoutError) as failure:
         print(failure, file=sys.stderr)
         return 1
-    except StatementRefused as refusal:
-        print(refusal, file=sys.stderr)
+    except (StatementRefused, FileNotFoundError) as mistake:
+        print(mistake, file=sys.stderr)
         return 2

@@ -79,10 +79,15 @@ def booked_sales(shop: Shop, count_once: bool = False, paid_only: bool = False)
     return _weighted(orders, F.coalesce("times_paid", F.lit(0 if paid_only else 1)))
 
 
-def paid_lines(shop: Shop, count_once: bool = False) -> DataFrame:
-    """The lines of paid orders, with the order's header and the paid ``units`` and ``cents``."""
+def paid_lines(shop: Shop, count_once: bool = False, with_product: bool = False) -> DataFrame:
+    """The lines of paid orders, with the order's header and the paid ``units`` and ``cents``.
+
+    ``with_product`` keeps the lines of known products and adds the product. That join comes first,
+    so the result stays partitioned by order, as counting distinct orders needs.
+    """
+    lines = shop.order_items.join(shop.products, "product_id") if with_product else shop.order_items
     paid = paid_orders(shop, count_once).drop("product_id")
-    return lookup(shop.order_items, paid.hint("merge"), "order_id", "inner").withColumns(
+    return lookup(lines, paid.hint("merge"), "order_id", "inner").withColumns(
         {
             "units": F.col("quantity") * F.col("times_paid"),
             "cents": cents("total_price") * F.col("times_paid"),

@@ -1,5 +1,7 @@
 """The marketplace's tables by name, and the ways a job opens them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import apply_defaults, new_work_folder
@@ -43,10 +45,9 @@ class Shop(TableStore):
 
     @classmethod
     def for_load(cls, spark: SparkSession, store_dir: str | None) -> "Shop":
-        """The store that a load fills. If it is new, all its tables start empty."""
+        """The store that a load fills. Tables that it does not hold yet read as empty."""
         shop = cls(spark, store_dir or new_work_folder(spark))
-        if shop.version == 0:
-            shop.base = None
+        shop._state = replace(shop._state, starts_empty=True)
         return shop
 
 

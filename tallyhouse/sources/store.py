@@ -10,7 +10,7 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,19 +68,36 @@ class TableFiles:
         return T.StructType.fromJson(json.loads(self.schema_json)) if self.schema_json else None
 
     def after(self, write: Staged) -> "TableFiles":
-        """The table once ``write`` is published."""
-        if write.mode == "replace":
-            return TableFiles(write.schema.json(), [write.folder])
-        patches = self.patches if write.mode == "append" else [*self.patches, write.folder]
+        """These files with those of ``write`` on top."""
+        hides = write.mode in ("upsert", "delete")
+        patches = [*self.patches, write.folder] if hides else self.patches
         return TableFiles(write.schema.json(), [*self.folders, write.folder], patches)
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a store. With ``starts_empty``, a table that has no files is no error."""
+
+    bases: list[str]
+    starts_empty: bool = False
+    progress: dict[str, int] = field(default_factory=dict)
+    tables: dict[str, TableFiles] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "Manifest":
+        """The manifest that ``text`` holds as JSON."""
+        parts = json.loads(text)
+        tables = {name: TableFiles(**files) for name, files in parts.pop("tables").items()}
+        return cls(**parts, tables=tables)
+
+
 class TableStore:
     """The tables under ``root``, as of the newest commit at the time of opening.
 
-    A table that no commit has written is read from ``<base>/<table>.parquet``, so a plain folder of
-    Parquet tables is a store, and a new store can start from another without copying it. A store
-    takes one writer at a time: a commit fails if another was published since it was opened.
+    A table that no commit has written is read from ``<table>.parquet``, in ``root`` or else in the
+    folder that the store started from. So a plain folder of Parquet tables is a store, and a new
+    store copies nothing. A store takes one writer at a time: a commit fails if another was
+    published since it was opened.
     """
 
     def __init__(self, spark: SparkSession, root: str, start_from: str | None = None) -> None:
@@ -88,31 +105,39 @@ class TableStore:
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
         self.version = self._folder.last_in_sequence(MANIFEST)
-        self.base: str | None = self.root
-        self.progress: dict[str, int] = {}
-        self._tables: dict[str, TableFiles] = {}
         self._frames: dict[str, DataFrame] = {}
         if self.version:
-            manifest = json.loads(self._folder.read_text(MANIFEST.format(self.version)))
-            self.base, self.progress = manifest["base"], manifest["progress"]
-            self._tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
+            self._state = Manifest.parse(self._folder.read_text(MANIFEST.format(self.version)))
         elif start_from:
-            origin = TableStore(spark, start_from)
-            self.base, self._tables = origin.base, origin._tables
+            origin = TableStore(spark, start_from)._state
+            self._state = replace(origin, bases=[self.root, *origin.bases], progress={})
+        else:
+            self._state = Manifest(bases=[self.root])
+
+    def last_batch(self, stream: str) -> int:
+        """The number of the last committed micro-batch of ``stream``; -1 if there is none."""
+        return self._state.progress.get(stream, -1)
+
+    def plain_folder_of(self, table: str) -> str | None:
+        """The nearest folder that holds ``<table>.parquet``, if any does."""
+        folders = (Folder(self.spark, base) for base in self._state.bases)
+        return next((folder.uri for folder in folders if folder.has(f"{table}.parquet")), None)
 
     def files(self, table: str) -> TableFiles:
         """The schema and the folders of ``table``; it has neither if it is unknown."""
-        if table in self._tables:
-            return self._tables[table]
+        if table in self._state.tables:
+            return self._state.tables[table]
         if table not in SCHEMAS:
             return TableFiles(None)
-        inherited = self.base and table not in DERIVED_TABLES
-        folders = [f"{self.base}/{table}.parquet"] if inherited else []
-        return TableFiles(SCHEMAS[table].json(), folders)
+        if folder := self.plain_folder_of(table):
+            return TableFiles(SCHEMAS[table].json(), [f"{folder}/{table}.parquet"])
+        if table in DERIVED_TABLES or self._state.starts_empty:
+            return TableFiles(SCHEMAS[table].json())
+        raise FileNotFoundError(f"There is no {table}.parquet in {' or '.join(self._state.bases)}.")
 
     def written_tables(self) -> list[str]:
         """The names of the tables that a commit has written."""
-        return sorted(self._tables)
+        return sorted(self._state.tables)
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``. Later commits do not change the returned DataFrame."""
@@ -144,25 +169,24 @@ class TableStore:
 
     def preview(self, staged: Iterable[Staged]) -> Self:
         """The store as it will read once ``staged`` is published, to derive more writes from."""
-        future = copy.copy(self)
-        future._tables, future._frames = dict(self._tables), {}
+        future, tables = copy.copy(self), dict(self._state.tables)
+        future._state, future._frames = replace(self._state, tables=tables), {}
         for write in staged:
-            future._tables[write.table] = future.files(write.table).after(write)
+            before = TableFiles(None) if write.mode == "replace" else future.files(write.table)
+            tables[write.table] = before.after(write)
         return future
 
     def publish(self, staged: Iterable[Staged], progress: Mapping[str, int] | None = None) -> None:
         """Make staged writes visible in one step."""
-        tables = self.preview(staged)._tables
-        reached = {**self.progress, **(progress or {})}
-        listed = {name: asdict(files) for name, files in tables.items()}
-        manifest = {"base": self.base, "progress": reached, "tables": listed}
-        self._folder.publish_text(MANIFEST.format(self.version + 1), json.dumps(manifest, indent=1))
-        self.version += 1
-        self.progress, self._tables, self._frames = reached, tables, {}
+        reached = {**self._state.progress, **(progress or {})}
+        state = replace(self.preview(staged)._state, progress=reached)
+        self._folder.publish_text(MANIFEST.format(self.version + 1), json.dumps(asdict(state)))
+        self.version, self._state, self._frames = self.version + 1, state, {}
 
     def compact(self, max_folders: int = 1) -> list[str]:
         """Rewrite the tables spread over more than ``max_folders`` folders, and name them."""
-        crowded = [name for name, files in self._tables.items() if len(files.folders) > max_folders]
+        tables = self._state.tables
+        crowded = [name for name, files in tables.items() if len(files.folders) > max_folders]
         if crowded:
             self.commit(Write("replace", table, self._in_key_order(table)) for table in crowded)
         return crowded

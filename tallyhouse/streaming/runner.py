@@ -52,11 +52,14 @@ class Stream:
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``<table>.parquet``, a file or a growing folder, in the declared schema."""
+        folder = Shop(self._shop.spark, self._data_dir).plain_folder_of(table)
+        if folder is None:
+            raise FileNotFoundError(f"There is no {table}.parquet in {self._data_dir} to follow.")
         reader = self._shop.spark.readStream.schema(SCHEMAS[table])
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # The braces make the path a pattern, which unlike a plain path may name a single file.
-        return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
+        return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
     def once(self, rows: DataFrame, key: str) -> DataFrame:
         """``rows`` without redeliveries. Any watermark is on arrival time, so no row is late."""
@@ -68,7 +71,7 @@ class Stream:
 
     def has_started(self) -> bool:
         """Whether the store holds a batch of this stream."""
-        return self._name in self._shop.progress
+        return self._shop.last_batch(self._name) >= 0
 
     def run(
         self,
@@ -84,7 +87,7 @@ class Stream:
             # store's session, where joins are adaptive and know the batch's size.
             with scratch_folder(shop.spark) as folder:
                 batch.write.parquet(folder)
-                if number > shop.progress.get(self._name, -1):
+                if number > shop.last_batch(self._name):
                     arrived = shop.spark.read.schema(batch.schema).parquet(folder)
                     shop.commit(writes_for(arrived), progress={self._name: number})
             shop.compact(self._pace.max_folders)

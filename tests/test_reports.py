@@ -42,6 +42,18 @@ def test_single_page_agrees_with_the_layout_of_all_pages(spark, sample_dir, sort
     assert_same_rows(page, layout.where(f"page_by_{sort} = 2").select(page.columns))
 
 
+def test_recent_orders_looks_past_any_number_of_orders_without_lines(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        customers=[(1, "Ana", "Ito", "North", "1 Elm")],
+        products=[(1, "Mug", Decimal(3), Decimal(1), 1)],
+        order_headers=[(number, DAY, 1, 1, 1, "Pending") for number in range(100)],
+        order_items=[(number, number, 1, 1, Decimal(3), Decimal(3)) for number in (0, 99)],
+    )
+    recent = orders.recent_orders(spark, folder).select("place", "order_id", "payment_id")
+    assert_same_rows(recent, [(1, 99, None), (2, 0, None)])
+
+
 def test_history_of_one_customer(spark, awkward_dir):
     sql = f"FROM ({DEFINITIONS['customer_order_history']}) WHERE customer_id = 2"
     history = orders.customer_order_history(spark, awkward_dir, customer_id=2)

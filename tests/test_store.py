@@ -9,10 +9,10 @@ import pytest
 
 from tallyhouse.session import shared_folder
 from tallyhouse.sources.csv_export import current_export, export_csv
-from tallyhouse.sources.shop import frozen_copy
+from tallyhouse.sources.shop import Shop, frozen_copy
 from tallyhouse.sources.store import TableStore, Write
 from tests.support.results import assert_same_rows
-from tests.support.tables import frame, write_tables
+from tests.support.tables import add_file, frame, write_tables
 
 
 @pytest.fixture
@@ -76,9 +76,20 @@ def test_frozen_copy_ignores_later_commits(spark, store):
     assert_same_rows(TableStore(spark, frozen).read("sellers"), [(7, "old")])
 
 
-def test_unknown_table_is_an_error(store):
+def test_unknown_or_missing_table_is_an_error_and_not_empty(spark, store, tmp_path):
     with pytest.raises(KeyError, match="no table 'nothing'"):
         store.read("nothing")
+    with pytest.raises(FileNotFoundError, match="sellers.parquet"):
+        TableStore(spark, str(tmp_path / "mistyped")).read("sellers")
+
+
+def test_load_into_a_plain_folder_keeps_its_other_tables(spark, tmp_path):
+    add_file(tmp_path, "categories", [(1, "Tea")])
+    shop = Shop.for_load(spark, str(tmp_path))
+    shop.commit([sellers(shop, "replace", (1, "a"))])
+    reopened = Shop(spark, str(tmp_path))
+    assert_same_rows(reopened.categories, [(1, "Tea")])
+    assert reopened.products.isEmpty()
 
 
 def test_cluster_without_a_shared_folder_is_refused():
