@@ -17,6 +17,8 @@ from tallyhouse.operators.joins import Keys, key_list, large_groups, lookup, not
 from tallyhouse.operators.ordered import running_sum, with_running
 from tallyhouse.session import materialize, max_rows_per_group
 
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def flag_taken(
     rows: DataFrame, keys: Keys, order: Sequence[str], flag: str, among: Column | None = None
@@ -46,7 +48,7 @@ def with_available(
     waiting = claims.withColumn("_left", F.col(budget))
     settled = []
     while not (large := large_groups(waiting, group)).isEmpty():
-        large = materialize(large)
+        large = _broadcast_if_few(large)
         small = waiting.join(large, group, "left_anti")
         done, waiting = _until_surprise(waiting.join(large, group, "semi"), group, order, amount)
         settled += [_settle_small(small, group, order, amount), done]
@@ -54,6 +56,12 @@ def with_available(
     return stack(settled).select(*claims.columns, "available")
 
 
+def _broadcast_if_few(groups: DataFrame) -> DataFrame:
+    """One narrow row per group, counted, and marked for broadcast only if there are few."""
+    groups = materialize(groups)
+    return F.broadcast(groups) if groups.count() <= MAX_BROADCAST_GROUPS else groups
+
+
 def _settle_small(claims: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
     """Settle groups of bounded size: a fold finds a group's surprises, which decide the rest."""
 
@@ -104,7 +112,7 @@ def _until_surprise(
         .groupBy(group)
         .agg(F.min(turn).alias("_until"), F.min_by(left_after, turn).alias("_left_after"))
     )
-    marked = lookup(assumed, surprises, group)
+    marked = assumed.join(_broadcast_if_few(surprises), group, "left")
     later = F.coalesce(turn > F.col("_until"), F.lit(False))
     rest = marked.where(later).withColumn("_left", F.col("_left_after")).select(claims.columns)
     return marked.where(~later).select(assumed.columns), materialize(rest)

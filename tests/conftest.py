@@ -1,14 +1,13 @@
 """The session and the table folders that all tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.shop import Shop
 from tests.support.awkward import Marketplace
 from tests.support.results import AS_IF_LARGE, settings
-from tests.support.tables import write_tables
+from tests.support.running import publish_or_crash
+from tests.support.tables import sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,16 +26,24 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def crashable_commits():
+    """Let tests plan a crash at a commit of their own store."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Shop, "publish", publish_or_crash)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """Sample tables with enough rows for estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Writing small tables as Parquet and reading them back without Spark."""
 
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,11 @@ from tallyhouse.sources.schemas import CORE_TABLES, INPUT_TABLES, SCHEMAS
 START = datetime(2025, 7, 1, tzinfo=UTC)
 
 
+def sample_folder(scale: str) -> str:
+    """The folder of the sample tables at one scale."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def at(hours: float) -> datetime:
     """The moment that many hours after the start of July 2025."""
     return START + timedelta(hours=hours)

@@ -13,13 +13,14 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.quality.audit import load_verification
 from tallyhouse.replay.job import request_log_replay
 from tallyhouse.reports.revenue import revenue_daily
-from tallyhouse.session import map_concurrently
+from tallyhouse.session import map_concurrently, sibling_session
 from tallyhouse.sources.schemas import CORE_TABLES
 from tallyhouse.sources.shop import Shop
 from tests.support.awkward import Marketplace
 from tests.support.one_by_one import OneByOne
-from tests.support.results import assert_same_rows, bag
-from tests.support.tables import add_file, numbered_requests, write_tables
+from tests.support.results import AS_IF_LARGE, assert_same_rows, bag, settings
+from tests.support.running import crash, selected, side_by_side
+from tests.support.tables import add_file, numbered_requests, sample_folder, write_tables
 
 DAY = date(2025, 6, 1)
 FIVE = Decimal(5)
@@ -77,10 +78,21 @@ def assert_store_equals(spark, store_dir, model):
     map_concurrently(spark, lambda pair: assert_same_rows(*pair), pairs)
 
 
+@pytest.fixture(scope="module")
+def job_stores(request, spark, awkward_dir, tmp_path_factory):
+    """The store that each selected job has written from the awkward tables."""
+    stores = tmp_path_factory.mktemp("jobs")
+
+    def run(name):
+        JOBS[name](spark, awkward_dir, str(stores / name))
+        return str(stores / name)
+
+    return side_by_side(run, [case["name"] for case in selected(request)])
+
+
 @pytest.mark.parametrize("name", TYPES_OF_JOB)
-def test_job_writes_what_single_requests_would(spark, awkward_dir, store_dir, name):
-    JOBS[name](spark, awkward_dir, store_dir)
-    assert_store_equals(spark, store_dir, OneByOne(awkward_dir, TYPES_OF_JOB[name]))
+def test_job_writes_what_single_requests_would(spark, awkward_dir, job_stores, name):
+    assert_store_equals(spark, job_stores[name].result(), OneByOne(awkward_dir, TYPES_OF_JOB[name]))
 
 
 def test_refused_checkout_leaves_its_units_to_a_smaller_one(spark, tmp_path, store_dir):
@@ -146,7 +158,7 @@ def test_edits_in_one_batch_cannot_pass_a_name_on(spark, tmp_path, store_dir):
     assert outcomes(stored) == ["updated", "duplicate_name", "duplicate_name", "updated"]
 
 
-def test_replay_lets_each_request_see_earlier_effects(spark, tmp_path, store_dir):
+def a_chain_of_dependent_requests(spark, place, store_dir):
     story = [
         (product("Sencha"), "duplicate_name"),
         (product("Matcha", 1), "updated"),
@@ -161,32 +173,46 @@ def test_replay_lets_each_request_see_earlier_effects(spark, tmp_path, store_dir
         (("send_flowers", {}), "unknown_type"),
     ]
     requests, expected = zip(*story)
-    folder = write_tables(tmp_path, **CORNER_SHOP, requests=numbered_requests(*requests))
+    folder = write_tables(place, **CORNER_SHOP, requests=numbered_requests(*requests))
     assert outcomes(request_log_replay(spark, folder, store_dir)) == list(expected)
-    assert_store_equals(spark, store_dir, OneByOne(folder))
+    return folder
+
 
+def tangled_requests_as_if_large(spark, place, store_dir):
+    folder = write_tables(place, **Marketplace(seed=2).tables())
+    with settings(spark, AS_IF_LARGE):
+        request_log_replay(spark, folder, store_dir)
+    return folder
 
-def test_replay_of_tangled_requests_equals_single_requests(spark, tmp_path, store_dir, as_if_large):
-    folder = write_tables(tmp_path, **Marketplace(seed=2).tables())
+
+def a_crash_between_slices(spark, place, store_dir):
+    folder = sample_folder("sf0.001")
+    with crash(store_dir, commit=2):
+        request_log_replay(spark, folder, store_dir, slice_size=350)
+    assert Shop(spark, store_dir).read("request_outcomes").count() == 350
     request_log_replay(spark, folder, store_dir)
-    assert_store_equals(spark, store_dir, OneByOne(folder))
+    return folder
 
 
-def test_stopped_replay_resumes_after_its_last_slice(spark, sample_dir, store_dir, monkeypatch):
-    publish = Shop.publish
+@pytest.fixture(scope="module")
+def replays(request, spark, tmp_path_factory):
+    """The input folder and the store of each selected scenario, run in a session of its own."""
+    places = tmp_path_factory.mktemp("replays")
 
-    def fail_after_one_commit(shop, *arguments):
-        if shop.version == 1:
-            raise OSError("cluster lost")
-        publish(shop, *arguments)
+    def run(scenario):
+        place = places / scenario.__name__
+        return scenario(sibling_session(spark), place, str(place / "store")), str(place / "store")
+
+    return side_by_side(run, [case["scenario"] for case in selected(request)])
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
-        patch.setattr(Shop, "publish", fail_after_one_commit)
-        request_log_replay(spark, sample_dir, store_dir, slice_size=350)
-    assert Shop(spark, store_dir).read("request_outcomes").count() == 350
 
-    request_log_replay(spark, sample_dir, store_dir)
-    assert_store_equals(spark, store_dir, OneByOne(sample_dir))
+@pytest.mark.parametrize(
+    "scenario",
+    [a_chain_of_dependent_requests, tangled_requests_as_if_large, a_crash_between_slices],
+)
+def test_replay_writes_what_single_requests_would(spark, replays, scenario):
+    folder, store_dir = replays[scenario].result()
+    assert_store_equals(spark, store_dir, OneByOne(folder))
 
 
 def test_replay_without_requests_returns_nothing(spark, empty_dir):

@@ -1,12 +1,11 @@
 """Every job that has a SQL definition returns exactly its rows: on sample, awkward and no data."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
 from tests.support.results import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.support.running import selected, side_by_side
 
 DEFINITIONS = sql_definitions()
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -21,12 +20,9 @@ def runs(request, spark):
         result = JOBS[name](spark, folder)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    names = [case["name"] for case in cases if case["runs"] == request.param]
+    names = [case["name"] for case in selected(request) if case["runs"] == request.param]
     with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
-        with ThreadPoolExecutor(4) as pool:
-            results = {name: pool.submit(run, name) for name in names}
-    return folder, results
+        return folder, side_by_side(run, names)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)

@@ -16,6 +16,7 @@ from tallyhouse.streaming.runner import Pace
 from tests.support.line_by_line import judge_lines, loaded_rows
 from tests.support.one_by_one import MODES, OneByOne
 from tests.support.results import assert_same_rows, records, run_sql
+from tests.support.running import crash, selected, side_by_side
 from tests.support.tables import add_file, at, read_table, write_tables
 
 DEFINITIONS = sql_definitions()
@@ -60,72 +61,62 @@ SIDE_OUTPUTS = {
 }
 
 
-@pytest.fixture
-def run_roughly(spark, awkward_dir, tmp_path, store_dir, monkeypatch):
-    """Run a stream over shuffled thirds of its input, crashing before and after a commit."""
+@pytest.fixture(scope="module")
+def rough_runs(request, spark, awkward_dir, tmp_path_factory):
+    """Each stream's result and store after shuffled thirds of its input and two crashes."""
 
-    def crash_in(name, folder, pace, after_publishing):
-        publish = Shop.publish
-
-        def crash(shop, *arguments):
-            if after_publishing:
-                publish(shop, *arguments)
-            raise OSError("cluster lost")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Shop, "publish", crash)
-            with pytest.raises(StreamingQueryException, match="cluster lost"):
-                JOBS[name](spark, folder, store_dir, pace)
-
-    def run(name, forget_after=None):
-        pace = Pace(files_per_batch=1, forget_after=forget_after, max_folders=2)
+    def run(case):
+        name, forget_after = case
+        job, pace = JOBS[name], Pace(files_per_batch=1, forget_after=forget_after, max_folders=2)
         streamed = {table: read_table(awkward_dir, table) for table in STREAMED_TABLES[name]}
         for rows in streamed.values():
             random.Random(3).shuffle(rows)
         static = {table: read_table(awkward_dir, table) for table in CORE_TABLES}
         first = {table: rows[0::3] for table, rows in streamed.items()}
-        folder = write_tables(tmp_path / "tables", **(static | first))
-        crash_in(name, folder, pace, after_publishing=False)
-        crash_in(name, folder, pace, after_publishing=True)
+        folder = write_tables(places[case] / "tables", **(static | first))
+        store_dir = str(places[case] / "store")
+        for after_publishing in (False, True):
+            with crash(store_dir, commit=1, after_publishing=after_publishing):
+                job(spark, folder, store_dir, pace)
         for third in (1, 2):
             for table, rows in streamed.items():
                 add_file(folder, table, rows[third::3])
-        return JOBS[name](spark, folder, store_dir, pace)
-
-    return run
-
-
-@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name in DEFINITIONS])
-def test_stream_survives_disorder_and_crashes(spark, awkward_dir, store_dir, run_roughly, name):
-    assert_same_rows(run_roughly(name), run_sql(DEFINITIONS[name], awkward_dir))
+        return job(spark, folder, store_dir, pace), Shop(spark, store_dir)
+
+    cases = [(case["name"], case.get("forget_after")) for case in selected(request)]
+    places = {case: tmp_path_factory.mktemp("stream") for case in cases}
+    return side_by_side(run, cases)
+
+
+@pytest.mark.parametrize(
+    "name, forget_after",
+    [
+        *[(name, None) for name in STREAMED_TABLES if name in DEFINITIONS],
+        ("customer_counters_stream", "1 hour"),
+    ],
+)
+def test_stream_survives_disorder_and_crashes(awkward_dir, rough_runs, name, forget_after):
+    result, shop = rough_runs[name, forget_after].result()
+    assert_same_rows(result, run_sql(DEFINITIONS[name], awkward_dir))
     if name in SIDE_OUTPUTS:
         table, key, sql = SIDE_OUTPUTS[name]
-        assert_same_rows(Shop(spark, store_dir).read(table).select(key), run_sql(sql, awkward_dir))
-
+        assert_same_rows(shop.read(table).select(key), run_sql(sql, awkward_dir))
 
-def test_bounded_state_drops_redeliveries_but_no_late_change(awkward_dir, run_roughly):
-    name = "customer_counters_stream"
-    counters = run_roughly(name, forget_after="1 hour")
-    assert_same_rows(counters, run_sql(DEFINITIONS[name], awkward_dir))
 
-
-def test_shipment_stream_keeps_the_lowest_line_of_each_id(
-    spark, awkward_dir, store_dir, run_roughly
-):
+@pytest.mark.parametrize("name", ["shippings_csv_stream"])
+def test_shipment_stream_keeps_the_lowest_line_of_each_id(awkward_dir, rough_runs, name):
+    result, shop = rough_runs[name, None].result()
     lines = read_table(awkward_dir, "csv_lines")
-    assert_same_rows(run_roughly("shippings_csv_stream"), loaded_rows(lines, "shippings"))
-    bad = [
-        line[:2] for line in judge_lines(lines, "shippings") if line[1] in ("malformed", "invalid")
-    ]
-    assert_same_rows(
-        Shop(spark, store_dir).read("csv_quarantine").select("line_id", "outcome"), bad
-    )
+    assert_same_rows(result, loaded_rows(lines, "shippings"))
+    judged = judge_lines(lines, "shippings")
+    bad = [line[:2] for line in judged if line[1] in ("malformed", "invalid")]
+    assert_same_rows(shop.read("csv_quarantine").select("line_id", "outcome"), bad)
 
 
-def test_checkout_stream_neither_oversells_nor_holds_back(
-    spark, awkward_dir, store_dir, run_roughly
-):
-    decisions = records(run_roughly("checkout_stream"))
+@pytest.mark.parametrize("name", ["checkout_stream"])
+def test_checkout_stream_neither_oversells_nor_holds_back(awkward_dir, rough_runs, name):
+    result, shop = rough_runs[name, None].result()
+    decisions = records(result)
     before = OneByOne(awkward_dir, types=[])
     eligible = {
         row["request_id"]: (row["quantity"] or 0) >= 1
@@ -153,7 +144,7 @@ def test_checkout_stream_neither_oversells_nor_holds_back(
         (r["inventory_id"], r["stock"] - sold[r["product_id"]]) for r in before.rows("inventory")
     ]
     assert sold
-    assert_same_rows(Shop(spark, store_dir).inventory.select("inventory_id", "stock"), remaining)
+    assert_same_rows(shop.inventory.select("inventory_id", "stock"), remaining)
 
 
 def test_late_stock_write_does_not_bring_a_deleted_row_back(spark, tmp_path, store_dir):
