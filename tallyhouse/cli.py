@@ -91,6 +91,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List a store's folders that its current version does not use."""
+    for folder in Shop(spark, options.folder).unused_folders():
+        print(folder)
+    return 0
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
 
@@ -152,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_output_options(sql)
     _add_output_options(command(_compare, "folder", "expected", "actual"))
     command(_compact, "folder")
+    command(_unused, "folder")
     return parser
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_DATE
 from tallyhouse.functions.money import cents, or_zero, rounded_ratio
+from tallyhouse.operators.joins import key_span
 from tallyhouse.operators.ordered import first_rows_per_group
 from tallyhouse.plans.calendar import days_between, trading_days
 from tallyhouse.plans.sales import revenue_sum
@@ -39,8 +40,10 @@ def _new_customers(shop: Shop) -> DataFrame:
 
 def _snapshot_write(shop: Shop, days: DataFrame, orders: DataFrame) -> Write:
     """Upsert a row for each of ``days``; ``orders`` holds at least the orders of those days."""
-    lines = shop.order_items.join(orders.select("order_id", "order_date"), "order_id").withColumn(
-        "cents", cents("total_price")
+    lines = (
+        shop.order_items.where(key_span(orders, "order_id"))
+        .join(orders.select("order_id", "order_date"), "order_id")
+        .withColumn("cents", cents("total_price"))
     )
     totals = lines.groupBy("order_date").agg(
         F.countDistinct("order_id").alias("orders"), revenue_sum(), F.sum("quantity").alias("units")

@@ -191,6 +191,21 @@ class TableStore:
             self.commit(Write("replace", table, self._in_key_order(table)) for table in crowded)
         return crowded
 
+    def unused_folders(self) -> list[str]:
+        """The folders of older versions and stopped runs, for a retention job to consider.
+
+        Readers of an older version, and stores started from this one, may still need them. Folders
+        staged for the next commit are left out.
+        """
+        unused = []
+        for table, files in self._state.tables.items():
+            for name in Folder(self.spark, f"{self.root}/{table}").names():
+                folder, staged_for = f"{self.root}/{table}/{name}", name.partition("-")[0]
+                settled = staged_for.isdigit() and int(staged_for) <= self.version
+                if settled and folder not in files.folders:
+                    unused.append(folder)
+        return unused
+
     def _in_key_order(self, table: str) -> DataFrame:
         """A patched table sorted by key, so that reads of a range of keys can skip the rest."""
         rows = self.read(table)

@@ -72,13 +72,12 @@ def daily_revenue_stream(
         days = sales.groupBy("order_date").agg(
             F.count_if(first_paid).alias("orders"), revenue_sum()
         )
-        tables = {"daily_revenue": days, "counted_orders": sales.where(first_paid)}
-        if not stream.has_started():
-            return [Write("replace", table, rows) for table, rows in tables.items()]
-        return [
-            add_to_totals(shop, "daily_revenue", days),
-            Write("append", "counted_orders", tables["counted_orders"]),
-        ]
+        newly_counted = sales.where(first_paid)
+        if stream.has_started():
+            revenue, mode = add_to_totals(shop, "daily_revenue", days), "append"
+        else:
+            revenue, mode = Write("replace", "daily_revenue", days), "replace"
+        return [revenue, Write(mode, "counted_orders", newly_counted)]
 
     payments = stream.read("payments").where(is_completed()).select("order_id", "payment_status")
     stream.run(payments, writes_for)

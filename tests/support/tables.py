@@ -40,7 +40,8 @@ def add_file(folder: Path | str, table: str, rows: Iterable[dict | tuple]) -> No
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), files / name)
+    pq.write_table(pa.Table.from_pylist(records, schema), files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tallyhouse.cli import main
 from tallyhouse.session import shared_folder
 from tallyhouse.sources.csv_export import current_export, export_csv
 from tallyhouse.sources.shop import Shop, frozen_copy
@@ -69,6 +70,18 @@ def test_store_can_start_from_another_without_changing_it(spark, store, tmp_path
     assert_same_rows(TableStore(spark, store.root).read("sellers"), [(2, "b"), (3, "c")])
 
 
+def test_only_superseded_folders_are_listed_as_unused(store, capsys):
+    store.commit([sellers(store, "upsert", (1, "a2"))])
+    patch = store.files("sellers").patches
+    assert store.unused_folders() == []
+    assert main(["compact", store.root]) == 0
+    reopened = TableStore(store.spark, store.root)
+    reopened.stage(sellers(store, "append", (9, "not yet published")))
+    capsys.readouterr()
+    assert main(["unused", store.root]) == 0
+    assert capsys.readouterr().out.splitlines() == patch
+
+
 def test_frozen_copy_ignores_later_commits(spark, store):
     store.commit([sellers(store, "replace", (7, "old"))])
     frozen = frozen_copy(spark, store.root)

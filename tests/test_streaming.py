@@ -1,7 +1,9 @@
 """Streams reach the same tables however their input is ordered, batched, stopped and restarted."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.changes.rules import PARTIES
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
+from tallyhouse.session import sibling_session
 from tallyhouse.sources.schemas import CORE_TABLES, TABLE_OF_KEY
 from tallyhouse.sources.shop import Shop
 from tallyhouse.streaming.runner import Pace
@@ -165,6 +168,32 @@ def test_late_stock_write_does_not_bring_a_deleted_row_back(spark, tmp_path, sto
         JOBS["stock_guard_stream"](spark, folder, store_dir, strict=True)
 
 
+def test_stream_with_an_interval_takes_up_files_while_it_runs(spark, tmp_path, store_dir):
+    def insert(number):
+        times = {"change_id": number, "changed_at": at(0), "published_at": at(0)}
+        return times | {"entity": "order_headers", "change_type": "INSERT", "customer_id": 1}
+
+    def wait_for_commit(number):
+        deadline = time.monotonic() + 120
+        while Shop(spark, store_dir).version < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder, session = write_tables(tmp_path, row_changes=[insert(1)]), sibling_session(spark)
+    with ThreadPoolExecutor(1) as pool:
+        job, pace = JOBS["customer_counters_stream"], Pace(interval="1 second")
+        running = pool.submit(job, session, folder, store_dir, pace)
+        try:
+            wait_for_commit(1)
+            add_file(folder, "row_changes", [insert(1), insert(2)])
+            wait_for_commit(2)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(running.result(), [(1, 2, None)])
+
+
 @pytest.mark.parametrize("name", ["checkout_stream", "shippings_csv_stream"])
 def test_stream_without_input_returns_nothing(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).count() == 0
