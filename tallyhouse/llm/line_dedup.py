@@ -38,8 +38,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     tune(docs.sparkSession)
     with scratch_stages(docs.sparkSession) as stage:
         lines = stage(_sequences(stage(_lines(docs)), min_lines, min_chars))
-        symbols = lines.select("at", "first", "end", "symbol", "run_lines")
-        copies = _later_copies(rank_suffixes(symbols, stage), stage)
+        symbols = lines.select("at", "first", "end", "symbol", "shortest", "longest")
+        copies = _in_later_copies(rank_suffixes(symbols, stage), stage)
         runs = staged(merged_spans(lines.join(copies, "at", "left_semi")))
     return attach(docs, document_key(), runs, lambda found: _without(found["spans"]))
 
@@ -80,8 +80,8 @@ def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Lay out the stretches of lines that occur more than once as sequences of line ids.
 
     No repeat can cross a line that occurs only once, so those are left out. Positions follow the
-    order of the corpus. ``run_lines`` and ``stop`` describe the shortest run from each line on that
-    is long enough to delete; ``run_lines`` is null if there is none.
+    order of the corpus. From each line, the runs of ``shortest`` to ``longest`` lines have to be
+    looked up: shorter ones do not count, and longer ones are covered by those of the next lines.
     """
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
     ids = ordered_names(repeated, "digest").select("digest", F.col("name").alias("symbol"))
@@ -97,35 +97,36 @@ def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     stretch = Window.partitionBy("doc", "stretch")
     in_order = stretch.orderBy("offset")
     ahead = in_order.rangeBetween(0, min_chars - 1)
-    enough_lines = F.lead("stop", min_lines - 1).over(in_order)
-    counts = enough_lines.isNotNull() & (F.sum("chars").over(ahead) >= min_chars)
+    end = F.max("at").over(stretch) + 1
+    counts = (end - F.col("at") >= min_lines) & (F.sum("chars").over(ahead) >= min_chars)
+    shortest = F.when(counts, F.greatest(F.count("*").over(ahead), F.lit(min_lines)))
+    until_next = F.coalesce(F.lead("shortest").over(in_order), F.col("end") - F.col("at"))
     offset = F.sum("chars").over(stretch.orderBy("at")) - F.col("chars")
-    return placed.withColumn("offset", offset).select(
-        "doc",
-        "at",
-        "symbol",
-        "start",
-        F.min("at").over(stretch).alias("first"),
-        (F.max("at").over(stretch) + 1).alias("end"),
-        F.when(counts, F.greatest(F.count("*").over(ahead), F.lit(min_lines))).alias("run_lines"),
-        F.greatest(F.max("stop").over(ahead), enough_lines).alias("stop"),
+    return (
+        placed.withColumn("offset", offset)
+        .withColumns({"first": F.min("at").over(stretch), "end": end, "shortest": shortest})
+        .withColumn("longest", F.greatest("shortest", until_next))
+        .select("doc", "start", "stop", "at", "first", "end", "symbol", "shortest", "longest")
     )
 
 
-def _later_copies(suffixes: DataFrame, stage: Stage) -> DataFrame:
-    """The positions at which a run starts that also starts earlier.
+def _in_later_copies(suffixes: DataFrame, stage: Stage) -> DataFrame:
+    """The positions that lie in a run which also starts earlier.
 
     Suffixes that begin with the same run fill an interval of the suffix array, inside which the
     common prefix of neighbours never falls below the run's length.
     """
-    starts_run = F.col("run_lines").isNotNull()
-    opening = F.when(F.col("lcp") < F.col("run_lines"), F.col("slot"))
-    slots = suffix_array(suffixes, stage).where(starts_run)
-    slots = stage(with_running(slots, ["slot"], {"interval": running_max(opening)}))
-    originals = slots.groupBy("interval").agg(F.min("at").alias("original"))
-    by_rank = lookup(slots, originals, "interval", "inner").select("rank", "original")
-    judged = lookup(suffixes.where(starts_run), by_rank, "rank", "inner")
-    return judged.where(F.col("at") > F.col("original")).select("at")
+    length = F.col("length")
+    runs = suffix_array(suffixes, stage).select(
+        "slot", "rank", "at", "lcp", F.explode(F.sequence("shortest", "longest")).alias("length")
+    )
+    opening = running_max(F.when(F.col("lcp") < length, F.col("slot")))
+    runs = stage(with_running(runs, ["slot"], {"interval": opening}, by="length"))
+    originals = runs.groupBy("length", "interval").agg(F.min("at").alias("original"))
+    by_rank = lookup(runs, originals, ["length", "interval"]).select("rank", "length", "original")
+    copies = lookup(suffixes, by_rank, "rank", "inner").where(F.col("at") > F.col("original"))
+    reach = copies.groupBy("at").agg(F.max(F.col("at") + length - 1).alias("last"))
+    return reach.select(F.explode(F.sequence("at", "last")).alias("at"))
 
 
 def _without(runs: Column) -> dict[str, Column]:
