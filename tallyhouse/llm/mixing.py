@@ -78,8 +78,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
         lambda found: {copies: _poisson_quantile(uniform, found["rate"], found["mass"])},
     )
     if (highest_rate or 0) > HIGHEST_RATE_IN_PLACE:
-        packed = counted.select(F.struct("*").alias("row"))
-        repeated = with_series(packed, F.col("row")[copies], copy).select("row.*", copy)
+        renamed = counted.toDF(*(unused_name() for _ in counted.columns[:-1]), copies)
+        repeated = with_series(renamed, F.col(copies), copy).toDF(*counted.columns, copy)
     else:
         numbers = F.when(F.col(copies) > 0, F.sequence(F.lit(1), copies))
         repeated = counted.withColumn(copy, F.explode(numbers))
