@@ -36,8 +36,8 @@ def near_duplicate_vectors(
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
     Adds ``n_links``, the number of other rows linked directly; ``component_id``, the smallest
-    ``vec_id`` within reach; and ``kept``, whether that is the row's own. Every link is found, and is
-    confirmed in double precision.
+    ``vec_id`` within reach; and ``kept``, whether that is the row's own. Every link is found, and
+    is confirmed in double precision.
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero or holds a
     null or non-finite value. Vectors of different lengths never link. Repeated rows link with each
@@ -166,8 +166,8 @@ def _contenders(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
     start, stop = 0, FIRST_DIMENSIONS
     while start < left.shape[1] and len(rows):
         products += left[rows, start:stop] @ right[columns, start:stop].T
-        rests = (np.linalg.norm(rest, axis=1) for rest in (left[rows, stop:], right[columns, stop:]))
-        possible = products + np.outer(*rests) >= least
+        rests = left[rows, stop:], right[columns, stop:]
+        possible = products + np.outer(*(np.linalg.norm(rest, axis=1) for rest in rests)) >= least
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
         rows, columns = rows[live_rows], columns[live_columns]
         products = products[np.ix_(live_rows, live_columns)]
@@ -208,8 +208,8 @@ def _compare_tiles(batches: Batches, threshold: float) -> Iterator[pa.RecordBatc
             one, two = one[once], two[once]
             links = np.bincount(np.r_[one, two], np.r_[copies[two], copies[one]], len(both))
             joins = nodes[_lowest_reachable(len(both), one, two)]
-            found = pa.record_batch({"node": nodes, "joins": joins, "links": links.astype(np.int64)})
-            yield found.filter(links > 0)
+            found = {"node": nodes, "joins": joins, "links": links.astype(np.int64)}
+            yield pa.record_batch(found).filter(links > 0)
 
 
 def _groups(nodes: DataFrame, found: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
     "comment commentlist comments consent cookie cookies copyright disclaimer footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
@@ -58,8 +58,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the ``main_text`` of each page's whole ``html``.
 
     Null or empty html, or a page of nothing but furniture, gives an empty text. Each row is handled
-    on its own, without a shuffle, so ids and repeated rows play no part. Other columns pass through,
-    but for one called ``text``.
+    on its own, without a shuffle, so ids and repeated rows play no part. Other columns pass
+    through, but for one called ``text``.
     """
 
     def main_texts(batch: pa.Array) -> pa.Array:
@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, a blank line between them, white space as single spaces."""
+    """The article's blocks in page order, a blank line apart, with single spaces inside."""
     page = Page(html)
     blocks = _blocks(page, _furniture(page))
     if not blocks:

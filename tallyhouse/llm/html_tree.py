@@ -12,7 +12,9 @@ BLOCKS = PARAGRAPHS | set(
     "article aside blockquote center details dialog div dl fieldset figure footer form header "
     "hgroup hr main menu nav ol section table tbody td tfoot thead tr ul".split()
 )
-CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+CHILDLESS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 IMPLIED = frozenset("html head body".split())
 
 # The open blocks that a start tag ends, besides a paragraph.
@@ -42,7 +44,7 @@ UNKNOWN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """``block`` is the nearest block around the element's content, which may be the element itself."""
+    """``block`` is the nearest block around the element's content, perhaps the element itself."""
 
     tag: str
     attributes: dict[str, str]

@@ -26,12 +26,12 @@ def source_rates(
     scale: float = 1.0,
     size: Column | None = None,
 ) -> DataFrame:
-    """Each ``source`` with its ``size``, target ``share``, and the ``rate`` of copies that meets it.
+    """Each ``source`` with its ``size``, target ``share``, and the ``rate`` that meets it.
 
     ``size`` measures a document, by default in characters plus one for its end. Shares follow
     ``weights``, among the sources that are present; one that is not named gets nothing. Without
-    ``weights`` they follow size to the power 1 / ``temperature``, which lifts small sources. The mix
-    is ``scale`` times as large as the input. Null is a source like any other.
+    ``weights`` they follow size to the power 1 / ``temperature``, which lifts small sources. The
+    mix is ``scale`` times as large as the input. Null is a source like any other.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in [scale, *(weights or {}).values()]):
         raise ValueError("temperature must be positive, and scale and weights finite and not less.")

@@ -1,8 +1,8 @@
 """Prediction by partial matching over bytes, with a context trie that is a pair of tables.
 
-A byte is predicted from the longest context that has been followed by it. Each longer context on the
-way costs an escape, estimated by method C (Moffat, 1990), and excludes its own bytes from the shorter
-ones. Below the empty context, all bytes that are not excluded are equally likely.
+A byte is predicted from the longest context that has been followed by it. Each longer context on
+the way costs an escape, estimated by method C (Moffat, 1990), and excludes its own bytes from the
+shorter ones. Below the empty context, all bytes that are not excluded are equally likely.
 
 An edge of the trie is a context followed by a byte, packed into an integer below a leading 1 bit.
 Dropping its last byte gives the context's node.
@@ -55,8 +55,8 @@ class ContextTrie:
     """The counts of a whole corpus; nothing is pruned.
 
     ``edges`` holds each ``edge`` with its ``count``, and ``depth``, the number of escapes that lead
-    to it. ``nodes`` holds each context's ``total`` count, its number of distinct ``symbols``, and the
-    count that these have in the next shorter context, where they are ``excluded``.
+    to it. ``nodes`` holds each context's ``total`` count, its number of distinct ``symbols``, and
+    the count that these have in the next shorter context, where they are ``excluded``.
     """
 
     order: int

@@ -18,8 +18,8 @@ SYMBOL = r"[#*$%&|<>]"
 STOP_WORDS = {
     "en": "a an and are as at be but by for from had has have he her his i in is it not of on or "
     "she that the their they this to was we were which will with you",
-    "de": "als am an auch auf aus bei das dass dem den der des die ein eine er es für hat ich im in "
-    "ist mit nach nicht sich sie sind und von war wie wir zu",
+    "de": "als am an auch auf aus bei das dass dem den der des die ein eine er es für hat ich im "
+    "in ist mit nach nicht sich sie sind und von war wie wir zu",
     "es": "a al como con de del el en es la las lo los más me no o para pero por que se si su sus "
     "un una y ya",
     "fr": "à au avec ce dans de des du elle en est et il je la le les ne nous on ou par pas plus "
@@ -73,8 +73,8 @@ def judge_quality(
 ) -> DataFrame:
     """Add the counts that the rules read, the names of the ``broken_rules``, and ``kept``.
 
-    * Words: ``n_words``, ``word_chars``, ``n_letter_words``, ``n_capital_words``, ``n_symbols``, and
-      ``n_repeat_words``, which lie in a window of five words that the text holds twice or more.
+    * Words: ``n_words``, ``word_chars``, ``n_letter_words``, ``n_capital_words``, ``n_symbols``,
+      and ``n_repeat_words``, which lie in a window of five words that the text holds twice or more.
     * ``n_stop_words`` of any language in ``stop_words``. It is null if the document has a ``lang``
       for which there is no list.
     * Lines that hold a word: ``n_lines``, ``line_chars``, ``n_bullet_lines``, ``n_ellipsis_lines``,
@@ -148,8 +148,9 @@ def _words_in_repeats(words: Column) -> Column:
             windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
         )
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), reach))
+        repeated = let(F.sort_array(placed), repeated_starts)
+        return F.when(all_differ, 0).otherwise(let(repeated, reach))
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, measure)).otherwise(0)

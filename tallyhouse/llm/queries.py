@@ -37,7 +37,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 20-word passages that occur earlier, and what is left."""
+    """How many words of each document lie in 20-word passages seen earlier, and what is left."""
     cleaned = remove_repeated_passages(use_all_cores(read_table(spark, data_dir)))
     kept_words = F.array_join(words_of(text_or_empty()), " ")
     return cleaned.select(
@@ -50,7 +50,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the known forms, and the spans of all kinds."""
+    """Each document's secrets: counts and a digest of the known forms, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -81,7 +81,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes they decode to."""
     vocabulary = bpe.Vocabulary.load(RANK_FILE, tokenizer_dir)
     ids = F.col("token_ids")
@@ -94,7 +96,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shuffled mix as large as the corpus, each source weighted by the square root of its size."""
+    """A shuffled mix as large as the corpus, with sources weighted by the root of their size."""
     return mix_sources(read_table(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Testing whether a token could be a uniformly random string in its encoding, as column expressions.
+"""Testing whether a token could be a uniformly random string in its encoding.
 
 The tests are the classic ones for random sequences (Knuth, volume 2, section 3.3). Each gives a
 p-value under the hypothesis that the token is random, so names, words and paths get small values.

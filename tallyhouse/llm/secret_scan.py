@@ -60,7 +60,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """One row per ``match``, in order, with the length of the ``gap`` since the last of its kind."""
+    """One row per ``match``, kind by kind, with the length of the ``gap`` since the last one."""
 
     def of_kind(kind: str, pattern: str) -> Column:
         def described(match: Column, gap: Column) -> Column:
@@ -70,7 +70,8 @@ def _matches(docs: DataFrame) -> DataFrame:
 
         def with_gaps(found: Column) -> Column:
             gaps = F.slice(F.split("text", pattern), 1, F.size(found))
-            return F.when(F.size(found) > 0, F.zip_with(found, gaps, described)).otherwise(F.array())
+            pairs = F.zip_with(found, gaps, described)
+            return F.when(F.size(found) > 0, pairs).otherwise(F.array())
 
         return let(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
 

@@ -1,8 +1,8 @@
 """Near-duplicate groups by SimHash, searched with multi-index hashing.
 
 Fingerprints that differ in few bits differ in even fewer within one of their segments. So each
-segment is the key of a table, which is probed with the small Hamming ball around a fingerprint's own
-segment (Norouzi, Punjani and Fleet, 2012). The matches are then checked on all 64 bits.
+segment is the key of a table, which is probed with the small Hamming ball around a fingerprint's
+own segment (Norouzi, Punjani and Fleet, 2012). The matches are then checked on all 64 bits.
 """
 
 from itertools import combinations, islice, repeat
@@ -53,9 +53,9 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that a document reaches by links, and ``kept`` marks the
     first document of each group.
 
-    All null and empty texts have fingerprint 0 and link like any others. Null ids come last; a group
-    of nothing else has a null ``component_id``. Rows equal in id and text get the same result. Other
-    columns pass through unless they have one of the added names.
+    All null and empty texts have fingerprint 0 and link like any others. Null ids come last; a
+    group of nothing else has a null ``component_id``. Rows equal in id and text get the same
+    result. Other columns pass through unless they have one of the added names.
     """
     tune(docs.sparkSession)
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
@@ -73,7 +73,7 @@ def near_duplicate_groups(
         "doc", "fingerprint", "component_id", (F.col("doc") == F.col("first")).alias("kept")
     )
     added = results.columns[1:]
-    return attach(docs, document_key(), results, lambda found: {name: found[name] for name in added})
+    return attach(docs, document_key(), results, lambda row: {name: row[name] for name in added})
 
 
 def drop_near_duplicates(
@@ -110,7 +110,8 @@ def hamming_links(
     entries = stack([not_matching(table, crowded, key).select(*key, own.alias("other")), crowded])
     in_crowd = F.col("other").isNull()
     is_near = F.bit_count(own.bitwiseXOR(F.col("other"))).between(1, max_distance)
-    matches = staged(lookup(stack(probes), entries, key, "inner").where(in_crowd | is_near).drop(*key))
+    fetched = lookup(stack(probes), entries, key, "inner")
+    matches = staged(fetched.where(in_crowd | is_near).drop(*key))
     crowd = matches.where(in_crowd).select("fingerprint").distinct()
     return matches.where(~in_crowd).unionByName(_links_through_midpoints(crowd, max_distance))
 

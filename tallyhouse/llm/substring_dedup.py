@@ -2,8 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of words one anchor: the short
 phrase inside it with the least hash. Equal windows have equal anchors, so joining on anchors misses
-no repeat, while only about one position in seven is shuffled. A seed is one occurrence of an anchor,
-and its context is the stretch covered by the windows that chose it.
+no repeat, while only about one position in seven is shuffled. A seed is one occurrence of an
+anchor, and its context is the stretch covered by the windows that chose it.
 
 Seeds are never compared pair by pair. Each is extended against the first seed of its anchor as far
 as its context goes, and the matches of neighbouring seeds join up into maximal repeats.
@@ -60,7 +60,8 @@ def remove_repeated_passages(
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged
     on the input. Words compare exactly, whatever white space lies between them; what is kept keeps
-    its layout. ``anchor_words`` changes only the cost: longer anchors are denser but more selective.
+    its layout. ``anchor_words`` changes only the cost: longer anchors are denser but more
+    selective.
 
     Adds ``removed_spans`` (word numbers from 0, ``stop`` exclusive), ``n_removed`` and the input's
     ``n_words``. A null text has no words and stays null. Rows equal in id and text are one document

@@ -1,12 +1,12 @@
 """A suffix array over many sequences of integers, built from DataFrame operations alone.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993), and those that are settled leave the
-sort (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
+Suffixes are sorted by prefix doubling (Manber and Myers, 1993), and those that are settled leave
+the sort (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
 
 A sequence is a run of rows with consecutive positions ``at``, from ``first`` up to the exclusive
-``end``. A suffix's ``rank`` lists the order-preserving names of its first 1, 2, 4, ... symbols, up to
-the first name that is its own or that covers all of it. So ranks compare as their suffixes do, no
-matter in which pass each was settled, and they are equal only for equal suffixes.
+``end``. A suffix's ``rank`` lists the order-preserving names of its first 1, 2, 4, ... symbols, up
+to the first name that is its own or that covers all of it. So ranks compare as their suffixes do,
+no matter in which pass each was settled, and they are equal only for equal suffixes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +44,8 @@ def _doubled(suffixes: DataFrame, width: int) -> DataFrame:
     second_half = F.lead("rank", width).over(Window.partitionBy("first").orderBy("at"))
     halves = F.concat(F.slice("rank", -1, 1), second_half)
     # Settled suffixes pass through the join on a key of their own, which matches nothing.
-    paired = suffixes.withColumn("halves", F.when(_unsettled(width), halves).otherwise(F.array("at")))
+    key = F.when(_unsettled(width), halves).otherwise(F.array("at"))
+    paired = suffixes.withColumn("halves", key)
     names = ordered_names(paired.where(_unsettled(width)).groupBy("halves").count(), "halves")
     refined = {
         "rank": F.array_compact(F.array_append("rank", F.col("name"))),
@@ -80,9 +81,7 @@ def _common_prefixes(pairs: DataFrame, suffixes: DataFrame, stage: Stage) -> Dat
     agreeing = F.array_position(F.zip_with("rank", "other_rank", F.equal_null), False) - 1
     skip = F.floor(F.pow(2, agreeing - 1))
     skipped = {name: F.col(name) + skip for name in ("lcp", "at", "other_at")}
-    goes_on = (
-        (F.col("skip") > 1) & (F.col("at") < F.col("end")) & (F.col("other_at") < F.col("other_end"))
-    )
+    goes_on = F.expr("skip > 1 AND `at` < `end` AND other_at < other_end")
     pairs, measured = pairs.withColumn("lcp", F.lit(0)), []
     while True:
         pairs = stage(pairs.withColumns({**skipped, "skip": skip}).drop("rank", "other_rank"))

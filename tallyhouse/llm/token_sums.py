@@ -37,7 +37,8 @@ def token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def merged(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         grouped = pa.Table.from_batches(tallies).group_by("values", use_threads=False)
-        return grouped.aggregate([("counts", "sum")]).rename_columns(["token", "count"]).to_batches()
+        sums = grouped.aggregate([("counts", "sum")])
+        return sums.rename_columns(["token", "count"]).to_batches()
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         held = []

@@ -53,7 +53,7 @@ def test_odd_rows(spark, vocabulary, encode_whole):
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
-    lists = frame(spark, [([0],), ([],), (None,), ([0, None],), ([-1],), ([10**6],)], "ids array<int>")
+    lists = frame(spark, zip([[0], [], None, [0, None], [-1], [10**6]]), "ids array<int>")
     found = [row[0] for row in lists.select(bpe.decoded(F.col("ids"), vocabulary)).collect()]
     assert found == [vocabulary.tokens[0], b"", None, None, None, None]
 

@@ -36,8 +36,8 @@ def test_article_is_found_in_each_layout(layout):
 
 def test_all_blocks_of_the_article_are_kept_in_order():
     html = (
-        "<article><h2>A &amp; B</h3><p><b>Op<i>en</i><br>line<p> x&nbsp;\n y &lt;p&gt; &#x1F600;</p>"
-        "loose <a href=/>link</a> 1 < 2<ul><li>one<li>two</ul><pre>a\n b</pre></article>"
+        "<article><h2>A &amp; B</h3><p><b>Op<i>en</i><br>line<p> x&nbsp;\n y &lt;p&gt; &#x1F600;"
+        "</p>loose <a href=/>link</a> 1 < 2<ul><li>one<li>two</ul><pre>a\n b</pre></article>"
     )
     blocks = ["A & B", "Open line", "x y <p> 😀", "loose link 1 < 2", "one", "two", "a b"]
     assert main_text(html) == "\n\n".join(blocks)

@@ -88,5 +88,6 @@ def test_chances_after_any_context_add_up_to_one(spark, model):
 
 def test_empty_tables(spark, model):
     assert collected(model.score(documents(spark, []))) == []
-    (row,) = collected(LanguageModel.train(documents(spark, [])).score(documents(spark, [(1, "a")])))
+    untrained = LanguageModel.train(documents(spark, []))
+    (row,) = collected(untrained.score(documents(spark, [(1, "a")])))
     assert (row["n_known"], row["base_score"], row["bits_per_byte"]) == (0, 0, pytest.approx(8))

@@ -43,7 +43,7 @@ def test_line_dedup_equals_trying_every_run(spark, sample_dir, texts):
 
 def test_secret_spans_hold_every_known_form(spark, sample_dir, texts):
     for row in records(queries.secret_scan(spark, sample_dir)):
-        listed = [span for span in row["spans"].split(",") if span and not span.startswith("random")]
+        listed = re.findall(r"(?:assign|access|hex):\d+:\d+", row["spans"])
         assert listed == ["{}:{}:{}".format(*span) for span in known_forms(texts[row["doc_id"]])]
 
 

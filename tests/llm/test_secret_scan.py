@@ -13,7 +13,9 @@ from tests.llm.support import by_id, collected, documents, prose
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def known_forms(text: str) -> list[tuple]:
@@ -40,7 +42,7 @@ def test_random_keys_are_found_and_long_names_are_not(spark):
     rng = random.Random(2)
     alphabets = [ascii_letters + digits + "+/", ascii_uppercase + "234567", digits + "ABCDEF"]
     keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(24, 90))) for _ in range(300)]
-    nouns = "request handler abstract factory service element builder context window manager".split()
+    nouns = "request handler abstract factory service element builder context view manager".split()
     styles = [lambda words: "".join(map(str.title, words)), "_".join, "/".join, "".join]
     names = [rng.choice(styles)(rng.sample(nouns, rng.randint(4, 7))) for _ in range(300)]
     names += ["ab12" * 10, ascii_letters + digits, "0" * 10 + "1" * 10, "-" * 40]
