@@ -59,7 +59,7 @@ RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", per="n_words", least=2, most=12, from_words=20),
     Rule("symbols", "n_symbols", per="word_chars", most=0.05),
-    Rule("wordless", "n_letter_words", per="n_words", least=0.6),
+    Rule("wordless", "n_letter_words", per="n_words", least=0.6, from_words=20),
     Rule("shouting", "n_capital_words", per="n_words", most=0.5),
     Rule("stop_words", "n_stop_words", per="n_words", least=0.03, from_words=50),
     Rule("repeated_lines", "dup_line_chars", per="line_chars", most=0.3),
