@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded, with_defaults
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.admission import flag_taken
-from tallyhouse.operators.joins import lookup, matching
+from tallyhouse.operators.joins import key_ranges, lookup, matching
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import TABLE_OF_KEY
@@ -26,12 +26,11 @@ class RequestBatch:
     ) -> None:
         self.shop = Shop.for_update(spark, data_dir, store_dir)
         self._wanted = is_type(*request_types)
-        self._requests = Shop(spark, data_dir).read("requests")
+        self.requests = Shop(spark, data_dir).read("requests").where(self._wanted)
 
     def pending(self) -> DataFrame:
         """The requests that the store has not decided yet, each once and with its defaults."""
-        unseen = self._requests.where(self._wanted).join(self.outcomes(), "request_id", "left_anti")
-        return materialize(with_defaults(unseen.distinct()))
+        return undecided(self.requests, self.shop)
 
     def publish(self, decided: DataFrame, writes: Iterable[Write]) -> None:
         """Commit the decisions together with their effects."""
@@ -42,6 +41,14 @@ class RequestBatch:
         return self.shop.read(OUTCOMES).where(self._wanted)
 
 
+def undecided(requests: DataFrame, shop: Shop) -> DataFrame:
+    """Those of ``requests`` that have no outcome in ``shop``, each once and with its defaults."""
+    if OUTCOMES in shop.written_tables():
+        decided = shop.read(OUTCOMES).where(key_ranges(requests, "request_id"))
+        requests = requests.join(decided, "request_id", "left_anti")
+    return materialize(with_defaults(requests.distinct()))
+
+
 def _rows_named(shop: Shop, requests: DataFrame, key: str) -> DataFrame:
     """The table of ``key``, or of a table that grows with every order just the rows named.
 

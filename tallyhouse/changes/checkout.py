@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import effects
-from tallyhouse.changes.batch import RequestBatch, with_existence, with_new_ids
-from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeeded
+from tallyhouse.changes.batch import OUTCOMES, RequestBatch, undecided, with_existence, with_new_ids
+from tallyhouse.changes.rules import PARTIES, REQUEST_ORDER, is_type, outcome_of, succeeded
 from tallyhouse.functions.money import money, or_zero
 from tallyhouse.operators.admission import with_available
 from tallyhouse.operators.joins import lookup, matching, stack
 from tallyhouse.operators.ordered import running_min, running_sum, with_running
-from tallyhouse.plans.bookkeeping import count_new_orders, sellable_stock, take_sold_stock
+from tallyhouse.plans.bookkeeping import (
+    count_new_orders,
+    log_write,
+    sellable_stock,
+    take_sold_stock,
+)
 from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.shop import Shop
+from tallyhouse.sources.store import Write
 
 CHECKOUT_TABLES = ("order_headers", "order_items", "payments", "shippings")
+CHECKOUT_ARGUMENTS = ("request_type", *PARTIES, "quantity", "payment_mode")
 
 
 def decide_checkouts(requests: DataFrame, shop: Shop) -> DataFrame:
@@ -35,7 +42,7 @@ def decide_checkouts(requests: DataFrame, shop: Shop) -> DataFrame:
         "available": F.col("quantity"),
     }
     checked = materialize(
-        lookup(parties.drop("price", "category_id"), catalog, "product_id")
+        lookup(parties, catalog, "product_id")
         .withColumns(with_ample_stock)
         .withColumn("eligible", outcome == "placed")
         .withColumn("claim", or_zero(F.when(F.col("eligible"), F.col("quantity"))).cast("bigint"))
@@ -46,16 +53,14 @@ def decide_checkouts(requests: DataFrame, shop: Shop) -> DataFrame:
     return stack([queued, checked.where(~F.col("stocked"))]).withColumn("outcome", outcome)
 
 
-def batch_checkout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Place orders while stock lasts; a refused request leaves its units to later, smaller ones.
+def checkout_writes(requests: DataFrame, shop: Shop) -> list[Write]:
+    """Decide the 'place_order' requests that ``shop`` has not decided yet; return all that follows.
 
-    A placed request gets an order, a line at the catalog price, a completed payment and a pending
-    shipment, and takes its quantity from every stock row of the product. These tables, the order
-    log, the customer counters and the category ledger change together or not at all.
+    Batches and the stream both go through here, so they share one record of what is decided.
     """
-    batch = RequestBatch(spark, data_dir, store_dir, "place_order")
-    shop, quantity = batch.shop, F.col("quantity")
-    checked = decide_checkouts(batch.pending(), shop).withColumns(
+    quantity = F.col("quantity")
+    orders = requests.where(is_type("place_order")).select(*REQUEST_ORDER, *CHECKOUT_ARGUMENTS)
+    checked = decide_checkouts(undecided(orders, shop), shop).withColumns(
         {
             "total_price": F.when(succeeded(), money(quantity * F.col("price"))),
             "stock_left": F.when(succeeded(), F.col("available") - quantity),
@@ -64,15 +69,27 @@ def batch_checkout(spark: SparkSession, data_dir: str, store_dir: str | None = N
     )
     new_ids = {key_of(table): "place_order" for table in CHECKOUT_TABLES}
     decided = with_new_ids(materialize(checked), shop, **new_ids)
-    writes = [
+    return [
         *[effects.append_rows(decided, table) for table in CHECKOUT_TABLES],
         take_sold_stock(shop, decided.where(succeeded())),
-        effects.append_log(effects.insert_log(decided), effects.shipping_log(decided)),
+        log_write(shop, effects.insert_log(decided), effects.shipping_log(decided)),
         count_new_orders(shop, effects.new_rows(decided, "order_headers")),
         effects.append_ledger(decided),
+        Write("append", OUTCOMES, decided),
     ]
-    batch.publish(decided, writes)
-    stock_left = F.col("stock_left").cast("int")
+
+
+def batch_checkout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Place orders while stock lasts; a refused request leaves its units to later, smaller ones.
+
+    A placed request gets an order, a line at the catalog price, a completed payment and a pending
+    shipment, and takes its quantity from every stock row of the product. These tables, the order
+    log, the customer counters and the category ledger change together or not at all. A
+    ``stock_left`` beyond the range of an int is shown as null; ``request_outcomes`` holds it.
+    """
+    batch = RequestBatch(spark, data_dir, store_dir, "place_order")
+    batch.shop.commit(checkout_writes(batch.requests, batch.shop))
+    stock_left = F.col("stock_left").try_cast("int").alias("stock_left")
     return batch.outcomes().select("request_id", "outcome", "order_id", "total_price", stock_left)
 
 

@@ -9,7 +9,7 @@ from tallyhouse.changes.rules import REQUEST_ORDER, is_type, outcome_of, succeed
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.admission import flag_taken
 from tallyhouse.operators.joins import flag_matches, lookup, matching
-from tallyhouse.plans.bookkeeping import moved_stock
+from tallyhouse.plans.bookkeeping import log_write, moved_stock
 from tallyhouse.session import materialize
 from tallyhouse.sources.store import Write
 
@@ -43,8 +43,8 @@ def batch_cancellation(
     cancelled = matching(shop.order_headers, checked.where(succeeded()), "order_id")
     writes = [
         Write("upsert", "order_headers", cancelled.withColumn("order_status", F.lit("Cancelled"))),
-        effects.upsert_stock(moved_stock(shop.inventory, returned, F.col("quantity"))),
-        effects.append_log(effects.cancellation_log(checked)),
+        Write("upsert", "inventory", moved_stock(shop.inventory, returned, F.col("quantity"))),
+        log_write(shop, effects.cancellation_log(checked)),
     ]
     batch.publish(decided, writes)
     return batch.outcomes().select("request_id", "order_id", "outcome", "units_returned")
@@ -105,13 +105,13 @@ def restock_and_set_stock(
         "last_stock_date": F.col("day"),
     }
     stock = lookup(shop.inventory, net, "product_id", "inner").withColumns(after)
-    batch.publish(decided, [effects.upsert_stock(stock)])
+    batch.publish(decided, [Write("upsert", "inventory", stock)])
     changes = batch.outcomes().where(succeeded()).groupBy("product_id").count()
     return lookup(shop.inventory, changes, "product_id").select(
         "inventory_id",
         "product_id",
         "warehouse_id",
-        F.col("stock").cast("bigint"),
+        "stock",
         "last_stock_date",
         or_zero("count").alias("requests_applied"),
     )

@@ -9,7 +9,7 @@ from tallyhouse.changes.rules import REQUEST_ORDER, outcome_of, succeeded
 from tallyhouse.functions.money import money
 from tallyhouse.operators.admission import first_come, flag_taken
 from tallyhouse.operators.joins import flag_matches, matching
-from tallyhouse.plans.bookkeeping import count_new_orders, with_category
+from tallyhouse.plans.bookkeeping import count_new_orders, log_write, with_category
 from tallyhouse.session import materialize
 from tallyhouse.sources.store import Write
 
@@ -24,7 +24,7 @@ def append_orders(spark: SparkSession, data_dir: str, store_dir: str | None = No
     decided = materialize(decide_first_wins(requests, "add_order", "order_id", "order_id_exists"))
     writes = [
         effects.append_rows(decided, "order_headers"),
-        effects.append_log(effects.insert_log(decided)),
+        log_write(batch.shop, effects.insert_log(decided)),
         count_new_orders(batch.shop, effects.new_rows(decided, "order_headers")),
     ]
     batch.publish(decided, writes)
@@ -86,7 +86,7 @@ def record_payments(spark: SparkSession, data_dir: str, store_dir: str | None =
     writes = [
         effects.append_rows(decided, "payments"),
         Write("upsert", "order_headers", shipped.withColumn("order_status", F.lit("Shipped"))),
-        effects.append_log(effects.shipping_log(decided)),
+        log_write(batch.shop, effects.shipping_log(decided)),
     ]
     batch.publish(decided, writes)
     return batch.outcomes().select(

@@ -249,5 +249,8 @@ def outcome_of(*request_types: str) -> Column:
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Add ``request_day``, the UTC day of the request, and fill in the arguments left out."""
-    filled = {name: F.expr(f"coalesce({name}, {_by_type(DEFAULTS[name])})") for name in DEFAULTS}
+    given = {name: name if name in requests.columns else "NULL" for name in DEFAULTS}
+    filled = {
+        name: F.expr(f"coalesce({given[name]}, {_by_type(DEFAULTS[name])})") for name in DEFAULTS
+    }
     return requests.withColumn("request_day", utc_day("requested_at")).withColumns(filled)

@@ -17,6 +17,21 @@ def first_match(
     return chain.otherwise(otherwise)
 
 
+def having(**keys: int | None) -> Column:
+    """Whether a row has each of the given ids; one given as None may be anything."""
+    wanted = F.lit(True)
+    for name, value in keys.items():
+        if value is not None:
+            wanted &= F.col(name) == value
+    return wanted
+
+
+def in_declared_order(column: str, values: Sequence[str], descending: bool = False) -> list[Column]:
+    """Sort by the order of ``values``, then unlisted values by code point, then nulls."""
+    direction = F.desc_nulls_last if descending else F.asc_nulls_last
+    return [direction(list_position(column, values)), direction(column)]
+
+
 def list_position(column: str, values: Sequence[str]) -> Column:
     """The place of the value in ``values``, from 1; null for an unlisted value."""
     return F.nullif(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0))

@@ -40,9 +40,9 @@ def load_with_triggers(
     target.commit(
         [
             Write("replace", "order_headers", current),
-            Write("replace", "order_logs", log),
+            bookkeeping.log_write(target, log, mode="replace"),
             Write("replace", "customer_counters", bookkeeping.order_counters(orders)),
             Write("replace", "category_ledger", bookkeeping.ledger_entries(lines, F.lit(today))),
         ]
     )
-    return target.read("order_logs").drop("changed_at")
+    return target.read("order_logs").drop("log_id", "changed_at")

@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import walks
-from tallyhouse.operators.joins import Keys, key_list, large_groups, lookup, not_matching, stack
-from tallyhouse.operators.ordered import running_sum, with_running
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import (
+    Keys,
+    broadcast_if_few,
+    key_list,
+    large_groups,
+    lookup,
+    not_matching,
+    stack,
+)
+from tallyhouse.operators.ordered import running_sum, with_row_number, with_running
 from tallyhouse.session import materialize, max_rows_per_group
 
-MAX_BROADCAST_GROUPS = 100_000
-
 
 def flag_taken(
     rows: DataFrame, keys: Keys, order: Sequence[str], flag: str, among: Column | None = None
@@ -48,7 +55,7 @@ def with_available(
     waiting = claims.withColumn("_left", F.col(budget))
     settled = []
     while not (large := large_groups(waiting, group)).isEmpty():
-        large = _broadcast_if_few(large)
+        large = broadcast_if_few(large)
         small = waiting.join(large, group, "left_anti")
         done, waiting = _until_surprise(waiting.join(large, group, "semi"), group, order, amount)
         settled += [_settle_small(small, group, order, amount), done]
@@ -56,12 +63,6 @@ def with_available(
     return stack(settled).select(*claims.columns, "available")
 
 
-def _broadcast_if_few(groups: DataFrame) -> DataFrame:
-    """One narrow row per group, counted, and marked for broadcast only if there are few."""
-    groups = materialize(groups)
-    return F.broadcast(groups) if groups.count() <= MAX_BROADCAST_GROUPS else groups
-
-
 def _settle_small(claims: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
     """Settle groups of bounded size: a fold finds a group's surprises, which decide the rest."""
 
@@ -112,7 +113,7 @@ def _until_surprise(
         .groupBy(group)
         .agg(F.min(turn).alias("_until"), F.min_by(left_after, turn).alias("_left_after"))
     )
-    marked = assumed.join(_broadcast_if_few(surprises), group, "left")
+    marked = assumed.join(broadcast_if_few(surprises), group, "left")
     later = F.coalesce(turn > F.col("_until"), F.lit(False))
     rest = marked.where(later).withColumn("_left", F.col("_left_after")).select(claims.columns)
     return marked.where(~later).select(assumed.columns), materialize(rest)
@@ -122,13 +123,14 @@ def first_come(claims: DataFrame, keys: Sequence[Keys], order: Sequence[str]) ->
     """The claims that get all of their ``keys``, when a refused claim reserves none of them.
 
     Each pass grants every claim that is the earliest on all its keys and drops the claims that lose
-    to those. Passes alternate with an ordered walk over a bounded start of what is still waiting,
-    so that a long chain of conflicts does not take a pass per link. No key may be null.
+    to those. Passes alternate with an ordered walk through each group of claims that still
+    conflict, all groups side by side, so that a long chain does not take a pass per link. No key
+    may be null.
     """
     keys = [key_list(key) for key in keys]
     waiting, granted = claims, []
     while True:
-        choose = _walk_start if len(granted) % 2 else _earliest_on_all_keys
+        choose = _walk_conflicts if len(granted) % 2 else _earliest_on_all_keys
         granted.append(materialize(choose(waiting, keys, order)))
         for key in keys:
             waiting = not_matching(waiting, granted[-1], key)
@@ -147,7 +149,21 @@ def _earliest_on_all_keys(
     return earliest
 
 
-def _walk_start(claims: DataFrame, keys: list[list[str]], order: Sequence[str]) -> DataFrame:
-    start = claims.orderBy(*order).limit(max_rows_per_group(claims.sparkSession))
-    in_turn = start.repartition(1).sortWithinPartitions(*order)
-    return in_turn.mapInArrow(partial(walks.grant_free_keys, keys=keys), claims.schema)
+def _walk_conflicts(claims: DataFrame, keys: list[list[str]], order: Sequence[str]) -> DataFrame:
+    """Settle each group of claims linked by shared keys; a very large one continues next time."""
+    numbered = materialize(claims.withColumn("node", F.monotonically_increasing_id()))
+
+    def rivals(key: list[str]) -> DataFrame:
+        first = numbered.groupBy(key).agg(F.min("node").alias("rival"))
+        return lookup(numbered, first, key).select("node", "rival")
+
+    roots = connected_components(stack(map(rivals, keys)))
+    grouped = numbered.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    in_turn = (
+        with_row_number(grouped, order, "place", by="root")
+        .where(F.col("place") <= max_rows_per_group(claims.sparkSession))
+        .repartition("root")
+        .sortWithinPartitions("root", "place")
+    )
+    walk = partial(walks.grant_free_keys, group="root", keys=keys)
+    return in_turn.mapInArrow(walk, in_turn.schema).select(claims.columns)

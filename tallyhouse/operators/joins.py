@@ -1,15 +1,24 @@
 """Joins whose hot keys Spark can split over many tasks."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import whole_quotient
 from tallyhouse.functions.sql_text import quoted
-from tallyhouse.session import max_rows_per_group
+from tallyhouse.session import materialize, max_rows_per_group
 
 Keys = str | Sequence[str]
 
+MAX_BROADCAST_ROWS = 100_000
+MAX_GRID_CELLS = 100_000
+
+# Keys closer together than about one Parquet page are not worth a range each.
+MAX_KEY_RANGES = 64
+KEY_BLOCK_BITS = 14
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -34,13 +43,74 @@ def large_groups(rows: DataFrame, key: str) -> DataFrame:
     return sizes.where(F.col("count") > max_rows_per_group(rows.sparkSession)).select(key)
 
 
-def key_span(batch: DataFrame, key: str) -> Column:
-    """Whether ``key`` lies between the lowest and the highest in ``batch``.
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow rows, stored and counted, and marked for broadcast only if there are few."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
 
-    Ids rise with time, so put on a large table this lets its scan skip most row groups.
+def key_ranges(batch: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies in one of a few ranges that together hold all keys of ``batch``.
+
+    Ids rise with time, so put on a large table this lets its scan skip most files and row groups.
+    The ranges leave out the wide gaps, so one old id does not bring in all history since.
+    """
+    ends = [F.min(key).alias("low"), F.max(key).alias("high")]
+    lowest, highest = batch.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    bits = max(((highest - lowest) // MAX_KEY_RANGES).bit_length(), KEY_BLOCK_BITS)
+    ranges = [(lowest, highest)]
+    if highest - lowest >= 1 << KEY_BLOCK_BITS:
+        blocks = batch.where(F.col(key).isNotNull()).groupBy(F.shiftright(key, bits)).agg(*ends)
+        ranges = blocks.select("low", "high").collect()
+    return F.expr(" OR ".join(f"{key} BETWEEN {low} AND {high}" for low, high in ranges))
+
+
+def combinations(parents: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+    """Left join ``parents``, unique by ``key``, to several tables, each named by its own id column.
+
+    The children of one parent multiply, so a few thousand rows can become billions. A parent with
+    more combinations than one task should make is laid out as a grid with one axis per table. Each
+    child takes one place on its axis and is copied along the others, and the cells join apart.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(lowest, highest)
+    grids = broadcast_if_few(_grids(key, children))
+    axes = {name: F.col(f"_{name}_places") for name in children}
+
+    def in_cells(rows: DataFrame, places: Column, stride: Column, place: Column) -> DataFrame:
+        copy, copies = F.col("_copy"), whole_quotient(F.col("_cells"), places)
+        cell = (whole_quotient(copy, stride) * places + place) * stride + copy % stride
+        return (
+            rows.join(grids, key, "left")
+            .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), copies - 1)))
+            .withColumn("_cell", F.coalesce(cell, F.lit(0)))
+        )
+
+    one, present = F.lit(1), [f"_{name}_rows" for name in children]
+    joined = in_cells(parents, one, one, F.lit(0)).select(*parents.columns, "_cell", *present)
+    stride = one
+    for (name, rows), count in zip(children.items(), present):
+        placed = in_cells(rows, axes[name], stride, F.pmod(F.hash(name), axes[name]))
+        placed = placed.select(*rows.columns, "_cell").hint("merge")
+        # A cell may get none of a parent's children although it has some.
+        is_real = F.col(name).isNotNull() | (F.coalesce(count, F.lit(0)) == 0)
+        joined = joined.join(placed, [key, "_cell"], "left").where(is_real)
+        stride *= axes[name]
+    return joined.drop("_cell", *present)
+
+
+def _grids(key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key with very many combinations: its rows and places per table, and its cells."""
+    ids = stack(rows.select(key, F.lit(name).alias("table")) for name, rows in children.items())
+    counts = {name: F.count_if(F.col("table") == name).alias(f"_{name}_rows") for name in children}
+    sizes = {name: F.greatest(f"_{name}_rows", F.lit(1)) for name in children}
+    tasks = math.prod(sizes.values(), start=F.lit(1.0)) / max_rows_per_group(ids.sparkSession)
+    wanted = F.least(tasks, F.lit(MAX_GRID_CELLS))
+    grids = ids.groupBy(key).agg(*counts.values()).where(tasks > 1).withColumn("_cells", F.lit(1))
+    for name, size in sizes.items():
+        places = F.least(size, F.ceil(wanted / F.col("_cells")))
+        grids = grids.withColumns({f"_{name}_places": places, "_cells": F.col("_cells") * places})
+    return grids
 
 
 def with_children(

@@ -18,12 +18,14 @@ def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(batch.column(name).to_pylist() for name in names))
 
 
-def grant_free_keys(batches: Batches, keys: list[list[str]]) -> Batches:
-    """Keep the claims, sorted by turn, none of whose keys a kept earlier claim holds."""
-    held: set[tuple] = set()
+def grant_free_keys(batches: Batches, group: str, keys: list[list[str]]) -> Batches:
+    """Keep the claims, sorted by group and turn, none of whose keys a kept earlier claim holds."""
+    current, held = None, set()
     for batch in batches:
         granted = []
-        for values in zip(*(_rows(batch, *key) for key in keys)):
+        for own, *values in zip(_rows(batch, group), *(_rows(batch, *key) for key in keys)):
+            if own != current:
+                current, held = own, set()
             wanted = set(enumerate(values))
             granted.append(held.isdisjoint(wanted))
             if granted[-1]:
@@ -86,19 +88,26 @@ class _StockRows:
             self._own_level, self._heap, self._counted_level = set(), [], units - self._offset
         elif step == "add":
             self._offset += units
-        elif step == "sell" and units <= (self.lowest() or 0):
+        elif step == "sell":
             self._offset -= units
 
 
 def follow_stock(batches: Batches) -> Batches:
-    """Append ``available``, the lowest stock found, to steps sorted by product and turn."""
-    current = stock = None
+    """Append ``available``, the lowest stock found, to steps sorted by product and turn.
+
+    The return of a sale, which names it in ``added_at``, gives nothing back if the sale is refused.
+    """
+    current = stock = refused = None
     for batch in batches:
         available = []
-        steps = _rows(batch, "product_id", "step", "inventory_id", "units")
-        for product, step, row, units in steps:
-            if product != current:
-                current, stock = product, _StockRows()
+        steps = _rows(batch, "turn", "step", "inventory_id", "units", "added_at")
+        stretches = _rows(batch, "product_id", "stretch")
+        for stretch, (turn, step, row, units, sale) in zip(stretches, steps):
+            if stretch != current:
+                current, stock, refused = stretch, _StockRows(), set()
             available.append(stock.lowest())
-            stock.apply(step, row, units)
+            if step == "sell" and units > (available[-1] or 0):
+                refused.add(turn)
+            elif sale not in refused:
+                stock.apply(step, row, units)
         yield batch.append_column("available", pa.array(available, pa.int64()))

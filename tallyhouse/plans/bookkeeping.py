@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
 
+# Each commit numbers its log rows within a range of this size, above those of all earlier commits.
+LOG_IDS_PER_COMMIT = 2**40
+
 
 def order_log_rows(
     orders: DataFrame,
@@ -25,6 +29,7 @@ def order_log_rows(
     """One row of the order log per row of ``orders``. A status given as text is that status."""
     return orders.select(
         "order_id",
+        F.col("request_id" if "request_id" in orders.columns else "order_id").alias("cause"),
         F.lit(action).alias("action"),
         F.lit(old_status).cast("string").alias("old_status"),
         F.lit(new_status).cast("string").alias("new_status"),
@@ -37,6 +42,16 @@ def shipped_on_payment_log(orders: DataFrame, changed_at: Column) -> DataFrame:
     return order_log_rows(orders, "UPDATE", "Pending", "Shipped", changed_at)
 
 
+def log_write(shop: Shop, *log_rows: DataFrame, mode: str = "append") -> Write:
+    """Write ``order_log_rows`` in the next commit of ``shop``, with ids that rise in writing order.
+
+    That is by time, then by the request that caused the row, and an INSERT before its UPDATE.
+    """
+    numbered = with_row_number(stack(log_rows), ["changed_at", "cause", "action"], "place")
+    log_id = shop.commits * LOG_IDS_PER_COMMIT + F.col("place")
+    return Write(mode, "order_logs", numbered.withColumn("log_id", log_id))
+
+
 def order_counters(orders: DataFrame) -> DataFrame:
     """``total_orders`` and ``last_order_date`` per customer id."""
     return orders.groupBy("customer_id").agg(
@@ -93,5 +108,4 @@ def moved_stock(inventory: DataFrame, requests: DataFrame, units: Column) -> Dat
 
 def take_sold_stock(shop: Shop, sales: DataFrame) -> Write:
     """Take the ``quantity`` of each of ``sales`` from every stock row of its product."""
-    remaining = moved_stock(shop.inventory, sales, -F.col("quantity"))
-    return Write("upsert", "inventory", remaining.to(shop.inventory.schema))
+    return Write("upsert", "inventory", moved_stock(shop.inventory, sales, -F.col("quantity")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes import effects
-from tallyhouse.changes.batch import RequestBatch
+from tallyhouse.changes.batch import OUTCOMES, RequestBatch, undecided
 from tallyhouse.changes.master_data import last_product_versions
 from tallyhouse.changes.rules import (
     REMOVED_KEY,
@@ -28,18 +28,16 @@ from tallyhouse.changes.rules import (
 )
 from tallyhouse.functions.logic import first_match
 from tallyhouse.functions.money import money, or_zero
-from tallyhouse.functions.sql_text import case_when
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.functions.sql_text import case_when, quoted
+from tallyhouse.operators.joins import large_groups, lookup, stack
 from tallyhouse.operators.ordered import with_row_number
-from tallyhouse.plans.bookkeeping import count_new_orders
-from tallyhouse.replay import ids, stock, timeline
+from tallyhouse.plans.bookkeeping import count_new_orders, log_write
+from tallyhouse.replay import ids, links, stock, timeline
 from tallyhouse.session import map_concurrently, materialize, write_and_read
-from tallyhouse.sources.schemas import TABLE_OF_KEY
+from tallyhouse.sources.schemas import LINK_OF, TABLE_OF_KEY
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
 
-SLICE_SIZE = 5_000_000
-
 # What a pass works out about a request. When no request's values change, the replay has settled.
 DECISION = (*TABLE_OF_KEY, "outcome", "ships_order", "old_name")
 
@@ -51,25 +49,36 @@ class _Opening:
     entries: DataFrame
     stock: DataFrame
     lines: DataFrame
-    highest_ids: dict[str, int]
+    has_hot_products: bool
 
     @classmethod
-    def of(cls, shop: Shop, requests: DataFrame) -> "_Opening":
+    def of(cls, shop: Shop, requests: DataFrame, highest: dict[str, int]) -> "_Opening":
         parts = [
-            lambda: materialize(timeline.opening_entries(shop, requests)),
-            lambda: materialize(stock.opening_steps(shop, requests)),
-            lambda: materialize(stock.lines_to_restock(shop, requests)),
-            lambda: ids.highest_ids(shop),
+            lambda: materialize(timeline.opening_entries(shop, requests, highest)),
+            lambda: materialize(stock.opening_steps(shop, requests, highest["product_id"])),
+            lambda: materialize(stock.lines_to_restock(shop, requests, highest["order_id"])),
+            lambda: not large_groups(requests, "product_id").dropna().isEmpty(),
         ]
         return cls(*map_concurrently(shop.spark, lambda gather: gather(), parts))
 
 
-def _undecided(requests: DataFrame) -> DataFrame:
-    """The requests with an empty decision, and without the ids that their type does not take."""
+def _first_guess(requests: DataFrame) -> DataFrame:
+    """The requests without the ids that their type does not take, and a decision to start from.
+
+    Any start leads to the same end. Requests marked ``in_session`` are assumed to succeed, as most
+    do, so that a chain of them does not take a pass per link.
+    """
     own_ids = {key: F.when(is_type(*types_naming(key)), F.col(key)) for key in TABLE_OF_KEY}
-    nothing = F.lit(None).cast("string")
-    decision = {"outcome": F.lit("undecided"), "ships_order": F.lit(False), "old_name": nothing}
-    return requests.withColumns(own_ids | decision)
+    hopes = [
+        (f"in_session AND {of_type(name)}", quoted(kind.success))
+        for name, kind in REQUEST_TYPES.items()
+    ]
+    decision = {
+        "outcome": F.expr(case_when(hopes, "'undecided'")),
+        "ships_order": F.lit(False),
+        "old_name": F.lit(None).cast("string"),
+    }
+    return requests.withColumns(own_ids | decision).drop("in_session")
 
 
 def _taken_over(column: str, found: str, *request_types: str) -> Column:
@@ -94,9 +103,10 @@ def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame
 
 
 def _decide_again(decided: DataFrame, opening: _Opening) -> DataFrame:
-    """One pass. It adds the previous decision as ``before``, and the ``current_status`` found."""
+    """One pass, short of the ids. It adds the previous decision as ``before``, and its findings."""
     hopeful = materialize(_decide_apart_from_stock(decided, opening))
-    available = stock.stock_found(stock.stock_steps(hopeful, opening.lines), opening.stock)
+    steps = stack([stock.stock_steps(hopeful, opening.lines), opening.stock])
+    available = stock.stock_found(steps, opening.has_hot_products)
     outcome = F.when(is_type("place_order"), outcome_of("place_order")).otherwise(F.col("outcome"))
     pays_pending = F.expr("new_status <=> 'Completed' AND current_status <=> 'Pending'")
     selling, renaming = effects.ADDED_BY["order_items"], ("update_product", "remove_product")
@@ -106,21 +116,32 @@ def _decide_again(decided: DataFrame, opening: _Opening) -> DataFrame:
         "old_name": _taken_over("old_name", "product.product_name", *renaming),
         "ships_order": succeeded("place_order") | (succeeded("process_payment") & pays_pending),
     }
-    checked = (
+    return (
         hopeful.join(available.hint("merge"), "turn", "left")
-        .withColumn("outcome", outcome)
+        .withColumns({"outcome": outcome, "eligible": succeeded("place_order")})
         .withColumns(consequences)
-        .select(*decided.columns, "before", "current_status")
+        .select(*decided.columns, "before", "current_status", "eligible")
     )
-    return materialize(ids.with_generated_ids(checked, opening.highest_ids))
 
 
-def _settle(requests: DataFrame, opening: _Opening) -> DataFrame:
+def _settle(shop: Shop, requests: DataFrame, turns: int) -> tuple[DataFrame, _Opening]:
     """Decide the requests again and again, until a pass changes no decision."""
-    decided = _decide_again(requests, opening)
-    while not decided.where(F.struct(*DECISION) != F.col("before")).isEmpty():
-        decided = _decide_again(decided.select(requests.columns), opening)
-    return decided
+    highest, has_links = ids.highest_ids(shop), LINK_OF["order_id"] in requests.columns
+
+    def with_ids(decided: DataFrame) -> DataFrame:
+        decided = ids.with_generated_ids(decided, highest, turns)
+        if has_links:
+            decided = links.with_linked_ids(decided, added_before)
+        return write_and_read(decided)
+
+    if has_links:
+        added_before = materialize(links.ids_added_before(shop.read(OUTCOMES), requests))
+        requests = with_ids(requests)
+    decided, opening = requests, _Opening.of(shop, requests, highest)
+    while True:
+        decided = with_ids(_decide_again(decided.select(requests.columns), opening))
+        if decided.where(F.struct(*DECISION) != F.col("before")).isEmpty():
+            return decided, opening
 
 
 def _master_data_writes(shop: Shop, decided: DataFrame, steps: DataFrame) -> list[Write]:
@@ -136,7 +157,7 @@ def _master_data_writes(shop: Shop, decided: DataFrame, steps: DataFrame) -> lis
         Write("append", "customers", kept(effects.new_rows(decided, "customers"))),
         Write("append", "sellers", kept(effects.new_rows(decided, "sellers"))),
         Write("upsert", "products", kept(last_product_versions(decided))),
-        effects.upsert_stock(kept(stock.final_stock(shop, decided, steps))),
+        Write("upsert", "inventory", kept(stock.final_stock(shop, decided, steps))),
     ]
 
 
@@ -170,14 +191,14 @@ def _shipment_write(shop: Shop, decided: DataFrame) -> Write:
     return Write("upsert", "shippings", shipments.withColumns(values))
 
 
-def _apply_slice(batch: RequestBatch, requests: DataFrame) -> None:
+def _apply_slice(batch: RequestBatch, requests: DataFrame, turns: int) -> None:
     shop = batch.shop
-    opening = _Opening.of(shop, requests)
+    settled, opening = _settle(shop, requests, turns)
     line_total = money(F.col("quantity") * F.col("price"))
-    decided = _settle(requests, opening).withColumn(
+    decided = settled.withColumn(
         "total_price", F.when(succeeded(*effects.ADDED_BY["order_items"]), line_total)
     )
-    steps = materialize(stock.stock_steps(decided, opening.lines))
+    steps = stock.with_totals(stock.stock_steps(decided, opening.lines))
     logs = (effects.insert_log, effects.shipping_log, effects.cancellation_log)
     writes = [
         *_master_data_writes(shop, decided, steps),
@@ -185,7 +206,7 @@ def _apply_slice(batch: RequestBatch, requests: DataFrame) -> None:
         _shipment_write(shop, decided),
         effects.append_rows(decided, "order_items"),
         effects.append_rows(decided, "payments"),
-        effects.append_log(*[log_rows(decided) for log_rows in logs]),
+        log_write(shop, *[log_rows(decided) for log_rows in logs]),
         effects.append_ledger(decided),
         count_new_orders(shop, effects.new_rows(decided, "order_headers")),
     ]
@@ -195,18 +216,30 @@ def _apply_slice(batch: RequestBatch, requests: DataFrame) -> None:
 
 
 def request_log_replay(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, slice_size: int = SLICE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    slice_size: int | None = None,
+    with_linked: bool = False,
 ) -> DataFrame:
     """Apply every open request in time order, and return each one's outcome and the ids involved.
 
-    The log is cut into slices of ``slice_size`` requests. That bounds what any one key can bring to
-    a task, and each slice is one commit of all tables, so a restart resumes after the last one. The
-    size does not affect the result. The id of a removed row is never given out again.
+    ``with_linked`` takes the table ``linked_requests`` into the same order. The stored tables are
+    read once and all effects are one commit. With ``slice_size`` there is a commit after every so
+    many requests, from which a restart resumes; the result is the same. The id of a removed row is
+    never given out again.
     """
     batch = RequestBatch(spark, data_dir, store_dir)
-    log = write_and_read(with_row_number(_undecided(batch.pending()), REQUEST_ORDER, "turn"))
-    for first in range(1, log.count() + 1, slice_size):
-        _apply_slice(batch, log.where(F.col("turn").between(first, first + slice_size - 1)))
+    requests = batch.requests.withColumn("in_session", F.lit(False))
+    if with_linked:
+        linked = Shop(spark, data_dir).read("linked_requests").withColumns(links.own_links())
+        requests = stack([requests, linked.withColumn("in_session", F.lit(True))])
+    guessed = _first_guess(undecided(requests, batch.shop))
+    log = write_and_read(with_row_number(guessed, REQUEST_ORDER, "turn"))
+    total = log.count()
+    turns = slice_size or max(total, 1)
+    for first in range(1, total + 1, turns):
+        _apply_slice(batch, log.where(F.col("turn").between(first, first + turns - 1)), turns)
     return batch.outcomes().select(
         "request_id",
         "requested_at",

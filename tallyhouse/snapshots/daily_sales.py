@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_DATE
 from tallyhouse.functions.money import cents, or_zero, rounded_ratio
-from tallyhouse.operators.joins import key_span
+from tallyhouse.operators.joins import key_ranges, matching
 from tallyhouse.operators.ordered import first_rows_per_group
 from tallyhouse.plans.calendar import days_between, trading_days
 from tallyhouse.plans.sales import revenue_sum
@@ -28,9 +28,9 @@ def _top_categories(shop: Shop, lines: DataFrame) -> DataFrame:
     return best.select("order_date", "top_category")
 
 
-def _new_customers(shop: Shop) -> DataFrame:
+def _new_customers(shop: Shop, history: DataFrame) -> DataFrame:
     return (
-        shop.order_headers.groupBy("customer_id")
+        history.groupBy("customer_id")
         .agg(F.min("order_date").alias("order_date"))
         .join(shop.customers.select("customer_id"), "customer_id")
         .groupBy("order_date")
@@ -38,19 +38,16 @@ def _new_customers(shop: Shop) -> DataFrame:
     )
 
 
-def _snapshot_write(shop: Shop, days: DataFrame, orders: DataFrame) -> Write:
-    """Upsert a row for each of ``days``; ``orders`` holds at least the orders of those days."""
-    lines = (
-        shop.order_items.where(key_span(orders, "order_id"))
-        .join(orders.select("order_id", "order_date"), "order_id")
-        .withColumn("cents", cents("total_price"))
-    )
+def _snapshot_write(shop: Shop, days: DataFrame, history: DataFrame) -> Write:
+    """Upsert a row for each of ``days``; ``history`` holds the first order of all their buyers."""
+    orders = shop.order_headers.select("order_id", "order_date")
+    lines = shop.order_items.join(orders, "order_id").withColumn("cents", cents("total_price"))
     totals = lines.groupBy("order_date").agg(
         F.countDistinct("order_id").alias("orders"), revenue_sum(), F.sum("quantity").alias("units")
     )
     rows = (
         days.join(totals, "order_date", "left")
-        .join(_new_customers(shop), "order_date", "left")
+        .join(_new_customers(shop, history), "order_date", "left")
         .join(_top_categories(shop, lines), "order_date", "left")
         .select(
             F.col("order_date").alias("snapshot_date"),
@@ -85,7 +82,11 @@ def roll_up_days(
     shop, store = Shop(spark, data_dir), Shop.for_update(spark, data_dir, store_dir)
     orders = shop.order_headers.where(F.col("order_date").between(first_day, last_day))
     days = days_between(spark, first_day, last_day, "order_date")
-    store.commit([_snapshot_write(shop, days, orders)])
+    lines = shop.order_items.where(key_ranges(orders, "order_id"))
+    so_far = shop.order_headers.where(F.col("order_date") <= last_day)
+    history = matching(so_far, orders, "customer_id")
+    those_days = shop.with_rows(order_headers=orders, order_items=lines)
+    store.commit([_snapshot_write(those_days, days, history)])
     return store.read(TABLE).where(F.col("snapshot_date").between(first_day, last_day))
 
 
@@ -96,4 +97,5 @@ def daily_sales_rollup(
     shop, store = Shop(spark, data_dir), Shop.for_update(spark, data_dir, store_dir)
     days = trading_days(shop.order_headers, "order_date")
     store.commit([_snapshot_write(shop, days, shop.order_headers)])
-    return store.read(TABLE).drop("captured_at")
+    in_range = days.withColumnRenamed("order_date", "snapshot_date")
+    return store.read(TABLE).join(in_range, "snapshot_date", "left_semi").drop("captured_at")

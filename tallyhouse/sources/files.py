@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder holds an entry called ``name``."""
         return self._fs.exists(self._path_of(self._folder, name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._folder).getLength()
+
     def last_in_sequence(self, pattern: str) -> int:
         """The highest n for which ``pattern.format(n)`` exists, given no gaps from 1; else 0.
 

@@ -75,9 +75,19 @@ _REQUEST_COLUMNS = dict(
     address=TEXT,
 )
 
+# The column of a linked request that stands for each id, by naming the request that added its row.
+LINK_OF = {
+    "customer_id": "customer_link",
+    "seller_id": "seller_link",
+    "product_id": "product_link",
+    "inventory_id": "inventory_link",
+    "order_id": "order_link",
+}
+
 # Raw inputs: write requests, the change feed, the lines of a CSV delivery and a text corpus.
 INPUT_TABLES = {
     "requests": _schema(**_REQUEST_COLUMNS),
+    "linked_requests": _schema(**_REQUEST_COLUMNS, **dict.fromkeys(LINK_OF.values(), ID)),
     "row_changes": _schema(
         change_id=ID,
         changed_at=MOMENT,
@@ -107,7 +117,7 @@ INPUT_TABLES = {
 # Tables that the jobs keep. Each reads as empty until it is first written.
 DERIVED_TABLES = {
     "order_logs": _schema(
-        order_id=ID, action=TEXT, old_status=TEXT, new_status=TEXT, changed_at=MOMENT
+        log_id=ID, order_id=ID, action=TEXT, old_status=TEXT, new_status=TEXT, changed_at=MOMENT
     ),
     "customer_counters": _schema(customer_id=ID, total_orders=COUNT, last_order_date=DAY),
     "category_ledger": _schema(
@@ -132,6 +142,7 @@ DERIVED_TABLES = {
         stock_left=COUNT,
         units_returned=COUNT,
         ships_order=FLAG,
+        eligible=FLAG,
     ),
     "csv_quarantine": _schema(
         line_id=ID,
@@ -153,10 +164,9 @@ DERIVED_TABLES = {
         change_id=ID, changed_at=MOMENT, inventory_id=ID, product_id=ID, stock=INT
     ),
     "order_statuses": _schema(order_id=ID, order_status=TEXT, moved=FLAG, first_paid_date=DAY),
-    "counted_orders": _schema(order_id=ID),
-    "checkout_decisions": _schema(
-        request_id=ID, product_id=ID, quantity=INT, eligible=FLAG, placed=FLAG
-    ),
+    "counted_orders": _schema(order_id=ID, order_date=DAY, cents=COUNT),
+    "counted_days": _schema(order_date=DAY, orders=COUNT, revenue=TOTAL),
+    "delivery_gaps": _schema(name=TEXT, problem=TEXT),
     "shipping_sources": _schema(shipping_id=ID, line_id=ID),
 }
 
@@ -171,5 +181,6 @@ def key_of(table: str) -> str:
 # The core table that each id column identifies, wherever that column appears.
 TABLE_OF_KEY = {key_of(table): table for table in CORE_TABLES}
 
-# Computed columns that take a wider type if a value ever outgrows the declared one.
+# Requests add up stock and multiply out totals, which can outgrow the types of the input. So a
+# store always keeps these columns of the core tables in a wider type, whatever their values.
 WIDENED_COLUMNS = {"stock": COUNT, "total_price": TOTAL}

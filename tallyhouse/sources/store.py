@@ -13,16 +13,17 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import DERIVED_TABLES, SCHEMAS, key_of
+from tallyhouse.sources.schemas import CORE_TABLES, DERIVED_TABLES, SCHEMAS, WIDENED_COLUMNS, key_of
 
-MANIFEST = "_commits/{:010d}.json"
+COMMITS = "_commits"
+MANIFEST = COMMITS + "/{:010d}.json"
 
 # Marks on appended and patched rows: how many folders lie below them, and whether the key is gone.
 LAYER = "_layer"
@@ -76,10 +77,14 @@ class TableFiles:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a store. With ``starts_empty``, a table that has no files is no error."""
+    """One version of a store. With ``starts_empty``, a table that has no files is no error.
+
+    ``commits`` counts the store's commits together with those of the store that it started from.
+    """
 
     bases: list[str]
     starts_empty: bool = False
+    commits: int = 0
     progress: dict[str, int] = field(default_factory=dict)
     tables: dict[str, TableFiles] = field(default_factory=dict)
 
@@ -114,6 +119,25 @@ class TableStore:
         else:
             self._state = Manifest(bases=[self.root])
 
+    @property
+    def commits(self) -> int:
+        """How many commits have led to this version, here and in the store it started from."""
+        return self._state.commits
+
+    def as_of(self, version: int) -> Self:
+        """The store as it was at an earlier ``version``; at 0, only its plain tables."""
+        past = copy.copy(self)
+        past.version, past._state, past._frames = version, replace(self._state, tables={}), {}
+        if version:
+            past._state = Manifest.parse(self._folder.read_text(MANIFEST.format(version)))
+        return past
+
+    def with_rows(self, **tables: DataFrame) -> Self:
+        """A view of the store in which some tables read as the given rows."""
+        view = copy.copy(self)
+        view._frames = {**self._frames, **tables}
+        return view
+
     def last_batch(self, stream: str) -> int:
         """The number of the last committed micro-batch of ``stream``; -1 if there is none."""
         return self._state.progress.get(stream, -1)
@@ -145,22 +169,29 @@ class TableStore:
             self._frames[table] = self._current_rows(table)
         return self._frames[table]
 
+    def read_part(self, table: str, wanted: Column) -> DataFrame:
+        """The rows that satisfy ``wanted``, a condition on columns that never change for a key.
+
+        Unlike a filter on ``read``, it also prunes the search for newer versions of the rows.
+        """
+        return self._current_rows(table, wanted).where(wanted)
+
     def commit(self, writes: Iterable[Write], progress: Mapping[str, int] | None = None) -> None:
         """Publish all of ``writes`` or none, along with the batch numbers in ``progress``."""
         self.publish(self.stage_all(writes), progress)
 
     def stage(self, write: Write) -> Staged:
         """Write the files of ``write`` without making them visible."""
-        folder = f"{self.root}/{write.table}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(write.table)
         if write.mode == "replace":
-            rows = marked = self._conformed(write.rows, SCHEMAS.get(write.table))
+            rows = marked = self._conformed(write, SCHEMAS.get(write.table))
         else:
             files = self.files(write.table)
-            rows = self._conformed(write.rows, files.schema)
+            rows = self._conformed(write, files.schema)
             marked = rows.withColumns(
                 {LAYER: F.lit(len(files.folders)), DELETED: F.lit(write.mode == "delete")}
             )
-        marked.write.parquet(folder)
+        _clustered(marked, write.table).write.parquet(folder)
         return Staged(write.mode, write.table, folder, rows.schema.toNullable())
 
     def stage_all(self, writes: Iterable[Write]) -> list[Staged]:
@@ -179,18 +210,24 @@ class TableStore:
     def publish(self, staged: Iterable[Staged], progress: Mapping[str, int] | None = None) -> None:
         """Make staged writes visible in one step."""
         reached = {**self._state.progress, **(progress or {})}
-        state = replace(self.preview(staged)._state, progress=reached)
-        self._folder.publish_text(MANIFEST.format(self.version + 1), json.dumps(asdict(state)))
-        self.version, self._state, self._frames = self.version + 1, state, {}
+        self._advance(replace(self.preview(staged)._state, progress=reached))
 
-    def compact(self, max_folders: int = 1) -> list[str]:
-        """Rewrite the tables spread over more than ``max_folders`` folders, and name them."""
-        tables = self._state.tables
-        crowded = [name for name, files in tables.items() if len(files.folders) > max_folders]
-        if crowded:
+    def compact(self) -> list[str]:
+        """Rewrite each table that is spread over several folders into one, and name them."""
+        if crowded := self._spread_over_more_than(1):
             self.commit(Write("replace", table, self._in_key_order(table)) for table in crowded)
         return crowded
 
+    def merge_recent(self, max_folders: int) -> None:
+        """Merge the newest folders of each table that has more than ``max_folders``.
+
+        A folder takes part only if it is at most twice as large as all newer ones together. A row
+        is thus rewritten a logarithmic number of times, and the bulk of a table is left alone.
+        """
+        if crowded := self._spread_over_more_than(max(max_folders, 2)):
+            merged = zip(crowded, map_concurrently(self.spark, self._with_recent_merged, crowded))
+            self._advance(replace(self._state, tables={**self._state.tables, **dict(merged)}))
+
     def unused_folders(self) -> list[str]:
         """The folders of older versions and stopped runs, for a retention job to consider.
 
@@ -206,6 +243,30 @@ class TableStore:
                     unused.append(folder)
         return unused
 
+    def _advance(self, state: Manifest) -> None:
+        state = replace(state, commits=state.commits + 1)
+        self._folder.publish_text(MANIFEST.format(self.version + 1), json.dumps(asdict(state)))
+        self.version, self._state, self._frames = self.version + 1, state, {}
+
+    def _new_folder(self, table: str) -> str:
+        return f"{self.root}/{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _spread_over_more_than(self, folders: int) -> list[str]:
+        return [name for name, files in self._state.tables.items() if len(files.folders) > folders]
+
+    def _with_recent_merged(self, table: str) -> TableFiles:
+        files, folder = self.files(table), self._new_folder(table)
+        sizes = [Folder(self.spark, each).size() for each in files.folders[1:]]
+        count = 2
+        while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        older, recent = files.folders[:-count], files.folders[-count:]
+        patches = [each for each in files.patches if each in recent]
+        rows = self._newest_versions(table, recent, patches).withColumn(LAYER, F.lit(len(older)))
+        _clustered(rows, table).write.parquet(folder)
+        hiding = [each for each in files.patches if each in older] + ([folder] if patches else [])
+        return TableFiles(files.schema_json, [*older, folder], hiding)
+
     def _in_key_order(self, table: str) -> DataFrame:
         """A patched table sorted by key, so that reads of a range of keys can skip the rest."""
         rows = self.read(table)
@@ -214,7 +275,7 @@ class TableStore:
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _current_rows(self, table: str) -> DataFrame:
+    def _current_rows(self, table: str, among: Column | str = "true") -> DataFrame:
         files = self.files(table)
         if files.schema is None:
             raise KeyError(f"{self.root} has no table {table!r}.")
@@ -222,22 +283,33 @@ class TableStore:
             return empty_table(self.spark, files.schema)
         if not files.patches:
             return self._scan(files.schema, files.folders)
-        marked = files.schema.add(LAYER, "integer").add(DELETED, "boolean")
-        rows = self._scan(marked, files.folders).where(~F.col(DELETED).eqNullSafe(True))
-        if len(files.folders) > 1:
-            key = key_of(table)
-            patches = self._scan(marked, files.patches)
-            newest = patches.groupBy(key).agg(F.max(LAYER).alias("_newest"))
-            current = F.col("_newest").isNull() | (F.col(LAYER) >= F.col("_newest"))
-            rows = lookup(rows, newest, key).where(current)
-        return rows.select(files.schema.names)
-
-    def _conformed(self, rows: DataFrame, schema: T.StructType | None) -> DataFrame:
-        """The rows in the columns of ``schema``: others are dropped and absent ones are null.
-
-        A number type wider than the schema's is kept, and the table takes it on.
-        """
-        if schema is None:
+        rows = self._newest_versions(table, files.folders, files.patches, among)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(files.schema.names)
+
+    def _newest_versions(
+        self, table: str, folders: list[str], patches: list[str], among: Column | str = "true"
+    ) -> DataFrame:
+        """The rows and deletion marks in ``folders`` that none of ``patches`` hides."""
+        marked = self.files(table).schema.add(LAYER, "integer").add(DELETED, "boolean")
+        rows = self._scan(marked, folders)
+        if len(folders) == 1 or not patches:
             return rows
-        given = rows.select([name for name in rows.columns if name in schema.names])
-        return empty_table(self.spark, schema).unionByName(given, allowMissingColumns=True)
+        key, newer = key_of(table), self._scan(marked, patches).where(among)
+        newest = newer.groupBy(key).agg(F.max(LAYER).alias("_newest"))
+        current = F.col("_newest").isNull() | (F.col(LAYER) >= F.col("_newest"))
+        return lookup(rows, newest, key).where(current).select(marked.names)
+
+    def _conformed(self, write: Write, schema: T.StructType | None) -> DataFrame:
+        """The rows in the columns of ``schema``: others are dropped and absent ones are null."""
+        if schema is None:
+            return write.rows
+        given = write.rows.select([name for name in write.rows.columns if name in schema.names])
+        rows = empty_table(self.spark, schema).unionByName(given, allowMissingColumns=True)
+        widened = WIDENED_COLUMNS.keys() & schema.names if write.table in CORE_TABLES else ()
+        return rows.withColumns({name: F.col(name).cast(WIDENED_COLUMNS[name]) for name in widened})
+
+
+def _clustered(rows: DataFrame, table: str) -> DataFrame:
+    """Each file sorted by order, if the table has orders, so a read of a few skips the rest."""
+    has_orders = table in SCHEMAS and "order_id" in rows.columns
+    return rows.sortWithinPartitions("order_id") if has_orders else rows

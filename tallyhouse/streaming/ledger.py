@@ -17,7 +17,7 @@ def category_ledger_stream(
     """Append to ``category_ledger`` what each line change adds, subtracts or adjusts.
 
     A change that moves nothing gives no entry. One whose product is unknown goes to
-    ``ledger_quarantine``.
+    ``ledger_quarantine``. Returns the entries of the feed, without those that requests have made.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
     stream = Stream("category_ledger", shop, data_dir, pace)
@@ -38,4 +38,4 @@ def category_ledger_stream(
         (or_zero("total_price") - or_zero("old_total_price")).alias("total_price"),
     )
     stream.run(stream.once(deltas, "change_id"), writes_for)
-    return shop.read("category_ledger")
+    return shop.read("category_ledger").where("change_id IS NOT NULL")

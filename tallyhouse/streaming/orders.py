@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.operators.joins import key_span, matching, stack
+from tallyhouse.operators.joins import key_ranges, matching, stack
 from tallyhouse.operators.ordered import running_max, with_running
 from tallyhouse.plans.bookkeeping import add_to_totals, count_new_orders
 from tallyhouse.plans.feed import CHANGE_ORDER, changes_of, is_delete
@@ -29,9 +29,9 @@ def order_audit_log_stream(
     stream = Stream("order_audit_log", shop, data_dir, pace)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        nearby = key_span(batch, "order_id")
-        opening = shop.order_headers.where(nearby).select("order_id", "order_status")
-        logged = matching(shop.read("order_change_log").where(nearby), batch, "order_id")
+        nearby = key_ranges(batch, "order_id")
+        opening = shop.read_part("order_headers", nearby).select("order_id", "order_status")
+        logged = matching(shop.read_part("order_change_log", nearby), batch, "order_id")
         unseen = batch.distinct().join(logged, "change_id", "left_anti")
         history = with_running(
             stack([unseen.withColumn("unseen", F.lit(True)), logged]),

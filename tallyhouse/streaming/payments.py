@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_matches, key_span, matching, stack
-from tallyhouse.plans.bookkeeping import add_to_totals, shipped_on_payment_log
-from tallyhouse.plans.sales import is_completed, order_totals, revenue_sum, times_paid
+from tallyhouse.operators.joins import stack
+from tallyhouse.plans.bookkeeping import add_to_totals, log_write, shipped_on_payment_log
+from tallyhouse.plans.sales import is_completed, paid_sales, revenue_sum
 from tallyhouse.session import materialize
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
-from tallyhouse.streaming.runner import Pace, Stream
+from tallyhouse.streaming.changed_orders import ChangedOrders
+from tallyhouse.streaming.runner import Pace
 
 
 def payment_ships_order_stream(
@@ -17,68 +18,61 @@ def payment_ships_order_stream(
 ) -> DataFrame:
     """Keep ``order_statuses``, moving a pending order to 'Shipped' once it is paid.
 
-    Orders and payments arrive as two streams and meet in one aggregate per order, so whichever
-    comes first waits in a state of fixed size. Each move is logged once in ``order_logs``.
+    Orders and payments arrive as two streams, or are committed by other jobs. Whichever comes
+    second finds the other in its table. Each move is logged once in ``order_logs``.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
-    stream = Stream("payment_ships_order", shop, data_dir, pace)
+    status = F.col("order_status")
+    moved = status.eqNullSafe("Pending") & F.col("first_paid_date").isNotNull()
 
-    def writes_for(batch: DataFrame) -> list[Write]:
-        moved_before = shop.read("order_statuses").where(key_span(batch, "order_id")).where("moved")
-        moved_now = batch.where("moved").join(moved_before, "order_id", "left_anti")
+    def writes_for(changed: Shop) -> list[Write]:
+        first_paid = F.min("payment_date").alias("first_paid_date")
+        paid = changed.payments.where(is_completed()).groupBy("order_id").agg(first_paid)
+        after = {"moved": moved, "order_status": F.when(moved, "Shipped").otherwise(status)}
+        now = materialize(changed.order_headers.join(paid, "order_id", "left").withColumns(after))
+        before = changed.read("order_statuses")
+        moved_now = now.where("moved").join(before.where("moved"), "order_id", "left_anti")
         return [
-            Write("upsert", "order_statuses", batch),
-            Write("append", "order_logs", shipped_on_payment_log(moved_now, F.current_timestamp())),
+            Write("delete", "order_statuses", before.join(now, "order_id", "left_anti")),
+            Write("upsert", "order_statuses", now),
+            log_write(shop, shipped_on_payment_log(moved_now, F.current_timestamp())),
         ]
 
-    orders = stream.read("order_headers").select("order_id", "order_status")
-    payments = stream.read("payments").where(is_completed()).select("order_id", "payment_date")
-    status = F.col("order_status")
-    moved = (status == "Pending") & F.col("first_paid_date").isNotNull()
-    statuses = (
-        stack([orders, payments])
-        .groupBy("order_id")
-        .agg(F.max(status).alias("order_status"), F.min("payment_date").alias("first_paid_date"))
-        .where(status.isNotNull())
-        .withColumns({"moved": moved, "order_status": F.when(moved, "Shipped").otherwise(status)})
-    )
-    stream.run(statuses, writes_for, mode="update")
+    stream = ChangedOrders("payment_ships_order", shop, data_dir, pace)
+    stream.follow(["order_headers", "payments"], "order_statuses", writes_for)
     return shop.read("order_statuses")
 
 
 def daily_revenue_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``daily_revenue`` fresh: a completed payment adds its order's lines to the order's day.
+    """Keep ``daily_revenue`` fresh as payments arrive, and as other jobs commit orders and lines.
 
-    ``counted_orders`` remembers which orders were paid before, so the order count is exact. The
-    stream reads all payments from the start, so its first batch replaces any older revenue table.
+    ``counted_orders`` holds what each order has contributed, and ``counted_days`` the sums of that.
+    A changed order takes its old contribution back and makes a new one, and the days concerned are
+    copied to ``daily_revenue``. A manual refresh in between is therefore never counted twice.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
-    stream = Stream("daily_revenue", shop, data_dir, pace)
+    stream = ChangedOrders("daily_revenue", shop, data_dir, pace)
 
-    def writes_for(batch: DataFrame) -> list[Write]:
-        nearby = key_span(batch, "order_id")
-        lines = matching(shop.order_items.where(nearby), batch, "order_id")
-        sales = (
-            shop.order_headers.where(nearby)
-            .join(times_paid(batch), "order_id")
-            .join(order_totals(lines), "order_id")
-            .select("order_id", "order_date", (F.col("cents") * F.col("times_paid")).alias("cents"))
-        )
-        counted = shop.read("counted_orders").where(nearby & F.lit(stream.has_started()))
-        sales = materialize(flag_matches(sales, counted, "order_id", "counted", unique=True))
-        first_paid = ~F.col("counted")
-        days = sales.groupBy("order_date").agg(
-            F.count_if(first_paid).alias("orders"), revenue_sum()
+    def writes_for(changed: Shop) -> list[Write]:
+        before = changed.read("counted_orders")
+        now = materialize(paid_sales(changed).select(before.columns).dropna(subset="order_date"))
+        taken_back = before.withColumns({"cents": -F.col("cents"), "orders": F.lit(-1)})
+        difference = (
+            stack([now.withColumn("orders", F.lit(1)), taken_back])
+            .groupBy("order_date")
+            .agg(F.sum("orders").alias("orders"), revenue_sum())
         )
-        newly_counted = sales.where(first_paid)
-        if stream.has_started():
-            revenue, mode = add_to_totals(shop, "daily_revenue", days), "append"
-        else:
-            revenue, mode = Write("replace", "daily_revenue", days), "replace"
-        return [revenue, Write(mode, "counted_orders", newly_counted)]
+        days = materialize(add_to_totals(shop, "counted_days", difference).rows)
+        mode = "upsert" if stream.has_started() else "replace"
+        return [
+            Write("delete", "counted_orders", before.join(now, "order_id", "left_anti")),
+            Write("upsert", "counted_orders", now),
+            Write("upsert", "counted_days", days),
+            Write("delete", "daily_revenue", days.where("orders = 0")),
+            Write(mode, "daily_revenue", days.where("orders > 0")),
+        ]
 
-    payments = stream.read("payments").where(is_completed()).select("order_id", "payment_status")
-    stream.run(payments, writes_for)
+    stream.follow(["payments"], "counted_orders", writes_for)
     return shop.read("daily_revenue")

@@ -21,6 +21,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Progress = dict[str, int]
+
 _STARTING = threading.Lock()
 
 
@@ -30,8 +32,8 @@ class Pace:
 
     Without an ``interval``, such as "1 minute", it handles what has arrived and then stops. Ids are
     remembered for good to recognise redeliveries; ``forget_after``, such as "30 days", bounds that
-    state for a feed that promises not to repeat a row any later. A table is compacted once the
-    batches have spread it over more than ``max_folders`` folders.
+    state for a feed that promises not to repeat a row any later. A table's newest folders are
+    merged once the batches have spread it over more than ``max_folders``.
     """
 
     interval: str | None = None
@@ -52,9 +54,14 @@ class Stream:
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``<table>.parquet``, a file or a growing folder, in the declared schema."""
-        folder = Shop(self._shop.spark, self._data_dir).plain_folder_of(table)
-        if folder is None:
+        source = Shop(self._shop.spark, self._data_dir)
+        if table in source.written_tables():
+            raise ValueError(f"Commits to {table} in {self._data_dir} are not a feed of files.")
+        if source.plain_folder_of(table) is None:
             raise FileNotFoundError(f"There is no {table}.parquet in {self._data_dir} to follow.")
+        return self._files(source.plain_folder_of(table), table)
+
+    def _files(self, folder: str, table: str) -> DataFrame:
         reader = self._shop.spark.readStream.schema(SCHEMAS[table])
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
@@ -73,13 +80,14 @@ class Stream:
         """Whether the store holds a batch of this stream."""
         return self._shop.last_batch(self._name) >= 0
 
-    def run(
-        self,
-        rows: DataFrame,
-        writes_for: Callable[[DataFrame], Iterable[Write]],
-        mode: str = "append",
-    ) -> None:
+    def run(self, rows: DataFrame, writes_for: Callable[[DataFrame], Iterable[Write]]) -> None:
         """Commit the writes for each micro-batch of ``rows`` until the stream ends."""
+        commit = self._shop.commit
+        self._for_each(rows, lambda batch, reached: commit(writes_for(batch), reached), self._name)
+
+    def _for_each(
+        self, rows: DataFrame, apply: Callable[[DataFrame, Progress], None], checkpoint: str
+    ) -> None:
         shop = self._shop
 
         def commit(batch: DataFrame, number: int) -> None:
@@ -87,17 +95,16 @@ class Stream:
             # store's session, where joins are adaptive and know the batch's size.
             with scratch_folder(shop.spark) as folder:
                 batch.write.parquet(folder)
-                if number > shop.last_batch(self._name):
+                if number > shop.last_batch(checkpoint):
                     arrived = shop.spark.read.schema(batch.schema).parquet(folder)
-                    shop.commit(writes_for(arrived), progress={self._name: number})
-            shop.compact(self._pace.max_folders)
+                    apply(arrived, {checkpoint: number})
+            shop.merge_recent(self._pace.max_folders)
 
         interval = self._pace.interval
         query = _start(
             shop.spark,
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(commit)
-            .option("checkpointLocation", f"{shop.root}/_checkpoints/{self._name}")
+            rows.writeStream.foreachBatch(commit)
+            .option("checkpointLocation", f"{shop.root}/_checkpoints/{checkpoint}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True})),
         )
         try:

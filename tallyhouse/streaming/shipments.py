@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_DATE
 from tallyhouse.loading.screening import check_records
-from tallyhouse.operators.joins import key_span
+from tallyhouse.operators.joins import key_ranges
 from tallyhouse.session import materialize
 from tallyhouse.sources.schemas import CORE_TABLES
 from tallyhouse.sources.shop import Shop
@@ -26,7 +26,7 @@ def shippings_csv_stream(
     key, *columns = CORE_TABLES["shippings"].names
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        held = shop.read("shipping_sources").where(key_span(batch, key)).toDF(key, "held_line_id")
+        held = shop.read_part("shipping_sources", key_ranges(batch, key)).toDF(key, "held_line_id")
         winners = materialize(
             batch.where(F.col("outcome").isNull())
             .groupBy(key)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.checkout import decide_checkouts
-from tallyhouse.changes.rules import is_type, succeeded, with_defaults
+from tallyhouse.changes.batch import OUTCOMES
+from tallyhouse.changes.checkout import checkout_writes
+from tallyhouse.changes.rules import is_type, succeeded
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import or_zero
-from tallyhouse.plans.bookkeeping import take_sold_stock
 from tallyhouse.plans.feed import CHANGE_ORDER, changes_of, is_delete, last_changes, merge_writes
 from tallyhouse.session import materialize
 from tallyhouse.sources.shop import Shop
@@ -28,7 +28,8 @@ def stock_guard_stream(
 
     Refused writes go to ``stock_quarantine``, or stop the stream if it is ``strict``.
     ``last_stock_writes`` keeps the time of each row's latest write, deletes included, so a late
-    write never undoes a newer one. Returns the inventory with each row's number of refusals.
+    write never undoes a newer one. Returns the inventory with each row's number of refusals; stock
+    beyond the feed's int range is stored exactly but shown as null.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
     stream = Stream("stock_guard", shop, data_dir, pace)
@@ -58,7 +59,8 @@ def stock_guard_stream(
     )
     stream.run(stream.once(changes, "change_id"), writes_for)
     refusals = shop.read("stock_quarantine").groupBy("inventory_id").count()
-    return shop.inventory.join(refusals, "inventory_id", "left").select(
+    inventory = shop.inventory.withColumn("stock", F.col("stock").try_cast("int"))
+    return inventory.join(refusals, "inventory_id", "left").select(
         "inventory_id", *STOCK_COLUMNS, "last_stock_date", or_zero("count").alias("refused_changes")
     )
 
@@ -68,29 +70,13 @@ def checkout_stream(
 ) -> DataFrame:
     """Accept or refuse checkouts as they arrive, never selling more than is in stock.
 
-    Each batch is decided in request order against the stock that earlier batches left. Its rows in
-    ``checkout_decisions`` and the remaining ``inventory`` are one commit, and are never revised.
+    Each batch is decided in request order against the stock that earlier batches left, and is
+    committed like a run of ``batch_checkout``: with its orders, the remaining stock and its rows in
+    ``request_outcomes``. A request that either job has decided is never decided again.
     """
     shop = Shop.for_update(spark, data_dir, store_dir)
     stream = Stream("checkout", shop, data_dir, pace)
-
-    def writes_for(batch: DataFrame) -> list[Write]:
-        decided = materialize(decide_checkouts(batch, shop).withColumn("placed", succeeded()))
-        return [
-            Write("append", "checkout_decisions", decided),
-            take_sold_stock(shop, decided.where("placed")),
-        ]
-
-    requests = with_defaults(stream.read("requests").where(is_type("place_order"))).select(
-        "request_id",
-        "requested_at",
-        "request_day",
-        "request_type",
-        "customer_id",
-        "seller_id",
-        "product_id",
-        "quantity",
-        "payment_mode",
-    )
-    stream.run(stream.once(requests, "request_id"), writes_for)
-    return shop.read("checkout_decisions")
+    requests = stream.read("requests").where(is_type("place_order"))
+    stream.run(requests, lambda batch: checkout_writes(batch, shop))
+    decisions = shop.read(OUTCOMES).where(is_type("place_order")).withColumn("placed", succeeded())
+    return decisions.select("request_id", "product_id", "quantity", "eligible", "placed")

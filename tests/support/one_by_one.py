@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from types import SimpleNamespace
 
-from tallyhouse.sources.schemas import CORE_TABLES, key_of
+from tallyhouse.sources.schemas import CORE_TABLES, LINK_OF, key_of
 from tests.support.tables import read_table
 
 MODES = ("Credit Card", "Gift Card", "PayPal")
@@ -25,17 +25,24 @@ def given(value, default):
 class OneByOne:
     """The tables of a folder after its requests of ``types``, or of all types."""
 
-    def __init__(self, folder: str, types: Collection[str] | None = None) -> None:
+    def __init__(
+        self, folder: str, types: Collection[str] | None = None, with_linked: bool = False
+    ) -> None:
         self.tables = {
             table: {row[key_of(table)]: row for row in read_table(folder, table)}
             for table in CORE_TABLES
         }
         self.highest = {table: max(rows, default=0) for table, rows in self.tables.items()}
         self.outcomes, self.units_returned, self.counters = {}, {}, {}
-        self.order_logs, self.ledger = [], []
-        distinct = {row["request_id"]: row for row in read_table(folder, "requests")}
+        self.order_logs, self.ledger, self.added = [], [], {}
+        logs = ["requests", "linked_requests"] if with_linked else ["requests"]
+        distinct = {row["request_id"]: row for log in logs for row in read_table(folder, log)}
         for row in sorted(distinct.values(), key=lambda r: (r["requested_at"], r["request_id"])):
             if types is None or row["request_type"] in types:
+                for key, link in LINK_OF.items():
+                    if row.get(link) is not None:
+                        row[key] = self.added.get((row[link], key))
+                self.request_id = row["request_id"]
                 request = SimpleNamespace(**row, day=row["requested_at"].date())
                 try:
                     outcome = getattr(self, request.request_type, self.other)(request) or "added"
@@ -52,6 +59,8 @@ class OneByOne:
     def insert(self, table, key, *cells):
         key = given(key, self.highest[table] + 1)
         self.highest[table] = max(self.highest[table], key)
+        if not self.has(table, key):
+            self.added[self.request_id, key_of(table)] = key
         self.tables[table][key] = dict(zip(CORE_TABLES[table].names, (key, *cells)))
         return key
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +18,9 @@ START = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def sample_folder(scale: str) -> str:
-    """The folder of the sample tables at one scale."""
+    """The folder of the sample tables at one scale. A test that needs them is skipped without."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

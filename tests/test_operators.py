@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +13,7 @@ from tallyhouse.operators import ordered
 from tallyhouse.operators.admission import first_come, with_available
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import top_companions
-from tallyhouse.operators.joins import lookup, with_children
+from tallyhouse.operators.joins import combinations, key_ranges, lookup, with_children
 from tests.support.results import assert_same_rows, final_plan, settings
 from tests.support.tables import frame
 
@@ -121,6 +121,40 @@ def test_chain_of_conflicts_grants_every_other_claim(spark):
     assert_same_rows(granted.select("turn"), [(turn,) for turn in range(0, 40, 2)])
 
 
+def test_many_long_chains_of_conflicts_are_walked_side_by_side(spark):
+    chains = [
+        (turn * 100 + chain, chain * 100 + turn // 2, chain * 100 + (turn + 1) // 2)
+        for chain in range(60)
+        for turn in range(14)
+    ]
+    granted = first_come(frame(spark, chains, "turn long, a long, b long"), ["a", "b"], ["turn"])
+    assert_same_rows(granted.select("turn"), [row[:1] for row in chains if row[0] // 100 % 2 == 0])
+
+
+def test_heavy_fan_out_is_exact_and_spread_over_the_tasks(spark):
+    sizes = {1: (30, 30, 30), 2: (1, 200, 0), 3: (2, 1, 1), 4: (0, 0, 0)}
+    names, children, expected = "abc", {}, []
+    for axis, name in enumerate(names):
+        rows = [(key, key * 1000 + n) for key, counts in sizes.items() for n in range(counts[axis])]
+        children[name] = frame(spark, rows, f"key long, {name} long")
+    for key, counts in sizes.items():
+        ids = [[key * 1000 + n for n in range(count)] or [None] for count in counts]
+        expected += product([key], *ids)
+    joined = combinations(frame(spark, [(key,) for key in sizes], "key long"), "key", children)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_one_old_and_one_new_key_read_only_their_files(spark, tmp_path):
+    spark.range(400_000, numPartitions=20).write.parquet(str(tmp_path / "history"))
+    wanted = key_ranges(frame(spark, [(7,), (399_000,), (399_004,), (None,)], "id long"), "id")
+    nearby = spark.read.parquet(str(tmp_path / "history")).where(wanted)
+    assert len(nearby.collect()) == 6
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(7).sample(range(-50, 250), 300)
     edges = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 600)]]

@@ -32,6 +32,12 @@ def test_rollup_of_some_days_leaves_the_others_untouched(spark, awkward_dir, sto
     assert_same_rows(stored, run_sql(DEFINITIONS["daily_sales_rollup"], awkward_dir))
 
 
+def test_rollup_of_all_orders_returns_no_day_outside_them(spark, awkward_dir, store_dir):
+    roll_up_days(spark, awkward_dir, store_dir, date(1999, 1, 1))
+    expected = run_sql(DEFINITIONS["daily_sales_rollup"], awkward_dir)
+    assert_same_rows(daily_sales_rollup(spark, awkward_dir, store_dir), expected)
+
+
 def test_day_without_sales_gets_a_row_of_zeros(spark, empty_dir):
     day = roll_up_days(spark, empty_dir, first_day=date(2020, 2, 29)).drop("captured_at")
     assert_same_rows(day, [(date(2020, 2, 29), 0, 0, 0, 0, 0, None)])
