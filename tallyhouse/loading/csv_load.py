@@ -5,7 +5,9 @@ point to nothing are loaded and counted.
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import date
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.quality.audit import ORDER_CHILDREN
 from tallyhouse.quality.rules import orphans
 from tallyhouse.snapshots.feed_merge import daily_revenue_write
-from tallyhouse.sources.csv_records import read_csv_folder
+from tallyhouse.sources.csv_records import NO_FILE, delivery_gaps, read_csv_folder
 from tallyhouse.sources.schemas import CORE_TABLES
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Write
@@ -25,16 +27,15 @@ logger = logging.getLogger(__name__)
 
 LOAD_ORDER = list(CORE_TABLES)
 OUTCOMES = ("loaded", "malformed", "invalid", "duplicate")
+NO_GAPS: Mapping[str, str] = MappingProxyType({})
 
 
 class LoadStopped(Exception):
     """A strict load met a bad ``record``. ``report`` tells which tables were loaded before it."""
 
     def __init__(self, record: Row, report: DataFrame) -> None:
-        super().__init__(
-            f"Load of {record.entity} stopped at {record.file_name} line {record.line_no}: "
-            f"{record.reason}"
-        )
+        place = f" at {record.file_name} line {record.line_no}" if record.file_name else ""
+        super().__init__(f"Load of {record.entity} stopped{place}: {record.reason}")
         self.record, self.report = record, report
 
 
@@ -47,20 +48,34 @@ def _marked(rows: DataFrame, table: str, outcome: str) -> DataFrame:
     return rows.select(F.lit(table).alias("entity"), F.lit(outcome).alias("outcome"))
 
 
-def load_lines(lines: DataFrame, store_dir: str | None, today: date = BUSINESS_DATE) -> DataFrame:
+def _gaps_write(spark: SparkSession, gaps: Mapping[str, str]) -> Write:
+    names, problems = (F.lit(list(side)).cast("array<string>") for side in (gaps, gaps.values()))
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, problems)))
+    return Write("replace", "delivery_gaps", rows.toDF("name", "problem"))
+
+
+def load_lines(
+    lines: DataFrame,
+    store_dir: str | None,
+    today: date = BUSINESS_DATE,
+    gaps: Mapping[str, str] = NO_GAPS,
+) -> DataFrame:
     """Replace the nine tables with the good records of ``lines``, and count every outcome.
 
     The tables, the quarantine of all other records and the daily revenue table are published
-    together. Loaded rows and orphans are counted from what was published.
+    together. Loaded rows and orphans are counted from what was published. A table that has no
+    file, as ``gaps`` tells, keeps the rows it had.
     """
     shop = Shop.for_load(lines.sparkSession, store_dir)
     screening = Screening.of(lines, LOAD_ORDER, today)
-    writes = [Write("replace", table, screening.loaded(table)) for table in LOAD_ORDER]
-    staged = shop.stage_all([*writes, Write("replace", "csv_quarantine", screening.rejected())])
+    delivered = [table for table in LOAD_ORDER if gaps.get(table) != NO_FILE]
+    writes = [Write("replace", table, screening.loaded(table)) for table in delivered]
+    writes.append(Write("replace", "csv_quarantine", screening.rejected()))
+    staged = shop.stage_all([*writes, _gaps_write(shop.spark, gaps)])
     shop.publish([*staged, shop.stage(daily_revenue_write(shop.preview(staged)))])
 
     counted = [_load_steps(shop.spark), shop.read("csv_quarantine")]
-    counted += [_marked(shop.read(table), table, "loaded") for table in LOAD_ORDER]
+    counted += [_marked(shop.read(table), table, "loaded") for table in delivered]
     counted += [
         _marked(orphans(shop, name, "order_id"), name, "orphans") for name in ORDER_CHILDREN
     ]
@@ -76,9 +91,12 @@ def load_lines(lines: DataFrame, store_dir: str | None, today: date = BUSINESS_D
 
 
 def load_lines_strictly(
-    lines: DataFrame, store_dir: str | None, today: date = BUSINESS_DATE
+    lines: DataFrame,
+    store_dir: str | None,
+    today: date = BUSINESS_DATE,
+    gaps: Mapping[str, str] = NO_GAPS,
 ) -> DataFrame:
-    """Load the tables, parents first, up to the first one that has a bad record.
+    """Load the tables, parents first, up to the first one that has a bad record or no file.
 
     The tables before it are published whole and the others are left as they were. Raises
     ``LoadStopped`` if there is such a table; otherwise returns the report of the nine steps.
@@ -88,6 +106,9 @@ def load_lines_strictly(
     step = F.array_position(F.lit(LOAD_ORDER), F.col("entity"))
     bad = screening.rejected().drop("raw_line").orderBy(step, "line_id").first()
     clean = LOAD_ORDER[: LOAD_ORDER.index(bad.entity)] if bad else LOAD_ORDER
+    if absent := next((table for table in clean if gaps.get(table) == NO_FILE), None):
+        bad = Row(entity=absent, file_name=None, line_id=None, reason=NO_FILE)
+        clean = clean[: clean.index(absent)]
     if clean:
         shop.commit(Write("replace", table, screening.loaded(table)) for table in clean)
 
@@ -130,9 +151,16 @@ def load_csv_folder(
     strict: bool = False,
     today: date = BUSINESS_DATE,
 ) -> DataFrame:
-    """Turn a folder of CSV files into a folder of tables, and return the load's report."""
+    """Turn a folder of CSV files into a folder of tables, and return the load's report.
+
+    Every entry that is not read and every table without a file is logged. A tolerant load also
+    keeps them in the table ``delivery_gaps``.
+    """
+    gaps = delivery_gaps(spark, csv_dir)
+    for name, problem in gaps.items():
+        logger.warning("%s: %s", name, problem)
     load = load_lines_strictly if strict else load_lines
-    return load(read_csv_folder(spark, csv_dir), store_dir, today)
+    return load(read_csv_folder(spark, csv_dir), store_dir, today, gaps)
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:

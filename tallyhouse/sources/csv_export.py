@@ -1,6 +1,5 @@
 """Writing any flat result as CSV with minimal quoting."""
 
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -9,11 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
 
-EXPORT_FOLDER = "export-{:06d}"
+EXPORT_POINTER = "_exports/{:06d}"
 NEEDS_QUOTES = '[,"\n]'
 
-# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
-POSITIONS_PER_PARTITION = 2**33
+# With these options Spark writes what ``csv_record`` gives. A record that begins with the comment
+# character is quoted, so that is set to a character which calls for quotes anyway.
+WRITER_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "comment": ",",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def _field(name: str) -> Column:
@@ -22,55 +28,47 @@ def _field(name: str) -> Column:
     return F.when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text)
 
 
-def _header(names: Sequence[str]) -> str:
-    return ",".join(
-        '"' + name.replace('"', '""') + '"' if re.search(NEEDS_QUOTES, name) else name
-        for name in names
-    )
-
-
 def csv_record(columns: Sequence[str]) -> Column:
     """The row as one CSV record.
 
     Null and empty text are both written as nothing. Only text with a comma, a double quote or a
-    line feed is quoted, which is stricter than Spark's CSV writer can be told to be.
+    line feed is quoted.
     """
     return F.concat_ws(",", *[_field(name) for name in columns])
 
 
-def _file_lines(rows: DataFrame) -> DataFrame:
-    """The records, with the header put before the first one of each partition.
-
-    Spark writes a file for the first partition even if it is empty, so that one is a bare header.
-    """
-    header = _header(rows.columns)
-    positional = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
-    opens_file = F.monotonically_increasing_id() % POSITIONS_PER_PARTITION == 0
-    line = F.concat(F.when(opens_file, header + "\n").otherwise(""), csv_record(positional.columns))
-    bare_header = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-    return bare_header.union(positional.select(line))
+def _as_text(rows: DataFrame) -> DataFrame:
+    """All cells as text. A name that an earlier column has gets the column's position added."""
+    taken = [name.lower() for name in rows.columns]
+    names = [
+        f"{name}_{place + 1}" if name.lower() in taken[:place] else name
+        for place, name in enumerate(rows.columns)
+    ]
+    numbered = rows.toDF(*[f"c{place}" for place in range(len(names))])
+    cells = numbered.select([F.col(name).cast("string") for name in numbered.columns])
+    return cells.fillna("").toDF(*names)
 
 
 def export_csv(rows: DataFrame, export_dir: str) -> str:
     """Write ``rows`` as UTF-8 CSV files, each with a header, and return the folder they are in.
 
-    Every export appears complete as the next numbered folder of ``export_dir`` and takes the place
-    of the one before as its ``current_export``. Earlier exports are left for their readers.
+    The tasks write into a new folder of ``export_dir``. Once it is whole, a small pointer makes it
+    the ``current_export`` in place of the one before, which is left for its readers. Two things get
+    quotes beyond ``csv_record``, because readers would lose them otherwise: a lone carriage return,
+    and a record whose only field is empty.
     """
-    target, draft = Folder(rows.sparkSession, export_dir), f"_draft-{uuid.uuid4().hex}"
-    files = Folder(rows.sparkSession, f"{target.uri}/{draft}")
-    _file_lines(rows).write.option("maxRecordsPerFile", 0).text(files.uri)
-    for part in files.names():
-        files.publish(part, part.removesuffix(".txt") + ".csv")
-    name = EXPORT_FOLDER.format(target.last_in_sequence(EXPORT_FOLDER) + 1)
-    target.publish(draft, name)
+    target, name = Folder(rows.sparkSession, export_dir), f"export-{uuid.uuid4().hex[:12]}"
+    nothing = '""' if len(rows.columns) == 1 else ""
+    writer = _as_text(rows).write.options(**WRITER_OPTIONS, emptyValue=nothing)
+    writer.csv(f"{target.uri}/{name}")
+    target.publish_text(EXPORT_POINTER.format(target.last_in_sequence(EXPORT_POINTER) + 1), name)
     return f"{target.uri}/{name}"
 
 
 def current_export(spark: SparkSession, export_dir: str) -> str:
     """The folder of the newest complete export under ``export_dir``."""
     target = Folder(spark, export_dir)
-    number = target.last_in_sequence(EXPORT_FOLDER)
+    number = target.last_in_sequence(EXPORT_POINTER)
     if number == 0:
         raise FileNotFoundError(f"Nothing has been exported to {target.uri}.")
-    return f"{target.uri}/{EXPORT_FOLDER.format(number)}"
+    return f"{target.uri}/{target.read_text(EXPORT_POINTER.format(number))}"

@@ -6,6 +6,8 @@ and cut by expressions. A record is one line. A field has no double quote, or is
 inner quotes doubled. An empty unquoted field is null, and nothing is trimmed.
 """
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from tallyhouse.domain import UNKNOWN
 from tallyhouse.functions.logic import first_match
 from tallyhouse.functions.sql_text import case_when, quoted
 from tallyhouse.session import write_and_read
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import CORE_TABLES, INPUT_TABLES
 
 LINE_COLUMNS = INPUT_TABLES["csv_lines"].names
@@ -42,6 +45,8 @@ FILE_PREFIXES = {table: table for table in CORE_TABLES} | {
     "orders": "order_headers",
     "shipping": "shippings",
 }
+CSV_FILE_PATTERNS = [f"*.[cC][sS][vV]{compression}" for compression in ("", ".gz", ".bz2")]
+NO_FILE = "no file"
 
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 FIELD_FORMS = {
@@ -52,8 +57,22 @@ FIELD_FORMS = {
 }
 
 
+def delivery_gaps(spark: SparkSession, csv_dir: str) -> dict[str, str]:
+    """The entries of ``csv_dir`` that a load does not read and the tables without a file."""
+    gaps, delivered = {}, set()
+    for name in Folder(spark, csv_dir).names():
+        tables = {table for start, table in FILE_PREFIXES.items() if name.lower().startswith(start)}
+        if not any(fnmatchcase(name, pattern) for pattern in CSV_FILE_PATTERNS):
+            gaps[name] = "not read: not a CSV file"
+        elif not tables:
+            gaps[name] = "not read: named after no table"
+        else:
+            delivered |= tables
+    return gaps | {table: NO_FILE for table in CORE_TABLES if table not in delivered}
+
+
 def read_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The lines of the ``*.csv`` files in ``csv_dir``, shaped like the table ``csv_lines``.
+    """The lines of the CSV files in ``csv_dir``, shaped like the table ``csv_lines``.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
     sizes of the splits before, so only one row per split passes through a window.
@@ -63,7 +82,7 @@ def read_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
         [(name.startswith(start), table) for start, table in FILE_PREFIXES.items()]
     )
     lines = write_and_read(
-        spark.read.text(csv_dir, pathGlobFilter="*.csv").select(
+        spark.read.text(csv_dir, pathGlobFilter="{" + ",".join(CSV_FILE_PATTERNS) + "}").select(
             F.coalesce(entity, F.lit("unknown")).alias("entity"),
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("split"),

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.session import shared_folder
-from tallyhouse.sources.csv_export import current_export, export_csv
+from tallyhouse.sources.csv_export import csv_record, current_export, export_csv
 from tallyhouse.sources.shop import Shop, frozen_copy
 from tallyhouse.sources.store import TableStore, Write
 from tests.support.results import assert_same_rows
@@ -44,6 +44,18 @@ def test_appends_upserts_and_deletes_stack_up_and_survive_compaction(spark, stor
     assert_same_rows(TableStore(spark, store.root).read("sellers"), expected[1:])
 
 
+def test_merging_recent_folders_leaves_large_old_ones_alone(spark, store):
+    bulk = [(number, f"seller {number}") for number in range(10, 5000)]
+    store.commit([sellers(store, "append", *bulk)])
+    old = store.files("sellers").folders
+    store.commit([sellers(store, "delete", (1, ""), (2, "")), sellers(store, "upsert", (3, "c2"))])
+    store.commit([sellers(store, "append", (2, "x")), sellers(store, "upsert", (3, "c3"))])
+    store.merge_recent(max_folders=4)
+    assert store.files("sellers").folders[:-1] == old
+    store.commit([sellers(store, "upsert", (2, "y"))])
+    assert_same_rows(TableStore(spark, store.root).read("sellers"), [(2, "y"), (3, "c3"), *bulk])
+
+
 def test_readers_see_nothing_before_a_commit_and_keep_their_version(spark, store):
     store.commit([sellers(store, "replace", (7, "old"))])
     staged = store.stage_all([sellers(store, "replace", (8, "new"))])
@@ -131,6 +143,17 @@ def test_export_round_trips_with_a_header_in_every_file(spark, store_dir):
     assert_same_rows([line for lines in files for line in lines[1:]], expected)
 
 
+def test_exported_lines_are_the_returned_records(spark, store_dir):
+    texts = ["#hash", " a ", 'q"', ",", "a\nb", "a\r\nb", "\\", "", None]
+    rows = frame(spark, zip(texts, texts), "a string, b string").coalesce(1)
+    (path,) = Path(urlparse(export_csv(rows, store_dir)).path).glob("*.csv")
+    lines = ["a,b", *(row[0] for row in rows.select(csv_record(rows.columns)).collect())]
+    assert path.read_bytes().decode() == "".join(f"{line}\n" for line in lines)
+    (single,) = exported_files(export_csv(rows.select("a"), store_dir))
+    assert single[1:] == [[text or ""] for text in texts]
+    assert exported_files(export_csv(rows.toDF("a", "A"), store_dir))[0][0] == ["a", "A_2"]
+
+
 def test_new_export_takes_the_place_of_the_old_even_if_empty(spark, store_dir):
     with pytest.raises(FileNotFoundError):
         current_export(spark, store_dir)
