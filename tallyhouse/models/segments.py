@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +49,7 @@ def customer_value_segments(
     }
     points = customers.withColumns(scores)
     clustering = fit_clusters(points, list(scores), segments)
-    by_spend = np.argsort(clustering.means[:, MEASURES.index("spend")], kind="stable")
-    numbers = (np.argsort(by_spend) + 1).tolist()
-    return points.select(
-        *customers.columns, F.get(F.lit(numbers), clustering.cluster).alias("segment")
-    )
+    spend = MEASURES.index("spend")
+    by_spend = sorted(clustering.means, key=lambda each: (clustering.means[each][spend], each))
+    segment = F.array_position(F.lit(by_spend), clustering.cluster).cast("int")
+    return points.select(*customers.columns, segment.alias("segment"))

@@ -1,124 +1,69 @@
-"""k-means for many rows with few features.
-
-Restarts make k-means reliable, but each would cost dozens of passes over the data. Here a single
-pass condenses the rows into a grid of bounded size, the restarts run on that, and only the best
-start is refined by passes over all rows.
-"""
+"""k-means on all rows, with restarts and a check that the result has converged."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRID_CELLS = 32_768
-RESTARTS = 16
+from tallyhouse.session import map_concurrently
+
+RESTARTS = 8
 MAX_PASSES = 100
+SEEDING_PASSES = 5
+SETTLED_DISTANCE = 1e-3
+
+# The largest share of rows that may be nearer to another cluster's mean than to their own.
+MISPLACED_SHARE = 0.03
+
 
-# Refining stops once at most this share of rows is nearer to another cluster's mean than its own.
-MISPLACED_SHARE = 0.005
+class NotConverged(RuntimeError):
+    """The best run left too many rows in the wrong cluster."""
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """``cluster`` assigns a row its cluster, from 0; ``means`` holds each cluster's mean row."""
+    """``cluster`` assigns a row its cluster; ``means`` holds the mean row of each that has rows."""
 
     cluster: Column
-    means: np.ndarray
+    means: dict[int, list[float]]
 
 
-def fit_clusters(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Clustering:
-    """Cluster the non-empty ``points``. All ``k`` clusters are used if there are k distinct points.
+def fit_clusters(
+    points: DataFrame, features: Sequence[str], k: int, max_passes: int = MAX_PASSES
+) -> Clustering:
+    """Cluster the non-empty ``points``, keeping the tightest of several independent runs.
 
     ``points`` is read several times; materialize it first if it is expensive.
     """
-    cells, weights = _grid(points, features)
-    random = np.random.default_rng(seed)
-    starts = [_weighted_lloyd(cells, weights, k, random) for _ in range(RESTARTS)]
-    _, centers = min(starts, key=lambda start: start[0])
-    assigning = None
-    for _ in range(MAX_PASSES):
-        means, misplaced = _lloyd_pass(points, features, centers, assigning)
-        empty = [cluster for cluster in range(k) if cluster not in means]
-        if empty and (outlier := _farthest_point(points, features, centers)):
-            centers[empty[0]], assigning = outlier, None
-        elif misplaced <= MISPLACED_SHARE:
-            break
-        else:
-            assigning, centers = centers, np.array([means.get(at, centers[at]) for at in range(k)])
-    nearest = _nearest(features, centers if assigning is None else assigning)
-    return Clustering(nearest["at"], centers)
-
-
-def _grid(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of points of every occupied grid cell."""
-    steps = max(1, round(MAX_GRID_CELLS ** (1 / len(features))) - 1)
-    extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in features]
-    spans = points.agg(*extremes).first()
-    cell = [
-        F.width_bucket(name, F.lit(spans[name][0]), F.lit(spans[name][1]), steps)
-        for name in features
-    ]
-    means = F.array(*[F.avg(name) for name in features]).alias("mean")
-    cells = points.groupBy(*cell).agg(means, F.count("*").alias("rows")).select("mean", "rows")
-    positions, weights = zip(*sorted(cells.collect()))
-    return np.array(positions), np.array(weights, dtype=float)
-
-
-def _weighted_lloyd(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centers of one converged run from a k-means++ start."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-
-    centers = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-    while len(centers) < k:
-        odds = weights * distances(centers).min(axis=1)
-        chosen = random.choice(len(cells), p=odds / odds.sum()) if odds.any() else 0
-        centers = np.vstack([centers, cells[chosen]])
-    assigned = np.full(len(cells), -1)
-    for _ in range(MAX_PASSES):
-        before, assigned = assigned, distances(centers).argmin(axis=1)
-        if (before == assigned).all():
-            break
-        for cluster in np.unique(assigned):
-            inside = assigned == cluster
-            centers[cluster] = np.average(cells[inside], axis=0, weights=weights[inside])
-    return float(weights @ distances(centers).min(axis=1)), centers
-
-
-def _nearest(features: Sequence[str], centers: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest center and its position ``at``."""
+    point = F.array(*features)
+    lowest, highest = points.agg(F.min(point), F.max(point)).first()
+    if lowest == highest:
+        # Spark's k-means fails on a single distinct point.
+        return Clustering(F.lit(0), {0: lowest})
+    vectors = points.select(array_to_vector(point).alias("features"))
+
+    def run(seed: int) -> tuple[float, list[list[float]]]:
+        limits = {"maxIter": max_passes, "initSteps": SEEDING_PASSES, "tol": SETTLED_DISTANCE}
+        model = KMeans(k=k, seed=seed, **limits).fit(vectors)
+        return model.summary.trainingCost, [center.tolist() for center in model.clusterCenters()]
+
+    _, centers = min(map_concurrently(points.sparkSession, run, range(RESTARTS)))
+    cluster = _nearest(features, dict(enumerate(centers)))
+    means = dict(points.groupBy(cluster).agg(F.array(*map(F.avg, features))).collect())
+    misplaced = points.agg(F.avg((_nearest(features, means) != cluster).cast("int"))).first()[0]
+    if misplaced > MISPLACED_SHARE:
+        raise NotConverged(f"{misplaced:.1%} of the rows are misplaced after {max_passes} passes.")
+    return Clustering(cluster, means)
+
+
+def _nearest(features: Sequence[str], centers: dict[int, list[float]]) -> Column:
+    """The number of the nearest center."""
     options = []
-    for position, center in enumerate(centers.tolist()):
+    for number, center in centers.items():
         gaps = [f"({name} - {value!r}D)" for name, value in zip(features, center)]
         distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        options.append(f"struct({distance} AS distance, {position} AS at)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _lloyd_pass(
-    points: DataFrame, features: Sequence[str], centers: np.ndarray, previous: np.ndarray | None
-) -> tuple[dict[int, list[float]], float]:
-    """The mean of each cluster that has rows, and the share of rows that changed cluster."""
-    nearest = _nearest(features, centers)["at"]
-    moved = F.lit(True) if previous is None else _nearest(features, previous)["at"] != nearest
-    mean = F.array(*[F.avg(name) for name in features])
-    clusters = points.groupBy(nearest).agg(mean, F.count("*"), F.count_if(moved)).collect()
-    positions, means, rows, moves = zip(*clusters)
-    return dict(zip(positions, means)), sum(moves) / sum(rows)
-
-
-def _farthest_point(
-    points: DataFrame, features: Sequence[str], centers: np.ndarray
-) -> list[float] | None:
-    """Where to restart an empty cluster: the worst-served point of any that can be divided."""
-    nearest, point = _nearest(features, centers), F.array(*features)
-    clusters = points.groupBy(nearest["at"]).agg(
-        (F.min(point) != F.max(point)).alias("divisible"),
-        F.max(F.struct(nearest["distance"], point.alias("point"))).alias("farthest"),
-    )
-    return clusters.where("divisible").select(F.max("farthest")["point"]).first()[0]
+        options.append(f"struct({distance} AS distance, {number} AS number)")
+    return F.expr(f"array_min(array({', '.join(options)})).number")
