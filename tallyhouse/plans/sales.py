@@ -4,15 +4,32 @@ Payments carry no amount, and an order may have several completed ones. *Paid* s
 order's lines once per completed payment; ``count_once`` counts them once however often they were
 paid. *Booked* sales add the unpaid orders, once each. Lines and payments are reduced to one row per
 order before they meet, so repeated payments become a weight and never multiply rows.
+
+A job that runs many reports stores these reductions once, with ``frozen_with_sales``, and the
+functions here then read them instead of the lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DISPATCHED_STATUSES
 from tallyhouse.functions.money import cents, from_cents, or_zero
-from tallyhouse.operators.joins import lookup, not_matching
-from tallyhouse.sources.shop import Shop
+from tallyhouse.operators.joins import lookup, matching, not_matching
+from tallyhouse.sources.shop import Shop, frozen_copy
+from tallyhouse.sources.store import Write
+
+LINE_TOTALS = "shared_line_totals"
+ORDER_SALES = "shared_order_sales"
+PRODUCT_SALES = "shared_product_sales"
+
+
+def frozen_with_sales(spark: SparkSession, data_dir: str) -> str:
+    """A ``frozen_copy`` that also holds the sales per order and per product."""
+    shop = Shop(spark, frozen_copy(spark, data_dir))
+    facts = {LINE_TOTALS: line_totals, ORDER_SALES: order_sales, PRODUCT_SALES: product_sales}
+    for table, rows_of in facts.items():
+        shop.commit([Write("replace", table, rows_of(shop))])
+    return shop.root
 
 
 def is_completed() -> Column:
@@ -25,10 +42,9 @@ def is_dispatched() -> Column:
     return F.col("order_status").isin(*DISPATCHED_STATUSES)
 
 
-def times_paid(payments: DataFrame, count_once: bool = False) -> DataFrame:
+def times_paid(payments: DataFrame) -> DataFrame:
     """``order_id`` and ``times_paid`` for each order id with a completed payment."""
-    paid = payments.where(is_completed()).groupBy("order_id").agg(F.count("*").alias("times_paid"))
-    return paid.withColumn("times_paid", F.lit(1).cast("bigint")) if count_once else paid
+    return payments.where(is_completed()).groupBy("order_id").agg(F.count("*").alias("times_paid"))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -53,20 +69,41 @@ def _weighted(orders: DataFrame, weight: Column) -> DataFrame:
     return orders.withColumns({name: or_zero(name) * weight for name in totals})
 
 
+def line_totals(shop: Shop) -> DataFrame:
+    """The ``order_totals`` of all lines."""
+    if LINE_TOTALS in shop.written_tables():
+        return shop.read(LINE_TOTALS)
+    return order_totals(shop.order_items)
+
+
+def order_sales(shop: Shop) -> DataFrame:
+    """Every order with the totals of its lines and ``times_paid``, each null if it has none."""
+    if ORDER_SALES in shop.written_tables():
+        return shop.read(ORDER_SALES)
+    return join_on_order(ordered_sales(shop, "left"), times_paid(shop.payments), "left")
+
+
 def ordered_sales(shop: Shop, how: str = "inner") -> DataFrame:
     """The orders with the totals of their lines, paid or not; a left join keeps lineless ones."""
-    return join_on_order(shop.order_headers, order_totals(shop.order_items), how)
+    if ORDER_SALES in shop.written_tables():
+        orders = shop.read(ORDER_SALES).drop("times_paid")
+        return orders if how == "left" else orders.where("lines IS NOT NULL")
+    return join_on_order(shop.order_headers, line_totals(shop), how)
 
 
 def paid_orders(shop: Shop, count_once: bool = False) -> DataFrame:
     """The orders with a completed payment, with ``times_paid``."""
-    return join_on_order(shop.order_headers, times_paid(shop.payments, count_once))
+    if ORDER_SALES in shop.written_tables():
+        paid = shop.read(ORDER_SALES).where("times_paid > 0").drop("lines", "units", "cents")
+    else:
+        paid = join_on_order(shop.order_headers, times_paid(shop.payments))
+    return paid.withColumn("times_paid", F.lit(1).cast("bigint")) if count_once else paid
 
 
 def paid_sales(shop: Shop, count_once: bool = False) -> DataFrame:
     """One row per paid order with lines: its header and its paid lines, units and cents."""
-    orders = join_on_order(paid_orders(shop, count_once), order_totals(shop.order_items))
-    return _weighted(orders, F.col("times_paid"))
+    orders = order_sales(shop).where("lines IS NOT NULL AND times_paid IS NOT NULL")
+    return _weighted(orders, F.lit(1) if count_once else F.col("times_paid"))
 
 
 def booked_sales(shop: Shop, count_once: bool = False, paid_only: bool = False) -> DataFrame:
@@ -74,9 +111,16 @@ def booked_sales(shop: Shop, count_once: bool = False, paid_only: bool = False)
 
     With ``paid_only`` an unpaid order keeps its row but has totals of 0.
     """
-    payments = times_paid(shop.payments, count_once)
-    orders = join_on_order(ordered_sales(shop, "left"), payments, "left")
-    return _weighted(orders, F.coalesce("times_paid", F.lit(0 if paid_only else 1)))
+    weight = F.coalesce("times_paid", F.lit(0 if paid_only else 1))
+    return _weighted(order_sales(shop), F.least(weight, F.lit(1)) if count_once else weight)
+
+
+def only_sales_where(shop: Shop, table: str, wanted: Column) -> Shop:
+    """``shop`` with the ``wanted`` rows of one order table, and of the others just their orders."""
+    rows = shop.read(table).where(wanted)
+    others = {"order_headers", "order_items", "payments"} - {table}
+    related = {name: matching(shop.read(name), rows, "order_id") for name in others}
+    return shop.with_rows(**related, **{table: rows})
 
 
 def paid_lines(shop: Shop, count_once: bool = False, with_product: bool = False) -> DataFrame:
@@ -102,6 +146,8 @@ def revenue_sum(name: str = "revenue") -> Column:
 
 def product_sales(shop: Shop, count_once: bool = False) -> DataFrame:
     """Paid sales per product id: orders, lines, units, revenue and the sum of unit prices."""
+    if PRODUCT_SALES in shop.written_tables() and not count_once:
+        return shop.read(PRODUCT_SALES)
     unit_prices = from_cents(F.sum(cents("price_per_unit") * F.col("times_paid")))
     return (
         paid_lines(shop, count_once)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import row_counts
+from tallyhouse.plans.sales import frozen_with_sales
 from tallyhouse.quality import audit, duplicates, findings
 from tallyhouse.reports import (
     catalog,
@@ -21,7 +22,7 @@ from tallyhouse.reports import (
 )
 from tallyhouse.search.products import product_text_search
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.shop import Shop, frozen_copy
+from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Staged, Write
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,7 @@ REPORTS: dict[str, Report] = {
         orders.customer_order_history,
         orders.customer_first_last_order,
         orders.order_date_parts,
+        orders.order_fulfilment_board,
         orders.unpaid_orders,
         orders.shipments_not_returned,
         revenue.revenue_daily,
@@ -117,7 +119,7 @@ def report_library_run(
     ``ReportsFailed`` is raised.
     """
     store = Shop.for_update(spark, data_dir, store_dir)
-    tables = frozen_copy(spark, data_dir)
+    tables = frozen_with_sales(spark, data_dir)
 
     def run(name: str) -> Staged | Exception:
         try:
