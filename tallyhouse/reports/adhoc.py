@@ -6,29 +6,47 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.reports.library import REPORTS
-from tallyhouse.session import sibling_session
+from tallyhouse.session import materialize, sibling_session
 from tallyhouse.sources.csv_export import export_csv
 from tallyhouse.sources.schemas import CORE_TABLES, DERIVED_TABLES
 from tallyhouse.sources.shop import Shop
 
-# Plan nodes through which a query could run a shell command or call Java code.
+# Plan nodes through which a query could run a shell command or call Java code, and their syntax.
 ESCAPES = ("plans.logical.ScriptTransformation", "expressions.CallMethodViaReflection")
-
-LEADING_EXPLAIN = re.compile(r"\A\s*explain\s+(?:(extended|cost|formatted)\s+)?", re.IGNORECASE)
+ESCAPE_WORDS = re.compile(r"\b(?:(?:try_)?reflect|java_method)\s*\(|\busing\s*''", re.IGNORECASE)
+NO_ESCAPES = "A query may not run scripts or call Java methods."
+
+COMMENT = r"--[^\n]*|/\*.*?\*/"
+COMMENT_OR_QUOTED = re.compile(
+    rf"""({COMMENT})|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""", re.DOTALL
+)
+READING_START = re.compile(r"\s*(?:select|with|explain|show)\b", re.IGNORECASE)
+WRITING_START = re.compile(
+    r"(?:\A|;)\s*(?:alter|create|delete|drop|grant|insert|merge|revoke|set|truncate|update)\b",
+    re.IGNORECASE,
+)
+SHOW_TABLES = re.compile(r"\s*show\s+tables\s*;?\s*", re.IGNORECASE)
+LEADING_EXPLAIN = re.compile(
+    rf"(?:\s|{COMMENT})*+explain\s+(?:(extended|cost|formatted)\s+)?", re.IGNORECASE | re.DOTALL
+)
 TRAILING_SEMICOLON = re.compile(r";\s*(--[^\n'\"]*\s*)*\Z")
 
 STATE_VALUE_QUERY = """
-SELECT v.state,
-       count(DISTINCT v.customer_id) AS top_quartile_customers,
-       count(o.order_id) AS pending_orders
-FROM customer_lifetime_value AS v
-LEFT JOIN order_headers AS o ON o.customer_id = v.customer_id AND o.order_status = 'Pending'
-WHERE v.value_quartile = 4
-GROUP BY v.state
+WITH pending AS (
+    SELECT customer_id, count(*) AS orders
+    FROM order_headers
+    WHERE order_status = 'Pending'
+    GROUP BY customer_id
+)
+SELECT state, count(*) AS top_quartile_customers, coalesce(sum(orders), 0) AS pending_orders
+FROM customer_lifetime_value LEFT JOIN pending USING (customer_id)
+WHERE value_quartile = 4
+GROUP BY state
 """
 
 
@@ -36,38 +54,82 @@ class StatementRefused(ValueError):
     """The statement is not a single read-only query."""
 
 
-def _session_for(spark: SparkSession, data_dir: str, statement: str) -> SparkSession:
-    """A private session with a view for each table and report that the statement mentions."""
-    session = sibling_session(spark)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    shop = Shop(session, data_dir)
-    tables = {*CORE_TABLES, *DERIVED_TABLES, *shop.written_tables()}
-    for word in set(re.findall(r"\w+", statement.lower())):
-        if word in REPORTS:
-            REPORTS[word](session, data_dir).createTempView(word)
-        elif word in tables:
-            shop.read(word).createTempView(word)
-    return session
+class StatementMalformed(StatementRefused):
+    """The statement would not write, but is no valid query either."""
 
 
-def read_only_query(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """The rows of one query, or its plan if it starts with EXPLAIN. Nothing else is run.
+def _checked_query(spark: SparkSession, statement: str) -> str:
+    """The text of the one query in ``statement``. Nothing is read to find out.
 
-    The text goes to Spark in parentheses, where its grammar admits queries only. A write is thus a
-    syntax error before anything happens, and words in strings or comments cannot mislead the check.
+    Spark's grammar for queries has the last word. A text that only its wider grammar accepts is a
+    command; the patterns merely tell other writes from slips of the pen.
     """
-    explain = LEADING_EXPLAIN.match(statement)
-    query = TRAILING_SEMICOLON.sub("", statement[explain.end() :] if explain else statement)
-    session = _session_for(spark, data_dir, query)
-    enclosed = f"({query}\n)"
+    query, parser = TRAILING_SEMICOLON.sub("", statement), _parser(spark)
+    if ESCAPE_WORDS.search(_code(query)):
+        raise StatementRefused(NO_ESCAPES)
+    try:
+        parser.parsePlan(query)
+    except ParseException as error:
+        refusal = StatementRefused if WRITING_START.search(_code(query)) else StatementMalformed
+        raise refusal(f"Only a single read-only query can be run. {error}") from error
     try:
-        rows = session.sql(enclosed)
+        parser.parsePlan(f"({query}\n)")
     except ParseException as error:
-        raise StatementRefused(f"Only a single read-only query can be run. {error}") from error
+        refusal = StatementMalformed if _code(query).split()[0] == "show" else StatementRefused
+        raise refusal("Only queries, EXPLAIN and SHOW TABLES can be run.") from error
+    return f"({query}\n)"
+
+
+def _parser(spark: SparkSession):
+    return spark._jsparkSession.sessionState().sqlParser()
+
+
+def _code(statement: str) -> str:
+    """``statement`` in lower case, without its comments and with all quoted text emptied."""
+    return COMMENT_OR_QUOTED.sub(lambda found: " " if found[1] else "''", statement).lower()
+
+
+def _relations(shop: Shop) -> dict[str, str]:
+    """The kind of everything that a query may name."""
+    tables = dict.fromkeys([*CORE_TABLES, *DERIVED_TABLES, *shop.written_tables()], "table")
+    return tables | dict.fromkeys(REPORTS, "report")
+
+
+def _resolved(shop: Shop, query: str) -> DataFrame:
+    """Analyse ``query``, making a view of each table or report only when Spark asks for it."""
+    session, unused = shop.spark, _relations(shop)
+    while True:
+        try:
+            return session.sql(query)
+        except AnalysisException as error:
+            name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+            if name not in unused:
+                raise
+        is_report = unused.pop(name) == "report"
+        (REPORTS[name](session, shop.root) if is_report else shop.read(name)).createTempView(name)
+
+
+def read_only_query(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """The rows of one query, its plan for EXPLAIN, or what may be queried for SHOW TABLES.
+
+    Anything else raises ``StatementRefused`` before any table is read. The query runs in a private
+    session, which holds only the tables and reports that it uses.
+    """
+    if not READING_START.match(_code(statement)):
+        raise StatementRefused("A statement must start with SELECT, WITH, EXPLAIN or SHOW.")
+    session = sibling_session(spark)
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    if SHOW_TABLES.fullmatch(_code(statement)):
+        kinds = _relations(Shop(session, data_dir))
+        listed = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+        return session.range(1, numPartitions=1).select(F.explode(listed).alias("name", "kind"))
+    explain = LEADING_EXPLAIN.match(statement)
+    query = _checked_query(session, statement[explain.end() :] if explain else statement)
+    rows = _resolved(Shop(session, data_dir), query)
     plan = rows._jdf.queryExecution().analyzed().toJSON()
     if any(f'"class":"org.apache.spark.sql.catalyst.{node}"' in plan for node in ESCAPES):
-        raise StatementRefused("A query may not run scripts or call Java methods.")
-    return session.sql(f"EXPLAIN {explain[1] or ''} {enclosed}") if explain else rows
+        raise StatementRefused(NO_ESCAPES)
+    return session.sql(f"EXPLAIN {explain[1] or ''} {query}") if explain else rows
 
 
 @contextmanager
@@ -101,12 +163,17 @@ def adhoc_sql_run(
     data_dir: str,
     statement: str = STATE_VALUE_QUERY,
     export_dir: str | None = None,
+    timeout: float | None = None,
 ) -> DataFrame:
     """The rows of a read-only ``statement``, also exported as CSV if ``export_dir`` is given.
 
-    The default statement joins a report to a table to find the best customers' pending orders.
+    The statement runs once. It is cancelled if it and the export take over ``timeout`` seconds. The
+    default statement joins a report to a table to find the best customers' pending orders.
     """
-    rows = read_only_query(spark, data_dir, statement)
-    if export_dir:
-        export_csv(rows, export_dir)
+    with time_limit(spark, timeout):
+        rows = read_only_query(spark, data_dir, statement)
+        if export_dir or timeout is not None:
+            rows = materialize(rows)
+        if export_dir:
+            export_csv(rows, export_dir)
     return rows

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse.reports.adhoc import StatementRefused, read_only_query, time_limit
+from tallyhouse.reports.adhoc import StatementRefused, adhoc_sql_run, read_only_query, time_limit
+from tallyhouse.reports.grading import grade_answers
+from tallyhouse.reports.library import REPORTS
 from tests.support.results import assert_same_rows
 
+ENDLESS = "SELECT max(xxhash64(id)) FROM range(1000000000000)"
+
 
 @pytest.mark.parametrize(
     "statement",
@@ -61,9 +65,52 @@ def test_files_cannot_be_read_by_path(spark, awkward_dir):
 
 
 def test_runaway_query_is_cancelled(spark, awkward_dir):
-    endless = read_only_query(
-        spark, awkward_dir, "SELECT max(xxhash64(id)) FROM range(1000000000000)"
-    )
+    endless = read_only_query(spark, awkward_dir, ENDLESS)
     with pytest.raises(TimeoutError), time_limit(spark, 0.5):
         endless.collect()
     assert spark.range(3).count() == 3
+
+
+def test_only_the_reports_that_a_query_uses_are_built(spark, awkward_dir, monkeypatch):
+    monkeypatch.setitem(REPORTS, "top_products", lambda *_: pytest.fail("The report was built."))
+    for statement in (
+        "SELECT 'top_products' -- top_products",
+        "WITH top_products AS (SELECT 1) SELECT * FROM top_products",
+    ):
+        assert read_only_query(spark, awkward_dir, statement).count() == 1
+    for statement in (
+        "WITH t AS (SELECT * FROM top_products) INSERT INTO sellers SELECT * FROM t",
+        "SELECT reflect('java.lang.System', 'lineSeparator') FROM top_products",
+        "SELECT * FROM top_products) UNION ALL (SELECT * FROM top_products",
+    ):
+        with pytest.raises(StatementRefused):
+            read_only_query(spark, awkward_dir, statement)
+
+
+def test_tables_and_reports_can_be_listed(spark, awkward_dir):
+    kinds = dict(adhoc_sql_run(spark, awkward_dir, "show TABLES; -- all").collect())
+    assert (kinds["order_items"], kinds["top_products"]) == ("table", "report")
+
+
+def test_export_is_held_to_the_time_limit(spark, awkward_dir, tmp_path):
+    with pytest.raises(TimeoutError):
+        adhoc_sql_run(spark, awkward_dir, ENDLESS, str(tmp_path / "export"), timeout=0.5)
+    assert not (tmp_path / "export").exists()
+
+
+def test_failed_submissions_do_not_stop_the_grading(spark, awkward_dir):
+    verdicts = {
+        ENDLESS: "error",
+        "SELECT 1 / (seller_id - 1) FROM sellers": "error",
+        "SELECT * FROM nowhere": "error",
+        "SELECT 1; DROP TABLE sellers": "refused",
+        "VALUES (1)": "refused",
+        "SELECT '1.001' AS N": "correct",
+        "SELECT 2 AS n": "wrong",
+    }
+    graded = grade_answers(spark, awkward_dir, "SELECT 1 AS n", list(verdicts), timeout=5)
+    rows = graded.orderBy("answer_no").collect()
+    assert [row.verdict for row in rows] == list(verdicts.values())
+    assert all(row.message.strip() for row in rows)
+    with pytest.raises(AnalysisException):
+        grade_answers(spark, awkward_dir, "SELECT * FROM nowhere", ["SELECT 1"])
