@@ -5,16 +5,20 @@ The exit status is 0 on success, 1 if the data failed a check and 2 if the comma
 
 import argparse
 import inspect
+import re
 import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.domain import BUSINESS_DATE
-from tallyhouse.jobs import JOBS
+from tallyhouse.domain import BUSINESS_DATE, DECLARED_ORDER
+from tallyhouse.functions.logic import in_declared_order
+from tallyhouse.jobs import FAILED_ROWS, JOBS
 from tallyhouse.loading.csv_load import LoadStopped, load_csv_folder
+from tallyhouse.loading.setup import SetupFailed
 from tallyhouse.quality.audit import AuditSummary, SchemaMismatch, data_quality_audit
 from tallyhouse.quality.compare import judge, row_differences
 from tallyhouse.quality.findings import audit_findings
@@ -27,13 +31,29 @@ from tallyhouse.streaming.runner import Pace
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
+SORT_TERM = re.compile(r"\s*(\w+)(?:\s+(asc|desc))?\s*", re.IGNORECASE)
+
+
+def _sorted(rows: DataFrame, order_by: str) -> DataFrame:
+    """Plain columns sort with nulls last and statuses in declared order; all else as in SQL."""
+    terms = [SORT_TERM.fullmatch(term) for term in order_by.split(",")]
+    if not all(term and term[1] in rows.columns for term in terms):
+        return rows.sparkSession.sql("SELECT * FROM {rows} ORDER BY " + order_by, rows=rows)
+    order = []
+    for name, direction in (term.groups("asc") for term in terms):
+        descending = direction.lower() == "desc"
+        if name in DECLARED_ORDER:
+            order += in_declared_order(name, DECLARED_ORDER[name], descending)
+        else:
+            order.append(F.desc_nulls_last(name) if descending else F.asc_nulls_last(name))
+    return rows.orderBy(order)
+
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
     if options.where:
         rows = rows.where(options.where)
     if options.order_by:
-        sorting = "SELECT * FROM {rows} ORDER BY " + options.order_by
-        rows = rows.sparkSession.sql(sorting, rows=rows)
+        rows = _sorted(rows, options.order_by)
     if options.csv:
         print(export_csv(rows, options.csv))
     elif options.parquet:
@@ -50,7 +70,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     arguments = {name: value for name, value in vars(options).items() if name in wanted}
     if "pace" in wanted:
         arguments["pace"] = Pace(options.interval, options.files_per_batch, options.forget_after)
-    return _deliver(job(spark, options.folder, **arguments), options)
+    result = job(spark, options.folder, **arguments)
+    _deliver(result, options)
+    return int(options.job in FAILED_ROWS and not result.where(FAILED_ROWS[options.job]).isEmpty())
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -105,7 +127,7 @@ def _summary(function: Callable) -> str:
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     output = parser.add_argument_group("output")
     output.add_argument("--where", metavar="CONDITION", help="keep only the rows that satisfy this")
-    output.add_argument("--order-by", metavar="COLUMNS", help="sort, as in SQL's ORDER BY")
+    output.add_argument("--order-by", metavar="COLUMNS", help="sort, with nulls last")
     target = output.add_mutually_exclusive_group()
     target.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows")
     target.add_argument("--csv", metavar="FOLDER", help="export all rows as CSV")
@@ -169,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return options.action(spark, options)
-    except (LoadStopped, ReportsFailed, SchemaMismatch, TimeoutError) as failure:
+    except (LoadStopped, ReportsFailed, SchemaMismatch, SetupFailed, TimeoutError) as failure:
         print(failure, file=sys.stderr)
         return 1
     except (StatementRefused, FileNotFoundError) as mistake:

@@ -11,6 +11,13 @@ PAYMENT_STATUSES = ("Completed", "Pending", "Failed")
 PAYMENT_MODES = ("Credit Card", "Gift Card", "PayPal")
 DELIVERY_STATUSES = ("Pending", "In Transit", "Delivered")
 
+DECLARED_ORDER = {
+    "order_status": ORDER_STATUSES,
+    "payment_status": PAYMENT_STATUSES,
+    "payment_mode": PAYMENT_MODES,
+    "delivery_status": DELIVERY_STATUSES,
+}
+
 # Order statuses under which the goods have left the warehouse.
 DISPATCHED_STATUSES = ("Shipped", "Delivered")
 

@@ -5,11 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.changes import checkout, fulfilment, master_data, order_entry
-from tallyhouse.loading import csv_load, with_bookkeeping
+from tallyhouse.loading import csv_load, setup, with_bookkeeping
 from tallyhouse.models import forecast, recommendations, segments
-from tallyhouse.quality import audit, duplicates, findings
+from tallyhouse.quality import audit, duplicates, findings, profile, reconciliation
+from tallyhouse.replay import audit_trail
 from tallyhouse.replay.job import request_log_replay
-from tallyhouse.reports import adhoc, catalog, customers, dashboard, library, orders, revenue
+from tallyhouse.reports import (
+    adhoc,
+    catalog,
+    customers,
+    dashboard,
+    grading,
+    library,
+    orders,
+    revenue,
+)
 from tallyhouse.search import documents, products
 from tallyhouse.snapshots import daily_sales, feed_merge
 from tallyhouse.streaming import ledger, payments, shipments, stock
@@ -21,6 +31,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         *library.REPORTS.values(),
         library.report_library_run,
         adhoc.adhoc_sql_run,
+        grading.grade_answers,
+        grading.sql_answer_grading,
+        profile.table_catalog,
+        reconciliation.bookkeeping_reconciliation,
         dashboard.admin_dashboard,
         catalog.catalog_search_pages,
         catalog.catalog_page,
@@ -41,6 +55,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         csv_load.load_orders_csv,
         csv_load.load_order_items_csv,
         with_bookkeeping.load_with_triggers,
+        setup.store_setup_run,
         daily_sales.daily_sales_rollup,
         daily_sales.roll_up_days,
         feed_merge.order_snapshot_diff,
@@ -61,6 +76,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         fulfilment.process_returns,
         fulfilment.restock_and_set_stock,
         request_log_replay,
+        audit_trail.order_audit_trail,
+        audit_trail.orders_with_trail,
         order_streams.order_audit_log_stream,
         order_streams.customer_counters_stream,
         order_streams.daily_order_activity_stream,
@@ -76,3 +93,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         recommendations.product_recommendations,
     )
 }
+
+# The jobs that return their report even if they have failed, and the rows that say so.
+FAILED_ROWS = {"csv_strict_load": "outcome = 'failed'"}

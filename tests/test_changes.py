@@ -11,6 +11,7 @@ from tallyhouse.changes.fulfilment import restock_and_set_stock
 from tallyhouse.changes.master_data import edit_products, register_customers_and_sellers
 from tallyhouse.jobs import JOBS
 from tallyhouse.quality.audit import load_verification
+from tallyhouse.replay.audit_trail import order_audit_trail
 from tallyhouse.replay.job import request_log_replay
 from tallyhouse.reports.revenue import revenue_daily
 from tallyhouse.session import map_concurrently, sibling_session
@@ -18,7 +19,7 @@ from tallyhouse.sources.schemas import CORE_TABLES
 from tallyhouse.sources.shop import Shop
 from tests.support.awkward import Marketplace
 from tests.support.one_by_one import OneByOne
-from tests.support.results import AS_IF_LARGE, assert_same_rows, bag, settings
+from tests.support.results import AS_IF_LARGE, assert_same_rows, bag, records, settings
 from tests.support.running import crash, selected, side_by_side
 from tests.support.tables import add_file, numbered_requests, sample_folder, write_tables
 
@@ -71,11 +72,13 @@ def assert_store_equals(spark, store_dir, model):
         (decisions.select("request_id", "outcome"), model.outcomes.items()),
         (restocks.select("request_id", "units_returned"), model.units_returned.items()),
         *[(shop.read(table), model.tables[table].values()) for table in CORE_TABLES],
-        (shop.read("order_logs"), model.order_logs),
         (shop.read("category_ledger"), model.ledger),
         (shop.read("customer_counters"), [(key, *row) for key, row in model.counters.items()]),
     ]
     map_concurrently(spark, lambda pair: assert_same_rows(*pair), pairs)
+    log = sorted(tuple(row.values()) for row in records(shop.read("order_logs")))
+    assert [row[1:] for row in log] == model.order_logs
+    assert len({row[0] for row in log}) == len(log)
 
 
 @pytest.fixture(scope="module")
@@ -143,10 +146,25 @@ def test_later_run_takes_only_new_requests_and_counts_on(spark, tmp_path, store_
 
 def test_stock_beyond_its_declared_type_is_kept_exactly(spark, tmp_path, store_dir):
     delivery = ("restock_product", {"product_id": 1, "quantity": 2**31 - 1})
-    folder = write_tables(tmp_path, **CORNER_SHOP, requests=numbered_requests(delivery))
+    requests = numbered_requests(delivery, buy(1), buy(10))
+    folder = write_tables(tmp_path, **CORNER_SHOP, requests=requests)
     result = restock_and_set_stock(spark, folder, store_dir)
     assert_same_rows(result.select("stock"), [(2**31 + 4,), (2**31 + 8,)])
     assert load_verification(spark, store_dir).count() == 12
+    sold = batch_checkout(spark, folder, store_dir).select("outcome", "stock_left")
+    assert_same_rows(sold, [("placed", None), ("placed", 2**31 - 7)])
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["batch first", "stream first"])
+def test_batch_and_stream_take_each_checkout_once(spark, tmp_path, store_dir, order):
+    requests = numbered_requests(buy(2), buy(2), buy(2))
+    folder = write_tables(tmp_path, **CORNER_SHOP, requests=requests[:1])
+    for name in ["batch_checkout", "checkout_stream"][::order]:
+        result = JOBS[name](spark, folder, store_dir)
+        add_file(folder, "requests", requests)
+    assert result.count() == 3
+    assert_store_equals(spark, store_dir, OneByOne(folder))
+    assert dict(Shop(spark, store_dir).inventory.dtypes)["stock"] == "bigint"
 
 
 def test_edits_in_one_batch_cannot_pass_a_name_on(spark, tmp_path, store_dir):
@@ -215,5 +233,45 @@ def test_replay_writes_what_single_requests_would(spark, replays, scenario):
     assert_store_equals(spark, store_dir, OneByOne(folder))
 
 
+def sessions_with_links() -> list[dict]:
+    """Over 200 requests that name the rows which earlier ones added, by link or by its id."""
+    story = []
+
+    def call(kind, arguments, **links):
+        story.append((kind, arguments | links))
+        return len(story)
+
+    for session in range(12):
+        name = {"first_name": "Bo" if session % 5 else "", "last_name": "Ek"}
+        buyer, tea = call("add_customer", name), call(*product(f"Tea {session % 11}"))
+        shelf = call("add_inventory", {"quantity": 1}, product_link=tea)
+        for cycle in range(7):
+            order = call(*buy(2 if cycle == session else 1), customer_link=buyer, product_link=tea)
+            ending = "cancel_order" if cycle == session - 3 else "cancel_and_restock"
+            call(ending, {}, order_link=order)
+        call("remove_inventory", {}, inventory_link=shelf)
+        call("return_product", {"order_id": 3 * session})
+        call("cancel_order", {"order_id": 1}, order_link=[tea, len(story) + 5, 9999][session % 3])
+    return numbered_requests(*story)
+
+
+def test_audit_trail_of_linked_requests(spark, tmp_path, store_dir):
+    requests = sessions_with_links()
+    folder = write_tables(tmp_path, **CORNER_SHOP, linked_requests=requests[:24])
+    identity = ["log_id", "order_id", "entry_no"]
+    early = bag(order_audit_trail(spark, folder, store_dir).select(identity))
+    add_file(folder, "linked_requests", requests[20:])
+    trail = order_audit_trail(spark, folder, store_dir)
+    model = OneByOne(folder, with_linked=True)
+    assert_store_equals(spark, store_dir, model)
+    assert early and early < bag(trail.select(identity))
+    expected = []
+    for order_id in model.tables["order_headers"]:
+        entries = [entry for entry in model.order_logs if entry[0] == order_id]
+        expected += [(no, no == len(entries), *entry) for no, entry in enumerate(entries, start=1)]
+    shown = ["order_id", "action", "old_status", "new_status", "changed_at"]
+    assert_same_rows(trail.select("entry_no", "is_latest", *shown), expected)
+
+
 def test_replay_without_requests_returns_nothing(spark, empty_dir):
     assert request_log_replay(spark, empty_dir).count() == 0

@@ -46,3 +46,15 @@ def test_sql_and_compare(awkward_dir, capsys):
     assert main(["compare", awkward_dir, all_ids, "SELECT id AS seller_id FROM range(1, 10)"]) == 0
     assert main(["compare", awkward_dir, all_ids, f"{all_ids} WHERE seller_id > 2"]) == 1
     assert "2 expected row(s) are absent" in capsys.readouterr().out
+
+
+def test_strict_load_job_prints_its_report_and_fails(awkward_dir, capsys):
+    assert main(["run", "csv_strict_load", awkward_dir]) == 1
+    assert "failed" in capsys.readouterr().out
+
+
+def test_statuses_sort_in_declared_order_with_nulls_last(awkward_dir, capsys):
+    statement = "SELECT explode(array(NULL, 'Lost', 'Cancelled', 'Shipped')) AS order_status"
+    assert main(["sql", awkward_dir, statement, "--order-by", "order_status"]) == 0
+    cells = [line.strip("| ") for line in capsys.readouterr().out.splitlines()]
+    assert cells[3:7] == ["Shipped", "Cancelled", "Lost", "NULL"]

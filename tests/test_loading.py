@@ -1,6 +1,7 @@
 """CSV loads account for every record, and publish whole tables or nothing."""
 
 from collections import Counter
+import gzip
 from datetime import date
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pytest
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.loading import csv_load
 from tallyhouse.loading.screening import check_records
+from tallyhouse.loading.setup import STANDING_REPORTS, SetupFailed, store_setup_run
 from tallyhouse.loading.with_bookkeeping import load_with_triggers
 from tallyhouse.sources.csv_records import read_csv_folder
 from tallyhouse.sources.schemas import CORE_TABLES
@@ -146,8 +148,41 @@ def test_folder_of_files_becomes_tables_and_a_reload_replaces_them(spark, tmp_pa
     second = deliver(tmp_path / "second", {"sellers.csv": "id,name\n2,Stem\n"})
     csv_load.load_csv_folder(spark, second, store_dir)
     assert_same_rows(Shop(spark, store_dir).sellers, [(2, "Stem")])
-    assert Shop(spark, store_dir).products.isEmpty()
-    assert first.products.count() == 1
+    assert_same_rows(Shop(spark, store_dir).products, first.products)
+    assert_same_rows(first.sellers, [(1, 'Leaf, "Bud" & Co')])
+
+
+def test_every_file_is_loaded_or_reported(spark, tmp_path, store_dir):
+    renamed = {"shipping.csv": "SHIPPING.CSV", "inventory.csv": "stock.csv"}
+    files = {renamed.get(name, name): text for name, text in CLEAN_DELIVERY.items()}
+    payments = gzip.compress(files.pop("payments.csv").encode())
+    folder = deliver(tmp_path / "csv", files)
+    (tmp_path / "csv" / "payments.csv.gz").write_bytes(payments)
+    with pytest.raises(csv_load.LoadStopped, match="inventory stopped: no file"):
+        csv_load.load_csv_folder(spark, folder, store_dir, strict=True)
+    csv_load.load_csv_folder(spark, folder, store_dir)
+    shop = Shop(spark, store_dir)
+    assert shop.payments.count() == shop.shippings.count() == 1
+    assert dict(shop.read("delivery_gaps").collect()) == {
+        "notes.txt": "not read: not a CSV file",
+        "stock.csv": "not read: named after no table",
+        "inventory": "no file",
+    }
+
+
+def test_setup_sums_up_tables_reports_and_checks(spark, tmp_path, store_dir):
+    with pytest.raises(SetupFailed, match="load step"):
+        store_setup_run(spark, str(tmp_path / "nowhere"), store_dir, from_files=True)
+    folder = deliver(tmp_path / "csv", CLEAN_DELIVERY)
+    summary = store_setup_run(spark, folder, store_dir, from_files=True).collect()
+    totals = dict.fromkeys(STANDING_REPORTS, 15) | {"inventory_status": 7}
+    assert len(summary) == 29
+    assert_same_rows(
+        [row for row in summary if row.row_total],
+        [("audit", "orphan_shippings", 1, None)]
+        + [("table", table, 1, None) for table in CORE_TABLES]
+        + [("report", name, 1, total) for name, total in totals.items()],
+    )
 
 
 def test_strict_load_names_the_line_that_stopped_it(spark, tmp_path, store_dir):

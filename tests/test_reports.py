@@ -6,12 +6,15 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.definitions import sql_definitions
+from tallyhouse.jobs import JOBS
+from tallyhouse.plans.sales import frozen_with_sales
 from tallyhouse.reports import catalog, customers, dashboard, library, orders, revenue, sellers
 from tallyhouse.reports.pricing import mid_price_name_match, price_bands
 from tallyhouse.search.products import look_up_products, product_search_index, product_text_search
+from tallyhouse.sources.schemas import CORE_TABLES
 from tallyhouse.sources.shop import Shop
 from tests.support.results import assert_same_rows, final_plan, run_sql, settings
-from tests.support.tables import write_tables
+from tests.support.tables import read_table, write_tables
 
 DEFINITIONS = sql_definitions()
 DAY = date(2025, 3, 1)
@@ -110,3 +113,53 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     assert "EqualTo(payment_status,Completed)" in plan
     assert "ReadSchema: struct<order_id:bigint,total_price:decimal(12,2)>" in plan
     assert "ReadSchema: struct<order_id:bigint,order_date:date>" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "scans"),
+    [
+        ("seller_revenue", "seller_id", 2),
+        ("product_detail_stats", "product_id", 3),
+        ("category_stock_listing", "product_id", 2),
+        ("category_stock_listing", "category_id", 1),
+        ("orders_with_latest_change", "customer_id", 1),
+    ],
+)
+def test_read_for_one_key_pushes_it_to_the_scans(spark, awkward_dir, name, key, scans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows = JOBS[name](spark, awkward_dir, **{key: 2}).drop("top_five")
+        assert final_plan(rows).count(f"EqualTo({key},2)") >= scans
+    expected = run_sql(f"FROM ({DEFINITIONS[name]}) WHERE {key} = 2", awkward_dir)
+    assert len(expected) > 0
+    assert_same_rows(rows, expected.select(rows.columns))
+
+
+@pytest.mark.parametrize("name", ["order_list_pages", "customer_list_pages"])
+def test_one_page_of_a_list_is_a_top_k(spark, sample_dir, name):
+    page = JOBS[name](spark, sample_dir, page=2)
+    plan = final_plan(page)
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert_same_rows(page, run_sql(f"FROM ({DEFINITIONS[name]}) WHERE page_no = 2", sample_dir))
+
+
+def test_reports_give_the_same_rows_from_the_shared_sales(spark, awkward_dir):
+    tables = frozen_with_sales(spark, awkward_dir)
+    names = ["revenue_daily", "revenue_weekly", "revenue_double_count", "featured_products"]
+    for name in names:
+        rows = JOBS[name](spark, tables)
+        assert not any("order_items" in path for path in rows.inputFiles())
+        assert_same_rows(rows, run_sql(DEFINITIONS[name], awkward_dir))
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_catalog_describes_every_column(spark, request, tables):
+    folder, expected = request.getfixturevalue(tables), []
+    for table, schema in CORE_TABLES.items():
+        rows = read_table(folder, table)
+        for place, column in enumerate(schema, start=1):
+            values = [row[column.name] for row in rows if row[column.name] is not None]
+            counts = len(rows), len(rows) - len(values), len(set(values))
+            ends = [str(end(values)) if values else None for end in (min, max)]
+            declared = column.dataType.simpleString()
+            expected.append((table, column.name, place, declared, *counts, *ends))
+    assert_same_rows(JOBS["table_catalog"](spark, folder), expected)

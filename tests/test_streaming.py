@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.changes.rules import PARTIES
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
+from tallyhouse.loading.csv_load import load_csv_folder
 from tallyhouse.session import sibling_session
 from tallyhouse.sources.schemas import CORE_TABLES, TABLE_OF_KEY
 from tallyhouse.sources.shop import Shop
@@ -20,7 +21,9 @@ from tests.support.line_by_line import judge_lines, loaded_rows
 from tests.support.one_by_one import MODES, OneByOne
 from tests.support.results import assert_same_rows, records, run_sql
 from tests.support.running import crash, selected, side_by_side
-from tests.support.tables import add_file, at, read_table, write_tables
+from tests.support.tables import add_file, at, numbered_requests, read_table, write_tables
+from tests.test_changes import buy
+from tests.test_loading import CLEAN_DELIVERY, deliver
 
 DEFINITIONS = sql_definitions()
 
@@ -197,3 +200,28 @@ def test_stream_with_an_interval_takes_up_files_while_it_runs(spark, tmp_path, s
 @pytest.mark.parametrize("name", ["checkout_stream", "shippings_csv_stream"])
 def test_stream_without_input_returns_nothing(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).count() == 0
+
+
+def test_payment_streams_follow_what_other_jobs_commit(spark, tmp_path, store_dir):
+    def assert_streams_equal_reports(data_dir):
+        daily = JOBS["revenue_daily"](spark, store_dir).select("order_date", "orders", "revenue")
+        assert_same_rows(JOBS["daily_revenue_stream"](spark, data_dir, store_dir), daily)
+        statuses = JOBS["payment_ships_order_stream"](spark, data_dir, store_dir)
+        orders = Shop(spark, store_dir).order_headers.selectExpr("order_id", "'Shipped'")
+        assert_same_rows(statuses.select("order_id", "order_status"), orders)
+
+    delivery = deliver(tmp_path / "csv", CLEAN_DELIVERY)
+    requests = numbered_requests(buy(2), ("process_payment", {"payment_id": 9, "order_id": 1}))
+    inbox = write_tables(tmp_path / "inbox", requests=requests)
+    load_csv_folder(spark, delivery, store_dir)
+    assert_streams_equal_reports(store_dir)
+
+    JOBS["batch_checkout"](spark, inbox, store_dir)
+    JOBS["record_payments"](spark, inbox, store_dir)
+    refreshed = JOBS["refresh_daily_revenue"](spark, store_dir, store_dir)
+    assert_same_rows(refreshed, [(date(2025, 1, 3), 1, 30), (date(2025, 7, 1), 1, 10)])
+    assert_streams_equal_reports(inbox)
+    assert JOBS["category_ledger_stream"](spark, inbox, store_dir).isEmpty()
+
+    load_csv_folder(spark, delivery, store_dir)
+    assert_streams_equal_reports(store_dir)
