@@ -90,6 +90,11 @@ def _taken_over(column: str, found: str, *request_types: str) -> Column:
 def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame:
     """Decide every request against the effects of ``decided``, as if stock never ran out."""
     facts = timeline.facts_found(decided, opening.entries).hint("merge")
+    # With the link, a removal keeps track of a new product whose id changes between passes.
+    removed_from = {
+        name: _taken_over(name, f"stocks_product.{name}", "remove_inventory")
+        for name in ("product_id", "product_link")
+    }
     return (
         decided.withColumn("before", F.struct(*DECISION))
         .join(facts, "turn", "left")
@@ -97,7 +102,7 @@ def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame
         .withColumn("name_taken", F.expr("name_used AND NOT product.product_name <=> product_name"))
         .withColumn("available", F.col("quantity"))
         .withColumn("outcome", outcome_of(*REQUEST_TYPES))
-        .withColumn("product_id", _taken_over("product_id", "stocks_product", "remove_inventory"))
+        .withColumns(removed_from)
         .drop("available")
     )
 
@@ -230,7 +235,7 @@ def request_log_replay(
     never given out again.
     """
     batch = RequestBatch(spark, data_dir, store_dir)
-    requests = batch.requests.withColumn("in_session", F.lit(False))
+    requests = batch.requests.selectExpr("*", "false AS in_session", "bigint(NULL) AS product_link")
     if with_linked:
         linked = Shop(spark, data_dir).read("linked_requests").withColumns(links.own_links())
         requests = stack([requests, linked.withColumn("in_session", F.lit(True))])
