@@ -36,6 +36,10 @@ LEADING_EXPLAIN = re.compile(
 )
 TRAILING_SEMICOLON = re.compile(r";\s*(--[^\n'\"]*\s*)*\Z")
 
+# How a parsed plan prints the tables that it reads and the names that WITH defines.
+NAMED_RELATION = re.compile(r"'UnresolvedRelation \[(\w+)\]")
+OWN_NAMES = re.compile(r"\bCTE \[([^\]]*)\]")
+
 STATE_VALUE_QUERY = """
 WITH pending AS (
     SELECT customer_id, count(*) AS orders
@@ -96,17 +100,26 @@ def _relations(shop: Shop) -> dict[str, str]:
 
 
 def _resolved(shop: Shop, query: str) -> DataFrame:
-    """Analyse ``query``, making a view of each table or report only when Spark asks for it."""
+    """Analyse ``query`` with a view of just the tables and reports that its parsed plan names.
+
+    A name that the query defines itself gets a view only if Spark still asks for it.
+    """
     session, unused = shop.spark, _relations(shop)
+    tree = _parser(session).parsePlan(query).treeString()
+    own = {name for names in OWN_NAMES.findall(tree) for name in names.lower().split(", ")}
+    wanted = {name.lower() for name in NAMED_RELATION.findall(tree)} - own
     while True:
+        for name in wanted & unused.keys():
+            is_report = unused.pop(name) == "report"
+            rows = REPORTS[name](session, shop.root) if is_report else shop.read(name)
+            rows.createTempView(name)
         try:
             return session.sql(query)
         except AnalysisException as error:
-            name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
-            if name not in unused:
+            missing = (error.getMessageParameters() or {}).get("relationName", "")
+            wanted = {missing.strip("`").lower()}
+            if wanted.isdisjoint(unused):
                 raise
-        is_report = unused.pop(name) == "report"
-        (REPORTS[name](session, shop.root) if is_report else shop.read(name)).createTempView(name)
 
 
 def read_only_query(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
