@@ -42,10 +42,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row, copies included, by its token ids; a null text has none."""
-    encoded = bpe.encode(use_all_cores(docs), bpe.Vocabulary.load(RANK_FILE))
+    """Replace the text of every row, copies included, by its token ids; a null text has none.
+
+    Long texts take another way through the cluster, so ``position`` keeps the order of the mix.
+    """
+    placed = docs.withColumn("position", F.monotonically_increasing_id())
+    encoded = bpe.encode(use_all_cores(placed), bpe.Vocabulary.load(RANK_FILE))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    return encoded.select("doc_id", "position", "lang", "source", n_tokens, "token_ids")
 
 
 STAGES = [
