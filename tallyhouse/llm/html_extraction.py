@@ -18,22 +18,26 @@ from tallyhouse.llm.corpus import tune
 from tallyhouse.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page
 
 # Tags, ARIA roles, and words in class names and ids that mark something other than the article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template "
-    "video".split()
+MARGIN_TAGS = frozenset("aside footer header nav".split())
+FURNITURE_TAGS = MARGIN_TAGS | set(
+    "audio button canvas dialog form label menu object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search "
     "toolbar".split()
 )
-FURNITURE_NAMES = frozenset(
+ASIDE_NAMES = frozenset("comment commentlist comments recommended related replies reply".split())
+FURNITURE_NAMES = ASIDE_NAMES | set(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disclaimer footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "consent cookie cookies copyright disclaimer footer gdpr header login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+
+# Words in class names and ids that mark the article.
+STORY_NAMES = frozenset("article entry post story".split())
+ARTICLE_NAMES = STORY_NAMES | set("body content main text".split())
+
 # Class names such as "has-sidebar" or "tag-social" do not say what their element is.
 MODIFIER_NAMES = frozenset("category has no tag with without".split())
 
@@ -46,12 +50,13 @@ SENTENCE_ENDS = tuple(".!?。")
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 SHORT_PARAGRAPH_CHARS = 25
 LONG_PARAGRAPH_CHARS = 80
-ARTICLE_BONUS = 25
+ARTICLE_TAG_BONUS = 25
+ARTICLE_NAME_FACTOR = 2
 SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 2 / 3
 MENU_TAGS = frozenset("div dl ol section table ul".split())
-INSET_TAGS = frozenset("blockquote dl figure ol pre table ul".split())
+INSET_TAGS = frozenset("blockquote dl figure header ol pre table ul".split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -124,28 +129,38 @@ def _looks_like_furniture(element: Element) -> bool:
     )
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements to prune.
+def _wrappers(page: Page) -> set[Element]:
+    """The elements that hold the article, whatever they are called.
 
-    Whatever wraps the main element or an article's headline is spared, as some sites put the whole
-    page into a form. An article's own header is pruned but for its headings.
+    Some sites put the whole page into a form, or name its frame after the sidebar that it has. So
+    what holds the main element counts, and what holds a headline or article and most of the text.
     """
-    in_article, wrappers, pruned, in_header = set(), set(), set(), set()
-    for element in page.elements:
-        if _is_article(element) or element.parent in in_article:
-            in_article.add(element)
+    chars, around_main, above_story, around_story = Counter(), set(), set(), []
+    for element, text in filter(None, page.runs):
+        chars[element] += 0 if element.in_link else len(text.strip())
     for element in reversed(page.elements):
-        is_headline = element.tag == "h1" and element in in_article
-        if element in wrappers or element.tag == "main" or is_headline:
-            wrappers.update((element, element.parent))
+        chars[element.parent] += chars[element]
+        if element.tag == "main" or element in around_main:
+            around_main.update((element, element.parent))
+        if element.tag in ("article", "h1") or element in above_story:
+            if ASIDE_NAMES.isdisjoint(_names(element)):
+                above_story.add(element.parent)
+                around_story.append(element)
+    large = (element for element in around_story if 2 * chars[element] > chars[None])
+    return around_main | {element for element in large if element.tag not in MARGIN_TAGS}
+
+
+def _furniture(page: Page) -> set[Element]:
+    """The elements to prune. An article's own header is pruned but for its headings."""
+    wrappers, in_story, pruned, in_header = _wrappers(page), set(), set(), set()
     for element in page.elements:
+        if element.parent in in_story or _is_article(element) or _names(element) & STORY_NAMES:
+            in_story.add(element)
         if element.parent in pruned:
             pruned.add(element)
-        elif _looks_like_furniture(element):
-            if element.parent in in_article and "header" in {element.tag, *_names(element)}:
-                in_header.add(element)
-            elif element not in wrappers:
-                pruned.add(element)
+        elif _looks_like_furniture(element) and element not in wrappers:
+            is_header = "header" in {element.tag, *_names(element)}
+            (in_header if is_header and element in in_story else pruned).add(element)
         elif element.parent in in_header:
             in_header.add(element)
     return pruned | {element for element in in_header if element.block.tag not in HEADINGS}
@@ -188,8 +203,9 @@ class _Scores:
         return self._points[element] * (1 - self._link_density(element))
 
     def _score(self, element: Element) -> float:
-        announced = _is_article(element) or not ARTICLE_NAMES.isdisjoint(_names(element))
-        return self._earned(element) + announced * ARTICLE_BONUS * (1 - self._link_density(element))
+        factor = ARTICLE_NAME_FACTOR if _names(element) & ARTICLE_NAMES else 1
+        points = factor * self._points[element] + _is_article(element) * ARTICLE_TAG_BONUS
+        return points * (1 - self._link_density(element))
 
     def is_menu(self, element: Element) -> bool:
         """Whether the element is a group of little else than links."""
@@ -215,9 +231,8 @@ class _Scores:
                 return sibling.tag == best.tag and self._earned(sibling) >= enough
             if sibling.tag == "p":
                 return sibling in self._sentences or self._chars[sibling] > LONG_PARAGRAPH_CHARS
-            alike = sibling.tag == best.tag and (
-                best.tag == "section" or bool(_names(sibling) & _names(best) & ARTICLE_NAMES)
-            )
+            is_part = best.tag == "section" or not ARTICLE_NAMES.isdisjoint(_names(best))
+            alike = is_part and (sibling.tag, _names(sibling)) == (best.tag, _names(best))
             return alike or sibling.tag in HEADINGS | INSET_TAGS or self._earned(sibling) >= enough
 
         beside = (element for element in self._page.elements if element.parent is best.parent)

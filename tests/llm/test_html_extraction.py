@@ -21,6 +21,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint</table>",
     "split": f"<div><h1>Title</h1><div><p>{ONE}</div><div>{MENU}</div><div><p>{TWO}</div></div>",
     "inside_a_form": f"<form><nav>{MENU}</nav><main>{BODY}</main><button>Send</button></form>",
+    "misleading_frame": f"<div class='page sidebar-left'><div class=post><header><h1>Title</h1>"
+    f"</header><div class=post-meta>By Ana</div><div class=post-body><p>{ONE}<p>{TWO}</div></div>",
+    "comments_as_articles": f"<header><h1>Site</h1></header><div>{BODY}</div><div id=comments>"
+    f"<article>{COMMENTS}</article></div>",
     "furniture_inside": f"<article><header><h1>Title</h1><p>Posted today</p></header><p>{ONE}"
     f"<span class=ad>Buy</span><div class='ad-slot'>{OTHER}</div><p hidden>{OTHER}<p>{TWO}</p>"
     f"{MENU}<form>{OTHER}</form><section class=comments>{COMMENTS}</section></article>",
