@@ -162,6 +162,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
+def differing(*versions: DataFrame) -> DataFrame:
+    """The distinct rows that not all of ``versions`` hold the same number of times."""
+    tagged = stack(rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions))
+    counts = [F.count_if(F.col("_version") == n) for n in range(len(versions))]
+    agreed = (F.least(*counts) == F.greatest(*counts)).alias("_agreed")
+    return tagged.groupBy(versions[0].columns).agg(agreed).where("NOT _agreed").drop("_agreed")
+
+
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per entry of ``frames``, with its name in ``label`` and its size in ``count``."""
     spark = next(iter(frames.values())).sparkSession

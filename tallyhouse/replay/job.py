@@ -1,7 +1,7 @@
 """The replay job.
 
 A request's outcome depends only on the outcomes before it. So the job decides all requests against
-the stored tables, decides them all again against the effects of those decisions, and repeats until
+the stored tables, decides those again that the effects of these decisions reach, and repeats until
 nothing changes. That fixed point is exactly what handling the requests one by one gives. It takes
 as many passes as the longest chain of requests that overturn one another, however many requests
 there are; competition for stock, the one common long chain, is settled within a pass.
@@ -29,7 +29,7 @@ from tallyhouse.changes.rules import (
 from tallyhouse.functions.logic import first_match
 from tallyhouse.functions.money import money, or_zero
 from tallyhouse.functions.sql_text import case_when, quoted
-from tallyhouse.operators.joins import large_groups, lookup, stack
+from tallyhouse.operators.joins import flag_matches, large_groups, lookup, matching, stack
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.plans.bookkeeping import count_new_orders, log_write
 from tallyhouse.replay import ids, links, stock, timeline
@@ -75,8 +75,8 @@ def _first_guess(requests: DataFrame) -> DataFrame:
     ]
     decision = {
         "outcome": F.expr(case_when(hopes, "'undecided'")),
-        "ships_order": F.lit(False),
-        "old_name": F.lit(None).cast("string"),
+        **dict.fromkeys(("ships_order", "eligible"), F.lit(False)),
+        **dict.fromkeys(("old_name", "current_status"), F.lit(None).cast("string")),
     }
     return requests.withColumns(own_ids | decision).drop("in_session")
 
@@ -88,7 +88,7 @@ def _taken_over(column: str, found: str, *request_types: str) -> Column:
 
 
 def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame:
-    """Decide every request against the effects of ``decided``, as if stock never ran out."""
+    """Decide the ``unsettled`` requests against the effects of all, as if stock never ran out."""
     facts = timeline.facts_found(decided, opening.entries).hint("merge")
     # With the link, a removal keeps track of a new product whose id changes between passes.
     removed_from = {
@@ -96,7 +96,8 @@ def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame
         for name in ("product_id", "product_link")
     }
     return (
-        decided.withColumn("before", F.struct(*DECISION))
+        decided.where("unsettled")
+        .drop("current_status")
         .join(facts, "turn", "left")
         .fillna(False)
         .withColumn("name_taken", F.expr("name_used AND NOT product.product_name <=> product_name"))
@@ -108,10 +109,13 @@ def _decide_apart_from_stock(decided: DataFrame, opening: _Opening) -> DataFrame
 
 
 def _decide_again(decided: DataFrame, opening: _Opening) -> DataFrame:
-    """One pass, short of the ids. It adds the previous decision as ``before``, and its findings."""
+    """One pass over the ``unsettled`` requests, short of the ids. It adds ``before``."""
+    decided = decided.withColumn("before", F.struct(*DECISION))
     hopeful = materialize(_decide_apart_from_stock(decided, opening))
-    steps = stack([stock.stock_steps(hopeful, opening.lines), opening.stock])
-    available = stock.stock_found(steps, opening.has_hot_products)
+    settled = decided.where("NOT unsettled")
+    steps = stack([stock.stock_steps(stack([hopeful, settled]), opening.lines), opening.stock])
+    contested = matching(steps, hopeful.where(is_type("place_order")), "product_id")
+    available = stock.stock_found(contested, opening.has_hot_products)
     outcome = F.when(is_type("place_order"), outcome_of("place_order")).otherwise(F.col("outcome"))
     pays_pending = F.expr("new_status <=> 'Completed' AND current_status <=> 'Pending'")
     selling, renaming = effects.ADDED_BY["order_items"], ("update_product", "remove_product")
@@ -121,12 +125,42 @@ def _decide_again(decided: DataFrame, opening: _Opening) -> DataFrame:
         "old_name": _taken_over("old_name", "product.product_name", *renaming),
         "ships_order": succeeded("place_order") | (succeeded("process_payment") & pays_pending),
     }
-    return (
+    checked = (
         hopeful.join(available.hint("merge"), "turn", "left")
         .withColumns({"outcome": outcome, "eligible": succeeded("place_order")})
         .withColumns(consequences)
-        .select(*decided.columns, "before", "current_status", "eligible")
     )
+    return checked.select(settled.columns).union(settled).drop("unsettled")
+
+
+def _has_changed(*columns: str) -> Column:
+    return F.expr(" OR ".join(f"NOT {name} <=> before.{name}" for name in columns))
+
+
+def _with_unsettled(decided: DataFrame, opening: _Opening) -> DataFrame:
+    """Flag the requests that the last pass's changes can reach.
+
+    Those are the ones that may find other facts, and all checkouts of a product whose stock may
+    take another course.
+    """
+
+    def with_old(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.withColumns({name: F.col("before")[name] for name in columns})
+
+    changed = decided.where(_has_changed(*DECISION))
+    turns = timeline.turns_affected(decided, changed, with_old(changed, *DECISION))
+    flagged = materialize(flag_matches(decided, turns, "turn", "unsettled"))
+    # The last pass followed stock under its new outcomes, but still with the old ids.
+    versions = [decided, with_old(decided, *TABLE_OF_KEY), with_old(decided, *DECISION)]
+    moving = changed.where(_has_changed("outcome", "product_id", "inventory_id"))
+    products = [
+        stock.products_with_other_returns(versions, opening.lines),
+        moving.select(F.explode(F.array("product_id", "before.product_id")).alias("product_id")),
+        flagged.where(is_type("place_order") & F.col("unsettled")).select("product_id"),
+    ]
+    unsettled = F.col("unsettled") | (is_type("place_order") & F.col("contested"))
+    marked = flag_matches(flagged, stack(products), "product_id", "contested")
+    return write_and_read(marked.withColumn("unsettled", unsettled).drop("contested"))
 
 
 def _settle(shop: Shop, requests: DataFrame, turns: int) -> tuple[DataFrame, _Opening]:
@@ -142,11 +176,11 @@ def _settle(shop: Shop, requests: DataFrame, turns: int) -> tuple[DataFrame, _Op
     if has_links:
         added_before = materialize(links.ids_added_before(shop.read(OUTCOMES), requests))
         requests = with_ids(requests)
-    decided, opening = requests, _Opening.of(shop, requests, highest)
-    while True:
-        decided = with_ids(_decide_again(decided.select(requests.columns), opening))
-        if decided.where(F.struct(*DECISION) != F.col("before")).isEmpty():
-            return decided, opening
+    opening = _Opening.of(shop, requests, highest)
+    decided = with_ids(_decide_again(requests.withColumn("unsettled", F.lit(True)), opening))
+    while not decided.where(_has_changed(*DECISION)).isEmpty():
+        decided = with_ids(_decide_again(_with_unsettled(decided, opening), opening))
+    return decided, opening
 
 
 def _master_data_writes(shop: Shop, decided: DataFrame, steps: DataFrame) -> list[Write]:

@@ -10,7 +10,8 @@ from tallyhouse.changes.checkout import batch_checkout
 from tallyhouse.changes.fulfilment import restock_and_set_stock
 from tallyhouse.changes.master_data import edit_products, register_customers_and_sellers
 from tallyhouse.jobs import JOBS
-from tallyhouse.quality.audit import load_verification
+from tallyhouse.quality.audit import data_quality_audit, load_verification
+from tallyhouse.replay import timeline
 from tallyhouse.replay.audit_trail import order_audit_trail
 from tallyhouse.replay.job import request_log_replay
 from tallyhouse.reports.revenue import revenue_daily
@@ -264,6 +265,7 @@ def test_audit_trail_of_linked_requests(spark, tmp_path, store_dir):
     trail = order_audit_trail(spark, folder, store_dir)
     model = OneByOne(folder, with_linked=True)
     assert_store_equals(spark, store_dir, model)
+    assert data_quality_audit(spark, store_dir, date(2025, 8, 1)).first().all_passed
     assert early and early < bag(trail.select(identity))
     expected = []
     for order_id in model.tables["order_headers"]:
@@ -275,3 +277,18 @@ def test_audit_trail_of_linked_requests(spark, tmp_path, store_dir):
 
 def test_replay_without_requests_returns_nothing(spark, empty_dir):
     assert request_log_replay(spark, empty_dir).count() == 0
+
+
+def test_later_passes_decide_only_what_a_change_reaches(spark, tmp_path, store_dir, monkeypatch):
+    renames = [product("Matcha", 1), product("Sencha", 2), product("Oolong", 1)]
+    unrelated = [("add_seller", {"seller_name": "Stem"})] * 30
+    folder = write_tables(tmp_path, **CORNER_SHOP, requests=numbered_requests(*renames, *unrelated))
+    facts_found, decided_per_pass = timeline.facts_found, []
+
+    def counting(decided, opening):
+        decided_per_pass.append(decided.where("unsettled").count())
+        return facts_found(decided, opening)
+
+    monkeypatch.setattr(timeline, "facts_found", counting)
+    assert set(outcomes(request_log_replay(spark, folder, store_dir))) == {"updated", "added"}
+    assert decided_per_pass[0] == 33 and max(decided_per_pass[1:]) <= len(renames)
