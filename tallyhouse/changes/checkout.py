@@ -141,5 +141,5 @@ def warehouse_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id",
         "source.warehouse_id",
         (F.col("end") - F.greatest("taker.start", "source.start")).cast("int").alias("units"),
-        (F.col("source.end") - F.col("end")).cast("int").alias("stock_left"),
+        (F.col("source.end") - F.col("end")).try_cast("int").alias("stock_left"),
     )
