@@ -128,7 +128,7 @@ def _counts(text: Column, has_stop_words: Column, stop_words: list[str]) -> Colu
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a long text costs n log n."""
+    """Sorting the windows' digests puts equal ones side by side, so a long text costs n log n."""
 
     def reach(starts: Column) -> Column:
         def own_words(start: Column, index: Column) -> Column:
@@ -151,6 +151,8 @@ def _words_in_repeats(words: Column) -> Column:
         repeated = let(F.sort_array(placed), repeated_starts)
         return F.when(all_differ, 0).otherwise(let(repeated, reach))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, measure)).otherwise(0)
+    def digest(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, start + ahead) for ahead in range(1, REPEAT_WINDOW)))
+
+    # The last few windows are cut short, each to another length, so they never repeat.
+    return let(F.transform(words, digest), measure)
