@@ -19,6 +19,7 @@ from tallyhouse.operators.joins import lookup, not_matching, stack
 
 BITS = 64
 HASH_SEED = 42
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -35,7 +36,10 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
         shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
         shingles = map(b" ".join, zip(*shifted))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+        votes = np.zeros(BITS, np.int64)
+        for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.int32)
         return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ def distance(one: int, other: int) -> int:
 
 def test_groups_equal_comparing_all_pairs(spark, as_if_large):
     texts = [f"{prose(seed % 6, 400)} {prose(seed, seed % 4)}" for seed in range(90)]
-    texts += ["one", "ONE\ttwo", "one two", "É é É é", "a b c d"]
+    texts += ["one", "ONE\ttwo", "one two", "É é É é", "a b c d", prose(99, 70_000)]
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     near = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
     found = by_id(near_duplicate_groups(documents(spark, enumerate(texts))))
