@@ -1,9 +1,9 @@
 """Byte-level BPE in which a long text is encoded by many tasks, with the same ids as in one piece.
 
-A text is cut into overlapping chunks, and each is pre-tokenised on its own. A chunk may begin inside
-a pre-token, but ``SPLIT_PATTERN`` falls back into step within two of them. So neighbours agree on
-the boundaries further into their overlap, and are stitched at the first of those. Merges never cross
-a boundary, which lets the pieces between the seams be encoded independently.
+A text is cut into overlapping chunks, and each is pre-tokenised on its own. A chunk may begin
+inside a pre-token, but ``SPLIT_PATTERN`` falls back into step within two of them. So neighbours
+agree on the boundaries further into their overlap, and are stitched at the first of those. Merges
+never cross a boundary, which lets the pieces between the seams be encoded independently.
 """
 
 import base64
@@ -68,7 +68,8 @@ def encode(
     chunks = _chunks(docs.where(is_long), chunk_chars, overlap_chars)
     pieces = staged(_stitched(chunks, chunk_chars, overlap_chars))
     encoded = (
-        pieces.select("doc", "piece", _encoded(F.col("text"), vocabulary).alias("ids"))
+        pieces.repartition("doc", "piece")
+        .select("doc", "piece", _encoded(F.col("text"), vocabulary).alias("ids"))
         .groupBy("doc")
         .agg(F.flatten(_in_order("ids", by="piece")).alias("ids"))
     )
@@ -136,21 +137,16 @@ def _stitched(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFr
     boundaries = F.arrow_udf(near_ends, "head array<int>, tail array<int>")("text")
     in_order = Window.partitionBy("doc").orderBy("chunk")
     agreed = F.array_intersect("boundaries.head", F.lag("boundaries.tail").over(in_order))
-    cuts = (
-        chunks.select("doc", "chunk", boundaries.alias("boundaries"))
-        .withColumn("seam", F.array_min(agreed))
-        .select(
-            "doc",
-            "chunk",
-            F.count("seam").over(in_order).alias("piece"),
-            F.coalesce("seam", F.lit(0)).alias("start"),
-            (chunk_chars + F.coalesce(F.lead("seam").over(in_order), F.lit(0))).alias("stop"),
-        )
-    )
-    own_part = F.substr("text", F.col("start") + 1, F.col("stop") - F.col("start"))
+    start = F.coalesce("seam", F.lit(0))
+    stop = chunk_chars + F.coalesce(F.lead("seam").over(in_order), F.lit(0))
+    own_part = {
+        "piece": F.count("seam").over(in_order),
+        "text": F.substr("text", start + 1, stop - start),
+    }
     return (
-        chunks.join(cuts, ["doc", "chunk"])
-        .withColumn("text", own_part)
+        chunks.withColumn("boundaries", boundaries)
+        .withColumn("seam", F.array_min(agreed))
+        .withColumns(own_part)
         .groupBy("doc", "piece")
         .agg(F.array_join(_in_order("text", by="chunk"), "").alias("text"))
     )
