@@ -66,10 +66,9 @@ def encode(
     tune(docs.sparkSession)
     is_long = F.octet_length(text_or_empty()) > chunk_chars + overlap_chars
     chunks = _chunks(docs.where(is_long), chunk_chars, overlap_chars)
-    pieces = staged(_stitched(chunks, chunk_chars, overlap_chars))
+    pieces = staged(_stitched(chunks, chunk_chars, overlap_chars).repartition("doc", "piece"))
     encoded = (
-        pieces.repartition("doc", "piece")
-        .select("doc", "piece", _encoded(F.col("text"), vocabulary).alias("ids"))
+        pieces.select("doc", "piece", _encoded(F.col("text"), vocabulary).alias("ids"))
         .groupBy("doc")
         .agg(F.flatten(_in_order("ids", by="piece")).alias("ids"))
     )
