@@ -4,18 +4,22 @@ Unit vectors are rotated so that the leading dimensions carry most of their leng
 multiplied a few dimensions at a time. What the remaining dimensions can add to a product is at most
 the product of their norms, so a vector drops out as soon as it cannot reach the threshold with any
 other. Tiles are cut along the first dimension, and those too far apart on it never meet.
+
+Tiles are sized for a processor's cache. They travel in much larger blocks, sized for a task's
+memory, since a vector is shuffled once for every block that it has to meet.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import attach, scratch_stages, staged, tune
+from tallyhouse.llm.corpus import Stage, attach, scratch_stages, staged, tune
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_row_number
@@ -26,26 +30,30 @@ Batches = Iterable[pa.RecordBatch]
 MOST_ROTATED_DIMENSIONS = 2048
 FIRST_DIMENSIONS = 16
 
+# A block of long vectors gets fewer rows, so that it holds at most this many numbers.
+MOST_BLOCK_VALUES = 1 << 22
+
 # The bounds are computed in single precision; this keeps rounding from ruling out a true link.
 SLACK = 1e-3
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 1024
+    vectors: DataFrame, threshold: float = 0.98, tile_rows: int = 1024, block_rows: int = 8192
 ) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
     Adds ``n_links``, the number of other rows linked directly; ``component_id``, the smallest
     ``vec_id`` within reach; and ``kept``, whether that is the row's own. Every link is found, and
-    is confirmed in double precision.
+    is confirmed in double precision. ``tile_rows`` and ``block_rows`` change only the cost; a task
+    holds two blocks at a time, however large a label is.
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero or holds a
     null or non-finite value. Vectors of different lengths never link. Repeated rows link with each
     other; a null id is a ``component_id`` only where there is no other. Other columns pass through
     unless they have one of the added names.
     """
-    if not 0 < threshold <= 1 or tile_rows < 1:
-        raise ValueError("threshold must lie in (0, 1], and tile_rows must be at least 1.")
+    if not 0 < threshold <= 1 or min(tile_rows, block_rows) < 1:
+        raise ValueError("threshold must lie in (0, 1], and tiles and blocks need a row or more.")
     tune(vectors.sparkSession)
     with scratch_stages(vectors.sparkSession) as stage:
         distinct = stage(
@@ -54,12 +62,10 @@ def near_duplicate_vectors(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
             .withColumns({"key": _digest(), "group": F.struct("label", F.size("embedding"))})
         )
-        rotated = stage(distinct.withColumn("rotated", _rotated(_principal_axes(distinct))))
-        nodes = with_row_number(rotated, ["group", F.col("rotated")[0], "key"], "node")
-        tiles = stage(_tiles(nodes, tile_rows))
-        compare = partial(_compare_tiles, threshold=threshold)
-        pairs = _tile_pairs(tiles, reach=math.sqrt(2 - 2 * threshold) + SLACK)
-        found = stage(pairs.mapInArrow(compare, "node long, joins long, links long"))
+        search = _Search(_principal_axes(distinct), threshold, tile_rows)
+        projected = distinct.withColumn("leading", _projection(search.axes[:, 0]))
+        nodes = with_row_number(projected, ["group", "leading", "key"], "node")
+        found = stage(_compared(nodes, search, block_rows, stage))
         groups = staged(_groups(nodes, found))
 
     def columns(group: Column) -> dict[str, Column]:
@@ -88,14 +94,23 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -exponents)
 
 
-def _units(embeddings: pa.ListArray, width: int) -> list[np.ndarray]:
-    """Vectors of length 1, filled up with zeros to at least ``width`` dimensions."""
-    units = []
-    for embedding in embeddings:
-        vector = _scaled(embedding.values.to_numpy())
-        units.append(np.zeros(max(width, len(vector))))
-        units[-1][: len(vector)] = vector / np.linalg.norm(vector)
-    return units
+def _matrix(embeddings: pa.ListArray) -> np.ndarray:
+    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _heads(embeddings: pa.ListArray, width: int) -> np.ndarray:
+    """The first ``width`` dimensions of the unit vectors; shorter ones are filled up with zeros."""
+    lengths = embeddings.value_lengths().to_numpy()
+    heads = np.zeros((len(embeddings), width))
+    for length in np.unique(lengths):
+        alike = lengths == length
+        heads[alike, :length] = _units(_matrix(embeddings.filter(alike)))[:, :width]
+    return heads
 
 
 def _principal_axes(vectors: DataFrame) -> np.ndarray:
@@ -106,7 +121,7 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
     def moments(batches: Batches) -> Iterator[pa.RecordBatch]:
         summed = np.zeros((width, width))
         for batch in batches:
-            heads = np.array([unit[:width] for unit in _units(batch["embedding"], width)])
+            heads = _heads(batch["embedding"], width)
             summed += heads.T @ heads
         cells = np.flatnonzero(np.tril(summed))
         yield pa.record_batch({"cell": cells, "moment": summed.flat[cells]})
@@ -115,58 +130,69 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
     cells = per_task.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
     lower_half = np.zeros((width, width))
     lower_half.flat[cells["cell"].to_numpy()] = cells["moment"].to_numpy()
-    return np.linalg.eigh(lower_half).eigenvectors[:, ::-1].copy()
-
-
-def _rotated(axes: np.ndarray) -> Column:
-    def rotate(embeddings: pa.Array) -> pa.Array:
-        units = _units(embeddings, len(axes))
-        for unit, head in zip(units, np.array([unit[: len(axes)] for unit in units]) @ axes):
-            unit[: len(axes)] = head
-        return pa.array([unit.astype(np.float32) for unit in units], pa.list_(pa.float32()))
-
-    return F.arrow_udf(rotate, "array<float>")("embedding")
-
-
-def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """At most ``tile_rows`` ``members`` per row, with their range on the first dimension."""
-    leading = F.col("rotated")[0]
-    return nodes.groupBy("group", F.floor(F.col("node") / tile_rows).alias("slice")).agg(
-        F.min("node").alias("tile"),
-        F.min(leading).alias("low"),
-        F.max(leading).alias("high"),
-        F.collect_list(F.struct("node", "copies", "embedding", "rotated")).alias("members"),
-    )
-
-
-def _tile_pairs(tiles: DataFrame, reach: float) -> DataFrame:
-    """Each tile with itself and with the later ones that begin within ``reach`` of its end."""
-    band = F.floor(F.col("low") / reach)
-    bands = F.sequence(band, F.floor(F.col("high") / reach) + 1)
-    reaching = tiles.select("group", "tile", "high", F.explode(bands).alias("band"))
-    reached = tiles.select("group", F.col("tile").alias("other"), "low", band.alias("band"))
-    pairs = (
-        reaching.join(reached, ["group", "band"])
-        .where((F.col("tile") <= F.col("other")) & (F.col("low") <= F.col("high") + reach))
-        .select("tile", "other")
-    )
-    others = tiles.select(F.col("tile").alias("other"), F.col("members").alias("other_members"))
-    with_own = lookup(pairs, tiles.select("tile", "members"), "tile", "inner")
-    return lookup(with_own, others, "other", "inner").select("members", "other_members")
-
+    return np.linalg.eigh(lower_half).eigenvectors[:, ::-1].astype(np.float32)
+
+
+def _projection(axis: np.ndarray) -> Column:
+    def project(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_heads(embeddings, len(axis)) @ axis)
+
+    return F.arrow_udf(project, "double")("embedding")
+
+
+@dataclass(frozen=True)
+class _Search:
+    axes: np.ndarray
+    threshold: float
+    tile_rows: int
+
+    @property
+    def reach(self) -> float:
+        """How far apart two linked unit vectors can be, on any axis."""
+        return math.sqrt(2 - 2 * self.threshold) + SLACK
+
+    def compare(self, blocks: pa.Table) -> pa.Table:
+        """Each linked vector of a pair of blocks, with its number of links and a node it joins.
+
+        The links never leave the task, so a dense cluster costs no more rows than it has.
+        """
+        blocks = blocks.sort_by("node")
+        nodes, copies = (blocks[name].to_numpy() for name in ("node", "copies"))
+        second = int(np.searchsorted(nodes, blocks["other"][0].as_py()))
+        links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for one, other in self._links(_matrix(blocks["embedding"].combine_chunks()), second):
+            np.add.at(links, one, copies[other])
+            np.add.at(links, other, copies[one])
+            roots = _joined(roots, one, other)
+        return pa.table({"node": nodes, "joins": nodes[roots], "links": links}).filter(links > 0)
+
+    def _links(self, vectors: np.ndarray, second: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tile by tile, the links from the rows before ``second`` to the rest; at 0, among all."""
+        units, width = _units(vectors).astype(np.float32), len(self.axes)
+        rotated = np.hstack([units[:, :width] @ self.axes[: units.shape[1]], units[:, width:]])
+        tiles = self._tiles(0, second or len(vectors)), self._tiles(second, len(vectors))
+        for left, right in product(*tiles):
+            if left[0] > right[0] or rotated[right[0], 0] - rotated[left[-1], 0] > self.reach:
+                continue
+            rows, columns = _contenders(rotated, left, right, self.threshold - SLACK)
+            a, b = _scaled(vectors[rows]), _scaled(vectors[columns])
+            cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+            one, other = np.nonzero((cosines >= self.threshold) & (rows[:, None] < columns))
+            yield rows[one], columns[other]
 
-def _matrix(members: pa.StructArray, field: str) -> np.ndarray:
-    return members.field(field).flatten().to_numpy().reshape(len(members), -1)
+    def _tiles(self, start: int, stop: int) -> list[np.ndarray]:
+        return np.array_split(np.arange(start, stop), math.ceil((stop - start) / self.tile_rows))
 
 
-def _contenders(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of each side whose product with some row of the other may reach ``least``."""
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    products = np.zeros((len(rows), len(columns)), np.float32)
+def _contenders(
+    rotated: np.ndarray, rows: np.ndarray, columns: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``rows`` and ``columns`` whose product with one of the others may reach ``least``."""
+    products = np.float32(0)
     start, stop = 0, FIRST_DIMENSIONS
-    while start < left.shape[1] and len(rows):
-        products += left[rows, start:stop] @ right[columns, start:stop].T
-        rests = left[rows, stop:], right[columns, stop:]
+    while start < rotated.shape[1] and len(rows):
+        products += rotated[rows, start:stop] @ rotated[columns, start:stop].T
+        rests = rotated[rows, stop:], rotated[columns, stop:]
         possible = products + np.outer(*(np.linalg.norm(rest, axis=1) for rest in rests)) >= least
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
         rows, columns = rows[live_rows], columns[live_columns]
@@ -175,9 +201,8 @@ def _contenders(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
     return rows, columns
 
 
-def _lowest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the lowest that it reaches by the edges ``one`` to ``other``."""
-    roots = np.arange(count)
+def _joined(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``roots``, the lowest node that each reaches, after adding the edges ``one`` to ``other``."""
     while (roots[one] != roots[other]).any():
         ends = roots[one], roots[other]
         np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
@@ -186,30 +211,41 @@ def _lowest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndar
     return roots
 
 
-def _compare_tiles(batches: Batches, threshold: float) -> Iterator[pa.RecordBatch]:
-    """One row per linked vector of each pair of tiles: its number of links and a node it joins.
+def _compared(nodes: DataFrame, search: _Search, block_rows: int, stage: Stage) -> DataFrame:
+    """Cut each group into blocks of consecutive nodes, and compare those that are within reach."""
+
+    def compare(blocks: pa.Table) -> pa.Table:
+        return search.compare(blocks)
+
+    width = F.greatest(F.size("embedding"), F.lit(len(search.axes)))
+    rows = F.least(F.ceil(MOST_BLOCK_VALUES / width), F.lit(block_rows))
+    sliced = nodes.withColumn("slice", F.floor(F.col("node") / rows))
+    extents = sliced.groupBy("group", "slice").agg(
+        F.min("node").alias("block"), F.min("leading").alias("low"), F.max("leading").alias("high")
+    )
+    return (
+        sliced.join(stage(_meetings(stage(extents), search.reach)), ["group", "slice"])
+        .select("block", "other", "node", "copies", "embedding")
+        .groupBy("block", "other")
+        .applyInArrow(compare, "node long, joins long, links long")
+    )
 
-    The links themselves never leave the task, so a dense cluster costs no more rows than it has.
+
+def _meetings(extents: DataFrame, reach: float) -> DataFrame:
+    """Each ``block`` with itself and with every ``other`` that begins within ``reach`` of its end.
+
+    A block is named by its first node. Each pair is listed once per ``slice`` that it needs.
     """
-    for batch in batches:
-        for own, other in zip(batch["members"], batch["other_members"]):
-            sides = own.values, other.values
-            live = _contenders(*(_matrix(side, "rotated") for side in sides), threshold - SLACK)
-            if not len(live[0]):
-                continue
-            left, right = (side.take(rows) for side, rows in zip(sides, live))
-            a, b = (_scaled(_matrix(side, "embedding")) for side in (left, right))
-            cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-            both = pa.concat_arrays([left, right])
-            nodes, copies = (both.field(name).to_numpy() for name in ("node", "copies"))
-            one, two = np.nonzero(cosines >= threshold)
-            two += len(left)
-            once = nodes[one] < nodes[two]
-            one, two = one[once], two[once]
-            links = np.bincount(np.r_[one, two], np.r_[copies[two], copies[one]], len(both))
-            joins = nodes[_lowest_reachable(len(both), one, two)]
-            found = {"node": nodes, "joins": joins, "links": links.astype(np.int64)}
-            yield pa.record_batch(found).filter(links > 0)
+    band = F.floor(F.col("low") / reach)
+    bands = F.sequence(band, F.floor(F.col("high") / reach) + 1)
+    reaching = extents.select("group", "slice", "block", "high", F.explode(bands).alias("band"))
+    reached = extents.selectExpr("group", "slice AS other_slice", "block AS other", "low")
+    needed = F.explode(F.array_distinct(F.array("slice", "other_slice"))).alias("slice")
+    return (
+        reaching.join(reached.withColumn("band", band), ["group", "band"])
+        .where((F.col("block") <= F.col("other")) & (F.col("low") <= F.col("high") + reach))
+        .select("group", "block", "other", needed)
+    )
 
 
 def _groups(nodes: DataFrame, found: DataFrame) -> DataFrame:
