@@ -102,9 +102,15 @@ class _Block:
 
 
 def _names(element: Element) -> set[str]:
-    """The words in an element's class names and id."""
+    """The words in an element's class names, id and microdata property.
+
+    Classes inside code only colour it, and a heading's id only repeats its text.
+    """
+    if element.in_code or not element.attributes:
+        return set()
+    naming = ("class", "itemprop") if element.block.tag in HEADINGS else ("class", "itemprop", "id")
     names = set()
-    for name in f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split():
+    for name in " ".join(element.attributes.get(attribute, "") for attribute in naming).split():
         parts = [part.lower() for part in NAME_PART.findall(name)]
         if MODIFIER_NAMES.isdisjoint(parts):
             names.update(parts)

@@ -16,6 +16,7 @@ CHILDLESS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 IMPLIED = frozenset("html head body".split())
+CODE = frozenset("code pre".split())
 
 # The open blocks that a start tag ends, besides a paragraph.
 ENDED_BY = {
@@ -54,6 +55,7 @@ class Element:
         self.block = self if self.tag in BLOCKS or self.parent is None else self.parent.block
         is_link = self.tag == "a" and "href" in self.attributes
         self.in_link = is_link or (self.parent is not None and self.parent.in_link)
+        self.in_code = self.tag in CODE or (self.parent is not None and self.parent.in_code)
 
 
 class Page:

@@ -68,3 +68,21 @@ def test_odd_rows_and_empty_table(spark):
     found = collected(extract_main_text(pages))
     assert_same_rows([(row["html"], row["text"]) for row in found], [*expected.items()] * 2)
     assert collected(extract_main_text(frame(spark, [], columns))) == []
+
+
+def test_names_that_only_look_like_furniture_drop_nothing():
+    html = (
+        '<article><h2 id="related-work">Related work</h2><p>Others, too, have counted sheep.</p>'
+        '<pre><code>n += 1 <span class="token comment"># one more</span></code></pre></article>'
+    )
+    blocks = ["Related work", "Others, too, have counted sheep.", "n += 1 # one more"]
+    assert main_text(html) == "\n\n".join(blocks)
+
+
+def test_microdata_tells_the_article_from_its_comments():
+    story, remark = "The bridge, at last, is open again.", "Well, well, well, about time, I say. "
+    html = (
+        f'<div itemprop="articleBody"><p>{story}</p></div>'
+        f'<div itemprop="comment"><p>{remark * 9}</p></div>'
+    )
+    assert main_text(html) == story
