@@ -4,6 +4,9 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 but the last return the columns of ``documents``.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,11 @@ from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.quality_rules import judge_quality
 from tallyhouse.llm.queries import RANK_FILE, read_table
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.session import use_all_cores
+from tallyhouse.session import build_session, new_work_folder, use_all_cores
+from tallyhouse.sources.files import Folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+INPUT_RECORD = "input.txt"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text of every row, copies included, by its token ids; a null text has none.
 
-    Long texts take another way through the cluster, so ``position`` keeps the order of the mix.
+    Long texts take another way through the cluster, so ``position`` records the shuffled order in
+    which the mix was read.
     """
     placed = docs.withColumn("position", F.monotonically_increasing_id())
     encoded = bpe.encode(use_all_cores(placed), bpe.Vocabulary.load(RANK_FILE))
@@ -61,9 +67,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet and reading it back.
+
+    The results go to ``output_dir``, by default a new folder under the shared folder. Once a stage
+    is whole, ``<stage>.done`` names its subfolder, and a rerun goes on from the last of those. So
+    changed documents need a new ``output_dir``; one made from another ``sf_dir`` is refused.
+    """
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    output = Folder(spark, output_dir or new_work_folder(spark))
+    if not output.has(INPUT_RECORD):
+        output.publish_text(INPUT_RECORD, sf_dir)
+    if (made_from := output.read_text(INPUT_RECORD)) != sf_dir:
+        raise ValueError(f"{output.uri} holds a run over {made_from}, not over {sf_dir}.")
+    for name, stage in STAGES:
+        marker = f"{name}.done"
+        if not output.has(marker):
+            attempt = f"{name}-{uuid.uuid4().hex[:12]}"
+            staged(stage(spark, docs, sf_dir), f"{output.uri}/{attempt}")
+            output.publish_text(marker, attempt)
+        docs = spark.read.parquet(f"{output.uri}/{output.read_text(marker)}")
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and print the size of its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a mix of token ids.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the result of each stage is kept")
+    options = parser.parse_args()
+    encoded = run(build_session(), options.data_dir, options.output_dir)
+    rows, tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{rows} documents with {tokens or 0} tokens in {options.output_dir}")
+
+
+if __name__ == "__main__":
+    main()
