@@ -66,3 +66,23 @@ def test_tokens_decode_to_the_mix_of_the_kept_texts(results):
 def test_empty_corpus(spark, tmp_path):
     frame(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def add_one(spark, docs, sf_dir):
+        started.append(docs.first().doc_id)
+        result = docs.withColumn("doc_id", docs.doc_id + 1)
+        return result.where("raise_error('stopped') IS NULL") if started == [0, 1] else result
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", add_one), ("second", add_one)])
+    data_dir, other_dir, output_dir = (str(tmp_path / name) for name in ("in", "other", "out"))
+    for folder in (data_dir, other_dir):
+        frame(spark, [(0,)], "doc_id long").write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert_same_rows(corpus_pipeline.run(spark, data_dir, output_dir), [(2,)])
+    assert started == [0, 1, 1]
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, other_dir, output_dir)
