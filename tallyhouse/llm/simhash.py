@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.corpus import attach, document_key, staged, text_or_empty, tune, unused_name
+from tallyhouse.llm.corpus import (
+    KEY_TYPE,
+    attach,
+    document_key,
+    staged,
+    text_or_empty,
+    tune,
+    unused_name,
+)
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup, not_matching, stack
 
@@ -61,6 +69,27 @@ def near_duplicate_groups(
     group of nothing else has a null ``component_id``. Rows equal in id and text get the same
     result. Other columns pass through unless they have one of the added names.
     """
+    results = _groups(docs, shingle_words, max_distance)
+    added = results.columns[1:]
+    return attach(docs, document_key(), results, lambda row: {name: row[name] for name in added})
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Exactly one row of each group, that of its first document, with the columns of ``docs``.
+
+    The join and the merging of repeated rows use one key, so the texts are shuffled only once.
+    """
+    key = unused_name()
+    kept = _groups(docs, shingle_words, max_distance).where("kept").select(F.col("doc").alias(key))
+    # Left to the join, this cast would hide that the rows are already partitioned by their key.
+    keyed = docs.withColumn(key, document_key().cast(KEY_TYPE))
+    return lookup(keyed, kept, key, "inner").dropDuplicates([key]).drop(key)
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each distinct ``doc`` with the columns that ``near_duplicate_groups`` adds."""
     tune(docs.sparkSession)
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     signed = staged(docs.select(document_key().alias("doc"), "doc_id", fingerprint).distinct())
@@ -73,21 +102,9 @@ def near_duplicate_groups(
         F.min("doc_id").alias("component_id"), F.min("doc").alias("first")
     )
     by_fingerprint = lookup(rooted.select("fingerprint", "root"), groups, "root")
-    results = lookup(signed, by_fingerprint, "fingerprint").select(
+    return lookup(signed, by_fingerprint, "fingerprint").select(
         "doc", "fingerprint", "component_id", (F.col("doc") == F.col("first")).alias("kept")
     )
-    added = results.columns[1:]
-    return attach(docs, document_key(), results, lambda row: {name: row[name] for name in added})
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
-) -> DataFrame:
-    """Exactly one row of each group, that of its first document, with the columns of ``docs``."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = near_duplicate_groups(packed, shingle_words, max_distance).where("kept").select("row.*")
-    key = unused_name()
-    return kept.withColumn(key, document_key()).dropDuplicates([key]).drop(key)
 
 
 def hamming_links(

@@ -72,3 +72,11 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert collected(near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_dropping_shuffles_the_texts_once(spark, as_if_large):
+    docs = spark.range(4).selectExpr("id AS doc_id", "string(id % 2) AS text")
+    plan = drop_near_duplicates(docs)._jdf.queryExecution()
+    steps = spark._jvm.PythonSQLUtils.explainString(plan, "formatted").split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step.partition("\n")[0]]
+    assert sum("text#" in step or "valueSet#" in step for step in shuffles) == 1
