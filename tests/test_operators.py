@@ -14,6 +14,8 @@ from tallyhouse.operators.admission import first_come, with_available
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import top_companions
 from tallyhouse.operators.joins import combinations, key_ranges, lookup, with_children
+from tallyhouse.plans.sales import paid_lines
+from tallyhouse.sources.shop import Shop
 from tests.support.results import assert_same_rows, final_plan, settings
 from tests.support.tables import frame
 
@@ -146,6 +148,19 @@ def test_heavy_fan_out_is_exact_and_spread_over_the_tasks(spark):
     assert max(Counter(row.task for row in found).values()) < len(found) / 3
 
 
+def test_the_lines_of_a_hot_order_are_paid_in_many_tasks(spark, skewed, tmp_path):
+    orders = spark.range(401).selectExpr("id AS order_id")
+    shop = Shop(spark, str(tmp_path)).with_rows(
+        order_headers=orders,
+        payments=orders.withColumn("payment_status", F.lit("Completed")),
+        order_items=skewed.selectExpr("group AS order_id", "id AS quantity", "id AS total_price"),
+    )
+    with settings(spark, SENSITIVE_TO_SKEW):
+        found = paid_lines(shop).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 4000
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_one_old_and_one_new_key_read_only_their_files(spark, tmp_path):
     spark.range(400_000, numPartitions=20).write.parquet(str(tmp_path / "history"))
     wanted = key_ranges(frame(spark, [(7,), (399_000,), (399_004,), (None,)], "id long"), "id")
