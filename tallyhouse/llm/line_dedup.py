@@ -20,11 +20,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_max, with_running
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 30) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete from ``text`` each run of lines that also starts earlier in the corpus.
 
-    A run counts if it has at least ``min_lines`` lines and ``min_chars`` characters, so a lone
-    "Thanks." stays while a repeated menu of short lines goes. Lines end at a line feed and compare
+    By default every later copy of a line goes, however short. A caller can spare the runs of fewer
+    than ``min_lines`` lines or ``min_chars`` characters. Lines end at a line feed and compare
     without the white space around them. Blank lines neither count nor break a run; they go with
     the line above. The first copy of a run is kept, and runs are judged on the input.
 

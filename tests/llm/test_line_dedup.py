@@ -66,7 +66,18 @@ def test_equals_trying_every_run(spark, as_if_large, min_lines, min_chars):
     assert expected != texts
 
 
-def test_odd_rows(spark):
+def test_only_the_first_copy_of_a_short_line_stays(spark):
+    notice = "All rights reserved."
+    texts = [f"own {number}\n{notice}" for number in range(60)] + ["x\none", "two\nx"]
+    expected = [texts[0], *(f"own {number}" for number in range(1, 60)), "x\none", "two"]
+    found = by_id(remove_repeated_lines(documents(spark, enumerate(texts))))
+    assert [found[doc_id]["text"] for doc_id in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize(
+    ("limits", "after_thanks"), [({}, ("own", 3)), ({"min_chars": 30}, ("own\nThanks.", 2))]
+)
+def test_odd_rows(spark, limits, after_thanks):
     long_text = "\n".join(f"line {number} of a very long text" for number in range(50_000))
     rows = [
         (None, f"{NOTICE}\nno id"),
@@ -79,13 +90,13 @@ def test_odd_rows(spark):
         (5, f"{long_text}\n{NOTICE}"),
     ]
     docs = documents(spark, rows).withColumn("N_REMOVED_LINES", F.lit("replaced"))
-    found = collected(remove_repeated_lines(docs))
+    found = collected(remove_repeated_lines(docs, **limits))
     assert_same_rows(
         [(row["doc_id"], row["text"], row["n_removed_lines"]) for row in found],
         [
             (None, "no id", 1),
             *[(1, f"Thanks.\n{NOTICE}", 0)] * 2,
-            (2, "own\nThanks.", 2),
+            (2, *after_thanks),
             (2, "", 1),
             (3, None, 0),
             (4, "", 0),

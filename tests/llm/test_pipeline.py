@@ -51,6 +51,13 @@ def test_only_the_first_footer_stays(results):
     assert all(row["n_chars"] == len(row["text"]) for row in results["line_dedup"])
 
 
+def test_only_the_first_short_notice_stays(spark):
+    notice = "All rights reserved."
+    rows = [(doc_id, f"own {doc_id}\n{notice}", None, "web", None) for doc_id in range(60)]
+    cut = corpus_pipeline.cut_repeated_lines(spark, frame(spark, rows, COLUMNS), "unused")
+    assert [row["doc_id"] for row in records(cut) if notice in row["text"]] == [0]
+
+
 def test_tokens_decode_to_the_mix_of_the_kept_texts(results):
     tokens = bpe.Vocabulary.load(RANK_FILE).tokens
     mixed = [(row["doc_id"], row["text"]) for row in results["source_mixing"]]

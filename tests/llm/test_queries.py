@@ -37,7 +37,7 @@ def texts(sample_dir):
 
 
 def test_line_dedup_equals_trying_every_run(spark, sample_dir, texts):
-    expected = zip(texts, try_every_run(list(texts.values()), min_lines=1, min_chars=30))
+    expected = zip(texts, try_every_run(list(texts.values()), min_lines=1, min_chars=1))
     assert_same_rows(queries.line_dedup(spark, sample_dir).select("doc_id", "text"), expected)
 
 
