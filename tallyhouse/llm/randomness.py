@@ -21,6 +21,7 @@ ENCODINGS = {
     "base62": (digits, ascii_uppercase, ascii_lowercase),
     "base64": (ascii_uppercase, ascii_lowercase, digits + "+/"),
     "base64url": (ascii_uppercase, ascii_lowercase, digits + "-_"),
+    "mixed_base64": (ascii_uppercase, ascii_lowercase, digits + "+/-_"),
 }
 
 # P-values are rounded up to this many steps per power of ten, which bounds their histogram.

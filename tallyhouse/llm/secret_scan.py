@@ -14,6 +14,11 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}",
     "random": r"[A-Za-z0-9+/_-]{20,}={0,2}",
 }
+# Where a key can lie inside a token that has the signs of both base64 alphabets.
+STRETCHES = {
+    "base64": r"[A-Za-z0-9+/]{20,}={0,2}",
+    "base64url": r"[A-Za-z0-9_-]{20,}={0,2}",
+}
 KNOWN_FORMS = ("assign", "access", "hex")
 SHORTEST_ASSIGNED_VALUE = 6
 
@@ -28,11 +33,15 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     them. The tests' power depends on a token's length, so each encoding and each doubling of
     length gets its own limit.
 
+    A token with one of ``+/`` and one of ``-_``, such as a path or a URL, is tested whole and in
+    each of its ``STRETCHES``. Those that look random and overlap make one finding, which may thus
+    take in some of the path around a key.
+
     A null or empty text has no findings. Repeated rows each get the findings and are tested once.
     Other columns pass through, but for one called ``secrets``. No secret is written to disk.
     """
     tune(docs.sparkSession)
-    matches = staged(_located(_tested(_matches(docs))))
+    matches = staged(_located(_tested(_parts(_matches(docs)))))
     strata = ["encoding", "length_class"]
     is_known = F.col("kind").isin(*KNOWN_FORMS)
     limits = rejection_limits(matches.where(~is_known), strata, false_discovery_rate)
@@ -40,12 +49,15 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
         Window.partitionBy("doc").orderBy("start")
     )
     place = F.array_position(F.lit(list(PATTERNS)), F.col("kind")).alias("place")
-    findings = (
+    reported = (
         # There is one limit per encoding and doubling of length: a few hundred at the most.
         matches.join(F.broadcast(limits), strata, "left")
         .where(is_known | (F.col("p_value") > F.coalesce("rejected_up_to", F.lit(0.0))))
         .withColumn("known_until", F.coalesce(known_until, F.lit(0)))
         .where(is_known | (F.col("stop") > F.col("known_until")))
+    )
+    findings = (
+        _without_overlaps(reported)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("start", place, "kind", "stop"))).alias("found"))
     )
@@ -59,8 +71,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     return attach(docs, document_key(), findings, listed)
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """One row per ``match``, kind by kind, with the length of the ``gap`` since the last one."""
+def _found(text: str, patterns: dict[str, str]) -> Column:
+    """Each ``match`` in a column, by ``kind``, with the length of the ``gap`` since the last."""
 
     def of_kind(kind: str, pattern: str) -> Column:
         def described(match: Column, gap: Column) -> Column:
@@ -69,15 +81,34 @@ def _matches(docs: DataFrame) -> DataFrame:
             )
 
         def with_gaps(found: Column) -> Column:
-            gaps = F.slice(F.split("text", pattern), 1, F.size(found))
+            gaps = F.slice(F.split(text, pattern), 1, F.size(found))
             pairs = F.zip_with(found, gaps, described)
             return F.when(F.size(found) > 0, pairs).otherwise(F.array())
 
-        return let(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    return F.concat(*(of_kind(kind, pattern) for kind, pattern in patterns.items()))
 
-    found = F.concat(*(of_kind(kind, pattern) for kind, pattern in PATTERNS.items()))
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """One row per ``match``, kind by kind, with the length of the ``gap`` since the last one."""
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    return texts.select("doc", F.posexplode(found)).select("doc", "pos", "col.*")
+    return texts.select("doc", F.posexplode(_found("text", PATTERNS))).select("doc", "pos", "col.*")
+
+
+def _parts(matches: DataFrame) -> DataFrame:
+    """Each whole match as its ``part`` 0, followed by its stretches if it mixes alphabets."""
+    match = F.col("match")
+    is_mixed = (F.col("kind") == "random") & match.rlike("[+/]") & match.rlike("[_-]")
+    whole = F.array(F.struct("kind", F.lit(0).alias("gap"), "match"))
+    parts = F.when(is_mixed, F.concat(whole, _found("match", STRETCHES))).otherwise(whole)
+    kept = ["doc", "pos", "kind", "gap", "whole_length"]
+    reading, part_gap = F.col("col.kind").alias("reading"), F.col("col.gap").alias("part_gap")
+    return (
+        matches.withColumn("whole_length", F.length(match))
+        .select(*kept, F.posexplode(parts).alias("part", "col"))
+        .select(*kept, "part", reading, part_gap, "col.match")
+    )
 
 
 def _tested(matches: DataFrame) -> DataFrame:
@@ -96,6 +127,10 @@ def _tested(matches: DataFrame) -> DataFrame:
         "pos",
         "kind",
         "gap",
+        "whole_length",
+        "part",
+        "reading",
+        "part_gap",
         "encoding",
         F.length("match").alias("length"),
         F.floor(F.log2(F.length(token))).alias("length_class"),
@@ -104,12 +139,28 @@ def _tested(matches: DataFrame) -> DataFrame:
     )
 
 
-def _located(matches: DataFrame) -> DataFrame:
+def _located(parts: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("doc", "kind").orderBy("pos")
+    in_match = Window.partitionBy("doc", "kind", "pos", "reading").orderBy("part")
+    step = F.when(F.col("part") == 0, F.col("gap") + F.col("whole_length"))
+    match_start = F.sum(step).over(so_far) - F.col("whole_length")
     return (
-        matches.distinct()
-        .withColumn("stop", F.sum(F.col("gap") + F.col("length")).over(so_far))
+        parts.distinct()
+        .withColumn("stop", match_start + F.sum(F.col("part_gap") + F.col("length")).over(in_match))
         .withColumn("start", F.col("stop") - F.col("length"))
         .where("counts")
         .select("doc", "kind", "start", "stop", "encoding", "length_class", "p_value")
     )
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Join the spans of one kind that overlap. Those that only touch are different secrets."""
+    in_order = Window.partitionBy("doc", "kind").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("start") >= F.coalesce(reached, F.lit(0))
+    return (
+        spans.withColumn("opening", F.when(opens, F.col("start")))
+        .select("doc", "kind", F.max("opening").over(in_order).alias("start"), "stop")
+        .groupBy("doc", "kind", "start")
+        .agg(F.max("stop").alias("stop"))
+    )

@@ -53,6 +53,36 @@ def test_random_keys_are_found_and_long_names_are_not(spark):
     assert [texts[i] for i in range(len(keys), len(texts)) if spans(found[i], False)] == []
 
 
+def test_keys_are_found_in_tokens_that_mix_alphabets(spark):
+    # The keys and addresses are made up for the test.
+    rng = random.Random(3)
+
+    def key(*signs: str) -> str:
+        pieces = ("".join(rng.choices(ascii_letters + digits, k=13)) for _ in range(3))
+        return "".join(piece + sign for piece, sign in zip(pieces, (*signs, "")))
+
+    path, name = "service/request/handler/context/" * 3, "abstract-factory_element-builder_" * 3
+    shapes = [
+        ("my-app/keys/", ("", ""), ""),
+        ("https://example.com/v1/", ("-", "_"), ""),
+        (f"my-app/{path}", ("-", "_"), f"/{path}"),
+        (name, ("/", "+"), f"-{name}"),
+        ("", ("+-", "/_"), ""),
+    ]
+    cases = [(f"é {before}", key(*signs), after) for before, signs, after in shapes * 40]
+    lead = f"{path}{name} 😀 "
+    texts = [lead + "".join(case) for case in cases]
+    found = by_id(find_secrets(documents(spark, [*enumerate(texts), (0, texts[0])])))
+    hits = []
+    for doc_id, (before, secret, _) in enumerate(cases):
+        start = len(lead + before)
+        earliest = start if len(before) > len(path) else len(f"{lead}é ")
+        allowed = [[("random", at, start + len(secret))] for at in range(earliest, start + 1)]
+        hits.append(spans(found[doc_id], False) in allowed)
+        assert all(span[1] >= earliest for span in spans(found[doc_id], False))
+    assert min(sum(hits[shape :: len(shapes)]) for shape in range(len(shapes))) >= 0.95 * 40
+
+
 def test_rejection_limit_is_the_last_p_value_under_the_rising_line(spark):
     p_values = [("short", p) for p in (0.001, 0.025, 0.029, 0.5, 0.9)] + [("long", 0.2)]
     limits = rejection_limits(frame(spark, p_values, "size string, p_value double"), ["size"], 0.05)
