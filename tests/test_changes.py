@@ -292,3 +292,24 @@ def test_later_passes_decide_only_what_a_change_reaches(spark, tmp_path, store_d
     monkeypatch.setattr(timeline, "facts_found", counting)
     assert set(outcomes(request_log_replay(spark, folder, store_dir))) == {"updated", "added"}
     assert decided_per_pass[0] == 33 and max(decided_per_pass[1:]) <= len(renames)
+
+
+def unsettled_per_pass(monkeypatch) -> list[int]:
+    """A list that gets the number of requests decided in each pass of a replay."""
+    facts_found, counts = timeline.facts_found, []
+
+    def counting(decided, opening):
+        counts.append(decided.where("unsettled").count())
+        return facts_found(decided, opening)
+
+    monkeypatch.setattr(timeline, "facts_found", counting)
+    return counts
+
+
+def test_a_refused_checkout_does_not_unsettle_later_ones(spark, tmp_path, store_dir, monkeypatch):
+    requests = numbered_requests(buy(9), *[buy(1)] * 6, ("cancel_order", {"order_id": 2}))
+    folder = write_tables(tmp_path, **CORNER_SHOP, requests=requests)
+    passes = unsettled_per_pass(monkeypatch)
+    request_log_replay(spark, folder, store_dir)
+    assert passes[0] == 8 and max(passes[1:]) == 1
+    assert_store_equals(spark, store_dir, OneByOne(folder))
