@@ -313,3 +313,19 @@ def test_a_refused_checkout_does_not_unsettle_later_ones(spark, tmp_path, store_
     request_log_replay(spark, folder, store_dir)
     assert passes[0] == 8 and max(passes[1:]) == 1
     assert_store_equals(spark, store_dir, OneByOne(folder))
+
+
+def test_linked_chains_do_not_take_a_pass_per_link(spark, tmp_path, store_dir, monkeypatch):
+    story = [product(f"Tea {number}") for number in range(1, 13)]
+    for number in range(1, 13):
+        link = {"product_link": 999 if number == 7 else number}
+        story.append(("update_product", product(f"Tea {number - 1}")[1] | link))
+    story.append(("remove_customer", {"customer_id": 1}))
+    for _ in range(8):
+        story += [buy(5), ("cancel_and_restock", {"order_link": len(story) + 1})]
+    tables = CORNER_SHOP | {"order_headers": [(1, DAY, 1, 1, 1, "Pending")]}
+    folder = write_tables(tmp_path, **tables, linked_requests=numbered_requests(*story))
+    passes = unsettled_per_pass(monkeypatch)
+    order_audit_trail(spark, folder, store_dir)
+    assert len(passes) <= 4
+    assert_store_equals(spark, store_dir, OneByOne(folder, with_linked=True))
