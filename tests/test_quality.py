@@ -9,7 +9,8 @@ import pytest
 
 from tallyhouse.quality.audit import SchemaMismatch, load_verification
 from tallyhouse.quality.compare import judge, row_differences
-from tests.support.results import assert_same_rows
+from tallyhouse.quality.findings import orphan_rows
+from tests.support.results import AS_IF_LARGE, assert_same_rows, final_plan, settings
 from tests.support.tables import at, frame, write_tables
 
 DAY = date(2025, 7, 1)
@@ -80,3 +81,22 @@ def test_differences_count_copies_and_keep_unusual_numbers_apart(spark):
     differences = row_differences(expected, actual)
     assert differences.columns == ["z", "a", "expected_count", "actual_count"]
     assert_same_rows(differences, [(1, "Infinity", 1, 0), (1, None, 0, 1), (2, None, 2, 1)])
+
+
+KNOWN_ORDERS = [-(2**63), -65, -1, 0, 63, 64, 64]
+UNKNOWN_ORDERS = [-64, 1, 1, 127, 2**63 - 1, None]
+
+
+def payments_with_orphans(folder) -> str:
+    return write_tables(
+        folder,
+        order_headers=[{"order_id": order} for order in KNOWN_ORDERS],
+        payments=list(enumerate(UNKNOWN_ORDERS + KNOWN_ORDERS)),
+    )
+
+
+def test_orphans_are_listed_without_sorting_a_table(spark, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        found = orphan_rows(spark, payments_with_orphans(tmp_path)).where("entity = 'payments'")
+        assert "Sort" not in final_plan(found)
+    assert_same_rows(found.select("row_id", "missing_id"), enumerate(UNKNOWN_ORDERS))
