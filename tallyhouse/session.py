@@ -16,6 +16,10 @@ TASK_ROWS_SETTING = "spark.tallyhouse.maxRowsPerGroup"
 DEFAULT_TASK_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
 
+# What a small task reads, and how many times its size in Parquet a table may be in a shuffle.
+SMALL_TASK_BYTES = 8 * 2**20
+SHUFFLE_GROWTH = 4
+
 # Runtime settings that the jobs' handling of hot keys relies on.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,6 +62,21 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     return sibling
 
 
+def small_task_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A sibling session for steps that keep an entry in memory for nearly every row of a task.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take some twenty times that in a hash
+    table or a sort. Here more input makes more tasks instead of larger ones.
+    """
+    session = sibling_session(spark)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, SHUFFLE_GROWTH * input_bytes // SMALL_TASK_BYTES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", SMALL_TASK_BYTES)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SMALL_TASK_BYTES)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def max_rows_per_group(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be asked to walk through in order."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -138,6 +138,16 @@ class TableStore:
         view._frames = {**self._frames, **tables}
         return view
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """A view of the store that is read under the settings of another session."""
+        view = copy.copy(self)
+        view.spark, view._frames = spark, {}
+        return view
+
+    def size(self, table: str) -> int:
+        """The bytes of the files of ``table``."""
+        return sum(Folder(self.spark, folder).size() for folder in self.files(table).folders)
+
     def last_batch(self, stream: str) -> int:
         """The number of the last committed micro-batch of ``stream``; -1 if there is none."""
         return self._state.progress.get(stream, -1)

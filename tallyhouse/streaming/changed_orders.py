@@ -6,11 +6,11 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_ranges, stack
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import as_build_side, key_ranges, stack
+from tallyhouse.session import small_task_session
 from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.shop import Shop
-from tallyhouse.sources.store import COMMITS, Write
+from tallyhouse.sources.store import COMMITS, Write, empty_table
 from tallyhouse.streaming.runner import Progress, Stream
 
 ORDER_TABLES = ("order_headers", "order_items", "payments")
@@ -43,13 +43,17 @@ class ChangedOrders(Stream):
         def apply(batch: DataFrame, progress: Progress) -> None:
             holders = self._holders(batch)
             committed = (self._committed(holder, table, state) for table, holder in holders.items())
-            changed = materialize(stack([batch.select("order_id"), *committed]).dropna().distinct())
+            # A first batch, or one after a long stop, can reach every order.
+            session = small_task_session(spark, holders["order_items"].size("order_items"))
+            arrived = batch.select("order_id")
+            announced = stack([empty_table(session, arrived.schema), arrived, *committed])
+            changed = as_build_side(announced.dropna().distinct())
             if self.has_started() and changed.isEmpty():
                 return
             nearby, parts = key_ranges(changed, "order_id"), {}
             for table, holder in {**holders, state: self._shop}.items():
-                by_order = key_of(table) == "order_id"
-                rows = holder.read_part(table, nearby) if by_order else holder.read(table)
+                view, by_order = holder.in_session(session), key_of(table) == "order_id"
+                rows = view.read_part(table, nearby) if by_order else view.read(table)
                 parts[table] = rows.where(nearby).join(changed, "order_id", "left_semi")
             seen = {self._mark(holder): holder.version for holder in holders.values()}
             writes = writes_for(self._shop.with_rows(**parts))

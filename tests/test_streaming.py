@@ -16,10 +16,11 @@ from tallyhouse.loading.csv_load import load_csv_folder
 from tallyhouse.session import sibling_session
 from tallyhouse.sources.schemas import CORE_TABLES, TABLE_OF_KEY
 from tallyhouse.sources.shop import Shop
+from tallyhouse.streaming.changed_orders import ChangedOrders
 from tallyhouse.streaming.runner import Pace
 from tests.support.line_by_line import judge_lines, loaded_rows
 from tests.support.one_by_one import MODES, OneByOne
-from tests.support.results import assert_same_rows, records, run_sql
+from tests.support.results import assert_same_rows, final_plan, records, run_sql
 from tests.support.running import crash, selected, side_by_side
 from tests.support.tables import add_file, at, numbered_requests, read_table, write_tables
 from tests.test_changes import buy
@@ -225,3 +226,23 @@ def test_payment_streams_follow_what_other_jobs_commit(spark, tmp_path, store_di
 
     load_csv_folder(spark, delivery, store_dir)
     assert_streams_equal_reports(store_dir)
+
+
+def test_a_large_batch_is_split_over_tasks_and_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr("tallyhouse.session.SMALL_TASK_BYTES", 2048)
+    pairs, seen = [(number, number) for number in range(1000)], []
+    folder = write_tables(tmp_path, order_items=pairs, payments=pairs[100:])
+
+    def writes_for(changed):
+        lines = changed.order_items
+        seen.append((lines.count(), final_plan(lines), lines.rdd.getNumPartitions()))
+        return []
+
+    session = sibling_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    stream = ChangedOrders("sizes", Shop.for_update(session, folder, None), folder, Pace())
+    stream.follow(["payments"], "counted_orders", writes_for)
+    [(lines, plan, tasks)] = seen
+    assert lines == 900 and "Broadcast" not in plan and "Sort" not in plan
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
