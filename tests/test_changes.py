@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.changes import batch, master_data
 from tallyhouse.changes.checkout import batch_checkout
 from tallyhouse.changes.fulfilment import restock_and_set_stock
 from tallyhouse.changes.master_data import edit_products, register_customers_and_sellers
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators import joins
 from tallyhouse.quality.audit import data_quality_audit, load_verification
 from tallyhouse.replay import timeline
 from tallyhouse.replay.audit_trail import order_audit_trail
@@ -329,3 +331,26 @@ def test_linked_chains_do_not_take_a_pass_per_link(spark, tmp_path, store_dir, m
     order_audit_trail(spark, folder, store_dir)
     assert len(passes) <= 4
     assert_store_equals(spark, store_dir, OneByOne(folder, with_linked=True))
+
+
+def test_deletes_look_up_only_the_rows_they_name(spark, tmp_path, monkeypatch):
+    ids = range(1, 41)
+    removals = [("remove_customer", {"customer_id": number}) for number in (1, 2, 99)]
+    folder = write_tables(
+        tmp_path,
+        customers=[(number,) for number in ids],
+        inventory=[(number, number) for number in ids],
+        order_headers=[(number, DAY, number, number, number) for number in ids[1:]],
+        requests=numbered_requests(*removals, ("remove_product", {"product_id": 1})),
+    )
+    lookup, sizes = joins.lookup, []
+
+    def counting(rows, values, *arguments):
+        sizes.append(values.count())
+        return lookup(rows, values, *arguments)
+
+    for module in (joins, batch, master_data):
+        monkeypatch.setattr(module, "lookup", counting)
+    result = master_data.guarded_deletes(spark, folder)
+    assert outcomes(result) == ["removed", "in_use", "not_found", "in_use"]
+    assert max(sizes) == 2
