@@ -3,18 +3,24 @@
 Row order, column order, the case of column names and formatting do not matter; repeats do. A row is
 its cells in the order of their lower-cased column names. Text is trimmed, numbers and numeric text
 are rounded to two places, times are cut to their UTC day, and null equals only null.
+
+A scan is split as its own session says, so read large results in a ``small_task_session``.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import chain, zip_longest
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import stack
+from tallyhouse.session import small_task_session
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.store import empty_table
 
 NUMERIC_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 WHITESPACE = " \t\r\n"
@@ -57,6 +63,13 @@ def _cell_names(result: DataFrame) -> list[str]:
     return [f"cell_{by_name.index(position)}" for position in range(len(names))]
 
 
+def _session_for(results: Sequence[DataFrame]) -> SparkSession:
+    """A session whose tasks stay small although nearly every row is a group of its own."""
+    spark = results[0].sparkSession
+    files = {unquote(path) for result in results for path in result.inputFiles()}
+    return small_task_session(spark, sum(Folder(spark, path).size() for path in files))
+
+
 def _row_counts(results: Sequence[DataFrame]) -> DataFrame:
     """Every distinct normalised row with ``count_<i>``, its number of copies in result i."""
     cells = [result.toDF(*_cell_names(result)) for result in results]
@@ -74,6 +87,8 @@ def _row_counts(results: Sequence[DataFrame]) -> DataFrame:
         for number, result in enumerate(cells)
     )
     counts = [F.count_if(F.col("result") == n).alias(f"count_{n}") for n in range(len(results))]
+    # A union runs in the session of its first part.
+    rows = empty_table(_session_for(results), rows.schema).union(rows)
     return rows.groupBy(rows.columns[1:]).agg(*counts)
 
 

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.quality.audit import SchemaMismatch, load_verification
 from tallyhouse.quality.compare import judge, row_differences
 from tallyhouse.quality.findings import orphan_rows
+from tallyhouse.session import sibling_session
 from tests.support.results import AS_IF_LARGE, assert_same_rows, final_plan, settings
 from tests.support.tables import at, frame, write_tables
 
@@ -100,3 +101,17 @@ def test_orphans_are_listed_without_sorting_a_table(spark, tmp_path):
         found = orphan_rows(spark, payments_with_orphans(tmp_path)).where("entity = 'payments'")
         assert "Sort" not in final_plan(found)
     assert_same_rows(found.select("row_id", "missing_id"), enumerate(UNKNOWN_ORDERS))
+
+
+def test_larger_results_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.session.SMALL_TASK_BYTES", 4096)
+    session, tasks = sibling_session(spark), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    for size in (1000, 4000):
+        path = tmp_path / f"{size} ids, 100%.parquet"
+        pq.write_table(pa.table({"id": range(size)}), path)
+        expected = session.read.parquet(str(path))
+        differences = row_differences(expected, expected.where("id > 0"))
+        assert_same_rows(differences, [(0, 1, 0)])
+        tasks.append(differences.rdd.getNumPartitions())
+    assert tasks[1] >= 2 * tasks[0]
