@@ -115,3 +115,13 @@ def test_larger_results_are_compared_in_more_tasks(spark, tmp_path, monkeypatch)
         assert_same_rows(differences, [(0, 1, 0)])
         tasks.append(differences.rdd.getNumPartitions())
     assert tasks[1] >= 2 * tasks[0]
+
+
+def test_verification_counts_orphans_without_sorting_a_table(spark, tmp_path):
+    with settings(spark, AS_IF_LARGE):
+        counts = load_verification(spark, payments_with_orphans(tmp_path))
+        assert "Sort" not in final_plan(counts)
+    assert_same_rows(
+        counts.where("measure = 'orphans'").drop("measure"),
+        [("order_items", 0), ("payments", len(UNKNOWN_ORDERS)), ("shippings", 0)],
+    )
