@@ -20,7 +20,7 @@ def side_by_side(scenario: Callable, cases: Iterable) -> dict[object, Future]:
 def selected(request: pytest.FixtureRequest) -> list[dict]:
     """The parameters of the selected tests that use the requesting fixture."""
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    return [test.callspec.params for test in tests]
+    return [test.callspec.params for test in tests if test.path == request.path]
 
 
 def publish_or_crash(store: TableStore, *arguments) -> None:
