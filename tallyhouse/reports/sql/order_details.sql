@@ -1,5 +1,5 @@
 SELECT order_item_id, payment_id, shipping_id, order_id, order_date, order_status, customer_id,
-       concat(first_name, ' ', last_name) AS customer_name, state AS customer_state,
+       first_name || ' ' || last_name AS customer_name, state AS customer_state,
        seller_id, seller_name, o.product_id, product_name, category_name,
        i.product_id AS item_product_id, quantity, price_per_unit, total_price,
        payment_status, payment_mode, delivery_status

@@ -1,5 +1,6 @@
 """Comparing a job's rows with expected ones, or with the result of SQL."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -73,3 +74,13 @@ def final_plan(result: DataFrame) -> str:
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0]
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """Run ``result`` and name the columns that each shuffle of its final plan moves."""
+    result.collect()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    shuffles = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*)", plan))
+    return [set(re.findall(r"(\w+)#\d", inputs[number])) for number in shuffles]
