bought_together: shuffle baskets by product instead of every pair

Symptom: bought_together shuffled about three times the bytes it read.
Evidence: On 0.06 GB it wrote and read 185 MB; 7.2 million pairs (83 MB) were shuffled to be summed, and 28 MB again to be ranked.
Fix: Send each product's baskets to one task that counts and ranks its pairs, in a number of tasks that follows the pairs; very popular products are still summed first and spread, and beside large baskets the pairs are summed once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 579 s, shuffle 1.83 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 2253 -> 1792 s, shuffle 12.39 -> 8.64 GB, spill 5.96 -> 0.99 GB, read 1.36 -> 1.36 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 338 -> 437 s, shuffle 1.27 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -3,29 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.joins import broadcast_if_few, flag_matches, large_groups, lookup
 from tallyhouse.operators.ordered import first_rows_per_group
 from tallyhouse.session import materialize
 
 # The most items that one task holds as a single basket, and the size of a larger basket's tiles.
 SMALL_BASKET = 256
 
+# How many pairs one task counts, so that more baskets make more tasks instead of larger ones.
+PAIRS_PER_TASK = 250_000
+
 
 def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """``item``, ``other``, ``shared`` baskets and ``place`` for each item's ``count`` companions.
 
     ``members`` has the columns ``basket`` and ``item``; repeats are ignored. Companions are placed
-    by ``shared`` descending, then by id. Small baskets are counted inside their task and summed
-    before the shuffle. Larger ones take the way of ``_with_large_baskets``; none is cut or skipped.
+    by ``shared`` descending, then by id. Small baskets are counted where each of their items is
+    placed. Larger ones take the way of ``_with_large_baskets``; none is cut or skipped.
     """
     members = materialize(members.select("basket", "item").distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_basket))
+    large = broadcast_if_few(sizes.where(F.col("size") > small_basket))
     if large.isEmpty():
         shared = _small_basket_counts(members)
     else:
         shared = _with_large_baskets(
-            _small_basket_counts(members.join(large, "basket", "left_anti")),
+            _meetings(_per_item(_baskets(members.join(large, "basket", "left_anti")))),
             materialize(members.join(large, "basket")),
             count,
             small_basket,
@@ -38,12 +41,35 @@ def _summed(meetings: DataFrame) -> DataFrame:
     return different.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 
 
-def _small_basket_counts(members: DataFrame) -> DataFrame:
+def _baskets(members: DataFrame) -> DataFrame:
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    items = baskets.where(F.size("items") > 1).select(F.explode("items").alias("item"), "items")
-    return _summed(
-        items.select("item", F.explode("items").alias("other"), F.lit(1).alias("shared"))
-    )
+    return baskets.where(F.size("items") > 1).select("items")
+
+
+def _per_item(baskets: DataFrame) -> DataFrame:
+    items = baskets.select(F.explode("items").alias("item"), "items")
+    return items.select("item", F.array_remove("items", F.col("item")).alias("others"))
+
+
+def _meetings(items: DataFrame) -> DataFrame:
+    return items.select("item", F.explode("others").alias("other"), F.lit(1).alias("shared"))
+
+
+def _small_basket_counts(members: DataFrame) -> DataFrame:
+    """The ``shared`` baskets of each ``item`` and ``other``.
+
+    An item's baskets are sent to one task, which forms its pairs, counts them and can pick the best
+    before they are shuffled again. An item with too many pairs for one task has them summed before
+    the shuffle and spread by both ids.
+    """
+    baskets, size = materialize(_baskets(members)), F.size("items")
+    pairs = baskets.agg(F.sum(size.cast("long") * (size - 1))).first()[0] or 0
+    tasks = max(pairs // PAIRS_PER_TASK + 1, members.sparkSession.sparkContext.defaultParallelism)
+    items = _per_item(baskets)
+    popular = broadcast_if_few(large_groups(_meetings(items), "item"))
+    by_item = items.join(popular, "item", "left_anti").repartition(tasks, "item")
+    by_pair = items.join(popular, "item", "left_semi")
+    return _summed(_meetings(by_item)).union(_summed(_meetings(by_pair)))
 
 
 def _with_large_baskets(counts: DataFrame, members: DataFrame, count: int, tile: int) -> DataFrame:
