bpe_round_trip: shuffle long texts once and their ids once

Symptom: Encoding shuffled 1.79 times the bytes of the corpus.
Evidence: On 0.51 GB it wrote and read 910 MB; each long text went through three shuffles and its token ids through two.
Fix: Stitch the chunks from their ends in the task that cuts them, spread the pieces with one shuffle, and join the rows to the ids where those lie; a text with very many copies keeps the join that Spark can split.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 447 -> 415 s, shuffle 0.78 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 2653 -> 2291 s, shuffle 7.89 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 19.30 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 168 -> 135 MB; with hot keys, at 0.6 GB of input CPU 182 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,6 @@
 """Byte-level BPE in which a long text is encoded by many tasks, with the same ids as in one piece.
 
-A text is cut into overlapping chunks, and each is pre-tokenised on its own. A chunk may begin
+A text is cut into overlapping chunks, whose ends are pre-tokenised on their own. An end may begin
 inside a pre-token, but ``SPLIT_PATTERN`` falls back into step within two of them. So neighbours
 agree on the boundaries further into their overlap, and are stitched at the first of those. Merges
 never cross a boundary, which lets the pieces between the seams be encoded independently.
@@ -10,6 +10,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import KEY_TYPE, attach, document_key, staged, text_or_empty, tune
+from tallyhouse.llm.corpus import (
+    KEY_TYPE,
+    attach,
+    document_key,
+    staged,
+    text_or_empty,
+    tune,
+    unused_name,
+)
 
 # Splits text into pre-tokens: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +40,9 @@ UNSURE_CHARS = 4
 # tiktoken's own matcher overflows its stack on white space that is several times this long.
 LONGEST_DIRECT_PIECE = 1 << 17
 
+# The most rows with the same id and the same long text that are left to one task.
+MAX_COPIES_PER_TASK = 100
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,16 +77,14 @@ def encode(
         raise ValueError(f"overlap_chars must be over {2 * UNSURE_CHARS} and at most chunk_chars.")
     tune(docs.sparkSession)
     is_long = F.octet_length(text_or_empty()) > chunk_chars + overlap_chars
-    chunks = _chunks(docs.where(is_long), chunk_chars, overlap_chars)
-    pieces = staged(_stitched(chunks, chunk_chars, overlap_chars).repartition("doc", "piece"))
+    pieces = staged(_pieces(docs.where(is_long), chunk_chars, overlap_chars))
     encoded = (
         pieces.select("doc", "piece", _encoded(F.col("text"), vocabulary).alias("ids"))
         .groupBy("doc")
         .agg(F.flatten(_in_order("ids", by="piece")).alias("ids"))
     )
-    several_chunks = attach(
-        docs.where(is_long), document_key(), encoded, lambda found: {"token_ids": found["ids"]}
-    )
+    has_hot_text = not pieces.where(F.col("copies") > MAX_COPIES_PER_TASK).isEmpty()
+    several_chunks = _with_token_ids(docs.where(is_long), encoded, has_hot_text)
     one_chunk = docs.where(~is_long).withColumn("token_ids", _encoded(text_or_empty(), vocabulary))
     return one_chunk.union(several_chunks)
 
@@ -101,54 +111,60 @@ def _in_order(value: str, by: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(by, value)))[value]
 
 
-def _chunks(docs: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """Number the overlapping chunks of each distinct document and spread them over the tasks."""
+def _with_token_ids(docs: DataFrame, encoded: DataFrame, has_hot_text: bool) -> DataFrame:
+    """Give each of ``docs`` its ``ids`` from ``encoded``, which was just grouped by ``doc``.
+
+    The rows go to where their ids lie, so that those are not shuffled again. Only the copies of a
+    hot text are worth that second shuffle, which lets Spark split them over tasks.
+    """
+    if has_hot_text:
+        return attach(docs, document_key(), encoded, lambda found: {"token_ids": found["ids"]})
+    key, ids = unused_name(), unused_name()
+    joined = attach(
+        encoded.toDF(key, ids),
+        F.col(key),
+        docs.select(document_key().alias(key), "*"),
+        lambda row: {name: row[name] for name in docs.columns},
+    )
+    return joined.withColumn("token_ids", F.col(ids)).drop(key, ids)
+
+
+def _pieces(docs: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
+    """``doc``, ``piece``, ``text`` and ``copies`` for each distinct document, spread over tasks.
+
+    Seams take only the ends of the chunks to find, so a text is stitched in the task that cuts it.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch["text"].to_pylist()):
-                starts = range(0, len(text), chunk_chars)
+                chunks = _chunks(text, chunk_chars, overlap_chars)
+                pieces = _stitched(text, chunks, chunk_chars, overlap_chars)
                 yield pa.record_batch(
                     {
-                        "doc": batch["doc"].take([row] * len(starts)),
-                        "chunk": np.arange(len(starts)),
-                        "text": [text[at : at + chunk_chars + overlap_chars] for at in starts],
+                        "doc": batch["doc"].take([row] * len(pieces)),
+                        "piece": np.arange(len(pieces)),
+                        "text": pieces,
                     }
                 )
 
     texts = docs.select(document_key().alias("doc"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(cut, f"doc {KEY_TYPE}, chunk long, text string").distinct()
-
-
-def _stitched(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """``doc``, ``piece`` and ``text``: stretches that follow each other and end at boundaries."""
-
-    def near_ends(texts: pa.Array) -> pa.Array:
-        found = [
-            {
-                "head": [at for at in boundaries if at < overlap_chars],
-                "tail": [at - chunk_chars for at in boundaries if at >= chunk_chars],
-            }
-            for boundaries in map(_safe_boundaries, texts.to_pylist())
-        ]
-        return pa.array(found, pa.struct(dict.fromkeys(["head", "tail"], pa.list_(pa.int32()))))
-
-    boundaries = F.arrow_udf(near_ends, "head array<int>, tail array<int>")("text")
-    in_order = Window.partitionBy("doc").orderBy("chunk")
-    agreed = F.array_intersect("boundaries.head", F.lag("boundaries.tail").over(in_order))
-    start = F.coalesce("seam", F.lit(0))
-    stop = chunk_chars + F.coalesce(F.lead("seam").over(in_order), F.lit(0))
-    own_part = {
-        "piece": F.count("seam").over(in_order),
-        "text": F.substr("text", start + 1, stop - start),
-    }
-    return (
-        chunks.withColumn("boundaries", boundaries)
-        .withColumn("seam", F.array_min(agreed))
-        .withColumns(own_part)
-        .groupBy("doc", "piece")
-        .agg(F.array_join(_in_order("text", by="chunk"), "").alias("text"))
-    )
+    pieces = texts.mapInArrow(cut, f"doc {KEY_TYPE}, piece long, text string")
+    return pieces.groupBy(pieces.columns).agg(F.count("*").alias("copies"))
+
+
+def _chunks(text: str, chunk_chars: int, overlap_chars: int) -> Iterator[str]:
+    return (text[at : at + chunk_chars + overlap_chars] for at in range(0, len(text), chunk_chars))
+
+
+def _stitched(text: str, chunks: Iterable[str], chunk_chars: int, overlap_chars: int) -> list[str]:
+    """``text`` in stretches that end at the first boundary on which two of its chunks agree."""
+    seams, tail_start = [], chunk_chars - overlap_chars
+    for number, (before, chunk) in enumerate(pairwise(chunks), start=1):
+        tail = {at - overlap_chars for at in _safe_boundaries(before[tail_start:])}
+        if agreed := tail.intersection(_safe_boundaries(chunk[:overlap_chars])):
+            seams.append(number * chunk_chars + min(agreed))
+    return [text[start:stop] for start, stop in pairwise([0, *seams, len(text)])]
 
 
 def _safe_boundaries(chunk: str) -> list[int]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import bpe
 from tallyhouse.llm.queries import RANK_FILE
 from tests.llm.support import collected, documents, prose
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, shuffled_columns
 from tests.support.tables import frame
 
 
@@ -52,6 +52,25 @@ def test_odd_rows(spark, vocabulary, encode_whole):
         assert row["doc_id"] == 4 or row["token_ids"] == encode_whole(row["text"] or "")
 
 
+def test_a_long_text_is_spread_over_tasks_by_one_shuffle(spark, vocabulary, monkeypatch):
+    stages = []
+    monkeypatch.setattr(bpe, "staged", lambda rows: stages.append(rows) or rows)
+    bpe.encode(frame(spark, [(1, prose(1, 200))], "doc_id long, text string"), vocabulary, 37, 16)
+    (pieces,) = stages
+    (moved,) = shuffled_columns(pieces)
+    assert {"piece", "text"} <= moved and pieces.count() > 20
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("copies, shuffles", [(2, 2), (101, 3)])
+def test_ids_move_again_only_for_a_hot_text(spark, vocabulary, encode_whole, copies, shuffles):
+    rows = [*[(1, prose(1, 50))] * copies, (1, prose(2, 50)), (None, prose(3, 50)), (2, None)]
+    encoded = bpe.encode(frame(spark, rows, "doc_id long, text string"), vocabulary, 37, 16)
+    assert len(shuffled_columns(encoded)) == shuffles
+    found = [(doc_id, text, tuple(ids)) for doc_id, text, ids in encoded.collect()]
+    assert_same_rows(found, [(*row, tuple(encode_whole(row[1] or ""))) for row in rows])
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = frame(spark, zip([[0], [], None, [0, None], [-1], [10**6]]), "ids array<int>")
     found = [row[0] for row in lists.select(bpe.decoded(F.col("ids"), vocabulary)).collect()]
